@@ -1,0 +1 @@
+"""Synthetic drops of any size, for trying out and load-testing the daily job."""

@@ -1,0 +1,125 @@
+"""Deriving a sound drop from a seed.
+
+Every value is a hash of the seed and its parent row, so the tables are built without a shuffle,
+and the same seed, date and size give the same drop on any cluster.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from datetime import date
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scoremill.functions.draws import Draws
+from scoremill.functions.scores import MAX_SCORE, MIN_SCORE
+from scoremill.schemas import (
+    ACCOUNTS,
+    APPLICATIONS,
+    DELINQUENCY,
+    MONEY,
+    PAYMENTS,
+    TRANSACTIONS,
+    Feed,
+    FeedTables,
+)
+from scoremill.session import run_together
+from scoremill.sources.drops import CSV_DIALECT
+from scoremill.warehouse.fact import is_approved
+
+# The usual book: the weight of each value per column, the share of approvals that open an
+# account, and per feed the most rows an account gets with the mean and deviation of an amount.
+WEIGHTS = {
+    "scorecard_version": {"existing": 0.5, "pilot": 0.5},
+    "decision": {"approved": 0.7, "declined": 0.3},
+    "product": {"standard": 0.5, "gold": 0.35, "platinum": 0.15},
+    "channel": {"online": 0.7, "branch": 0.3},
+    "segment": {"retail": 0.85, "student": 0.15},
+    "days_past_due": {0: 0.85, 30: 0.1, 60: 0.04, 90: 0.01},
+    "default_flag": {0: 0.9, 1: 0.1},
+}
+ACTIVATION_RATE = 0.8
+ACTIVITY = {TRANSACTIONS: (4, 100, 50), PAYMENTS: (3, 80, 40)}
+
+
+@dataclass(frozen=True)
+class DropGenerator:
+    """The tables of one day's drop. ``weights`` replaces the usual ones for its columns."""
+
+    run_date: date
+    seed: int = 42
+    weights: Mapping[str, Mapping[str | int, float]] = field(default_factory=dict)
+
+    def applications(self, slots: DataFrame) -> DataFrame:
+        """One application for each row of ``slots``, whose rows must be distinct."""
+        draws = self._draws(F.to_json(F.struct("*")))
+        special = {
+            "application_id": draws.identifier("application"),
+            "bureau_score": draws.integer("score", MIN_SCORE, MAX_SCORE - 1),
+        }
+        return slots.select(
+            *[
+                special[name].alias(name) if name in special else self._choice(draws, name)
+                for name in APPLICATIONS.columns
+            ]
+        )
+
+    def accounts(self, applications: DataFrame) -> DataFrame:
+        """An account for most approved applications, activated in the last three days."""
+        draws = self._draws("application_id")
+        opened = applications.where(is_approved() & (draws.uniform("opens") < ACTIVATION_RATE))
+        return opened.select(
+            draws.identifier("account").alias("account_id"),
+            "application_id",
+            self._recent_day(draws, 3).alias("activation_date"),
+        )
+
+    def activity(self, accounts: DataFrame, feed: Feed) -> DataFrame:
+        """At least one purchase or payment for every account, dated in the last 30 days."""
+        most, mean, deviation = ACTIVITY[feed]
+        numbers = F.sequence(F.lit(1), self._draws("account_id").integer(feed.name, 1, most))
+        draws = self._draws("account_id", F.lit(feed.name), "number")
+        return accounts.select("account_id", F.explode(numbers).alias("number")).select(
+            draws.identifier("record").alias(feed.key),
+            "account_id",
+            self._recent_day(draws, 30).alias(feed.event_date),
+            F.abs(draws.normal("amount", mean, deviation)).cast(MONEY).alias("amount"),
+        )
+
+    def delinquency(self, accounts: DataFrame) -> DataFrame:
+        """One arrears snapshot for every account."""
+        draws = self._draws("account_id")
+        return accounts.select("account_id", *[self._choice(draws, c) for c in DELINQUENCY.attributes])
+
+    def tables(self, slots: DataFrame) -> FeedTables:
+        """All five tables, derived from the same applications."""
+        applications = self.applications(slots)
+        accounts = self.accounts(applications)
+        return {
+            APPLICATIONS: applications,
+            ACCOUNTS: accounts,
+            **{feed: self.activity(accounts, feed) for feed in ACTIVITY},
+            DELINQUENCY: self.delinquency(accounts),
+        }
+
+    def write(self, slots: DataFrame, root: str) -> str:
+        """Write the drop as CSV to ``<root>/<run date>``, which must be new, and return that path."""
+        folder = f"{root}/{self.run_date}"
+        writes = [
+            partial(rows.write.csv, f"{folder}/{feed.file_name}", header=True, **CSV_DIALECT)
+            for feed, rows in self.tables(slots).items()
+        ]
+        run_together(slots.sparkSession, writes)
+        return folder
+
+    def _draws(self, *row_key: Column | str) -> Draws:
+        return Draws(self.seed, F.lit(self.run_date), *row_key)
+
+    def _choice(self, draws: Draws, column: str) -> Column:
+        return draws.choice(column, self.weights.get(column) or WEIGHTS[column]).alias(column)
+
+    def _recent_day(self, draws: Draws, most_days_ago: int) -> Column:
+        return F.date_sub(F.lit(self.run_date), draws.integer("days ago", 0, most_days_ago))

@@ -1,0 +1,65 @@
+"""A load-test drop with the size and applicant mix of a real book, but none of its records."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scoremill.functions.ratios import or_zero
+from scoremill.loadtest.generator import DropGenerator
+from scoremill.operators.frames import labelled, union_all
+from scoremill.quality.drop_report import check_drops
+from scoremill.quality.rules import load_rules
+from scoremill.risk.characteristics import binned
+from scoremill.schemas import APPLICATIONS, DIMENSIONS
+from scoremill.session import materialize
+from scoremill.sources.drops import DropFolder, read_drops
+from scoremill.sources.inputs import StagingTables
+from scoremill.warehouse.current import current
+from scoremill.warehouse.store import Warehouse
+
+
+def observed_weights(applications: DataFrame, min_rows: float) -> dict[str, dict[str, int]]:
+    """How often each decision and code occurs, leaving out those rarer than ``min_rows``."""
+    values = binned(applications, {name: F.col(name) for name in ("decision", *DIMENSIONS)})
+    counts = values.groupBy("characteristic", "bin").count().dropna()
+    weights = defaultdict(dict)
+    for column, value, count in sorted(counts.where(F.col("count") >= min_rows).collect()):
+        weights[column][value] = count
+    return dict(weights)
+
+
+def mirror_book(staged_applications: DataFrame, root: str, seed: int = 42) -> DropFolder:
+    """Write the next day's drop with one synthetic application for every staged one.
+
+    Values with under 1% of the rows are mostly typing errors and are not imitated.
+    """
+    applications = materialize(current(staged_applications, APPLICATIONS))
+    size, next_day = applications.agg(F.count("*"), F.date_add(F.max("last_run_date"), 1)).first()
+    weights = observed_weights(applications, min_rows=size / 100)
+    generator = DropGenerator(next_day or date.today(), seed, weights)
+    folder = generator.write(applications.select(APPLICATIONS.key), root)
+    return DropFolder(folder, generator.run_date, f"load-test-{seed}")
+
+
+def generate_drop(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42
+) -> DataFrame:
+    """Write a synthetic CSV drop that mirrors the staged book; count and check what it holds."""
+    root = Warehouse(spark, out_dir).path("drops")
+    drops = read_drops(spark, [mirror_book(StagingTables(spark, data_dir)[APPLICATIONS], root, seed)])
+    records = union_all(
+        labelled(drops.records(file_name, []), table_name=file_name.removesuffix(".csv"))
+        for file_name in drops.file_names
+    )
+    checks = (
+        check_drops(drops, load_rules())
+        .groupBy("run_date", "table_name")
+        .agg(F.count("*").alias("checks"), F.count_if(~F.col("passed")).alias("failed_checks"))
+    )
+    return checks.join(records.groupBy("table_name").count(), "table_name", "left").select(
+        *checks.columns, or_zero("count").alias("records")
+    )
