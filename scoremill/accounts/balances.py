@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoremill.functions.ratios import money_total
-from scoremill.operators.frames import union_all
+from scoremill.operators.frames import evaluated_once, union_all
 from scoremill.operators.running import cover_in_order
 from scoremill.schemas import MONEY, PAYMENTS, TRANSACTIONS, Feed
 from scoremill.sources.inputs import StagingTables
@@ -26,13 +26,11 @@ def daily_balances(purchases: DataFrame, payments: DataFrame, window_days: int =
     )
     keys = ["account_id", "activity_date"]
     daily = (
-        movements.groupBy(*keys)
-        .agg(
-            money_total(F.sum("spend")).alias("spend"),
-            money_total(F.sum("paid")).alias("paid"),
-            F.expr("count(account_id, activity_date, coalesce(spend, paid))").alias("usable"),
-        )
-        .where(F.col("usable") > 0)
+        evaluated_once(movements)
+        .dropna(subset=keys)
+        .dropna(subset=["spend", "paid"], how="all")
+        .groupBy(*keys)
+        .agg(*[money_total(F.sum(name)).alias(name) for name in ("spend", "paid")])
     )
     so_far = Window.partitionBy("account_id").orderBy(F.unix_date("activity_date"))
     recent = so_far.rangeBetween(-window_days, Window.currentRow)
@@ -50,7 +48,7 @@ def allocate_repayments(purchases: DataFrame, payments: DataFrame) -> DataFrame:
     """Each dated, positive purchase with the day it was settled and the part still unpaid."""
 
     def usable(rows: DataFrame, feed: Feed) -> DataFrame:
-        return rows.select(*feed.columns).dropna().where(F.col("amount") > 0)
+        return evaluated_once(rows.select(*feed.columns)).dropna().where(F.col("amount") > 0)
 
     covered = cover_in_order(
         usable(purchases, TRANSACTIONS),

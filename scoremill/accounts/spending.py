@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoremill.functions.ratios import fraction, money_total
-from scoremill.operators.frames import join_null_safe
+from scoremill.operators.frames import evaluated_once, join_null_safe
 from scoremill.operators.temporal import asof_join
 from scoremill.schemas import INTEGER, RUN_DATE, TRANSACTIONS, FeedTables
 from scoremill.session import materialize
@@ -49,7 +49,7 @@ def purchases_in_arrears(staged: FeedTables, overdue_days: int = 30) -> DataFram
     purchases = current(staged[TRANSACTIONS], TRANSACTIONS).select(*TRANSACTIONS.columns)
     snapshots = account_snapshots(staged).withColumnRenamed(RUN_DATE, "snapshot_date")
     matched = asof_join(
-        purchases,
+        evaluated_once(purchases),
         snapshots.select("account_id", "snapshot_date", "days_past_due", "default_flag"),
         key="account_id",
         event_time="transaction_date",

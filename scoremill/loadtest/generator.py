@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoremill.functions.draws import Draws
@@ -55,7 +55,7 @@ class DropGenerator:
 
     def applications(self, slots: DataFrame) -> DataFrame:
         """One application for each row of ``slots``, whose rows must be distinct."""
-        draws = self._draws(F.to_json(F.struct("*")))
+        draws = self._draws(*slots.columns)
         special = {
             "application_id": draws.identifier("application"),
             "bureau_score": draws.integer("score", MIN_SCORE, MAX_SCORE - 1),
@@ -92,7 +92,8 @@ class DropGenerator:
     def delinquency(self, accounts: DataFrame) -> DataFrame:
         """One arrears snapshot for every account."""
         draws = self._draws("account_id")
-        return accounts.select("account_id", *[self._choice(draws, c) for c in DELINQUENCY.attributes])
+        arrears = [self._choice(draws, name) for name in DELINQUENCY.attributes]
+        return accounts.select("account_id", *arrears)
 
     def tables(self, slots: DataFrame) -> FeedTables:
         """All five tables, derived from the same applications."""
@@ -106,7 +107,7 @@ class DropGenerator:
         }
 
     def write(self, slots: DataFrame, root: str) -> str:
-        """Write the drop as CSV to ``<root>/<run date>``, which must be new, and return that path."""
+        """Write the drop as CSV to a new folder ``<root>/<run date>``, and return its path."""
         folder = f"{root}/{self.run_date}"
         writes = [
             partial(rows.write.csv, f"{folder}/{feed.file_name}", header=True, **CSV_DIALECT)

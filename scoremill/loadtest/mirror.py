@@ -49,8 +49,8 @@ def generate_drop(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42
 ) -> DataFrame:
     """Write a synthetic CSV drop that mirrors the staged book; count and check what it holds."""
-    root = Warehouse(spark, out_dir).path("drops")
-    drops = read_drops(spark, [mirror_book(StagingTables(spark, data_dir)[APPLICATIONS], root, seed)])
+    book = StagingTables(spark, data_dir)[APPLICATIONS]
+    drops = read_drops(spark, [mirror_book(book, Warehouse(spark, out_dir).path("drops"), seed)])
     records = union_all(
         labelled(drops.records(file_name, []), table_name=file_name.removesuffix(".csv"))
         for file_name in drops.file_names

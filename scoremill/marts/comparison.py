@@ -186,4 +186,5 @@ def kpi_quality_impact(
     spark: SparkSession, data_dir: str, rule_file: str | Path = QUALITY_RULES
 ) -> DataFrame:
     """How far invalid rows move the KPIs: each version with and without quarantined rows."""
-    return quality_impact(StagingTables(spark, data_dir), load_rules(rule_file))
+    staged = StagingTables(spark, data_dir, with_added_columns=True)
+    return quality_impact(staged, load_rules(rule_file))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from scoremill.config import METRICS
 from scoremill.functions.calendar import month_start
+from scoremill.functions.collections import named_values
 from scoremill.functions.ratios import fraction, rounded_ratio
 from scoremill.schemas import (
     ACCOUNTS,
@@ -96,16 +97,11 @@ def metrics_by_dimension(fact: DataFrame, catalog: MetricCatalog) -> DataFrame:
     """The fact's metrics as rows, per run date and value of each dimension taken alone."""
     aggregates = catalog.aggregates(FACT.name, fact)
     keys = ["run_date", "dimension_name", "dimension_value"]
-    dimensions = F.map_from_arrays(
-        F.lit(catalog.dimensions), F.array(*[F.col(name).cast(TEXT) for name in catalog.dimensions])
-    )
-    values = F.map_from_arrays(
-        F.lit(list(aggregates)), F.array(*[value.cast(REAL) for value in aggregates.values()])
-    )
+    dimensions = named_values({name: F.col(name) for name in catalog.dimensions}, TEXT)
     return (
         fact.select("*", F.col(RUN_DATE).alias("run_date"), F.explode(dimensions).alias(*keys[1:]))
         .groupBy(*keys)
-        .agg(values.alias("metrics"))
+        .agg(named_values(aggregates, REAL).alias("metrics"))
         .select(*keys, F.explode("metrics").alias("metric_name", "metric_value"))
     )
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoremill.functions.scores import MAX_SCORE, MIN_SCORE
-from scoremill.models.training import latest_model_path, new_model_path, training_cells, with_splits
+from scoremill.models.training import training_cells, with_splits
 from scoremill.risk.calibration import falling_fit
 from scoremill.risk.characteristics import binned, evidence
 from scoremill.schemas import CODES, INTEGER
@@ -26,12 +26,11 @@ from scoremill.sources.inputs import StagingTables
 from scoremill.warehouse.outcomes import outcomes
 from scoremill.warehouse.store import Warehouse
 
-MODEL_NAME = "points_scorecard"
-
 # 600 points stand for odds of 20 good accounts to 1 bad, and 40 more points double the odds.
 POINTS_PER_LOG_ODDS = 40 / math.log(2)
 POINTS_AT_EVEN_ODDS = 600 - POINTS_PER_LOG_ODDS * math.log(20)
 
+_FOLDER = "models/points_scorecard"
 _OTHER = "other or missing"
 
 
@@ -63,11 +62,19 @@ class Characteristic:
 
 @dataclass(frozen=True)
 class Scorecard:
-    """An application's points are ``base_points`` plus those of its bins."""
+    """An application's points are ``base_points`` plus those of its bins.
+
+    It is accepted with at least ``cutoff`` points, unless its bureau score is below
+    ``score_floor``: hardly anyone was booked there, so the lowest bin would flatter it.
+    """
 
     base_points: int
     characteristics: list[Characteristic]
     cutoff: int = 0
+    score_floor: int = MIN_SCORE
+
+    def is_below_floor(self) -> Column:
+        return (F.col("score") < self.score_floor).eqNullSafe(True)
 
     def points(self) -> Column:
         earned = [own.value_of_bin(own.points) for own in self.characteristics]
@@ -91,23 +98,25 @@ class Scorecard:
             lambda entry: F.format_string("%s (%d points)", entry["finding"], entry["lost"]),
         )
         points = F.col("points")
+        accepted = (points >= self.cutoff) & ~self.is_below_floor()
+        floor_reason = F.when(self.is_below_floor(), f"score is below {self.score_floor}")
         good_odds = F.exp((points - POINTS_AT_EVEN_ODDS) / POINTS_PER_LOG_ODDS)
         return applications.withColumn("points", self.points()).withColumns(
             {
                 "default_probability": 1 / (1 + good_odds),
-                "accepted": points >= self.cutoff,
-                "decline_reasons": F.when(points < self.cutoff, F.array_join(reasons, "; ")),
+                "accepted": accepted,
+                "decline_reasons": F.when(~accepted, F.concat_ws("; ", floor_reason, reasons)),
             }
         )
 
     def save(self, warehouse: Warehouse) -> None:
         """Store a new edition as a JSON file that a decision system can use without Spark."""
-        path = new_model_path(warehouse, MODEL_NAME) + ".json"
+        path = warehouse.new_edition(_FOLDER) + ".json"
         FileStore(warehouse.spark, path).write_text(path, json.dumps(asdict(self), indent=2))
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> Scorecard:
-        path = latest_model_path(warehouse, MODEL_NAME)
+        path = warehouse.latest_edition(_FOLDER)
         saved = json.loads(FileStore(warehouse.spark, path).read_text(path))
         characteristics = [Characteristic(**entry) for entry in saved.pop("characteristics")]
         return cls(characteristics=characteristics, **saved)
@@ -157,15 +166,19 @@ def fit_scorecard(
 
 
 def with_cutoff(scorecard: Scorecard, applications: DataFrame) -> Scorecard:
-    """Set the highest cutoff that accepts at least as many applications as were approved."""
+    """Set the floor to the lowest 1% of booked scores, and then the highest cutoff that accepts
+    at least as many ``outcomes`` rows as were approved, or all above the floor."""
+    (floor,) = applications.where("activated").agg(F.floor(F.percentile("score", 0.01))).first()
+    scorecard = replace(scorecard, score_floor=floor or MIN_SCORE)
+    eligible = F.count_if(~scorecard.is_below_floor())
     histogram = (
         applications.groupBy(scorecard.points().alias("points"))
-        .agg(F.count("*").alias("applications"), F.count_if("approved").alias("approved"))
+        .agg(eligible.alias("eligible"), F.count_if("approved").alias("approved"))
         .collect()
     )
     places = sum(row.approved for row in histogram)
     for row in sorted(histogram, reverse=True):
-        places -= row.applications
+        places -= row.eligible
         if places <= 0:
             return replace(scorecard, cutoff=row.points)
     return scorecard

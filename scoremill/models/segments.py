@@ -21,7 +21,7 @@ BEHAVIOUR = ["purchases", "avg_purchase", "paid"]
 STANDARDISED = [f"{name}_z" for name in BEHAVIOUR]
 
 _POINTS_PER_TASK = 50_000
-_GRID_STEPS_PER_DEVIATION = 20
+_STEPS_PER_DEVIATION = 20
 
 
 def account_behaviour(purchases: DataFrame, payments: DataFrame) -> DataFrame:
@@ -45,11 +45,16 @@ def account_behaviour(purchases: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def segment_accounts(
-    behaviour: DataFrame, segments: int = 4, restarts: int = 6, seed: int = 42
+    behaviour: DataFrame,
+    segments: int = 4,
+    restarts: int = 6,
+    seed: int = 42,
+    exact_up_to: int = _POINTS_PER_TASK,
 ) -> DataFrame:
     """Add the ``STANDARDISED`` logarithms of the ``BEHAVIOUR`` columns, and a ``cluster`` of them.
 
-    Clusters are numbered by their centres, from the fewest purchases up.
+    The best of several ``restarts`` is kept, and its clusters are numbered from the fewest
+    purchases up. Centres for more than ``exact_up_to`` accounts are fitted on a fine grid.
     """
     rows = materialize(behaviour)
     logs = [F.log1p(name) for name in BEHAVIOUR]
@@ -64,14 +69,8 @@ def segment_accounts(
     )
     if not accounts:
         return points.withColumn("cluster", F.lit(None).cast(INTEGER))
-    cells = _weighted_points(points, on_grid=accounts > _POINTS_PER_TASK)
-    attempts = [
-        partial(KMeans(k=segments, weightCol="count", seed=seed + i, maxIter=50, tol=5e-3).fit, cells)
-        for i in range(restarts)
-    ]
-    best = min(run_together(rows.sparkSession, attempts), key=lambda m: m.summary.trainingCost)
-    centres = sorted(centre.tolist() for centre in best.clusterCenters())
-    return points.withColumn("cluster", _nearest(centres))
+    cells = _weighted_points(points, on_grid=accounts > exact_up_to)
+    return points.withColumn("cluster", _nearest(_fit_centres(cells, segments, restarts, seed)))
 
 
 def cluster_profiles(clustered: DataFrame) -> DataFrame:
@@ -81,27 +80,39 @@ def cluster_profiles(clustered: DataFrame) -> DataFrame:
 
 
 def _weighted_points(points: DataFrame, on_grid: bool) -> DataFrame:
-    """Distinct points with a ``count``, in an order that ignores how the input was partitioned.
+    """The distinct points, each with the ``count`` of its accounts.
 
     A large book is first snapped to a fine grid. Every account still counts, but the iterations
     then run over cells, whose number hardly grows with the book.
     """
     position = [F.col(name) for name in STANDARDISED]
     if on_grid:
-        position = [F.rint(x * _GRID_STEPS_PER_DEVIATION) / _GRID_STEPS_PER_DEVIATION for x in position]
-    cells = materialize(points.select(*position).toDF(*STANDARDISED).groupBy(*STANDARDISED).count())
-    return (
-        cells.repartition(math.ceil(cells.count() / _POINTS_PER_TASK), *STANDARDISED)
+        position = [F.rint(x * _STEPS_PER_DEVIATION) / _STEPS_PER_DEVIATION for x in position]
+    return materialize(points.select(*position).toDF(*STANDARDISED).groupBy(*STANDARDISED).count())
+
+
+def _fit_centres(cells: DataFrame, segments: int, restarts: int, seed: int) -> list[list[float]]:
+    size = cells.count()
+    if size <= segments:
+        return sorted(list(point) for point in cells.select(*STANDARDISED).collect())
+    # Laid out by value, so that the seed alone decides the outcome.
+    features = (
+        cells.repartition(math.ceil(size / _POINTS_PER_TASK), *STANDARDISED)
         .sortWithinPartitions(*STANDARDISED)
         .select(array_to_vector(F.array(*STANDARDISED)).alias("features"), "count")
-        .checkpoint()
     )
+    # With fewer seeding steps, a handful of points can yield too few centres, which KMeans rejects.
+    settings = dict(k=segments, initSteps=segments, weightCol="count", maxIter=50, tol=0.005)
+    attempts = [partial(KMeans(seed=seed + i, **settings).fit, features) for i in range(restarts)]
+    best = min(run_together(cells.sparkSession, attempts), key=lambda m: m.summary.trainingCost)
+    return sorted(centre.tolist() for centre in best.clusterCenters())
 
 
 def _nearest(centres: list[list[float]]) -> Column:
-    distances = F.array(
-        *[sum((F.col(name) - x) ** 2 for name, x in zip(STANDARDISED, centre)) for centre in centres]
-    )
+    def distance(centre: list[float]) -> Column:
+        return sum((F.col(name) - x) ** 2 for name, x in zip(STANDARDISED, centre))
+
+    distances = F.array(*map(distance, centres))
     return F.array_position(distances, F.array_min(distances)) - 1
 
 

@@ -7,7 +7,6 @@ optimisers get these weighted cells, reach the same optimum, and never iterate o
 from __future__ import annotations
 
 import math
-from datetime import UTC, datetime
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
@@ -85,27 +84,14 @@ def with_default_probability(rows: DataFrame, model: PipelineModel | None) -> Da
     return model.transform(rows).select(*rows.columns, probability)
 
 
-def new_model_path(warehouse: Warehouse, name: str) -> str:
-    """Where to save the next edition of a model. Earlier editions stay."""
-    return warehouse.path(f"models/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
-
-
-def latest_model_path(warehouse: Warehouse, name: str) -> str:
-    folder = warehouse.path(f"models/{name}")
-    editions = FileStore(warehouse.spark, folder).names(folder)
-    if not editions:
-        raise FileNotFoundError(f"no model has been saved in {folder}")
-    return f"{folder}/{editions[-1]}"
-
-
 def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> None:
     """Save a new edition, which appears only once it is complete."""
     files = FileStore(warehouse.spark, warehouse.root)
     with files.scratch(warehouse.root) as scratch:
         model.save(f"{scratch}/model")
-        files.move(f"{scratch}/model", new_model_path(warehouse, name))
+        files.move(f"{scratch}/model", warehouse.new_edition(f"models/{name}"))
 
 
 def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
     """The latest saved edition, ready for ``with_default_probability``."""
-    return PipelineModel.load(latest_model_path(warehouse, name))
+    return PipelineModel.load(warehouse.latest_edition(f"models/{name}"))

@@ -45,6 +45,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(other), matches, how).drop(*other.values())
 
 
+def evaluated_once(rows: DataFrame) -> DataFrame:
+    """The same rows, behind a step that filters are not pushed through.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it, which
+    would parse every date and amount once more for each condition on them.
+    """
+    return rows.select(F.inline(F.array(F.struct(*map(column_named, rows.columns)))))
+
+
 def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
     """Each row ``copies`` times (at least once), in blocks so that no array grows with it."""
     block_starts = F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_BLOCK))

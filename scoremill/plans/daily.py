@@ -19,7 +19,17 @@ from scoremill.marts.kpis import fact_terms
 from scoremill.operators.frames import local_table, union_all
 from scoremill.quality.drop_report import check_drops, publish_report
 from scoremill.quality.rules import Rules, load_rules
-from scoremill.schemas import ACCOUNTS, APPLICATIONS, DATE, RUN_DATE, TEXT, Feed, Layout, schema_of
+from scoremill.schemas import (
+    ACCOUNTS,
+    APPLICATIONS,
+    DATE,
+    LOAD_LOG,
+    RUN_DATE,
+    TEXT,
+    Feed,
+    Layout,
+    schema_of,
+)
 from scoremill.session import run_together
 from scoremill.sources.archive import read_archive, restore_archive
 from scoremill.sources.drops import DropFolder, DropId, Drops, read_drops
@@ -31,7 +41,7 @@ from scoremill.warehouse.fact import FactWrite, rebuild_fact
 from scoremill.warehouse.ledger import RunLedger
 from scoremill.warehouse.lookups import refresh_lookups
 from scoremill.warehouse.staging import LOAD_KEYS, stage_drops
-from scoremill.warehouse.store import LOAD_LOG, Warehouse
+from scoremill.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -32,22 +32,29 @@ from scoremill.warehouse.store import Warehouse
 
 
 class LateDrops:
-    """Drops that have been appended to a warehouse's staging tables, by creating this object.
+    """Rows that were just ``added`` to a warehouse's staging tables, and the work they cause.
 
     ``earlier`` holds staged rows that are kept outside the warehouse, if there are any. What to
     rebuild is always worked out from staging, which forgets nothing. So if a job dies between
     two steps, running it again with the same drops completes it.
     """
 
-    def __init__(self, warehouse: Warehouse, drops: Drops, earlier: FeedTables | None = None):
+    def __init__(self, warehouse: Warehouse, added: FeedTables, earlier: FeedTables | None = None):
         self._warehouse = warehouse
-        self._added = stage_drops(warehouse, drops)
-        self._dates = _run_dates(self._added)
+        self._added = added
+        self._dates = _run_dates(added)
         self._staged = {}
         for feed, dates in self._dates.items():
             outside = [on_dates(earlier[feed], dates)] if earlier else []
             self._staged[feed] = union_all([warehouse.staging(feed).read_dates(dates), *outside])
 
+    @classmethod
+    def stage(
+        cls, warehouse: Warehouse, drops: Drops, earlier: FeedTables | None = None
+    ) -> LateDrops:
+        """Append ``drops`` to staging."""
+        return cls(warehouse, stage_drops(warehouse, drops), earlier)
+
     def merge_clean_layer(self) -> DataFrame:
         """Rebuild the dates that the drops have records for, and count what that changed."""
 
@@ -67,7 +74,7 @@ class LateDrops:
         The dates they are on are rewritten in one commit; other dates keep their files.
         """
         tables, fact = self._warehouse.read_clean(), self._warehouse.fact()
-        affected = materialize(self.affected_applications(tables[ACCOUNTS]))
+        affected = materialize(self.affected_applications())
         dates = {day for (day,) in affected.select(RUN_DATE).distinct().collect()}
         theirs = {
             feed: join_null_safe(on_dates(tables[feed], dates), affected, APPLICATION_DAY, "semi")
@@ -78,7 +85,7 @@ class LateDrops:
         recomputed = build_fact({**tables, **theirs}, few_accounts=True)
         fact.replace_dates(kept.unionByName(recomputed), dates)
 
-    def affected_applications(self, clean_accounts: DataFrame) -> DataFrame:
+    def affected_applications(self) -> DataFrame:
         """The application ids and run dates whose fact rows the drops can change."""
         touched_accounts = union_all(
             [
@@ -90,7 +97,7 @@ class LateDrops:
         candidates = [
             self._added[APPLICATIONS],
             self._every_delivery(ACCOUNTS, APPLICATION_DAY),
-            clean_accounts.join(touched_accounts, "account_id", "semi"),
+            self._warehouse.clean(ACCOUNTS).read().join(touched_accounts, "account_id", "semi"),
         ]
         return union_all(rows.select(*APPLICATION_DAY) for rows in candidates).distinct()
 
@@ -128,7 +135,7 @@ def late_drop_merge(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Store the clean layer, merge the archived drops into it, and count inserts and updates."""
     staged, warehouse = StagingTables(spark, data_dir), Warehouse(spark, out_dir)
     rebuild_clean_layer(warehouse, staged=staged)
-    return LateDrops(warehouse, read_archive(spark, data_dir), staged).merge_clean_layer()
+    return LateDrops.stage(warehouse, read_archive(spark, data_dir), staged).merge_clean_layer()
 
 
 def incremental_fact_refresh(
@@ -138,7 +145,7 @@ def incremental_fact_refresh(
     staged, warehouse = StagingTables(spark, data_dir), Warehouse(spark, out_dir)
     rebuild_clean_layer(warehouse, staged=staged)
     rebuild_fact(warehouse)
-    late = LateDrops(warehouse, read_archive(spark, data_dir), staged)
+    late = LateDrops.stage(warehouse, read_archive(spark, data_dir), staged)
     late.merge_clean_layer()
     late.refresh_fact()
     return warehouse.fact().read()

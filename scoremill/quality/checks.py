@@ -9,37 +9,43 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoremill.config import QUALITY_RULES
+from scoremill.functions.collections import named_values
 from scoremill.functions.ratios import or_zero
 from scoremill.operators.frames import column_named, labelled, union_all
-from scoremill.quality.rules import DUPLICATE_ID, OUT_OF_RANGE, Check, Rules, ValueCheck, load_rules
-from scoremill.schemas import RUN_DATE, Feed, FeedTables
+from scoremill.quality.rules import (
+    DUPLICATE_ID,
+    OUT_OF_RANGE,
+    Check,
+    Rules,
+    ValueCheck,
+    load_rules,
+    rules_of,
+)
+from scoremill.schemas import INTEGER, RUN_DATE, Feed, FeedTables
 from scoremill.sources.inputs import StagingTables
 
 BATCH = [RUN_DATE, "_batch_id"]
 CHECK_KEYS = ["table_name", *BATCH, "check_name"]
 
+_SUSPECTS = "array<struct<check_name string, bad_value string>>"
+
 
 def value_check_results(staged: FeedTables, rules: Rules) -> DataFrame:
     """The number of failing rows for every table, batch and value check."""
 
     def results(feed: Feed, checks: Sequence[ValueCheck]) -> DataFrame:
-        names = F.lit([check.name for check in checks])
-        counts = F.array(*[F.count_if(check.fails(column_named(check.column))) for check in checks])
-        per_batch = staged[feed].groupBy(*BATCH).agg(F.map_from_arrays(names, counts).alias("all"))
+        counts = {c.name: F.count_if(c.fails(column_named(c.column))) for c in checks}
+        per_batch = staged[feed].groupBy(*BATCH).agg(named_values(counts, INTEGER).alias("all"))
         rows = per_batch.select(*BATCH, F.explode("all").alias("check_name", "n_affected"))
         return labelled(rows, table_name=feed.name)
 
-    rows = union_all(
-        results(feed, rules[feed.name].value_checks)
-        for feed in staged
-        if feed.name in rules and rules[feed.name].value_checks
-    )
+    rows = union_all(results(feed, rules_of(feed, rules).value_checks) for feed in staged)
     return rows.select(*CHECK_KEYS, _passed(), "n_affected")
 
 
 def duplicate_check_results(staged: FeedTables, rules: Rules) -> DataFrame:
     """For every table, batch and id column, the rows that share their id and the ids they share."""
-    checks = {feed: rules[feed.name].duplicate_checks for feed in staged if feed.name in rules}
+    checks = {feed: rules_of(feed, rules).duplicate_checks for feed in staged}
     repeated = F.when(F.col("occurrences") > 1, F.col("occurrences"))
     return (
         _count_suspects(staged, checks)
@@ -58,7 +64,7 @@ def offending_values(staged: FeedTables, checks: Mapping[Feed, Sequence[Check]])
 
 def violation_samples(staged: FeedTables, rules: Rules, examples: int = 10) -> DataFrame:
     """``offending_values`` for people: range and duplicate checks show their first ``examples``."""
-    checks = {feed: rules[feed.name].checks for feed in staged if feed.name in rules}
+    checks = {feed: rules_of(feed, rules).checks for feed in staged}
     # Values of the other checks each rank alone, so all of them are kept.
     listed_in_full = F.when(~_is_kind(DUPLICATE_ID) & ~_is_kind(OUT_OF_RANGE), F.col("bad_value"))
     ranking = Window.partitionBy(*CHECK_KEYS, listed_in_full).orderBy("bad_value")
@@ -78,16 +84,13 @@ def _count_suspects(staged: FeedTables, checks: Mapping[Feed, Sequence[Check]])
         entry = F.struct(F.lit(check.name).alias("check_name"), text.alias("bad_value"))
         return F.when(check.fails(text), entry) if isinstance(check, ValueCheck) else entry
 
-    suspects = union_all(
-        labelled(
-            staged[feed].select(*BATCH, F.inline(F.array(*map(suspect, own_checks)))),
-            table_name=feed.name,
-        )
-        for feed, own_checks in checks.items()
-        if own_checks
-    )
+    def suspects(feed: Feed) -> DataFrame:
+        entries = F.array(*map(suspect, checks[feed])).cast(_SUSPECTS)
+        return labelled(staged[feed].select(*BATCH, F.inline(entries)), table_name=feed.name)
+
     return (
-        suspects.where(F.col("check_name").isNotNull())
+        union_all(map(suspects, checks))
+        .where(F.col("check_name").isNotNull())
         .groupBy(*CHECK_KEYS, "bad_value")
         .agg(F.count("*").alias("occurrences"))
     )
@@ -105,18 +108,21 @@ def dq_value_checks(
     spark: SparkSession, data_dir: str, rule_file: str | Path = QUALITY_RULES
 ) -> DataFrame:
     """Violations of the allowed-value, range, sign and date rules in every staged batch."""
-    return value_check_results(StagingTables(spark, data_dir), load_rules(rule_file))
+    staged = StagingTables(spark, data_dir, with_added_columns=True)
+    return value_check_results(staged, load_rules(rule_file))
 
 
 def dq_duplicate_ids(
     spark: SparkSession, data_dir: str, rule_file: str | Path = QUALITY_RULES
 ) -> DataFrame:
     """The number of rows whose id is repeated within their staged batch."""
-    return duplicate_check_results(StagingTables(spark, data_dir), load_rules(rule_file))
+    staged = StagingTables(spark, data_dir, with_added_columns=True)
+    return duplicate_check_results(staged, load_rules(rule_file))
 
 
 def dq_violation_samples(
     spark: SparkSession, data_dir: str, rule_file: str | Path = QUALITY_RULES
 ) -> DataFrame:
     """The offending values behind every failed check of a staged batch."""
-    return violation_samples(StagingTables(spark, data_dir), load_rules(rule_file))
+    staged = StagingTables(spark, data_dir, with_added_columns=True)
+    return violation_samples(staged, load_rules(rule_file))

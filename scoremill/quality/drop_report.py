@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scoremill.config import QUALITY_RULES
 from scoremill.operators.frames import local_table
 from scoremill.quality.checks import CHECK_KEYS, offending_values
-from scoremill.quality.rules import Rules, TableRules, load_rules
+from scoremill.quality.rules import Rules, TableRules, load_rules, rules_of
 from scoremill.schemas import DATE, FEEDS, INTEGER, TEXT, Feed, schema_of
 from scoremill.session import materialize, run_together
 from scoremill.sources.archive import restore_archive
@@ -47,19 +47,17 @@ def check_drops(drops: Drops, rules: Rules, check_duplicates: bool = True) -> Da
             found = _header_findings(feed, rules.get(feed.name), delivered.get(drop))
             findings += [(feed.name, *drop, *finding) for finding in found]
     types = {**_KEYS, "n_affected": INTEGER, "details": TEXT, "severity": TEXT}
-    report = local_table(drops.spark, findings, schema_of(types))
-
-    checks = {feed: rules[feed.name].checks for feed in FEEDS if feed.name in rules}
-    if any(checks.values()):
-        records = {
-            feed: drops.records(feed.file_name, sorted({check.column for check in own}))
-            for feed, own in checks.items()
-        }
-        failing = offending_values(records, checks).groupBy(*CHECK_KEYS).sum("occurrences")
-        report = report.join(failing.toDF(*_KEYS, "failing"), list(_KEYS), "left").withColumn(
-            "n_affected", F.coalesce("failing", "n_affected")
-        )
-
+    expected = local_table(drops.spark, findings, schema_of(types))
+
+    checks = {feed: rules_of(feed, rules).checks for feed in FEEDS}
+    records = {
+        feed: drops.records(feed.file_name, sorted({check.column for check in own}))
+        for feed, own in checks.items()
+    }
+    failing = offending_values(records, checks).groupBy(*CHECK_KEYS).sum("occurrences")
+    report = expected.join(failing.toDF(*_KEYS, "failing"), list(_KEYS), "left").withColumn(
+        "n_affected", F.coalesce("failing", "n_affected")
+    )
     passed = (F.col("severity") == "INFO") | (F.col("n_affected") == 0)
     return report.select(
         "run_date",

@@ -12,15 +12,24 @@ from scoremill.functions.ratios import or_zero
 from scoremill.operators.frames import union_all
 from scoremill.quality.drop_report import check_drops, verdicts
 from scoremill.quality.rules import Rules, load_rules
-from scoremill.schemas import FEEDS
+from scoremill.schemas import DATE, FEEDS, INTEGER, TEXT, Layout
 from scoremill.session import materialize
 from scoremill.sources.archive import read_archive
 from scoremill.sources.drops import DropId, Drops
-from scoremill.sources.tables import StoredTable
 from scoremill.warehouse.staging import count_by_load, stage_drops
 from scoremill.warehouse.store import Warehouse
 
-HELD_DROPS = "held_drops"
+HELD_DROPS = Layout(
+    "held_drops",
+    {
+        "run_date": DATE,
+        "batch_id": TEXT,
+        "table_name": TEXT,
+        "check_name": TEXT,
+        "n_affected": INTEGER,
+        "details": TEXT,
+    },
+)
 
 
 def stage_sound_drops(warehouse: Warehouse, drops: Drops, rules: Rules) -> DataFrame:
@@ -33,8 +42,7 @@ def stage_sound_drops(warehouse: Warehouse, drops: Drops, rules: Rules) -> DataF
     judged = verdicts(report)
     sound = {DropId(*row) for row in judged.where("passed").select(*keys).collect()}
 
-    failures = report.where(~F.col("passed")).drop("passed", "severity")
-    StoredTable(warehouse.spark, warehouse.path(HELD_DROPS), failures.schema).append(failures)
+    warehouse.table(HELD_DROPS).append(report.where(~F.col("passed")).select(*HELD_DROPS.columns))
     stage_drops(warehouse, drops.only(sound))
 
     held = drops.only(set(drops.ids) - sound)

@@ -1,4 +1,4 @@
-"""Monitoring the loads: what each batch left behind, and days of unusual volume."""
+"""Monitoring the loads: what each batch left behind, unusual volumes, and late arrivals."""
 
 from __future__ import annotations
 
@@ -7,9 +7,18 @@ from pyspark.sql import functions as F
 
 from scoremill.functions.calendar import days_between
 from scoremill.functions.ratios import or_zero
-from scoremill.operators.frames import labelled, union_all
-from scoremill.schemas import INTEGER, RUN_DATE, RUN_EVENTS, FeedTables
+from scoremill.operators.frames import evaluated_once, labelled, union_all
+from scoremill.schemas import (
+    INTEGER,
+    PAYMENTS,
+    RUN_DATE,
+    RUN_EVENTS,
+    TRANSACTIONS,
+    Feed,
+    FeedTables,
+)
 from scoremill.sources.inputs import StagingTables, read_table
+from scoremill.warehouse.current import current
 from scoremill.warehouse.ledger import run_states
 from scoremill.warehouse.staging import count_by_load
 
@@ -75,6 +84,28 @@ def volume_anomalies(
     )
 
 
+def arrival_lag(staged: FeedTables) -> DataFrame:
+    """Dated purchases and payments by the days from their date to their first delivery.
+
+    ``share_arrived`` is cumulative. Records that came ahead of their date count as a lag of 0.
+    """
+
+    def lags(feed: Feed) -> DataFrame:
+        lag = F.datediff("first_run_date", feed.event_date).alias("lag")
+        return labelled(current(staged[feed], feed).select(lag), table_name=feed.name)
+
+    lag_days = F.greatest("lag", F.lit(0)).cast(INTEGER).alias("lag_days")
+    table = Window.partitionBy("table_name")
+    arrived = F.sum("records").over(table.orderBy("lag_days"))
+    return (
+        evaluated_once(union_all(map(lags, (TRANSACTIONS, PAYMENTS))))
+        .dropna()
+        .groupBy("table_name", lag_days)
+        .agg(F.count("*").alias("records"))
+        .withColumn("share_arrived", arrived / F.sum("records").over(table))
+    )
+
+
 def load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each drop loaded into each staging table, recounted from their lineage."""
     return count_by_load(StagingTables(spark, data_dir), "inserted_rows")
@@ -89,3 +120,8 @@ def batch_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a feed is missing, or far larger or smaller than in the two weeks before."""
     return volume_anomalies(StagingTables(spark, data_dir))
+
+
+def activity_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late purchases and payments arrive, and so how long a day's KPIs keep moving."""
+    return arrival_lag(StagingTables(spark, data_dir))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
 from scoremill.functions.calendar import month_start
+from scoremill.functions.collections import named_values
 from scoremill.functions.parsing import strict_number, typed
 from scoremill.functions.ratios import or_zero
 from scoremill.operators.frames import column_named, labelled, local_table, union_all
@@ -58,8 +59,9 @@ def cast_losses(staged: FeedTables) -> DataFrame:
             F.when(F.col("column_name") == name, _cast_outcome(F.col("value"), kind))
             for name, kind in kinds.items()
         ]
-        texts = _cells(staged[feed], feed, list(kinds)).groupBy("table_name", "column_name", "value")
-        return texts.count().withColumn("outcome", F.coalesce(*outcomes))
+        cells = _cells(staged[feed], feed, list(kinds))
+        texts = cells.groupBy("table_name", "column_name", "value").count()
+        return texts.withColumn("outcome", F.coalesce(*outcomes))
 
     return (
         union_all(map(judged, staged))
@@ -118,7 +120,7 @@ def _cast_outcome(text: Column, kind: DataType) -> Column:
 
 def _filled_values(drops: Drops, file_name: str, names: list[str]) -> DataFrame:
     slots = {name: f"slot_{i}" for i, name in enumerate(names)}
-    counts = F.map_from_arrays(F.lit(names), F.array(*map(F.count, slots.values())))
+    counts = named_values({name: F.count(slot) for name, slot in slots.items()}, INTEGER)
     rows = drops.records(file_name, slots).agg(counts.alias("counts"))
     return labelled(
         rows.select(F.explode("counts").alias("column_name", "filled_values")), file_name=file_name

@@ -10,14 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.config import QUALITY_RULES
-from scoremill.operators.frames import column_named, labelled, union_all
+from scoremill.operators.frames import column_named, union_all
 from scoremill.quality.checks import BATCH
-from scoremill.quality.rules import Rules, TableRules, load_rules
+from scoremill.quality.rules import Rules, load_rules, rules_of
 from scoremill.schemas import Feed, FeedTables
 from scoremill.session import run_together
 from scoremill.sources.inputs import StagingTables
 from scoremill.warehouse.store import Warehouse
 
+_LISTING = ["table_name", *BATCH, "record_id", "reasons"]
+
 
 class Split(NamedTuple):
     """A table's rows as stored. Rejected rows have one more column, ``_reasons``."""
@@ -28,7 +30,7 @@ class Split(NamedTuple):
 
 def rejection_reasons(feed: Feed, rules: Rules) -> Column:
     """The sorted, comma-separated names of a row's failed checks; empty for a sound row."""
-    checks = rules.get(feed.name, TableRules()).value_checks
+    checks = rules_of(feed, rules).value_checks
     failures = {check.name: check.fails(column_named(check.column)) for check in checks}
     failures["missing_id"] = F.col(feed.key).isNull()
     return F.concat_ws(",", *[F.when(failures[name], name) for name in sorted(failures)])
@@ -57,13 +59,14 @@ def split_table(rows: DataFrame, feed: Feed, rules: Rules, folder: str) -> Split
     )
 
 
-def quarantine(staged: FeedTables, rules: Rules, folder: str) -> dict[Feed, Split]:
-    """``split_table`` for every staging table, each under its own name in ``folder``."""
+def quarantine(warehouse: Warehouse, staged: FeedTables, rules: Rules) -> dict[Feed, Split]:
+    """``split_table`` for every staging table, into a new edition of the warehouse's quarantine."""
+    folder = warehouse.new_edition("quarantine")
     jobs = [
         partial(split_table, rows, feed, rules, f"{folder}/{feed.name}")
         for feed, rows in staged.items()
     ]
-    return dict(zip(staged, run_together(SparkSession.active(), jobs)))
+    return dict(zip(staged, run_together(warehouse.spark, jobs)))
 
 
 def dq_quarantine(
@@ -74,11 +77,8 @@ def dq_quarantine(
 ) -> DataFrame:
     """Split the staging tables into accepted and rejected rows, and list the rejected ones."""
     staged = StagingTables(spark, data_dir, with_added_columns=True)
-    splits = quarantine(staged, load_rules(rule_file), Warehouse(spark, out_dir).path("quarantine"))
+    splits = quarantine(Warehouse(spark, out_dir), staged, load_rules(rule_file))
     return union_all(
-        labelled(
-            split.rejected.select(*BATCH, feed.key, "_reasons").toDF(*BATCH, "record_id", "reasons"),
-            table_name=feed.name,
-        )
+        split.rejected.select(F.lit(feed.name), *BATCH, feed.key, "_reasons").toDF(*_LISTING)
         for feed, split in splits.items()
     )

@@ -23,6 +23,7 @@ from pyspark.sql import Column
 
 from scoremill.config import QUALITY_RULES
 from scoremill.functions.parsing import strict_date, strict_number
+from scoremill.schemas import Feed
 
 DUPLICATE_ID = "duplicate_id"
 OUT_OF_RANGE = "out_of_range"
@@ -73,6 +74,11 @@ def load_rules(path: str | Path = QUALITY_RULES) -> Rules:
     return {name: _table_rules(spec) for name, spec in tables.items() if not name.startswith("_")}
 
 
+def rules_of(feed: Feed, rules: Rules) -> TableRules:
+    """A feed's rules; none if the file leaves it out."""
+    return rules.get(feed.name, TableRules())
+
+
 def _table_rules(spec: Mapping) -> TableRules:
     if unknown := sorted(set(spec) - _SECTIONS):
         raise ValueError(f"unknown kinds of quality rule: {unknown}")

@@ -43,11 +43,18 @@ from scoremill.quality.integrity import (
     dq_orphan_keys,
     linked_application_groups,
 )
-from scoremill.quality.loads import batch_load_audit, load_stats, load_volume_anomalies
+from scoremill.quality.loads import (
+    activity_arrival_lag,
+    batch_load_audit,
+    load_stats,
+    load_volume_anomalies,
+)
+from scoremill.quality.near_misses import dq_near_miss_keys, dq_unknown_codes
 from scoremill.quality.profiles import dq_cast_losses, schema_drift_report, staged_column_profile
 from scoremill.quality.quarantine import dq_quarantine
 from scoremill.quality.redeliveries import application_correction_log, cross_day_redeliveries
 from scoremill.risk.arrears import (
+    default_survival_curves,
     delinquency_projection,
     delinquency_roll_rates,
     vintage_default_curves,
@@ -59,6 +66,7 @@ from scoremill.risk.cutoffs import (
     score_band_performance,
     threshold_swap_sets,
 )
+from scoremill.risk.decomposition import pilot_gap_decomposition
 from scoremill.risk.discrimination import bootstrap_gini_interval, score_discrimination
 from scoremill.risk.raking import raked_pilot_comparison
 from scoremill.risk.significance import pilot_significance
@@ -126,6 +134,9 @@ __all__ = [
     "load_stats",
     "batch_load_audit",
     "load_volume_anomalies",
+    "activity_arrival_lag",
+    "dq_near_miss_keys",
+    "dq_unknown_codes",
     "staged_column_profile",
     "dq_cast_losses",
     "schema_drift_report",
@@ -149,6 +160,7 @@ __all__ = [
     "acquisition_economics",
     # Credit risk
     "vintage_default_curves",
+    "default_survival_curves",
     "delinquency_roll_rates",
     "delinquency_projection",
     "score_calibration",
@@ -157,6 +169,7 @@ __all__ = [
     "score_band_performance",
     "cutoff_tradeoff_curve",
     "threshold_swap_sets",
+    "pilot_gap_decomposition",
     "score_discrimination",
     "bootstrap_gini_interval",
     "raked_pilot_comparison",

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoremill.functions.calendar import month_start
+from scoremill.functions.collections import array_total
 from scoremill.functions.ratios import fraction, or_zero
 from scoremill.schemas import DELINQUENCY, INTEGER, REAL, RUN_DATE, FeedTables
 from scoremill.sources.inputs import StagingTables
@@ -44,7 +45,7 @@ def account_lives(staged: FeedTables) -> DataFrame:
 
 
 def vintage_curves(lives: DataFrame, step_days: int = 15) -> DataFrame:
-    """Cumulative default by age for each monthly cohort, among the accounts of at least that age."""
+    """Cumulative default by age for each monthly cohort, among accounts of at least that age."""
     ages = F.sequence(F.lit(0).cast(INTEGER), "days_observed", F.lit(step_days))
     defaulted = F.when(F.col("days_to_default") <= F.col("age_days"), F.col("accounts"))
     return (
@@ -55,6 +56,29 @@ def vintage_curves(lives: DataFrame, step_days: int = 15) -> DataFrame:
     )
 
 
+def survival_curves(lives: DataFrame) -> DataFrame:
+    """The Kaplan-Meier share of each version's accounts not yet in default, by age in days.
+
+    Young accounts count for as long as they were watched, so all cohorts make one curve. It has a
+    row for every age at which accounts defaulted or left observation; ``std_error`` is Greenwood's.
+    """
+    defaulted = F.col("days_to_default").isNotNull()
+    exit_age = F.greatest(F.coalesce("days_to_default", "days_observed"), F.lit(0))
+    exits = lives.groupBy("scorecard_version", exit_age.cast(INTEGER).alias("age_days")).agg(
+        or_zero(F.sum(F.when(defaulted, F.col("accounts")))).alias("defaults"),
+        or_zero(F.sum(F.when(~defaulted, F.col("accounts")))).alias("censored"),
+    )
+    version = Window.partitionBy("scorecard_version")
+    up_to_age, from_age = version.orderBy("age_days"), version.orderBy(F.desc("age_days"))
+    at_risk, defaults = F.col("at_risk"), F.col("defaults")
+    spread = F.sum(or_zero(fraction(defaults / at_risk, at_risk - defaults))).over(up_to_age)
+    return (
+        exits.withColumn("at_risk", F.sum(defaults + F.col("censored")).over(from_age))
+        .withColumn("survival", F.product(1 - defaults / at_risk).over(up_to_age))
+        .withColumn("std_error", F.col("survival") * F.sqrt(spread))
+    )
+
+
 def monthly_moves(staged: FeedTables) -> DataFrame:
     """``accounts`` per version, ``roll_month``, ``from_state`` and ``to_state``.
 
@@ -74,7 +98,8 @@ def monthly_moves(staged: FeedTables) -> DataFrame:
     )
     unobserved = F.add_months(month_start(last_run_date(staged[DELINQUENCY])), 1)
     length = F.months_between(F.coalesce("next_month", unobserved), "month").cast("int")
-    to_state = F.when(F.col("step") < F.col("length"), F.col("state")).otherwise(F.col("next_state"))
+    stays = F.col("step") < F.col("length")
+    to_state = F.when(stays, F.col("state")).otherwise(F.col("next_state"))
     return (
         booked(spells, staged, ["scorecard_version"])
         .groupBy("scorecard_version", "month", "state", "next_month", "next_state")
@@ -109,17 +134,17 @@ def project_book(moves: DataFrame, months: int = 12) -> DataFrame:
         return F.transform(
             counts,
             lambda count, target: F.coalesce(
-                F.try_divide(count, _total(counts)), (source == target).cast(REAL)
+                F.try_divide(count, array_total(counts)), (source == target).cast(REAL)
             ),
         )
 
     def advance(books: Column, _month: Column) -> Column:
         book = F.element_at(books, -1)
-        arriving = F.transform(
-            book,
-            lambda _, target: _total(F.zip_with(book, "chances", lambda n, row: n * row[target])),
-        )
-        return F.concat(books, F.array(arriving))
+
+        def arriving(_accounts: Column, target: Column) -> Column:
+            return array_total(F.zip_with(book, "chances", lambda count, row: count * row[target]))
+
+        return F.concat(books, F.array(F.transform(book, arriving)))
 
     matrix = F.array(*[F.array(*[accounts(a, b) for b in STATES]) for a in STATES])
     start = F.array("book").cast("array<array<double>>")
@@ -142,15 +167,16 @@ def project_book(moves: DataFrame, months: int = 12) -> DataFrame:
     )
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
 def vintage_default_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative default by account age for each scorecard and monthly cohort."""
     return vintage_curves(account_lives(StagingTables(spark, data_dir)))
 
 
+def default_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scorecard's time to default, in one curve that also uses its youngest accounts."""
+    return survival_curves(account_lives(StagingTables(spark, data_dir)))
+
+
 def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each scorecard's accounts move between arrears states from month end to month end."""
     return roll_rates(monthly_moves(StagingTables(spark, data_dir)))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoremill.functions.calendar import week_start
+from scoremill.functions.collections import array_total, named_values
 from scoremill.functions.ratios import smoothed_share
 from scoremill.functions.scores import BANDS, score_band
 from scoremill.risk.histograms import goods_and_bads
@@ -24,9 +25,7 @@ def standard_bins() -> dict[str, Column]:
 
 def binned(rows: DataFrame, bins: Mapping[str, Column]) -> DataFrame:
     """Each row once per ``characteristic``, with its ``bin`` as text."""
-    values = F.array(*[value.cast(TEXT) for value in bins.values()])
-    pairs = F.explode(F.map_from_arrays(F.lit(list(bins)), values))
-    return rows.select("*", pairs.alias("characteristic", "bin"))
+    return rows.select("*", F.explode(named_values(bins, TEXT)).alias("characteristic", "bin"))
 
 
 def evidence(counts: DataFrame) -> DataFrame:
@@ -73,8 +72,7 @@ def stability(applications: DataFrame, first_day: Column, baseline_days: int = 2
         then = smoothed_share(baseline_count, F.col("baseline_applications"), len(bands))
         return (now - then) * F.log(now / then)
 
-    terms = F.zip_with("counts", "baseline_counts", divergence)
-    psi = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    psi = array_total(F.zip_with("counts", "baseline_counts", divergence))
     return rows.select(
         "scorecard_version",
         "week_start",

@@ -34,7 +34,7 @@ def schema_of(types: Mapping[str, T.DataType]) -> T.StructType:
 
 @dataclass(frozen=True)
 class Layout:
-    """A named table whose first column is its key."""
+    """A named table. Where it has a key, that is its first column."""
 
     name: str
     types: Mapping[str, T.DataType] = field(compare=False, repr=False)
@@ -216,3 +216,13 @@ RUN_EVENTS = Layout(
         "message": TEXT,
     },
 )
+LOAD_LOG = Layout(
+    "load_log",
+    {
+        "run_date": DATE,
+        "batch_id": TEXT,
+        "table_name": TEXT,
+        "inserted_rows": INTEGER,
+        "logged_at": INSTANT,
+    },
+)

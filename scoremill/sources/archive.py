@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.operators.frames import join_null_safe, local_table
-from scoremill.schemas import DROP_LINES, FEEDS, INTEGER, LINEAGE, TEXT, schema_of
+from scoremill.schemas import DROP_LINES, FEEDS, INTEGER, LINEAGE, schema_of
 from scoremill.session import work_folder
 from scoremill.sources.drops import (
     CSV_DIALECT,

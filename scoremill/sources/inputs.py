@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scoremill.operators.frames import local_table, union_all
-from scoremill.schemas import FEEDS, LOOKUPS, Feed, Layout
+from scoremill.schemas import FEEDS, LOAD_LOG, LOOKUPS, Feed, Layout
 from scoremill.sources.files import FileStore
 from scoremill.sources.tables import StoredTable
 
@@ -66,9 +66,11 @@ def read_lookup_sources(spark: SparkSession, folder: str) -> dict[Layout, DataFr
 
 def _locate(spark: SparkSession, folder: str, name: str) -> str:
     files = FileStore(spark, folder)
-    for path in (f"{folder}/{name}.parquet", f"{folder}/{name}"):
-        if files.exists(path):
-            return path
+    if files.exists(f"{folder}/{name}.parquet"):
+        return f"{folder}/{name}.parquet"
+    # In a warehouse, a table that nothing has been loaded into yet is empty rather than missing.
+    if files.exists(f"{folder}/{name}") or files.exists(f"{folder}/{LOAD_LOG.name}"):
+        return f"{folder}/{name}"
     raise FileNotFoundError(f"no table {name} in {folder}")
 
 

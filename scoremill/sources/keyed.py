@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from scoremill.operators.frames import join_null_safe, union_all
+from scoremill.functions.ratios import or_zero
+from scoremill.operators.frames import evaluated_once, join_null_safe, union_all
 from scoremill.schemas import DATE, INSTANT, schema_of
 from scoremill.sources.tables import VERSION, StoredTable
 
@@ -25,6 +26,10 @@ class KeyedTable:
     """
 
     compact_after = 32
+    # Up to this size, shuffling the table is cheaper than working out which part is needed.
+    large_bytes = 32 * 2**20
+    # The most keys whose 8-byte hashes are broadcast to pick that part.
+    broadcast_keys = 4_000_000
 
     def __init__(
         self,
@@ -49,67 +54,100 @@ class KeyedTable:
         return F.lit(True)
 
     def read(self) -> DataFrame:
-        return self._current(self._entries.read_versioned())
+        """The table's rows. If few keys of a large table have changed, only they are shuffled."""
+        entries, versions = self._entries.read_versioned(), self._entries.versions()
+        if len(versions) <= 1:
+            return self._unpacked(entries)
+        is_base = F.col(VERSION) == versions[0]
+        changed = entries.where(~is_base).select(*self.keys)
+        if not self._is_large() or changed.count() > self.broadcast_keys:
+            return self._unpacked(self._last_entries(entries))
+        untouched = _by_hash(entries.where(is_base), changed, "anti")
+        touched = self._last_entries(_by_hash(entries, changed, "semi"))
+        return self._unpacked(untouched).union(self._unpacked(touched))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``wanted``, whose columns are some of the keys."""
-        return self._current(self._entries_for(wanted))
+        candidates = self._candidates(wanted)
+        entries = join_null_safe(candidates, wanted.distinct(), wanted.columns, "semi")
+        return self._unpacked(self._last_entries(entries))
 
-    def merge(self, incoming: DataFrame, batch: int | None = None) -> DataFrame:
+    def merge(
+        self, incoming: DataFrame, batch: int | None = None, source: DataFrame | None = None
+    ) -> DataFrame:
         """Upsert ``incoming``, which has one row per key, and return the changes.
 
         These are the table's columns and a ``sign``: 1 for a row that came and -1 for one that
         went. A stream ``batch`` that was merged already changes nothing and returns its changes
-        again, so tables derived from them can catch up after a crash.
+        again, so tables derived from them can catch up after a crash. If ``incoming`` is an
+        aggregate, its ``source`` is a cheaper place to read the keys from.
         """
         commit = self._entries.last_commit()
         if len(commit.folders) >= self.compact_after and not commit.includes(batch):
             self.compact()
 
+        before, new = F.col("before"), F.col("incoming")
         offered = incoming.select(*self.keys, self._packed().alias("incoming"))
         if commit.folders:
-            stored = self._entries_for(incoming.select(*self.keys))
+            stored = self._candidates((incoming if source is None else source).select(*self.keys))
             paired = (
                 union_all([offered, stored.drop("before")])
                 .groupBy(*self.keys)
                 .agg(
                     F.max_by("after", VERSION).alias("before"),
-                    F.first("incoming", ignorenulls=True).alias("incoming"),
+                    F.first(new, ignorenulls=True).alias("incoming"),
                 )
+                .where(new.isNotNull())
             )
         else:
             paired = offered.withColumn("before", F.lit(None).cast(self._values))
 
-        before, new = F.col("before"), F.col("incoming")
         after = F.when(before.isNull(), new).otherwise(self.combine(before, new).cast(self._values))
-        changed = (
-            paired.select(*self.keys, "before", after.alias("after"))
-            .withColumn("after", F.when(self.is_live(F.col("after")), F.col("after")))
-            .where(~before.eqNullSafe(F.col("after")))
+        merged = paired.select(*self.keys, "before", after.alias("after")).withColumn(
+            "after", F.when(self.is_live(F.col("after")), F.col("after"))
         )
+        changed = evaluated_once(merged).where(~before.eqNullSafe(F.col("after")))
         return self._signed(self._entries.append(changed, batch))
 
+    def put(self, rows: DataFrame) -> None:
+        """Store ``rows``, one per key, in place of what the table holds, without reading it."""
+        if len(self._entries.versions()) >= self.compact_after:
+            self.compact()
+        self._entries.append(self._as_entries(rows))
+
     def compact(self) -> None:
         """Fold all merges into one copy, sorted so that lookups by time can skip most files."""
         order = [*self._time_keys, *[key for key in self.keys if key not in self._time_keys]]
+        self._entries.replace(self._as_entries(self.read()).orderBy(*order))
+
+    def _as_entries(self, rows: DataFrame) -> DataFrame:
         nothing = F.lit(None).cast(self._values).alias("before")
-        rows = self.read().select(*self.keys, nothing, self._packed().alias("after"))
-        self._entries.replace(rows.orderBy(*order))
+        return rows.select(*self.keys, nothing, self._packed().alias("after"))
 
     def _packed(self) -> Column:
         return F.struct(*self._values.names).cast(self._values)
 
-    def _entries_for(self, wanted: DataFrame) -> DataFrame:
+    def _is_large(self) -> bool:
+        return self._entries.size() > self.large_bytes
+
+    def _candidates(self, wanted: DataFrame) -> DataFrame:
+        """At least the entries of the ``wanted`` keys, and as few others as is cheap to arrange."""
         entries = self._entries.read_versioned()
-        for name in set(self._time_keys).intersection(wanted.columns):
+        if not self._is_large():
+            return entries
+        bounds = [F.min(name).alias(name) for name in self._time_keys if name in wanted.columns]
+        (summary,) = wanted.agg(F.count("*").alias("_rows"), *bounds).toArrow().to_pylist()
+        if summary.pop("_rows") <= self.broadcast_keys:
+            entries = _by_hash(entries, wanted, "semi")
+        for name, earliest in summary.items():
             # Increments are mostly recent, and this bound reaches the Parquet statistics.
-            earliest = wanted.agg(F.min(name)).scalar()
-            entries = entries.where(F.col(name).isNull() | (F.col(name) >= earliest))
-        return join_null_safe(entries, wanted, wanted.columns, "semi")
+            entries = entries.where(F.col(name).isNull() | (F.col(name) >= F.lit(earliest)))
+        return entries
+
+    def _last_entries(self, entries: DataFrame) -> DataFrame:
+        return entries.groupBy(*self.keys).agg(F.max_by("after", VERSION).alias("after"))
 
-    def _current(self, entries: DataFrame) -> DataFrame:
-        if len(self._entries.last_commit().folders) > 1:
-            entries = entries.groupBy(*self.keys).agg(F.max_by("after", VERSION).alias("after"))
+    def _unpacked(self, entries: DataFrame) -> DataFrame:
         return entries.where(F.col("after").isNotNull()).select(*self.keys, "after.*")
 
     def _signed(self, entries: DataFrame) -> DataFrame:
@@ -136,9 +174,14 @@ class TotalsTable(KeyedTable):
     def add(self, changes: DataFrame, batch: int | None = None) -> DataFrame:
         """Add rows of keys, values and a ``sign`` to the sums, and return the table's changes."""
         sums = [
-            F.sum(F.col("sign") * F.coalesce(value.name, F.lit(0)).cast(value.dataType)).alias(
-                value.name
-            )
+            F.sum(F.col("sign") * or_zero(value.name).cast(value.dataType)).alias(value.name)
             for value in self._values
         ]
-        return self.merge(changes.groupBy(*self.keys).agg(*sums), batch)
+        return self.merge(changes.groupBy(*self.keys).agg(*sums), batch, source=changes)
+
+
+def _by_hash(entries: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on the hash of ``keys``, which the caller has counted and found few."""
+    key_hash = F.xxhash64(*keys.columns)
+    hashes = F.broadcast(keys.select(key_hash.alias("_hash")))
+    return entries.join(hashes, key_hash == F.col("_hash"), how)

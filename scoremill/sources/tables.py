@@ -62,6 +62,15 @@ class StoredTable:
             return Commit()
         return Commit(**json.loads(self._files.read_text(f"{self.path}/_commits/{names[-1]}")))
 
+    def versions(self) -> list[str]:
+        """The ``_version`` of each write that the table still reads, oldest first."""
+        writes = {folder.split("/")[0] for folder in self.last_commit().folders}
+        return sorted(write.removeprefix(f"{VERSION}=") for write in writes)
+
+    def size(self) -> int:
+        """The bytes in the table's current files."""
+        return sum(self._files.size(f"{self.path}/{name}") for name in self.last_commit().folders)
+
     def read(self) -> DataFrame:
         return self.read_versioned().drop(VERSION)
 
@@ -91,10 +100,9 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer reads, for a retention policy to remove."""
-        commit = self.last_commit()
-        in_use = {folder.split("/")[0] for folder in commit.folders}
         # A write that is still running has the next number.
-        running = _version_prefix(commit.number + 1)
+        running = _version_prefix(self.last_commit().number + 1)
+        in_use = {f"{VERSION}={version}" for version in self.versions()}
         return [
             f"{self.path}/{name}"
             for name in self._files.names(self.path)
@@ -159,25 +167,32 @@ class DatedTable(StoredTable):
         folders = [folder for folder in commit.folders if _date_of(folder) in dates]
         return self._scan(commit, folders).drop(VERSION)
 
+    def replace(self, rows: DataFrame) -> DataFrame:
+        return super().replace(self._gathered(rows))
+
     def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> DataFrame:
         """Make ``rows`` the content of ``dates`` and return them as stored.
 
         A listed date without rows becomes empty. Other dates keep their files.
         """
         before = self.last_commit()
-        written = self._write(before, rows)
+        written = self._write(before, self._gathered(rows) if len(dates) > 1 else rows)
         if strays := sorted({_date_of(folder) for folder in written}.difference(dates)):
             raise ValueError(f"rows of {strays[0]} are outside the dates being replaced")
         kept = [folder for folder in before.folders if _date_of(folder) not in dates]
         return self._scan(self._commit(before, rows, kept + written), written).drop(VERSION)
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Gather a small date into one file, while splitting a large one over many tasks.
+
+        Appends skip this shuffle: delivered rows come grouped by date already.
+        """
+        return rows.hint("rebalance", self._dated_by)
+
     def _write(self, before: Commit, rows: DataFrame) -> list[str]:
         folder = _next_folder(before)
         target = f"{self.path}/{folder}"
-        # Rebalancing gathers a small date into one file and splits a large one over many tasks.
-        arranged = rows.hint("rebalance", self._dated_by).sortWithinPartitions(
-            self._dated_by, *self._sorted_by
-        )
+        arranged = rows.sortWithinPartitions(self._dated_by, *self._sorted_by)
         arranged.write.partitionBy(self._dated_by).parquet(target)
         return [f"{folder}/{name}" for name in self._files.names(target)]
 

@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.functions.calendar import week_start
-from scoremill.schemas import DATE, INTEGER, MONEY_TOTAL, PAYMENTS, RUN_DATE, TEXT, TRANSACTIONS, Feed
+from scoremill.schemas import (
+    DATE,
+    INTEGER,
+    MONEY_TOTAL,
+    PAYMENTS,
+    RUN_DATE,
+    TEXT,
+    TRANSACTIONS,
+    Feed,
+)
 from scoremill.sources.inputs import StagingTables
 from scoremill.sources.keyed import TotalsTable
 from scoremill.streaming.jobs import StreamJob

@@ -14,6 +14,8 @@ from scoremill.sources.files import FileStore
 from scoremill.warehouse.store import Warehouse
 
 REPLAY_BATCHES = 3
+# Small enough for several tasks to share a file when a batch has only a few.
+_ROW_GROUP_BYTES = 8 * 2**20
 
 
 class StreamJob(ABC):
@@ -71,7 +73,8 @@ class _Inbox:
         self._outbox, self._folder = f"{root}/outbox", f"{root}/inbox"
         self._files = FileStore(self._spark, root)
         rows_per_batch = math.ceil(table.count() / REPLAY_BATCHES)
-        table.write.option("maxRecordsPerFile", rows_per_batch).parquet(self._outbox)
+        layout = {"maxRecordsPerFile": rows_per_batch, "parquet.block.size": _ROW_GROUP_BYTES}
+        table.write.options(**layout).parquet(self._outbox)
         self._waiting = self._files.names(self._outbox)
         self._files_per_batch = math.ceil(len(self._waiting) / REPLAY_BATCHES)
         self._batches_left = REPLAY_BATCHES

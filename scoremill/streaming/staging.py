@@ -12,7 +12,7 @@ from scoremill.config import QUALITY_RULES
 from scoremill.functions.calendar import hour_start
 from scoremill.operators.frames import column_named, labelled, union_all
 from scoremill.quality.checks import BATCH
-from scoremill.quality.rules import Rules, load_rules
+from scoremill.quality.rules import Rules, load_rules, rules_of
 from scoremill.schemas import (
     DROP_LINES,
     FEEDS,
@@ -87,7 +87,7 @@ class QualityMonitor(StreamJob):
 
     def __init__(self, warehouse: Warehouse, rules: Rules):
         super().__init__(warehouse)
-        self._checks = rules[TRANSACTIONS.name].value_checks
+        self._checks = rules_of(TRANSACTIONS, rules).value_checks
         hour = {"window_start": INSTANT}
         self._per_id = TotalsTable(
             self.spark,

@@ -56,7 +56,7 @@ class LatestTable(KeyedTable):
 
     def absorb(self, staged: DataFrame, batch: int | None = None) -> DataFrame:
         """Merge staged rows, and return the table's changes as ``merge`` does."""
-        return self.merge(_typed_winners(staged, self._feed, self.keys), batch)
+        return self.merge(_typed_winners(staged, self._feed, self.keys), batch, source=staged)
 
 
 def transaction_table(warehouse: Warehouse) -> LatestTable:

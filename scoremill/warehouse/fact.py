@@ -33,7 +33,6 @@ from scoremill.schemas import (
     FeedTables,
     Layout,
 )
-from scoremill.session import shuffle_width
 from scoremill.sources.inputs import StagingTables, read_lookup
 from scoremill.warehouse.activity import (
     APPLICATION_DAY,
@@ -88,7 +87,7 @@ def build_fact(
         .join(activity, APPLICATION_DAY, "left")
         .join(_snapshot_counts(accounts, tables[DELINQUENCY], history), APPLICATION_DAY, "left")
         .join(accounts, APPLICATION_DAY, "left")
-        .repartition(shuffle_width(accounts.sparkSession), "application_id", "account_id")
+        .repartition("application_id", "account_id")
     )
     distinct_rows = joined.select(*_fact_columns(), F.coalesce("copies", F.lit(1)).alias("copies"))
     return repeat_rows(distinct_rows, F.col("copies")).drop("copies")

@@ -10,6 +10,7 @@ import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,11 @@ _EVENT_FIELDS = {
     "start": (*_EVENT_ORDER, "run_date"),
     "end": (*_EVENT_ORDER, "status", "message"),
 }
+_KEY = {"batch_id": TEXT}
+_LAST_EVENTS = {
+    kind: schema_of({name: RUN_EVENTS.types[name] for name in fields})
+    for kind, fields in _EVENT_FIELDS.items()
+}
 
 
 def run_states(events: DataFrame) -> DataFrame:
@@ -39,12 +45,7 @@ class RunLedger(KeyedTable):
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        last_events = {
-            kind: schema_of({name: RUN_EVENTS.types[name] for name in fields})
-            for kind, fields in _EVENT_FIELDS.items()
-        }
-        path = warehouse.path("run_ledger")
-        super().__init__(warehouse.spark, path, {"batch_id": TEXT}, last_events)
+        super().__init__(warehouse.spark, warehouse.path("run_ledger"), _KEY, _LAST_EVENTS)
 
     def combine(self, stored: Column, incoming: Column) -> Column:
         return F.struct(*[F.greatest(stored[kind], incoming[kind]) for kind in _EVENT_FIELDS])
@@ -59,30 +60,35 @@ class RunLedger(KeyedTable):
     @contextmanager
     def recording(self, runs: Sequence[DropId], success_message: str) -> Iterator[None]:
         """Record the runs as started, then as a success, or as failed if the block raises."""
-        self._log("start", runs)
+        starts = _new_events("start", runs)
+        self._log(starts)
         try:
             yield
         except Exception as error:
-            self._log("end", runs, "failed", f"{type(error).__name__}: {error}")
+            message = f"{type(error).__name__}: {error}"
+            self._log(starts, _new_events("end", runs, "failed", message))
             raise
-        self._log("end", runs, "success", success_message)
-
-    def _log(
-        self,
-        kind: str,
-        runs: Sequence[DropId],
-        status: str | None = None,
-        message: str | None = None,
-    ) -> None:
+        self._log(starts, _new_events("end", runs, "success", success_message))
+
+    def _log(self, starts: list[dict], ends: Sequence[dict] = ()) -> None:
+        """A job knows its runs' whole state, so it can store that without reading the ledger."""
         spark = self._warehouse.spark
-        now = datetime.now(UTC)
-        rows = [
-            (event_id, batch_id, kind, now, run_date if kind == "start" else None, status, message)
-            for event_id, (run_date, batch_id) in enumerate(runs, start=time.time_ns())
-        ]
-        events = local_table(spark, rows, RUN_EVENTS.schema).coalesce(1)
+        events = [[event[name] for name in RUN_EVENTS.columns] for event in ends or starts]
+        states = {s["batch_id"]: (s["batch_id"], s, end) for s, end in zip_longest(starts, ends)}
+        event_rows = local_table(spark, events, RUN_EVENTS.schema).coalesce(1)
+        state_rows = local_table(spark, states.values(), schema_of(_KEY | _LAST_EVENTS)).coalesce(1)
         event_log = self._warehouse.table(RUN_EVENTS)
-        run_together(spark, [lambda: event_log.append(events), lambda: self.apply(events)])
+        run_together(spark, [lambda: event_log.append(event_rows), lambda: self.put(state_rows)])
+
+
+def _new_events(
+    kind: str, runs: Sequence[DropId], status: str | None = None, message: str | None = None
+) -> list[dict]:
+    shared = dict(event_type=kind, event_at=datetime.now(UTC), status=status, message=message)
+    return [
+        {"event_id": event_id, **run._asdict(), **shared}
+        for event_id, run in enumerate(runs, start=time.time_ns())
+    ]
 
 
 def _last_events(events: DataFrame) -> DataFrame:

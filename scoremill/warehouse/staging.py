@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Collection, Sequence
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from scoremill.schemas import (
     APPLICATIONS,
     FEEDS,
     LINEAGE,
+    LOAD_LOG,
     RUN_DATE,
     TEXT,
     TRANSACTIONS,
@@ -26,7 +28,7 @@ from scoremill.sources.archive import read_archive, restore_archive
 from scoremill.sources.drops import DropId, Drops, read_drops
 from scoremill.sources.inputs import StagingTables
 from scoremill.sources.tables import VERSION
-from scoremill.warehouse.store import LOAD_LOG, Warehouse
+from scoremill.warehouse.store import Warehouse
 
 LOAD_KEYS = ["run_date", "batch_id", "table_name"]
 OPTIONAL_APPLICATION_COLUMNS = ("promo_code", "review_note")
@@ -68,7 +70,7 @@ def stage_drops(
     called ahead of each table's load. Tables are loaded independently: if one fails, the others
     are still stored and logged.
     """
-    added: dict[Feed, DataFrame] = {}
+    spark = warehouse.spark
     loads: list[tuple] = []
 
     def load(feed: Feed) -> DataFrame:
@@ -77,16 +79,18 @@ def stage_drops(
         delivering = list(drops.columns_by_drop(feed.file_name))
         due = [drop for drop in delivering if (drop, feed.staging_name) not in skip]
         if not due:
-            return local_table(warehouse.spark, [], feed.staging_schema)
-        added[feed] = stage_feed(warehouse, drops if due == delivering else drops.only(due), feed)
-        loads.extend([(*drop, feed.staging_name) for drop in due])
-        return added[feed]
+            return local_table(spark, [], feed.staging_schema)
+        added = stage_feed(warehouse, drops if due == delivering else drops.only(due), feed)
+        per_drop = added.groupBy(RUN_DATE, "_batch_id").count().collect()
+        counts, now = {row[:2]: row["count"] for row in per_drop}, datetime.now(UTC)
+        loads.extend([(*drop, feed.staging_name, counts.get(drop, 0), now) for drop in due])
+        return added
 
     try:
-        return dict(zip(FEEDS, run_together(warehouse.spark, [partial(load, f) for f in FEEDS])))
+        return dict(zip(FEEDS, run_together(spark, [partial(load, feed) for feed in FEEDS])))
     finally:
-        if added:
-            _log_loads(warehouse, loads, added)
+        if loads:
+            warehouse.table(LOAD_LOG).append(local_table(spark, loads, LOAD_LOG.schema).coalesce(1))
 
 
 def count_by_load(staged: FeedTables, name: str) -> DataFrame:
@@ -98,14 +102,6 @@ def count_by_load(staged: FeedTables, name: str) -> DataFrame:
     return lineage.groupBy(*LOAD_KEYS).agg(F.count("*").alias(name))
 
 
-def _log_loads(warehouse: Warehouse, loads: list[tuple], added: FeedTables) -> None:
-    delivered = local_table(warehouse.spark, loads, LOAD_LOG.schema[: len(LOAD_KEYS)])
-    entries = delivered.join(count_by_load(added, "rows"), LOAD_KEYS, "left").select(
-        *LOAD_KEYS, or_zero("rows").alias("inserted_rows"), F.current_timestamp().alias("logged_at")
-    )
-    warehouse.table(LOAD_LOG).append(entries)
-
-
 def csv_drop_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the drops' transaction files, read by header name, with its lineage."""
     drops = read_drops(spark, restore_archive(spark, data_dir))

@@ -2,34 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from scoremill.schemas import (
-    DATE,
-    FACT,
-    FEEDS,
-    INSTANT,
-    INTEGER,
-    TEXT,
-    Feed,
-    FeedTables,
-    Layout,
-    schema_of,
-)
+from scoremill.schemas import FACT, FEEDS, Feed, FeedTables, Layout
 from scoremill.session import work_folder
+from scoremill.sources.files import FileStore
 from scoremill.sources.tables import DatedTable, StoredTable
 
-LOAD_LOG = Layout(
-    "load_log",
-    {
-        "run_date": DATE,
-        "batch_id": TEXT,
-        "table_name": TEXT,
-        "inserted_rows": INTEGER,
-        "logged_at": INSTANT,
-    },
-)
-
 
 class Warehouse:
     """The tables under one folder. Without a ``root``, a new one in the working space is used."""
@@ -41,6 +23,16 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def new_edition(self, name: str) -> str:
+        """The path for the next edition of an output, such as a model, that keeps its history."""
+        return self.path(f"{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+
+    def latest_edition(self, name: str) -> str:
+        editions = FileStore(self.spark, self.root).names(self.path(name))
+        if not editions:
+            raise FileNotFoundError(f"nothing has been saved in {self.path(name)}")
+        return self.path(f"{name}/{editions[-1]}")
+
     def table(self, layout: Layout) -> StoredTable:
         return StoredTable(self.spark, self.path(layout.name), layout.schema)
 
@@ -63,3 +55,10 @@ class Warehouse:
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of the table ``name`` and return them as stored."""
         return StoredTable(self.spark, self.path(name), rows.schema.toNullable()).replace(rows)
+
+    def read(self, name: str) -> DataFrame:
+        """Any table that has been written to the warehouse."""
+        table = StoredTable(self.spark, self.path(name), StructType())
+        if not table.schema:
+            raise FileNotFoundError(f"no table {name} in {self.root}")
+        return table.read()
