@@ -8,6 +8,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from scoremill.definitions import definition
@@ -54,3 +55,9 @@ def _same(a, b) -> bool:
     if isinstance(a, float) and b is not None:
         return math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12)
     return a == b
+
+
+def auc(risk: pd.Series, defaulted: pd.Series) -> float:
+    """The chance that a defaulter is ranked riskier than a good account, from the rank sum."""
+    bads, goods = defaulted.sum(), (~defaulted).sum()
+    return (risk.rank()[defaulted].sum() - bads * (bads + 1) / 2) / (bads * goods)

@@ -1,0 +1,49 @@
+"""The synthetic drop: its distributions, its links and its independence of partitioning."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+import pytest
+
+from scoremill.loadtest.generator import WEIGHTS, DropGenerator
+from scoremill.loadtest.mirror import generate_drop
+from scoremill.schemas import FEEDS, PAYMENTS, TRANSACTIONS
+from tests.building import DAY, DAY_AFTER
+from tests.comparing import defined_rows
+
+
+def test_the_tables_follow_their_distributions(spark):
+    tables = DropGenerator(DAY).tables(spark.range(20_000))
+    applications, accounts, purchases, payments, arrears = (t.toPandas() for t in tables.values())
+
+    for column, weights in WEIGHTS.items():
+        values = (applications if column in applications else arrears)[column]
+        assert dict(values.value_counts(normalize=True)) == pytest.approx(weights, abs=0.015)
+    assert applications["bureau_score"].agg(["min", "max"]).tolist() == [300, 849]
+    approved = set(applications[applications["decision"] == "approved"]["application_id"])
+    assert set(accounts["application_id"]) <= approved
+    assert len(accounts) / len(approved) == pytest.approx(0.8, abs=0.015)
+    assert set(accounts["activation_date"]) == {DAY - timedelta(n) for n in range(4)}
+    assert sorted(arrears["account_id"]) == sorted(accounts["account_id"])
+    for rows, feed, most, mean in ((purchases, TRANSACTIONS, 4, 101), (payments, PAYMENTS, 3, 81)):
+        per_account = rows["account_id"].value_counts()
+        assert rows[feed.key].is_unique and len(per_account) == len(accounts)
+        assert set(per_account) == set(range(1, most + 1))
+        assert set(rows[feed.event_date]) == {DAY - timedelta(n) for n in range(31)}
+        assert rows["amount"].astype(float).mean() == pytest.approx(mean, abs=1.5)
+
+
+def test_a_drop_depends_on_seed_and_date_but_not_on_partitioning(spark):
+    def purchases(day, seed, partitions):
+        slots = spark.range(50, numPartitions=partitions)
+        return set(DropGenerator(day, seed).tables(slots)[TRANSACTIONS].collect())
+
+    assert purchases(DAY, 1, 1) == purchases(DAY, 1, 7)
+    assert purchases(DAY, 1, 1).isdisjoint(purchases(DAY, 2, 1) | purchases(DAY_AFTER, 1, 1))
+
+
+def test_a_mirrored_book_is_sound_and_as_large_as_the_real_one(spark, sample_book):
+    tables = {row.table_name: row for row in generate_drop(spark, sample_book).collect()}
+    assert [tables[feed.name].failed_checks for feed in FEEDS] == [0] * 5
+    assert tables["applications"].records == len(defined_rows("current_applications", sample_book))
