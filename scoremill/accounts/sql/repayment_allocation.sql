@@ -1,6 +1,7 @@
 WITH purchases AS (
     SELECT transaction_id, account_id, transaction_date, amount,
-           sum(amount) OVER (PARTITION BY account_id ORDER BY transaction_date, transaction_id) AS owed
+           sum(amount) OVER (PARTITION BY account_id ORDER BY transaction_date, transaction_id)
+               AS owed
     FROM {{current_transactions}}
     WHERE account_id IS NOT NULL AND transaction_date IS NOT NULL AND amount > 0
 ), payments AS (

@@ -12,7 +12,8 @@ accepted_fact AS (
         AND 'decision=' || decision IN (FROM ok) AND 'bureau_score=' || bureau_score IN (FROM ok)
     ),
     stg_accounts AS (
-        FROM named WHERE table_name = 'accounts' AND 'activation_date=' || activation_date IN (FROM ok)
+        FROM named WHERE table_name = 'accounts'
+        AND 'activation_date=' || activation_date IN (FROM ok)
     ),
     priced AS (FROM named WHERE amount IS NULL OR 'amount=' || amount IN (FROM ok)),
     stg_transactions AS (FROM priced WHERE 'transaction_date=' || transaction_date IN (FROM ok)),
@@ -24,7 +25,8 @@ accepted_fact AS (
     FROM {{application_performance}}
 ),
 facts AS (
-    SELECT *, struct_pack(basis := 'all', scorecard_version) AS cohort FROM {{application_performance}}
+    SELECT *, struct_pack(basis := 'all', scorecard_version) AS cohort
+    FROM {{application_performance}}
     UNION ALL
     SELECT *, struct_pack(basis := 'accepted', scorecard_version) FROM accepted_fact
 )

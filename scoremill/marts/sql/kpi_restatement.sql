@@ -5,6 +5,7 @@ WITH editions AS (
 SELECT run_date, scorecard_version, product, channel, segment, metric_name,
        max(metric_value) FILTER (edition = 'reported') AS reported_value,
        max(metric_value) FILTER (edition = 'restated') AS restated_value
-FROM editions UNPIVOT INCLUDE NULLS (metric_value FOR metric_name IN (COLUMNS('^total_|^avg_|_pct$')))
+FROM editions
+UNPIVOT INCLUDE NULLS (metric_value FOR metric_name IN (COLUMNS('^total_|^avg_|_pct$')))
 GROUP BY ALL
 HAVING reported_value IS DISTINCT FROM restated_value

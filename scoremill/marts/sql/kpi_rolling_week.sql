@@ -1,6 +1,7 @@
 WITH fact AS {{application_performance}},
 days AS (
-    SELECT unnest(generate_series(min(_run_date), max(_run_date), INTERVAL 1 DAY))::DATE AS window_end
+    SELECT unnest(generate_series(min(_run_date), max(_run_date), INTERVAL 1 DAY))::DATE
+               AS window_end
     FROM fact
 ),
 calendar AS (SELECT unnest(['existing', 'pilot']) AS scorecard_version, window_end FROM days),

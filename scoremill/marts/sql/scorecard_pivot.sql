@@ -8,7 +8,8 @@ WITH facts AS (
     WHERE scorecard_version IN ('existing', 'pilot')
 )
 SELECT rolled_up, product, channel, segment,
-       max(if(scorecard_version = 'existing', total_applications, 0)) AS existing_total_applications,
+       max(if(scorecard_version = 'existing', total_applications, 0))
+           AS existing_total_applications,
        max(if(scorecard_version = 'existing', COLUMNS('^(avg_.*|.*_pct)$'), NULL)) AS "existing_\1",
        max(if(scorecard_version = 'pilot', total_applications, 0)) AS pilot_total_applications,
        max(if(scorecard_version = 'pilot', COLUMNS('^(avg_.*|.*_pct)$'), NULL)) AS "pilot_\1"

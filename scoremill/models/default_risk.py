@@ -17,6 +17,7 @@ from scoremill.models.training import (
 )
 from scoremill.risk.discrimination import discrimination
 from scoremill.risk.histograms import goods_and_bads
+from scoremill.session import run_together
 from scoremill.sources.inputs import StagingTables
 from scoremill.warehouse.outcomes import outcomes
 from scoremill.warehouse.store import Warehouse
@@ -67,8 +68,14 @@ def train_and_score(
     if model is None:
         log.warning("%s was not fitted: the training rows lack either outcome", name)
         return scored
-    save_model(warehouse, name, model)
-    for result in warehouse.save(f"{name}_evaluation", held_out_discrimination(scored)).collect():
+    evaluation, _ = run_together(
+        warehouse.spark,
+        [
+            lambda: warehouse.save(f"{name}_evaluation", held_out_discrimination(scored)),
+            lambda: save_model(warehouse, name, model),
+        ],
+    )
+    for result in evaluation.collect():
         log.info("%s: test AUC of the %s is %s", name, result.predictor, result.auc)
     return scored
 

@@ -14,9 +14,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoremill.operators.frames import join_null_safe
 from scoremill.schemas import CODES, REAL
 from scoremill.session import materialize
-from scoremill.sources.files import FileStore
+from scoremill.sources.files import FileStore, broadcast_if_small
 from scoremill.warehouse.store import Warehouse
 
 FEATURES = ["score", *CODES]
@@ -77,11 +78,15 @@ def fit_default_model(rows: DataFrame, classifier: Estimator) -> PipelineModel |
 
 
 def with_default_probability(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """``rows`` with the model's ``default_probability``, which is null if there is no model."""
+    """``rows`` with the model's ``default_probability``, which is null if there is no model.
+
+    Each distinct combination of features is scored once.
+    """
     if model is None:
         return rows.withColumn("default_probability", F.lit(None).cast(REAL))
     probability = vector_to_array(F.col("probability"))[1].alias("default_probability")
-    return model.transform(rows).select(*rows.columns, probability)
+    scored = model.transform(rows.select(*FEATURES).distinct()).select(*FEATURES, probability)
+    return join_null_safe(rows, broadcast_if_small(materialize(scored)), FEATURES, "left")
 
 
 def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> None:

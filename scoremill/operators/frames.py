@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_BROADCAST_ROWS = 500_000
 _COPIES_PER_BLOCK = 4096
 
 
@@ -23,6 +24,12 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def local_lookup(spark: SparkSession, rows: Collection[Sequence], schema: StructType) -> DataFrame:
+    """A ``local_table`` to join large tables with, broadcast unless it is unusually long."""
+    table = local_table(spark, rows, schema)
+    return F.broadcast(table) if len(rows) <= _BROADCAST_ROWS else table
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -1,4 +1,8 @@
-"""Running totals over groups that may be too large for one task."""
+"""Ordered calculations over groups that may be too large for one task.
+
+Rows are cut into ranges of their sort order, so a hot key spans many slices. Each slice is handed
+the little it needs to know about the slices before it, and is then worked out on its own.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +16,25 @@ from scoremill.operators.frames import union_all
 from scoremill.session import materialize
 
 
+def with_previous(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
+    """Each row with the ``previous`` row's ``value`` in its key; ``order`` must have no ties."""
+    sliced = _in_slices(rows, key, order)
+    handed_on = F.lag(value).over(Window.partitionBy(key).orderBy("_slice"))
+    openers = (
+        sliced.groupBy(key, "_slice")
+        .agg(F.max_by(value, F.struct(*order)).alias(value))
+        .withColumn(value, handed_on)
+        .where(F.col(value).isNotNull())
+    )
+    opener_first = Window.partitionBy(key, "_slice").orderBy(F.asc_nulls_first("_own"), *order)
+    return (
+        union_all([sliced.withColumn("_own", F.lit(True)), openers])
+        .withColumn("previous", F.lag(value).over(opener_first))
+        .where("_own")
+        .drop("_own", "_slice")
+    )
+
+
 def cover_in_order(
     debits: DataFrame, credits: DataFrame, key: str, order: Sequence[str], time: str
 ) -> DataFrame:
@@ -21,15 +44,8 @@ def cover_in_order(
     dates the credits. Every debit gains ``running_total`` (itself included), ``credit_total``
     (all credits of its key) and ``covered_at``, the earliest time by which the credits reach its
     running total, or null.
-
-    Debits are cut into ranges of their sort order, so a hot key spans many slices. Each slice
-    gets the total of the slices before it and a copy of the key's credit levels (one per
-    distinct time), and is then worked out on its own.
     """
-    # Stored, because a second evaluation could draw other range bounds.
-    sliced = materialize(
-        debits.repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id())
-    )
+    sliced = _in_slices(debits, key, order)
     marks = _slice_marks(sliced, credits, key, time)
     rows = union_all([sliced.withColumn("_debit", F.lit(True)), marks])
 
@@ -53,8 +69,14 @@ def cover_in_order(
     )
 
 
+def _in_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Stored, because a second evaluation could draw other range bounds."""
+    ranges = rows.repartitionByRange(key, *order)
+    return materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+
+
 def _slice_marks(sliced: DataFrame, credits: DataFrame, key: str, time: str) -> DataFrame:
-    """Per key and slice, the debits brought forward and each level that the credits reach."""
+    """Per key and slice, the debits brought forward and the credit level at each time."""
     per_key = Window.partitionBy(key)
     earlier = per_key.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = (

@@ -31,7 +31,7 @@ from scoremill.schemas import (
     schema_of,
 )
 from scoremill.session import run_together
-from scoremill.sources.archive import read_archive, restore_archive
+from scoremill.sources.archive import read_archive, restored_archive
 from scoremill.sources.drops import DropFolder, DropId, Drops, read_drops
 from scoremill.sources.exports import read_exported_csv
 from scoremill.sources.inputs import read_lookup_sources
@@ -159,9 +159,10 @@ def daily_scorecard_run(
     root = Warehouse(spark, out_dir).root
     lookups = read_lookup_sources(spark, data_dir)
     reports = set()
-    for drop in restore_archive(spark, data_dir):
-        result = run_day(spark, drop.path, drop.run_date, drop.batch_id, rule_file, root, lookups)
-        reports.update(result.report_paths)
+    with restored_archive(spark, data_dir) as folders:
+        for folder in folders:
+            result = run_day(spark, folder.path, *folder.id, rule_file, root, lookups)
+            reports.update(result.report_paths)
     return read_exported_csv(spark, sorted(reports), REPORT.schema)
 
 

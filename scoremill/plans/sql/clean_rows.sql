@@ -10,7 +10,8 @@ SELECT 'clean_transactions', [transaction_id], _run_date,
        [account_id, transaction_date::VARCHAR, amount::VARCHAR]
 FROM {{clean_transactions}}
 UNION ALL
-SELECT 'clean_payments', [payment_id], _run_date, [account_id, payment_date::VARCHAR, amount::VARCHAR]
+SELECT 'clean_payments', [payment_id], _run_date,
+       [account_id, payment_date::VARCHAR, amount::VARCHAR]
 FROM {{clean_payments}}
 UNION ALL
 SELECT 'clean_delinquency', [account_id], _run_date, [days_past_due::VARCHAR, default_flag::VARCHAR]

@@ -5,7 +5,8 @@ stg_transactions AS (FROM records WHERE _source_file = 'transactions.csv'),
 stg_payments AS (FROM records WHERE _source_file = 'payments.csv'),
 stg_delinquency AS (FROM records WHERE _source_file = 'delinquency.csv'),
 cleaned AS (
-    SELECT _run_date AS run_date, sum(clean_rows)::BIGINT AS kept FROM {{clean_layer_rebuild}} GROUP BY ALL
+    SELECT _run_date AS run_date, sum(clean_rows)::BIGINT AS kept
+    FROM {{clean_layer_rebuild}} GROUP BY ALL
 )
 SELECT run_date, batch_id, 'failed' AS status_after_stop, 'success' AS final_status,
        ifnull(kept, 0) AS clean_rows, count(_run_date) AS fact_rows,

@@ -11,9 +11,12 @@ visible AS (
         report_date || account_id AS account_id,
         concat(report_date, '=' || transaction_id) AS transaction_id,
         concat(report_date, '=' || payment_id) AS payment_id)
-    FROM {{archived_records}} JOIN runs USING (_run_date, _batch_id) JOIN reports ON turn <= last_turn
+    FROM {{archived_records}}
+    JOIN runs USING (_run_date, _batch_id) JOIN reports ON turn <= last_turn
+),
+stg_applications AS (
+    FROM visible WHERE _source_file = 'applications.csv' AND _run_date = report_date
 ),
-stg_applications AS (FROM visible WHERE _source_file = 'applications.csv' AND _run_date = report_date),
 stg_accounts AS (FROM visible WHERE _source_file = 'accounts.csv' AND _run_date = report_date),
 stg_transactions AS (FROM visible WHERE _source_file = 'transactions.csv'),
 stg_payments AS (FROM visible WHERE _source_file = 'payments.csv'),

@@ -8,7 +8,10 @@ later AS (
     stg_delinquency AS (FROM enlarged WHERE file_name = 'delinquency.csv')
     FROM {{clean_rows}}
 ),
-named AS (SELECT DISTINCT 'clean_' || _source_file[:-5] AS table_name, _run_date FROM {{archived_records}})
+named AS (
+    SELECT DISTINCT 'clean_' || _source_file[:-5] AS table_name, _run_date
+    FROM {{archived_records}}
+)
 SELECT table_name, _run_date, count(*) FILTER (earlier.content IS NULL) AS inserted,
        count(earlier.content) FILTER (earlier.content IS DISTINCT FROM later.content) AS updated,
        count(*) FILTER (earlier.content IS NOT DISTINCT FROM later.content) AS unchanged,

@@ -13,7 +13,8 @@ snapshots AS (
       ON s.account_id = opened.account_id AND s._run_date <= opened._run_date
 ),
 facts AS (
-    SELECT struct_pack(run_date := _run_date, scorecard_version, product, channel, segment) AS cohort,
+    SELECT struct_pack(run_date := _run_date, scorecard_version, product, channel, segment)
+               AS cohort,
            decision, bureau_score, (account_id IS NOT NULL)::INT AS activated_flag,
            if(decision = 'approved', activated_flag, 0) AS activation_success,
            ifnull(flag, 0) AS default_flag,

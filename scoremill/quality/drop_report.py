@@ -17,7 +17,7 @@ from scoremill.quality.checks import CHECK_KEYS, offending_values
 from scoremill.quality.rules import Rules, TableRules, load_rules, rules_of
 from scoremill.schemas import DATE, FEEDS, INTEGER, TEXT, Feed, schema_of
 from scoremill.session import materialize, run_together
-from scoremill.sources.archive import restore_archive
+from scoremill.sources.archive import restored_archive
 from scoremill.sources.drops import Drops, read_drops
 from scoremill.sources.exports import export_csv, export_json
 from scoremill.warehouse.store import Warehouse
@@ -127,5 +127,6 @@ def drop_quality_report(
 ) -> DataFrame:
     """Check every drop's CSV files against the rules, and export the reports as JSON and CSV."""
     rules = load_rules(rule_file)
-    drops = read_drops(spark, restore_archive(spark, data_dir))
-    return publish_report(Warehouse(spark, out_dir), check_drops(drops, rules, check_duplicates))
+    with restored_archive(spark, data_dir) as folders:
+        report = check_drops(read_drops(spark, folders), rules, check_duplicates)
+        return publish_report(Warehouse(spark, out_dir), report)

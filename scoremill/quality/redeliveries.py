@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoremill.functions.ratios import money_total, or_zero
-from scoremill.operators.deliveries import RECENCY, latest_deliveries
+from scoremill.operators.deliveries import RECENCY, latest_deliveries, typed_attributes
 from scoremill.operators.frames import labelled, union_all
+from scoremill.operators.running import with_previous
 from scoremill.schemas import APPLICATIONS, PAYMENTS, RUN_DATE, TRANSACTIONS, Feed
 from scoremill.sources.inputs import StagingTables
-from scoremill.warehouse.clean import clean
 from scoremill.warehouse.current import identified
 
 
-def correction_log(staged: DataFrame, feed: Feed) -> DataFrame:
+def correction_log(staged: DataFrame, feed: Feed, loads_per_task: int = 1_000_000) -> DataFrame:
     """One row per field whose raw text differs from the same id's previous delivery.
 
-    Copies within a file are reduced first, so an id brings one row per loaded file to the window.
+    Copies within a load are reduced first, so an id has at most one row per load. A plain window
+    is used only if the loads are few enough for one task to take an id that is in all of them.
     """
     keys = [feed.key, *RECENCY]
-    previous = F.lag("delivery").over(Window.partitionBy(feed.key).orderBy(*RECENCY))
+    deliveries = latest_deliveries(identified(staged, feed), feed, keys)
+    if staged.select(*RECENCY).distinct().count() <= loads_per_task:
+        in_order = Window.partitionBy(feed.key).orderBy(*RECENCY)
+        steps = deliveries.withColumn("previous", F.lag("delivery").over(in_order))
+    else:
+        steps = with_previous(deliveries, feed.key, RECENCY, "delivery")
     fields = [
         F.struct(
             F.lit(name).alias("field_name"),
@@ -30,9 +36,7 @@ def correction_log(staged: DataFrame, feed: Feed) -> DataFrame:
         for name in feed.attributes
     ]
     return (
-        latest_deliveries(identified(staged, feed), feed, keys)
-        .withColumn("previous", previous)
-        .where(F.col("previous") != F.col("delivery"))
+        steps.where(F.col("previous") != F.col("delivery"))
         .select(*keys, F.inline(F.array(*fields)))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
     )
@@ -40,22 +44,31 @@ def correction_log(staged: DataFrame, feed: Feed) -> DataFrame:
 
 def redelivered(staged: DataFrame, feed: Feed) -> DataFrame:
     """The purchases or payments that are in the clean table on more than one run date."""
+    keys = [feed.key, RUN_DATE]
+    # An id has one row per run date, which bounds the list. Only repeated ids are typed.
+    repeated = (
+        latest_deliveries(identified(staged, feed), feed, keys)
+        .groupBy(feed.key)
+        .agg(F.collect_list(F.struct(RUN_DATE, _raw_text(feed))).alias("days"))
+        .where(F.size("days") > 1)
+        .select(feed.key, F.inline("days"))
+        .select(*keys, *typed_attributes(feed))
+    )
     content = F.struct(*feed.attributes)
     excess = F.sum("amount") - or_zero(F.max_by("amount", RUN_DATE))
-    return (
-        clean(identified(staged, feed), feed)
-        .groupBy(F.col(feed.key).alias("record_id"))
-        .agg(
-            F.count("*").alias("deliveries"),
-            F.min(RUN_DATE).alias("first_run_date"),
-            F.max(RUN_DATE).alias("last_run_date"),
-            (F.min(content) != F.max(content)).alias("conflicting"),
-            money_total(excess).alias("excess_amount"),
-        )
-        .where(F.col("deliveries") > 1)
+    return repeated.groupBy(F.col(feed.key).alias("record_id")).agg(
+        F.count("*").alias("deliveries"),
+        F.min(RUN_DATE).alias("first_run_date"),
+        F.max(RUN_DATE).alias("last_run_date"),
+        (F.min(content) != F.max(content)).alias("conflicting"),
+        money_total(excess).alias("excess_amount"),
     )
 
 
+def _raw_text(feed: Feed) -> Column:
+    return F.struct(*[f"delivery.{name}" for name in feed.attributes]).alias("delivery")
+
+
 def application_correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field that a later delivery changed in an application, with its old and new text."""
     return correction_log(StagingTables(spark, data_dir)[APPLICATIONS], APPLICATIONS)

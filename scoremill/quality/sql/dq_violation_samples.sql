@@ -6,4 +6,5 @@ FROM (
 )
 QUALIFY NOT regexp_matches(check_name, '^(out_of_range|duplicate_id)')
      OR 10 >= row_number() OVER (
-            PARTITION BY table_name, _run_date, _batch_id, check_name ORDER BY bad_value NULLS FIRST)
+            PARTITION BY table_name, _run_date, _batch_id, check_name
+            ORDER BY bad_value NULLS FIRST)

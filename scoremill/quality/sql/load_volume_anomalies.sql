@@ -1,6 +1,7 @@
 WITH staged AS {{staged_rows}},
 days AS (
-    SELECT unnest(generate_series(min(_run_date), max(_run_date), INTERVAL 1 DAY))::DATE AS _run_date
+    SELECT unnest(generate_series(min(_run_date), max(_run_date), INTERVAL 1 DAY))::DATE
+               AS _run_date
     FROM staged
 ),
 calendar AS (

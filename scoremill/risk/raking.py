@@ -37,9 +37,11 @@ def raked(
         .agg(*[F.count_if(version == name).alias(name) for name in SCORECARDS])
         .withColumn("weight", F.lit(1.0))
     )
-    fit = _fit_in_one_task if cells.count() <= cells_per_task else _fit_by_joins
-    weights = materialize(fit(cells, sweeps).select(*MARGINS, "weight"))
-    return join_null_safe(rows, weights, MARGINS, "inner").withColumn(
+    if cells.count() <= cells_per_task:
+        weights = F.broadcast(materialize(_fit_in_one_task(cells, sweeps)))
+    else:
+        weights = _fit_by_joins(cells, sweeps)
+    return join_null_safe(rows, weights.drop(*SCORECARDS), MARGINS, "inner").withColumn(
         "weight", F.when(version == "pilot", F.col("weight")).otherwise(1.0)
     )
 

@@ -4,7 +4,8 @@ states AS (
 ),
 chances AS (
     SELECT a.v, a.state AS source, b.state AS target,
-           ifnull(sum(if(to_state = b.state, accounts, 0)) / sum(accounts), (a.state = b.state)::INT)
+           ifnull(sum(if(to_state = b.state, accounts, 0)) / sum(accounts),
+                  (a.state = b.state)::INT)
                AS chance
     FROM states a
     JOIN states b USING (v)

@@ -6,6 +6,7 @@ WITH moves AS (
     QUALIFY from_state IS NOT NULL
 )
 SELECT *, count(*) AS accounts,
-       count(*) / sum(count(*)) OVER (PARTITION BY scorecard_version, roll_month, from_state) AS roll_rate
+       count(*) / sum(count(*)) OVER (PARTITION BY scorecard_version, roll_month, from_state)
+           AS roll_rate
 FROM moves
 GROUP BY 1, 2, 3, 4

@@ -1,6 +1,7 @@
 WITH banded AS (
     SELECT *, if(score IS NULL, 0,
-                 1 + 10 * (rank() OVER (ORDER BY score NULLS LAST) - 1) // count(score) OVER ()) AS decile
+                 1 + 10 * (rank() OVER (ORDER BY score NULLS LAST) - 1) // count(score) OVER ())
+                     AS decile
     FROM {{application_outcomes}}
 )
 SELECT scorecard_version, decile, min(score) AS min_score, max(score) AS max_score,

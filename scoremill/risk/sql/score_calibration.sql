@@ -9,7 +9,8 @@ WITH cells AS (
     FROM cells a JOIN cells b ON a.scorecard_version = b.scorecard_version AND a.score <= b.score
     WINDOW run AS (PARTITION BY a.scorecard_version, a.score ORDER BY b.score)
 ), peaks AS (
-    SELECT *, max(run_mean) OVER (PARTITION BY scorecard_version, run_start ORDER BY score DESC) AS peak
+    SELECT *, max(run_mean) OVER (PARTITION BY scorecard_version, run_start ORDER BY score DESC)
+               AS peak
     FROM runs
 )
 SELECT scorecard_version, score, booked, defaults, min(peak) AS default_probability

@@ -1,6 +1,7 @@
 WITH judged AS (
     SELECT o.*, score >= own.approval_threshold AS passes_own,
-           score >= e.approval_threshold AS passes_existing, score >= p.approval_threshold AS passes_pilot
+           score >= e.approval_threshold AS passes_existing,
+           score >= p.approval_threshold AS passes_pilot
     FROM {{application_outcomes}} o
     LEFT JOIN ref_scorecards own ON own.scorecard_version = o.scorecard_version
     LEFT JOIN ref_scorecards e ON e.scorecard_version = 'existing'

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -35,7 +37,11 @@ def build_session(
 ) -> SparkSession:
     """A session with the recommended settings. No result depends on them."""
     builder = SparkSession.builder.appName("scoremill").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not context.getConf().contains(_SHUFFLE_WIDTH):
+        spark.conf.set(_SHUFFLE_WIDTH, context.defaultParallelism)
+    return spark
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
@@ -63,7 +69,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_WIDTH))
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

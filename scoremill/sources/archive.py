@@ -6,16 +6,16 @@ Drops can be parsed straight from it, or be restored to dated folders for the da
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoremill.operators.frames import join_null_safe, local_table
+from scoremill.operators.frames import join_null_safe, local_lookup, local_table
 from scoremill.schemas import DROP_LINES, FEEDS, INTEGER, LINEAGE, schema_of
-from scoremill.session import work_folder
 from scoremill.sources.drops import (
     CSV_DIALECT,
     DELIVERY_STAMP,
@@ -24,7 +24,7 @@ from scoremill.sources.drops import (
     Drops,
     parse_header,
 )
-from scoremill.sources.files import FileStore, is_blank
+from scoremill.sources.files import FileStore, is_blank, temporary_folder
 from scoremill.sources.inputs import read_table
 
 LINES_PER_PART = 1_000_000
@@ -79,7 +79,7 @@ class ArchivedDrops(Drops):
     def only(self, ids: Iterable[DropId]) -> ArchivedDrops:
         ids = set(ids)
         keys = list(DropId._fields)
-        wanted = local_table(self.spark, ids, self._lines.select(*keys).schema)
+        wanted = local_lookup(self.spark, ids, self._lines.select(*keys).schema)
         sections = [section for section in self._sections if section.drop in ids]
         return ArchivedDrops(self._lines.join(wanted, keys, "semi"), sections)
 
@@ -107,9 +107,11 @@ def read_archive(spark: SparkSession, data_dir: str) -> ArchivedDrops:
     return ArchivedDrops(read_table(spark, data_dir, DROP_LINES))
 
 
-def restore_archive(spark: SparkSession, data_dir: str) -> list[DropFolder]:
-    """Restore the line archive of a data folder into new drop folders in the working space."""
-    return restore_drops(read_table(spark, data_dir, DROP_LINES), work_folder(spark, "drops"))
+@contextmanager
+def restored_archive(spark: SparkSession, data_dir: str) -> Iterator[list[DropFolder]]:
+    """The line archive of a data folder as drop folders, which last as long as the block."""
+    with temporary_folder(spark, "drops") as root:
+        yield restore_drops(read_table(spark, data_dir, DROP_LINES), root)
 
 
 def restore_drops(
@@ -155,7 +157,7 @@ def _part_lines(lines: DataFrame, parts: list[Section]) -> DataFrame:
     for number, section in enumerate(parts):
         numbers.setdefault(section, []).append(number)
     key_types = {name: DROP_LINES.types[name] for name in _SECTION_KEYS}
-    allotted = local_table(
+    allotted = local_lookup(
         spark,
         [
             (*s.drop, s.file_name, s.delivered_at, s.header_text, own[0], len(own))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.functions.parsing import null_if_marker
-from scoremill.operators.frames import local_table, union_all
+from scoremill.operators.frames import local_lookup, local_table, union_all
 from scoremill.schemas import FEEDS, LINEAGE, TEXT, schema_of
 from scoremill.sources.files import FileStore
 
@@ -148,7 +148,7 @@ class FolderDrops(Drops):
             self._scan(header, sorted(paths), columns) for header, paths in paths_by_header.items()
         )
         return fields.join(
-            local_table(self.spark, lineage, schema_of({"_path": TEXT, **LINEAGE})), "_path"
+            local_lookup(self.spark, lineage, schema_of({"_path": TEXT, **LINEAGE})), "_path"
         )
 
     def _scan(self, header: Header, paths: list[str], columns: list[str]) -> DataFrame:

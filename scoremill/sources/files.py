@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
+from itertools import accumulate
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scoremill.session import work_folder
+
+BROADCAST_BYTES = 8 * 2**20
 
 
 class FileStore:
@@ -16,7 +23,7 @@ class FileStore:
         self._jvm = spark._jvm
         self._conf = spark._jsc.hadoopConfiguration()
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path(location).getFileSystem(self._conf)
+        self._fs = self._path(str(location)).getFileSystem(self._conf)
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -87,6 +94,19 @@ class FileStore:
             self._fs.delete(self._path(folder), True)
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """A scan of stored rows, marked for broadcast if its files hold ``BROADCAST_BYTES`` at most."""
+    paths = map(unquote, stored.inputFiles())
+    sizes = accumulate(FileStore(stored.sparkSession, path).size(path) for path in paths)
+    return F.broadcast(stored) if all(size <= BROADCAST_BYTES for size in sizes) else stored
+
+
+def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """A new folder in the shared working space that is removed again on leaving the block."""
+    parent = work_folder(spark, label)
+    return FileStore(spark, parent).scratch(parent)
+
+
 def is_blank(line: str) -> bool:
     """Whether Spark's CSV reader would skip this line at the start of a file."""
     return all(character <= " " for character in line.removeprefix("\ufeff"))

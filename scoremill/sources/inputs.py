@@ -9,16 +9,13 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scoremill.operators.frames import local_table, union_all
 from scoremill.schemas import FEEDS, LOAD_LOG, LOOKUPS, Feed, Layout
-from scoremill.sources.files import FileStore
+from scoremill.sources.files import FileStore, broadcast_if_small
 from scoremill.sources.tables import StoredTable
 
-LOOKUP_BROADCAST_BYTES = 8 * 2**20
-
 
 class StagingTables(Mapping[Feed, DataFrame]):
     """The five staging tables of a data folder, each opened when it is first asked for.
@@ -53,10 +50,7 @@ def read_table(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
 
 def read_lookup(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     """A lookup table for joining, marked for broadcast if its files are small enough."""
-    path = _locate(spark, folder, layout.name)
-    rows = _open(spark, path, layout.schema)
-    is_small = FileStore(spark, path).size(path) <= LOOKUP_BROADCAST_BYTES
-    return F.broadcast(rows) if is_small else rows
+    return broadcast_if_small(read_table(spark, folder, layout))
 
 
 def read_lookup_sources(spark: SparkSession, folder: str) -> dict[Layout, DataFrame]:

@@ -92,11 +92,10 @@ class StoredTable:
         added = [folder for folder in commit.folders if folder.startswith(prefix)]
         return self._scan(commit, added).drop(VERSION)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored."""
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
         before = self.last_commit()
-        commit = self._commit(before, rows, self._write(before, rows))
-        return self._scan(commit, commit.folders).drop(VERSION)
+        self._commit(before, rows, self._write(before, rows))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer reads, for a retention policy to remove."""
@@ -167,27 +166,23 @@ class DatedTable(StoredTable):
         folders = [folder for folder in commit.folders if _date_of(folder) in dates]
         return self._scan(commit, folders).drop(VERSION)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        return super().replace(self._gathered(rows))
-
-    def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> DataFrame:
-        """Make ``rows`` the content of ``dates`` and return them as stored.
+    def replace_dates(self, rows: DataFrame, dates: Collection[date] | None = None) -> set[date]:
+        """Make ``rows`` the content of ``dates``, by default of their own; return the latter.
 
         A listed date without rows becomes empty. Other dates keep their files.
         """
+        if dates is None or len(dates) > 1:
+            # This gathers a small date into one file and splits a large one over many tasks.
+            rows = rows.hint("rebalance", self._dated_by)
         before = self.last_commit()
-        written = self._write(before, self._gathered(rows) if len(dates) > 1 else rows)
-        if strays := sorted({_date_of(folder) for folder in written}.difference(dates)):
-            raise ValueError(f"rows of {strays[0]} are outside the dates being replaced")
-        kept = [folder for folder in before.folders if _date_of(folder) not in dates]
-        return self._scan(self._commit(before, rows, kept + written), written).drop(VERSION)
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Gather a small date into one file, while splitting a large one over many tasks.
-
-        Appends skip this shuffle: delivered rows come grouped by date already.
-        """
-        return rows.hint("rebalance", self._dated_by)
+        written = self._write(before, rows)
+        filled = {_date_of(folder) for folder in written}
+        replaced = filled if dates is None else set(dates)
+        if strays := filled - replaced:
+            raise ValueError(f"rows of {min(strays)} are outside the dates being replaced")
+        kept = [folder for folder in before.folders if _date_of(folder) not in replaced]
+        self._commit(before, rows, kept + written)
+        return filled
 
     def _write(self, before: Commit, rows: DataFrame) -> list[str]:
         folder = _next_folder(before)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scoremill.functions.ratios import rounded_ratio
 from scoremill.operators.frames import join_null_safe, labelled, union_all
+from scoremill.operators.skew import spread_join
 from scoremill.schemas import (
     ACCOUNTS,
     APPLICATIONS,
@@ -42,10 +43,11 @@ class ApprovalKpis(StreamJob):
         counts = dict.fromkeys(["applications", "approved", "scored"], INTEGER)
         self._totals = TotalsTable(
             self.spark,
-            self.path("kpis"),
+            self.path("totals"),
             {RUN_DATE: DATE, "scorecard_version": TEXT},
             {**counts, "score_sum": INTEGER_TOTAL},
         )
+        self._kpis = StoredTable(self.spark, self.path("kpis"), self._current_kpis().schema)
 
     def prepare(self, applications: DataFrame) -> DataFrame:
         return applications.drop("_source_file")
@@ -58,8 +60,13 @@ class ApprovalKpis(StreamJob):
             "score_sum": F.col("bureau_score"),
         }
         self._totals.add(self._applications.absorb(rows, batch).withColumns(terms), batch)
+        # One row per day and version, so it is small enough to publish whole.
+        self._kpis.replace(self._current_kpis())
 
     def result(self) -> DataFrame:
+        return self._kpis.read()
+
+    def _current_kpis(self) -> DataFrame:
         approval_rate = rounded_ratio(100 * F.col("approved"), F.col("applications"), 2)
         kpis = self._totals.read().select(
             *self._totals.keys,
@@ -101,11 +108,21 @@ class ActivationMatch(StreamJob):
         )
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
-        unseen = join_null_safe(rows.distinct(), self._sightings.read(), rows.columns, "anti")
-        new, known = self._sightings.append(unseen, batch), self._sightings.read()
+        (first_day,) = rows.agg(F.min(F.coalesce("approval_date", "account_date"))).first()
+        reach = F.date_sub(F.lit(first_day), self._within_days)
+        within_reach = (F.col("approval_date") >= reach) | (F.col("account_date") >= reach)
+        stored = self._sightings.read().where(within_reach)
+        unseen = join_null_safe(rows.distinct(), stored, rows.columns, "anti")
+        new = self._sightings.append(unseen, batch)
+
+        known = self._sightings.read().where(within_reach)
         earlier = self._approvals(known).join(self._approvals(new), self._APPROVAL, "anti")
-        matches = [self._match(self._approvals(new), known), self._match(earlier, new)]
-        self._matches.append(union_all(matches), batch)
+        candidates = union_all(
+            spread_join(self._openings(sightings), approvals, "application_id", gauge=known)
+            for approvals, sightings in ((self._approvals(new), known), (earlier, new))
+        )
+        in_time = self._age(F.col("account_date")).between(0, self._within_days)
+        self._matches.append(candidates.where(in_time), batch)
 
     def result(self) -> DataFrame:
         """Every match, and every approval without one as ``waiting`` or ``expired``."""
@@ -123,10 +140,8 @@ class ActivationMatch(StreamJob):
     def _approvals(self, sightings: DataFrame) -> DataFrame:
         return sightings.where(F.col("approval_date").isNotNull()).select(*self._APPROVAL)
 
-    def _match(self, approvals: DataFrame, sightings: DataFrame) -> DataFrame:
-        openings = sightings.where(F.col("account_id").isNotNull()).select(*self._OPENING)
-        in_time = self._age(F.col("account_date")).between(0, self._within_days)
-        return approvals.join(openings, "application_id").where(in_time)
+    def _openings(self, sightings: DataFrame) -> DataFrame:
+        return sightings.where(F.col("account_id").isNotNull()).select(*self._OPENING)
 
     @staticmethod
     def _age(day: Column) -> Column:

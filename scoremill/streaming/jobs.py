@@ -9,8 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from scoremill.session import run_together, work_folder
-from scoremill.sources.files import FileStore
+from scoremill.session import run_together
+from scoremill.sources.files import FileStore, temporary_folder
 from scoremill.warehouse.store import Warehouse
 
 REPLAY_BATCHES = 3
@@ -58,25 +58,25 @@ class StreamJob(ABC):
         The files arrive in batches. The job is stopped before the last of them and started again,
         as it would be between two scheduled runs.
         """
-        inboxes = run_together(self.spark, [partial(_Inbox, table) for table in tables])
-        for batches in (REPLAY_BATCHES - 1, 1):
-            self.start(*[inbox.deliver(batches) for inbox in inboxes]).awaitTermination()
+        with temporary_folder(self.spark, "replay") as root:
+            fills = [partial(_Inbox, table, f"{root}/{i}") for i, table in enumerate(tables)]
+            inboxes = run_together(self.spark, fills)
+            for batches in (REPLAY_BATCHES - 1, 1):
+                self.start(*[inbox.deliver(batches) for inbox in inboxes]).awaitTermination()
         return self.result()
 
 
 class _Inbox:
     """A folder that a file stream watches, and into which a table's rows are moved bit by bit."""
 
-    def __init__(self, table: DataFrame):
+    def __init__(self, table: DataFrame, root: str):
         self._spark, self._schema = table.sparkSession, table.schema
-        root = work_folder(self._spark, "replay")
         self._outbox, self._folder = f"{root}/outbox", f"{root}/inbox"
         self._files = FileStore(self._spark, root)
         rows_per_batch = math.ceil(table.count() / REPLAY_BATCHES)
         layout = {"maxRecordsPerFile": rows_per_batch, "parquet.block.size": _ROW_GROUP_BYTES}
         table.write.options(**layout).parquet(self._outbox)
         self._waiting = self._files.names(self._outbox)
-        self._files_per_batch = math.ceil(len(self._waiting) / REPLAY_BATCHES)
         self._batches_left = REPLAY_BATCHES
 
     def deliver(self, batches: int) -> DataFrame:
@@ -88,4 +88,5 @@ class _Inbox:
         self._waiting = self._waiting[count:]
         self._batches_left -= batches
         reader = self._spark.readStream.schema(self._schema)
-        return reader.option("maxFilesPerTrigger", self._files_per_batch).parquet(self._folder)
+        files_per_batch = max(math.ceil(count / batches), 1)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(self._folder)

@@ -11,4 +11,5 @@ SELECT a.*, account_id, account_date,
             ELSE 'waiting' END AS status
 FROM approvals a
 LEFT JOIN openings o
-  ON o.application_id = a.application_id AND account_date BETWEEN approval_date AND approval_date + 30
+  ON o.application_id = a.application_id
+ AND account_date BETWEEN approval_date AND approval_date + 30

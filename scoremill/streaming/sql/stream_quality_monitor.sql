@@ -5,7 +5,8 @@ WITH judged AS (
            bool_or(failed AND column_name = 'amount') AS bad_amount
     FROM {{judged_values}} WHERE table_name = 'transactions' GROUP BY ALL
 ), marked AS (
-    SELECT *, count(*) OVER (PARTITION BY window_start, _batch_id, record_id) > 1 AS repeated FROM judged
+    SELECT *, count(*) OVER (PARTITION BY window_start, _batch_id, record_id) > 1 AS repeated
+    FROM judged
 )
 SELECT window_start, count(*) AS row_count, count(*) FILTER (bad_date) AS bad_dates,
        count(*) FILTER (bad_amount) AS bad_amounts,

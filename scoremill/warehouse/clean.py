@@ -51,7 +51,7 @@ def rebuild_clean_layer(
     run_dates: date | Collection[date] | None = None,
     staged: FeedTables | None = None,
 ) -> None:
-    """Replace one run date, several, or by default all in the stored clean tables.
+    """Replace one run date, several, or by default all staged ones in the stored clean tables.
 
     Other dates are untouched, and a date without staged rows ends up empty. Rows come from the
     warehouse's own staging tables unless ``staged`` is given.
@@ -59,12 +59,12 @@ def rebuild_clean_layer(
     dates = [run_dates] if isinstance(run_dates, date) else run_dates
 
     def rebuild(feed: Feed) -> None:
-        source, target = warehouse.staging(feed), warehouse.clean(feed)
-        if dates is None:
-            target.replace(clean(staged[feed] if staged else source.read(), feed))
+        if staged:
+            rows = staged[feed] if dates is None else on_dates(staged[feed], dates)
         else:
-            rows = on_dates(staged[feed], dates) if staged else source.read_dates(dates)
-            target.replace_dates(clean(rows, feed), dates)
+            source = warehouse.staging(feed)
+            rows = source.read() if dates is None else source.read_dates(dates)
+        warehouse.clean(feed).replace_dates(clean(rows, feed), dates)
 
     run_together(warehouse.spark, [partial(rebuild, feed) for feed in staged or FEEDS])
 

@@ -128,17 +128,18 @@ def rebuild_fact(
     tables: FeedTables | None = None,
     history: History = History.ALL,
 ) -> FactWrite:
-    """Replace ``run_dates``, by default all, in the stored fact. Other dates are untouched.
+    """Replace ``run_dates``, by default all that have applications, in the stored fact.
 
-    Rows come from the warehouse's own clean layer unless ``tables`` is given.
+    Other dates are untouched. Rows come from the warehouse's own clean layer unless ``tables``
+    is given.
     """
     tables = tables or warehouse.read_clean()
-    if run_dates is None:
-        stored = warehouse.fact().replace(build_fact(tables, history))
-    else:
+    if run_dates is not None:
         days = {feed: on_dates(tables[feed], run_dates) for feed in (APPLICATIONS, ACCOUNTS)}
-        rows = build_fact({**tables, **days}, history, few_accounts=True)
-        stored = warehouse.fact().replace_dates(rows, run_dates)
+        tables = {**tables, **days}
+    rows = build_fact(tables, history, few_accounts=run_dates is not None)
+    fact = warehouse.fact()
+    stored = fact.read_dates(fact.replace_dates(rows, run_dates))
     written = FactWrite(stored, stored.count(), stored.columns)
     log.info("stored %d fact rows with columns %s", written.record_count, written.columns)
     return written
@@ -215,11 +216,14 @@ def _fact_columns() -> list[Column]:
 
 
 def application_performance(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_dates: Collection[date] | None = None,
 ) -> DataFrame:
     """Build and store the fact: applications with their accounts, spend, payments and arrears."""
     tables = clean_tables(StagingTables(spark, data_dir))
-    return rebuild_fact(Warehouse(spark, out_dir), tables=tables).rows
+    return rebuild_fact(Warehouse(spark, out_dir), run_dates, tables).rows
 
 
 def application_performance_30d(spark: SparkSession, data_dir: str) -> DataFrame:

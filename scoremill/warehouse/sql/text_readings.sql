@@ -8,7 +8,8 @@ WITH texts(raw) AS (
 ), prefixes AS (
     SELECT raw,
            nullif(regexp_extract(raw, '^ *([+-]?\d+)', 1), '') AS digits,
-           nullif(regexp_extract(raw, '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)', 1), '') AS number
+           nullif(regexp_extract(raw, '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)', 1), '')
+               AS number
     FROM texts
     WHERE raw IS NOT NULL
 )

@@ -14,6 +14,7 @@ from scoremill.functions.ratios import or_zero
 from scoremill.operators.frames import local_table, union_all
 from scoremill.schemas import (
     APPLICATIONS,
+    DROP_LINES,
     FEEDS,
     LINEAGE,
     LOAD_LOG,
@@ -23,10 +24,10 @@ from scoremill.schemas import (
     Feed,
     FeedTables,
 )
-from scoremill.session import run_together
-from scoremill.sources.archive import read_archive, restore_archive
+from scoremill.session import run_together, work_folder
+from scoremill.sources.archive import read_archive, restore_drops, restored_archive
 from scoremill.sources.drops import DropId, Drops, read_drops
-from scoremill.sources.inputs import StagingTables
+from scoremill.sources.inputs import StagingTables, read_table
 from scoremill.sources.tables import VERSION
 from scoremill.warehouse.store import Warehouse
 
@@ -104,14 +105,15 @@ def count_by_load(staged: FeedTables, name: str) -> DataFrame:
 
 def csv_drop_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the drops' transaction files, read by header name, with its lineage."""
-    drops = read_drops(spark, restore_archive(spark, data_dir))
-    return drops.records(TRANSACTIONS.file_name, TRANSACTIONS.columns)
+    folders = restore_drops(read_table(spark, data_dir, DROP_LINES), work_folder(spark, "drops"))
+    return read_drops(spark, folders).records(TRANSACTIONS.file_name, TRANSACTIONS.columns)
 
 
 def drop_staging_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage all drops from their CSV folders, and set the load log against what is stored."""
     warehouse = Warehouse(spark, out_dir)
-    stage_drops(warehouse, read_drops(spark, restore_archive(spark, data_dir)))
+    with restored_archive(spark, data_dir) as folders:
+        stage_drops(warehouse, read_drops(spark, folders))
     stored = count_by_load(warehouse.read_staging(), "stored_rows")
     return (
         warehouse.table(LOAD_LOG)
@@ -125,7 +127,7 @@ def schema_drift_union(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Staged applications and newly delivered ones of any column layout, under one schema."""
     warehouse = Warehouse(spark, out_dir)
     table = warehouse.staging(APPLICATIONS)
-    table.replace(StagingTables(spark, data_dir, with_added_columns=True)[APPLICATIONS])
+    table.replace_dates(StagingTables(spark, data_dir, with_added_columns=True)[APPLICATIONS])
     stage_feed(warehouse, read_archive(spark, data_dir), APPLICATIONS)
     rows = table.read()
     optional = [

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from scoremill.schemas import FACT, FEEDS, Feed, FeedTables, Layout
-from scoremill.session import work_folder
+from scoremill.session import run_together, work_folder
 from scoremill.sources.files import FileStore
 from scoremill.sources.tables import DatedTable, StoredTable
 
@@ -47,14 +48,16 @@ class Warehouse:
         return DatedTable(self.spark, path, FACT.schema, sorted_by=[FACT.key])
 
     def read_staging(self) -> FeedTables:
-        return {feed: self.staging(feed).read() for feed in FEEDS}
+        return self._read_feeds(self.staging)
 
     def read_clean(self) -> FeedTables:
-        return {feed: self.clean(feed).read() for feed in FEEDS}
+        return self._read_feeds(self.clean)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of the table ``name`` and return them as stored."""
-        return StoredTable(self.spark, self.path(name), rows.schema.toNullable()).replace(rows)
+        table = StoredTable(self.spark, self.path(name), rows.schema.toNullable())
+        table.replace(rows)
+        return table.read()
 
     def read(self, name: str) -> DataFrame:
         """Any table that has been written to the warehouse."""
@@ -62,3 +65,7 @@ class Warehouse:
         if not table.schema:
             raise FileNotFoundError(f"no table {name} in {self.root}")
         return table.read()
+
+    def _read_feeds(self, layer: Callable[[Feed], DatedTable]) -> FeedTables:
+        """Opening a table lists its files, which is worth doing side by side."""
+        return dict(zip(FEEDS, run_together(self.spark, [layer(feed).read for feed in FEEDS])))

@@ -84,7 +84,8 @@ def _value(draw: random.Random, column: str) -> str | None:
     def ids(prefix: str, count: int) -> tuple[list[str], list[str]]:
         # The last two sort one way by code point and the other way in UTF-16.
         odd = [f"{prefix.upper()}1", f" {prefix}1 ", "007", "\uff5e", "\U0001f600"]
-        return [f"{prefix}{n}" for n in range(count)], odd
+        usual = [f"{prefix}{n}" for n in range(count)]
+        return usual, [*odd, draw.choice(usual).upper()]
 
     accounts, odd_accounts = ids("c", 70)
     dates = [str(RUN_DATES[0] + timedelta(days)) for days in range(-3, 100)]

@@ -16,8 +16,11 @@ from scoremill.operators.frames import evaluated_once, repeat_rows
 from scoremill.operators.running import cover_in_order
 from scoremill.operators.skew import salted, spread_join
 from scoremill.operators.temporal import asof_join, trailing_totals
+from scoremill.quality.redeliveries import correction_log
+from scoremill.schemas import APPLICATIONS
+from scoremill.sources.inputs import StagingTables
 from tests.building import DAY, physical_plan, setting, table
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_definition, assert_rows
 
 
 def skewed_keys(draw: random.Random, count: int) -> list[str | None]:
@@ -96,6 +99,13 @@ def test_covering_in_order_across_the_slices_of_a_hot_key(spark):
     assert_rows(covered, expected)
 
 
+def test_the_correction_log_is_the_same_when_worked_out_in_slices(spark, odd_book):
+    staged = StagingTables(spark, odd_book)[APPLICATIONS]
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        log = correction_log(staged, APPLICATIONS, loads_per_task=0)
+    assert_matches_definition(log, "application_correction_log", odd_book)
+
+
 @pytest.mark.parametrize("edges_per_task", [0, 20, 10_000])
 def test_components_of_a_chain_a_star_and_small_pieces(spark, edges_per_task):
     chain = random.Random(5).sample(range(60), 60)

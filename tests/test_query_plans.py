@@ -37,7 +37,7 @@ def test_a_run_date_filter_prunes_partitions_below_the_deduplication(spark, ware
 
 def test_only_lookups_of_checked_size_are_broadcast(spark, odd_book, monkeypatch):
     assert physical_plan(reports.enriched_performance(spark, odd_book)).count("BroadcastHash") == 4
-    monkeypatch.setattr("scoremill.sources.inputs.LOOKUP_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("scoremill.sources.files.BROADCAST_BYTES", 0)
     assert "Broadcast" not in physical_plan(reports.enriched_performance(spark, odd_book))
 
 
