@@ -3,30 +3,39 @@
 from __future__ import annotations
 
 import os
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame
 
-from scoremill.session import build_session
+from scoremill import reports
+from scoremill.session import build_session, materialize
 from scoremill.warehouse.store import Warehouse
 from tests.books import odd_tables, write_book
+from tests.building import physical_plan
+
+# Tests run thousands of tiny plans once each, so these settings cut Spark's cost per job.
+SMALL_JOBS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "4g",
-            # Tests run many tiny plans once each, which the optimising compiler only slows down.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.ui.showConsoleProgress": "false",
-            # Off UTC by a fraction of an hour, so that any dependence on the zone shows.
-            "spark.sql.session.timeZone": "Asia/Kathmandu",
-        },
-    )
+    surroundings = {
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        # Off UTC by a fraction of an hour, so that any dependence on the zone shows.
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+    }
+    session = build_session("local[*]", SMALL_JOBS | surroundings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -51,6 +60,34 @@ def empty_book(tmp_path_factory) -> str:
     return write_book(tmp_path_factory.mktemp("empty"), {})
 
 
+def pytest_collection_modifyitems(items):
+    """Tests of whole jobs go last, so that those jobs can run while the other tests do."""
+    items.sort(key=lambda item: "job_result" in item.fixturenames)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def running_jobs(request):
+    """The jobs that the selected tests need, a few at a time since one leaves most cores idle."""
+    cases = [i.callspec.params for i in request.session.items if "job_result" in i.fixturenames]
+    session = request.getfixturevalue("spark").newSession() if cases else None
+
+    def run(name: str, folder: str) -> DataFrame:
+        rows = getattr(reports, name)(session, folder)
+        assert not re.search("Cartesian|NestedLoop|BatchEvalPython", physical_plan(rows))
+        return materialize(rows)
+
+    pool = ThreadPoolExecutor(max_workers=3)
+    jobs = dict.fromkeys((case["name"], case["book"]) for case in cases)
+    yield {(n, book): pool.submit(run, n, request.getfixturevalue(book)) for n, book in jobs}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def job_result(running_jobs, name, book) -> DataFrame:
+    """The result of the job ``name`` on the fixture ``book``, free of cross joins and row UDFs."""
+    return running_jobs[name, book].result()
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "ware house"))

@@ -3,15 +3,11 @@
 from __future__ import annotations
 
 import math
-import re
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from scoremill import reports
 from scoremill.definitions import has_definition
-from scoremill.session import materialize
-from tests.building import physical_plan
 from tests.comparing import assert_matches_definition
 
 BOOKS = ["sample_book", "odd_book", "empty_book"]
@@ -19,40 +15,23 @@ DEFINED = [name for name in reports.__all__ if has_definition(name)]
 UNDEFINED = [name for name in reports.__all__ if not has_definition(name)]
 
 
-@pytest.fixture(scope="module")
-def results(spark, request):
-    """The selected jobs, run a few at a time since each alone leaves most cores idle."""
-
-    def run(name: str, folder: str):
-        rows = getattr(reports, name)(spark, folder)
-        assert not re.search("Cartesian|NestedLoop|BatchEvalPython", physical_plan(rows))
-        return materialize(rows)
-
-    selected = [i.callspec.params for i in request.session.items if i.module is request.module]
-    cases = dict.fromkeys((case["name"], case["book"]) for case in selected)
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {(n, book): pool.submit(run, n, request.getfixturevalue(book)) for n, book in cases}
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("book", BOOKS)
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(results, request, name, book):
-    rows = results[name, book].result()
-    assert_matches_definition(rows, name, request.getfixturevalue(book))
-    assert book == "empty_book" or not rows.isEmpty()
+def test_job_matches_its_definition(job_result, request, name, book):
+    assert_matches_definition(job_result, name, request.getfixturevalue(book))
+    assert book == "empty_book" or not job_result.isEmpty()
 
 
 @pytest.mark.parametrize("book", ["odd_book", "empty_book"])
 @pytest.mark.parametrize("name", UNDEFINED)
-def test_job_without_definition_copes(results, name, book):
-    rows = results[name, book].result().collect()
+def test_job_without_definition_copes(job_result, name, book):
+    rows = job_result.collect()
     assert rows or book == "empty_book"
     assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
 
 
 @pytest.mark.parametrize("book", BOOKS)
 @pytest.mark.parametrize("name", ["drop_quality_report"])
-def test_quality_report_matches_its_definition_but_for_the_details(results, request, name, book):
-    report = results[name, book].result()
-    assert_matches_definition(report.drop("details"), "drop_checks", request.getfixturevalue(book))
+def test_quality_report_matches_its_definition_but_for_the_details(job_result, request, name, book):
+    report = job_result.drop("details")
+    assert_matches_definition(report, "drop_checks", request.getfixturevalue(book))
