@@ -18,6 +18,7 @@ from scoremill.plans.late_drops import LateDrops
 from scoremill.quality.rules import load_rules
 from scoremill.session import build_session
 from scoremill.sources.drops import DropFolder, read_drops
+from scoremill.sources.exports import EXACT_CSV
 from scoremill.sources.inputs import StagingTables, read_lookup_sources
 from scoremill.warehouse.activity import History
 from scoremill.warehouse.ledger import RunLedger
@@ -81,8 +82,10 @@ def _report(arguments: argparse.Namespace) -> None:
     if unused := sorted(set(options) - set(inspect.signature(job).parameters)):
         raise SystemExit(f"{arguments.name} does not take {', '.join(unused)}")
     rows = job(build_session(), arguments.data, **options)
+    if arguments.order_by:
+        rows = rows.orderBy(*arguments.order_by)
     if arguments.save:
-        rows.write.parquet(arguments.save)
+        rows.write.options(**EXACT_CSV).save(arguments.save, arguments.format)
     else:
         rows.show(truncate=False)
 
@@ -138,7 +141,9 @@ def _parser() -> argparse.ArgumentParser:
     own = command(_report)
     own.add_argument("name", choices=reports.__all__, metavar="name", help="see the list command")
     own.add_argument("--data", required=True)
-    own.add_argument("--save", help="new folder for the result as Parquet; default: show its top")
+    own.add_argument("--save", help="new folder for the whole result; default: show its top")
+    own.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
+    own.add_argument("--order-by", nargs="+", metavar="COLUMN", help="ascending, nulls first")
     for option in _REPORT_OPTIONS:
         own.add_argument("--" + option.replace("_", "-"))
 

@@ -140,7 +140,8 @@ def restore_drops(
         for _ in range(math.ceil(section.lines / lines_per_part))
     ]
     with files.scratch(root) as scratch:
-        _part_lines(lines, parts).write.partitionBy("part").text(f"{scratch}/parts")
+        writer = _part_lines(lines, parts).write.option("maxRecordsPerFile", 0)
+        writer.partitionBy("part").text(f"{scratch}/parts")
         for number, section in enumerate(parts):
             written = f"{scratch}/parts/part={number}"
             (name,) = files.names(written)

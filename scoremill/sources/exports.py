@@ -18,7 +18,7 @@ from scoremill.sources.drops import CSV_DIALECT
 from scoremill.sources.files import FileStore
 
 # Spark trims text when it writes CSV, which would merge 'gold' and 'gold ' in a report.
-_EXACT_CSV = {
+EXACT_CSV = {
     **CSV_DIALECT,
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -40,7 +40,7 @@ def export_csv(
         .sortWithinPartitions("_stem", *order)
         .select("_stem", *columns)
     )
-    return _write_files(arranged, folder, "csv", "csv", _EXACT_CSV)
+    return _write_files(arranged, folder, "csv", "csv", EXACT_CSV)
 
 
 def export_json(
@@ -57,7 +57,7 @@ def read_exported_csv(spark: SparkSession, paths: Sequence[str], schema: StructT
     """Files that ``export_csv`` wrote, as one DataFrame."""
     if not paths:
         return local_table(spark, [], schema)
-    return spark.read.options(**_EXACT_CSV).csv(list(paths), schema, multiLine=True)
+    return spark.read.options(**EXACT_CSV).csv(list(paths), schema, multiLine=True)
 
 
 def _write_files(

@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType
 
 from scoremill.functions.ratios import or_zero
 from scoremill.operators.frames import evaluated_once, join_null_safe, union_all
-from scoremill.schemas import DATE, INSTANT, schema_of
+from scoremill.schemas import DATE, INSTANT, TEXT, schema_of
 from scoremill.sources.tables import VERSION, StoredTable
 
 
@@ -135,13 +135,14 @@ class KeyedTable:
         entries = self._entries.read_versioned()
         if not self._is_large():
             return entries
-        bounds = [F.min(name).alias(name) for name in self._time_keys if name in wanted.columns]
-        (summary,) = wanted.agg(F.count("*").alias("_rows"), *bounds).toArrow().to_pylist()
-        if summary.pop("_rows") <= self.broadcast_keys:
+        timed = [name for name in self._time_keys if name in wanted.columns]
+        rows, *earliest = wanted.agg(F.count("*"), *[F.min(n).cast(TEXT) for n in timed]).first()
+        if rows <= self.broadcast_keys:
             entries = _by_hash(entries, wanted, "semi")
-        for name, earliest in summary.items():
+        for name, text in zip(timed, earliest):
             # Increments are mostly recent, and this bound reaches the Parquet statistics.
-            entries = entries.where(F.col(name).isNull() | (F.col(name) >= F.lit(earliest)))
+            bound = F.lit(text).cast(entries.schema[name].dataType)
+            entries = entries.where(F.col(name).isNull() | (F.col(name) >= bound))
         return entries
 
     def _last_entries(self, entries: DataFrame) -> DataFrame:
@@ -183,5 +184,6 @@ class TotalsTable(KeyedTable):
 def _by_hash(entries: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """A semi or anti join on the hash of ``keys``, which the caller has counted and found few."""
     key_hash = F.xxhash64(*keys.columns)
-    hashes = F.broadcast(keys.select(key_hash.alias("_hash")))
+    same_types = keys.to(entries.select(*keys.columns).schema)
+    hashes = F.broadcast(same_types.select(key_hash.alias("_hash")))
     return entries.join(hashes, key_hash == F.col("_hash"), how)

@@ -60,7 +60,7 @@ class Warehouse:
         return table.read()
 
     def read(self, name: str) -> DataFrame:
-        """Any table that has been written to the warehouse."""
+        """A stored table by name. Tables that take upserts are read through their own class."""
         table = StoredTable(self.spark, self.path(name), StructType())
         if not table.schema:
             raise FileNotFoundError(f"no table {name} in {self.root}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+
 import pytest
 
 from scoremill import reports
@@ -29,6 +31,15 @@ def test_generate_run_refresh_backfill_and_report(spark, tmp_path, odd_book, cap
     assert_rows(spark.read.parquet(saved).select(*FACT.columns), stored)
 
 
+def test_a_report_is_exported_in_order_with_nulls_first(spark, odd_book, tmp_path):
+    options = ["--save", str(tmp_path / "out"), "--format", "csv", "--order-by", "application_id"]
+    main(["report", "clean_applications", "--data", odd_book, *options])
+
+    parts = [path.read_text().splitlines() for path in sorted((tmp_path / "out").glob("*.csv"))]
+    ids = [line["application_id"] for part in parts for line in csv.DictReader(part)]
+    assert ids[0] == "" and ids == sorted(ids)
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -11,7 +11,7 @@ from scoremill.sources.archive import ArchivedDrops, restore_drops
 from scoremill.sources.drops import DropFolder, read_drops
 from scoremill.sources.inputs import StagingTables, read_table
 from scoremill.warehouse.staging import stage_drops, stage_feed
-from tests.building import DAY, DAY_AFTER, write_drop
+from tests.building import DAY, DAY_AFTER, setting, write_drop
 from tests.comparing import assert_rows
 
 
@@ -51,7 +51,8 @@ def test_a_missing_folder_is_an_error(spark, tmp_path):
 def test_a_file_restored_in_several_parts_reads_like_its_archived_lines(spark, odd_book, tmp_path):
     lines = read_table(spark, odd_book, DROP_LINES).where("file_name = 'transactions.csv'")
     archived = ArchivedDrops(lines)
-    restored = read_drops(spark, restore_drops(lines, str(tmp_path), lines_per_part=15))
+    with setting(spark, "spark.sql.files.maxRecordsPerFile", "5"):
+        restored = read_drops(spark, restore_drops(lines, str(tmp_path), lines_per_part=15))
 
     names = {name: f"c{i}" for i, name in enumerate(archived.columns("transactions.csv"))}
     records = restored.records("transactions.csv", names)

@@ -83,7 +83,7 @@ def test_totals_agree_with_a_counter_through_merges_and_compaction(
     totals.compact_after, totals.large_bytes, totals.broadcast_keys = 3, large_bytes, broadcast_keys
     draw, expected = random.Random(6), Counter()
     for batch in range(5):
-        days = [None, DAY + timedelta(batch // 2), DAY_AFTER]
+        days = [None, DAY + timedelta(batch // 2), DAY_AFTER] + [date.min] * 3 * (batch == 3)
         rows = [(draw.choice([None, "", "a"]), draw.choice(days), 1, s) for s in (1, 1, -1, -1)]
         before = expected.copy()
         for key, day, _, sign in rows:
