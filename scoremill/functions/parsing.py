@@ -57,6 +57,11 @@ def strict_date(text: Column) -> Column:
 _READERS = {INTEGER: leading_integer, MONEY: leading_amount, DATE: strict_date}
 
 
-def typed(text: Column, kind: DataType) -> Column:
-    """``text`` as the clean layer holds it in a column of type ``kind``."""
+def typed(text: Column, kind: DataType, null_malformed: bool = False) -> Column:
+    """``text`` as the clean layer holds it in a column of type ``kind``.
+
+    With ``null_malformed``, a number column is null unless all of the text is a number.
+    """
+    if null_malformed and kind in (INTEGER, MONEY):
+        text = F.when(strict_number(text).isNotNull(), text)
     return _READERS[kind](text) if kind in _READERS else text

@@ -71,6 +71,7 @@ def funnel(staged: FeedTables) -> DataFrame:
             F.count_if(approved & F.col("payment_dates").isNotNull()).alias("activated"),
             F.count_if(approved & first_purchase.isNotNull()).alias("spent"),
             F.count("days_to_repay").alias("repaid"),
+            # The exact median keeps one counter per distinct number of days, not the rows.
             F.median("days_to_repay").alias("median_days_to_repay"),
         )
     )

@@ -31,8 +31,9 @@ def latest_deliveries(
     )
 
 
-def typed_attributes(feed: Feed) -> list[Column]:
+def typed_attributes(feed: Feed, null_malformed: bool = False) -> list[Column]:
     """The declared non-key columns of ``delivery``, in their clean types."""
     return [
-        typed(F.col(f"delivery.{name}"), feed.types[name]).alias(name) for name in feed.attributes
+        typed(F.col(f"delivery.{name}"), feed.types[name], null_malformed).alias(name)
+        for name in feed.attributes
     ]

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoremill.functions.ratios import money_total, or_zero
-from scoremill.operators.deliveries import RECENCY, latest_deliveries, typed_attributes
+from scoremill.operators.deliveries import RECENCY, latest_deliveries
 from scoremill.operators.frames import labelled, union_all
 from scoremill.operators.running import with_previous
 from scoremill.schemas import APPLICATIONS, PAYMENTS, RUN_DATE, TRANSACTIONS, Feed
+from scoremill.session import materialize
+from scoremill.sources.files import broadcast_if_small
 from scoremill.sources.inputs import StagingTables
+from scoremill.warehouse.clean import clean
 from scoremill.warehouse.current import identified
 
 
@@ -43,32 +46,30 @@ def correction_log(staged: DataFrame, feed: Feed, loads_per_task: int = 1_000_00
 
 
 def redelivered(staged: DataFrame, feed: Feed) -> DataFrame:
-    """The purchases or payments that are in the clean table on more than one run date."""
-    keys = [feed.key, RUN_DATE]
-    # An id has one row per run date, which bounds the list. Only repeated ids are typed.
-    repeated = (
-        latest_deliveries(identified(staged, feed), feed, keys)
-        .groupBy(feed.key)
-        .agg(F.collect_list(F.struct(RUN_DATE, _raw_text(feed))).alias("days"))
-        .where(F.size("days") > 1)
-        .select(feed.key, F.inline("days"))
-        .select(*keys, *typed_attributes(feed))
-    )
+    """The purchases or payments that are in the clean table on more than one run date.
+
+    Few are, so they are first found by shuffling only a hash and a date per row. Just their rows
+    are then cleaned, which also sorts out ids that merely share a hash.
+    """
+    rows = identified(staged, feed).withColumn("_hash", F.xxhash64(feed.key))
+    spans = rows.groupBy("_hash").agg((F.min(RUN_DATE) < F.max(RUN_DATE)).alias("several_days"))
+    suspects = broadcast_if_small(materialize(spans.where("several_days").select("_hash")))
     content = F.struct(*feed.attributes)
     excess = F.sum("amount") - or_zero(F.max_by("amount", RUN_DATE))
-    return repeated.groupBy(F.col(feed.key).alias("record_id")).agg(
-        F.count("*").alias("deliveries"),
-        F.min(RUN_DATE).alias("first_run_date"),
-        F.max(RUN_DATE).alias("last_run_date"),
-        (F.min(content) != F.max(content)).alias("conflicting"),
-        money_total(excess).alias("excess_amount"),
+    return (
+        clean(rows.join(suspects, "_hash", "semi"), feed)
+        .groupBy(F.col(feed.key).alias("record_id"))
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.min(RUN_DATE).alias("first_run_date"),
+            F.max(RUN_DATE).alias("last_run_date"),
+            (F.min(content) != F.max(content)).alias("conflicting"),
+            money_total(excess).alias("excess_amount"),
+        )
+        .where(F.col("deliveries") > 1)
     )
 
 
-def _raw_text(feed: Feed) -> Column:
-    return F.struct(*[f"delivery.{name}" for name in feed.attributes]).alias("delivery")
-
-
 def application_correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field that a later delivery changed in an application, with its old and new text."""
     return correction_log(StagingTables(spark, data_dir)[APPLICATIONS], APPLICATIONS)

@@ -21,8 +21,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next operator one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A small table kept by date is still hundreds of files; let several tasks write them.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The daily job alone compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Unlike the default INT96, this encoding carries statistics that filters can skip files by.

@@ -11,6 +11,7 @@ import re
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from typing import NamedTuple
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from scoremill.functions.parsing import null_if_marker
 from scoremill.operators.frames import local_lookup, local_table, union_all
-from scoremill.schemas import FEEDS, LINEAGE, TEXT, schema_of
+from scoremill.schemas import FEEDS, LINEAGE, RUN_DATE, TEXT, schema_of
 from scoremill.sources.files import FileStore
 
 Header = tuple[str, ...]
@@ -30,6 +31,7 @@ CSV_DIALECT = {"escape": '"'}
 # How a part file states the time it was delivered, at the start of its name.
 DELIVERY_STAMP = "%Y%m%dT%H%M%S.%fZ"
 _STAMPED_NAME = re.compile(r"\d{8}T\d{6}\.\d{6}Z")
+_HEADER_READERS = 16
 
 
 class DropId(NamedTuple):
@@ -117,6 +119,7 @@ class _Part(NamedTuple):
     drop: DropId
     file_name: str
     path: str
+    uri: str
     ingested_at: datetime
     header: Header
 
@@ -141,21 +144,22 @@ class FolderDrops(Drops):
         for part in self._parts:
             if part.file_name == file_name:
                 paths_by_header[part.header].add(part.path)
-                uri = FileStore(self.spark, part.path).uri(part.path)
                 run_date, batch_id = part.drop
-                lineage.append((uri, run_date, file_name, part.ingested_at, batch_id))
+                lineage.append((part.uri, run_date, file_name, part.ingested_at, batch_id))
         fields = union_all(
             self._scan(header, sorted(paths), columns) for header, paths in paths_by_header.items()
         )
-        return fields.join(
-            local_lookup(self.spark, lineage, schema_of({"_path": TEXT, **LINEAGE})), "_path"
-        )
+        known = local_lookup(self.spark, lineage, schema_of({"_path": TEXT, **LINEAGE}))
+        unlisted = F.raise_error(F.concat(F.lit("read a file that was not listed: "), "_path"))
+        rows = fields.join(known, "_path", "left")
+        return rows.withColumn(RUN_DATE, F.coalesce(RUN_DATE, unlisted))
 
     def _scan(self, header: Header, paths: list[str], columns: list[str]) -> DataFrame:
         positions = [f"_c{i}" for i in range(max(len(header), 1))]
         # Spark warns about every file whose header differs from the schema it is read with.
-        usable = len({name.lower() for name in header if name}) == len(positions)
-        schema = schema_of(dict.fromkeys(header if usable else positions, TEXT))
+        usable = {name.lower() for name in header if name and not name.startswith("_")}
+        names = header if len(usable) == len(positions) else positions
+        schema = schema_of(dict.fromkeys(names, TEXT))
         rows = self.spark.read.csv(
             paths, schema, header=True, multiLine=self._multiline, **CSV_DIALECT
         )
@@ -176,21 +180,30 @@ def read_drops(
     ``multiline`` allows line breaks inside quoted fields, at the price that Spark cannot split
     a file between tasks.
     """
-    parts = [part for folder in folders for part in _list_parts(spark, folder)]
+    found = [(folder, *entry) for folder in folders for entry in _list_files(spark, folder)]
+    # Opening a file on an object store is slow, and a large drop has thousands of parts.
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        parts = list(pool.map(lambda entry: _describe(spark, *entry), found))
     return FolderDrops(spark, [folder.id for folder in folders], parts, multiline)
 
 
-def _list_parts(spark: SparkSession, folder: DropFolder) -> Iterator[_Part]:
+def _list_files(spark: SparkSession, folder: DropFolder) -> Iterator[tuple[str, str]]:
     files = FileStore(spark, folder.path)
     if not files.is_folder(folder.path):
         raise FileNotFoundError(f"no drop folder at {folder.path}")
     for file_name in {feed.file_name for feed in FEEDS}.intersection(files.names(folder.path)):
         entry = f"{folder.path}/{file_name}"
-        in_parts = files.is_folder(entry)
-        for path in [f"{entry}/{name}" for name in files.names(entry)] if in_parts else [entry]:
-            ingested_at = _stated_delivery(path) or folder.ingested_at
-            header = parse_header(files.first_line(path))
-            yield _Part(folder.id, file_name, path, ingested_at, header)
+        if files.is_folder(entry):
+            yield from ((file_name, f"{entry}/{name}") for name in files.names(entry))
+        else:
+            yield file_name, entry
+
+
+def _describe(spark: SparkSession, folder: DropFolder, file_name: str, path: str) -> _Part:
+    files = FileStore(spark, path)
+    ingested_at = _stated_delivery(path) or folder.ingested_at
+    header = parse_header(files.first_line(path))
+    return _Part(folder.id, file_name, path, files.uri(path), ingested_at, header)
 
 
 def _stated_delivery(path: str) -> datetime | None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,9 +42,9 @@ class KeyedTable:
         self.keys = list(keys)
         self._time_keys = [name for name, kind in keys.items() if kind in (DATE, INSTANT)]
         self._values = schema_of(values)
-        self._entries = StoredTable(
-            spark, path, schema_of({**keys, "before": self._values, "after": self._values})
-        )
+        entry = schema_of({**keys, "before": self._values, "after": self._values})
+        # Entries must keep the version they were written in, so only ``compact`` may fold them.
+        self._entries = StoredTable(spark, path, entry, compact_after=math.inf)
 
     def combine(self, stored: Column, incoming: Column) -> Column:
         """The values of a key that is both stored and incoming, as a struct like the two given."""

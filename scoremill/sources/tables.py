@@ -9,9 +9,12 @@ DataFrame that was opened earlier keeps working. Each table expects one writer a
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,11 +46,17 @@ class Commit:
 
 
 class StoredTable:
-    """A table that can be appended to or replaced. Until then it is empty, with ``schema``."""
+    """A table that can be appended to or replaced. Until then it is empty, with ``schema``.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    Once ``compact_after`` appends have piled up, the next one first rewrites them as one.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, compact_after: float = 256
+    ):
         self.spark = spark
         self.path = path
+        self.compact_after = compact_after
         self._declared = schema
         self._files = FileStore(spark, path)
 
@@ -57,10 +66,16 @@ class StoredTable:
         return self._schema(self.last_commit())
 
     def last_commit(self) -> Commit:
-        names = self._files.names(f"{self.path}/_commits")
-        if not names:
+        """Commits are numbered without gaps, so bisection finds the last without listing all."""
+
+        def is_unused(number: int) -> bool:
+            return not self._files.exists(self._commit_path(number))
+
+        beyond = next(2**power for power in count() if is_unused(2**power))
+        last = bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_unused)
+        if not last:
             return Commit()
-        return Commit(**json.loads(self._files.read_text(f"{self.path}/_commits/{names[-1]}")))
+        return Commit(**json.loads(self._files.read_text(self._commit_path(last))))
 
     def versions(self) -> list[str]:
         """The ``_version`` of each write that the table still reads, oldest first."""
@@ -87,6 +102,8 @@ class StoredTable:
         """
         commit = self.last_commit()
         if not commit.includes(batch):
+            if self._compact(commit):
+                commit = self.last_commit()
             commit = self._commit(commit, rows, commit.folders + self._write(commit, rows), batch)
         prefix = _version_prefix(commit.number)
         added = [folder for folder in commit.folders if folder.startswith(prefix)]
@@ -108,6 +125,14 @@ class StoredTable:
             if name.startswith(VERSION) and name < running and name not in in_use
         ]
 
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:010d}.json"
+
+    def _compact(self, commit: Commit) -> bool:
+        if is_due := len(commit.folders) >= self.compact_after:
+            self.replace(self.read())
+        return is_due
+
     def _schema(self, commit: Commit) -> StructType:
         return StructType.fromJson(commit.schema) if commit.schema else self._declared
 
@@ -137,7 +162,7 @@ class StoredTable:
         )
         draft = f"{self.path}/_commits/_{uuid4().hex}"
         self._files.write_text(draft, json.dumps(asdict(commit)))
-        self._files.move(draft, f"{self.path}/_commits/{commit.number:010d}.json")
+        self._files.move(draft, self._commit_path(commit.number))
         return commit
 
 
@@ -184,6 +209,12 @@ class DatedTable(StoredTable):
         self._commit(before, rows, kept + written)
         return filled
 
+    def _compact(self, commit: Commit) -> bool:
+        appends = Counter(map(_date_of, commit.folders))
+        if crowded := [day for day in appends if appends[day] >= self.compact_after]:
+            self.replace_dates(self.read_dates(crowded), crowded)
+        return bool(crowded)
+
     def _write(self, before: Commit, rows: DataFrame) -> list[str]:
         folder = _next_folder(before)
         target = f"{self.path}/{folder}"

@@ -31,11 +31,17 @@ from scoremill.sources.inputs import StagingTables
 from scoremill.warehouse.store import Warehouse
 
 
-def clean(staged: DataFrame, feed: Feed, extras: Sequence[str] = ()) -> DataFrame:
-    """One typed row per key and run date. ``extras`` are added columns to carry along as text."""
+def clean(
+    staged: DataFrame, feed: Feed, extras: Sequence[str] = (), null_malformed: bool = False
+) -> DataFrame:
+    """One typed row per key and run date.
+
+    ``extras`` are added columns to carry along as text. ``null_malformed`` makes text such as
+    ``12,50`` null, where it would otherwise be read as far as it is a number.
+    """
     return latest_deliveries(staged, feed, [feed.key, RUN_DATE], extras).select(
         feed.key,
-        *typed_attributes(feed),
+        *typed_attributes(feed, null_malformed),
         RUN_DATE,
         *[f"delivery.{name}" for name in ("_ingested_at", *extras)],
     )

@@ -132,7 +132,7 @@ def _run_event(draw: random.Random, event_id: int) -> dict:
     }
 
 
-def _csv_line(values: list[str | None], quote_all: bool) -> str:
+def csv_line(values: list[str | None], quote_all: bool) -> str:
     def field(text: str) -> str:
         needs_quotes = quote_all or "," in text or '"' in text
         return '"' + text.replace('"', '""') + '"' if needs_quotes else text
@@ -151,9 +151,9 @@ def _lines(draw: random.Random) -> Iterator[dict]:
                 [*reversed(feed.columns), "review_note", "a.b`c", feed.key.upper(), RUN_DATE, ""],
                 feed.columns[:-1],
             ][number]
-            header = "\ufeff" * (number > 0) + _csv_line(names, quote_all=number == 1)
+            header = "\ufeff" * (number > 0) + csv_line(names, quote_all=number == 1)
             records = [[_value(draw, name) for name in names] for _ in range(40)]
-            texts = [_csv_line(record, draw.random() < 0.2) for record in records]
+            texts = [csv_line(record, draw.random() < 0.2) for record in records]
             texts += [None, "", "  ", "\t", ",", texts[0], texts[1] + ",beyond", "x", header[1:]]
             if (number, feed) == (0, PAYMENTS):
                 file["file_name"] = "Payments.csv"

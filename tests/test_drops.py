@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import random
 import re
+from datetime import UTC, datetime
 
 import pytest
 
-from scoremill.schemas import ACCOUNTS, DROP_LINES, LOAD_LOG, TRANSACTIONS
+from scoremill.operators.frames import local_table
+from scoremill.schemas import ACCOUNTS, DROP_LINES, LINEAGE, LOAD_LOG, TRANSACTIONS
 from scoremill.sources.archive import ArchivedDrops, restore_drops
 from scoremill.sources.drops import DropFolder, read_drops
 from scoremill.sources.inputs import StagingTables, read_table
 from scoremill.warehouse.staging import stage_drops, stage_feed
+from tests.books import csv_line
 from tests.building import DAY, DAY_AFTER, setting, write_drop
 from tests.comparing import assert_rows
 
+LOSES_NUL = pytest.mark.xfail(strict=True, reason="Spark's CSV parser drops NUL characters")
+
 
 def test_values_land_by_header_name_and_stay_exact(spark, tmp_path):
     # Made-up files with a byte-order mark, quoting, Windows line ends, and short and long lines.
@@ -60,6 +66,26 @@ def test_a_file_restored_in_several_parts_reads_like_its_archived_lines(spark, o
     assert_rows(records, archived.records("transactions.csv", names).collect())
 
 
+@pytest.mark.parametrize("control", ["\x01", pytest.param("\x00", marks=LOSES_NUL)], ids=ascii)
+def test_any_well_formed_field_survives_both_readers(spark, tmp_path, control):
+    # Made-up fields from the characters that CSV parsers tend to treat specially.
+    draw, header = random.Random(9), ["_corrupt_record", "_metadata", 'x, "y"']
+    alphabet = "a ,\"\\#'\t\ufeff\u2028\x85\U0001f600" + control
+    fields = ["".join(draw.choices(alphabet, k=draw.randrange(5))) for _ in range(4000)]
+    records = [draw.choices(fields, k=draw.randint(1, 4)) for _ in range(4000)]
+    texts = [csv_line(record, quote_all=draw.random() < 0.3) for record in records]
+    file = (DAY, "b", "accounts.csv", datetime.now(UTC), csv_line(header, quote_all=False))
+    lines = local_table(spark, [(i, *file, t) for i, t in enumerate(texts)], DROP_LINES.schema)
+
+    expected = [
+        [field or None for field in [*record, "", ""][:3]]
+        for record, text in zip(records, texts)
+        if text.strip(" ")
+    ]
+    for drops in (ArchivedDrops(lines), read_drops(spark, restore_drops(lines, str(tmp_path)))):
+        assert_rows(drops.records("accounts.csv", header).drop(*LINEAGE), expected)
+
+
 def test_staging_logs_empty_files_skips_absent_ones_and_appends_repeats(spark, warehouse, tmp_path):
     folder = write_drop(tmp_path / "b", accounts=["C1,A1,x"] * 2, payments=[], delinquency="")
     drops = read_drops(spark, [folder])

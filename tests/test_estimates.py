@@ -21,6 +21,7 @@ from scoremill.risk.raking import raked, raked_pilot_comparison
 from scoremill.schemas import RUN_DATE, SCORECARDS
 from scoremill.session import materialize
 from scoremill.warehouse.outcomes import application_outcomes
+from tests.building import table
 from tests.comparing import assert_rows, auc, defined_rows
 
 
@@ -93,6 +94,15 @@ def test_the_bootstrap_agrees_with_resampling_the_rows(spark, sample_book):
         assert row.gini_high - row.gini_low == pytest.approx(2 * 1.96 * row.std_error)
 
 
+def test_the_bootstrap_skips_what_lacks_either_outcome(spark):
+    rows = [("pilot", True, 500, True), ("pilot", True, 500, False), ("pilot", True, 700, False)]
+    rows += [("pilot", True, None, True), ("pilot", False, 300, False), ("PILOT", True, 800, True)]
+    rows += [("existing", True, 600, False), (None, True, 600, True)]
+    layout = "scorecard_version string, activated boolean, score long, defaulted boolean"
+    (interval,) = gini_interval(table(spark, layout, rows)).collect()
+    assert interval[:4] == ("pilot", 2, 1, 0.5) and 0 < interval.std_error < 1
+
+
 def raked_one_by_one(rows: list[dict], sweeps: int) -> dict[str, float]:
     for row in rows:
         row["band"] = row["score"] and min(row["score"] // 50, 16)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from scoremill.schemas import DATE, INTEGER, TEXT, TRANSACTIONS
 from scoremill.sources.keyed import TotalsTable
-from scoremill.sources.tables import DatedTable
+from scoremill.sources.tables import DatedTable, StoredTable
 from scoremill.warehouse.current import transaction_table
 from tests.building import DAY, DAY_AFTER, DAY_BEFORE, delivery, staging, table
 from tests.comparing import assert_rows
@@ -71,6 +71,16 @@ def test_a_stream_batch_is_appended_once(spark, dated):
         dated.append(rows, batch=0)
 
 
+@pytest.mark.parametrize("kind", [StoredTable, DatedTable])
+def test_many_appends_are_compacted_without_losing_rows_or_progress(spark, warehouse, kind):
+    stored = kind(spark, warehouse.path("log"), StructType.fromDDL(LAYOUT))
+    stored.compact_after = 3
+    for batch in (0, 1, 2, 2, 3, 3, 4, 5):
+        assert_rows(stored.append(table(spark, LAYOUT, [(batch, DAY)]), batch), [(batch, DAY)])
+        assert len(stored.versions()) <= 3
+    assert_rows(stored.read(), [(batch, DAY) for batch in range(6)])
+
+
 @pytest.mark.parametrize(
     ("large_bytes", "broadcast_keys"),
     [(2**30, 1000), (0, 1000), (0, 0)],

@@ -16,6 +16,7 @@ from scoremill.schemas import (
     DELINQUENCY,
     FACT,
     FEEDS,
+    PAYMENTS,
     RUN_DATE,
     RUN_EVENTS,
     SEGMENT_LOOKUP,
@@ -53,6 +54,13 @@ def test_the_latest_delivery_wins_and_ties_go_to_the_greatest_text(spark):
     )
 
 
+def test_malformed_numbers_become_null_on_request(spark):
+    staged = staging(spark, delivery(payments=['P1,,,"12,50"', "P2,,,void", "P3,,,1e1"]))[PAYMENTS]
+    assert_rows(clean(staged, PAYMENTS).select("amount"), [(12,), (0,), (10,)])
+    strict = clean(staged, PAYMENTS, null_malformed=True)
+    assert_rows(strict.select("amount"), [(None,), (None,), (10,)])
+
+
 def test_rebuilding_a_date_without_staged_rows_empties_that_date_alone(spark, warehouse):
     days = [delivery(day, **SOUND_DAY) for day in (DAY_BEFORE, DAY)]
     rebuild_clean_layer(warehouse, staged=staging(spark, *days))
