@@ -1,14 +1,19 @@
-"""Estimates from mergeable summaries of fixed size: distinct accounts, quantiles, heavy hitters."""
+"""Estimates from mergeable summaries of fixed size: distinct accounts, quantiles, heavy hitters.
+
+There are few groups, and every task makes a sketch for each. Those are merged in two steps, first
+within lanes and then across them, so that no reducer has to take in the sketches of all tasks.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.functions.calendar import days_between, month_start
+from scoremill.operators.frames import evaluated_once
 from scoremill.operators.skew import spread_join
 from scoremill.schemas import INTEGER, MONEY, MONEY_TOTAL, RUN_DATE, TRANSACTIONS
 from scoremill.sources.inputs import StagingTables
@@ -20,15 +25,15 @@ from scoremill.warehouse.store import Warehouse
 _REGISTER_BITS = 15
 # A KLL sketch of this size keeps ranks within about 0.04% in some 200 KiB.
 _KLL_SIZE = 8192
+_LANES = 256
 
 
 def daily_account_sketches(transactions: DataFrame) -> DataFrame:
     """Per run date, the staged rows and a HyperLogLog ``sketch`` of their accounts."""
     # Hashed first, because the sketch would take an empty id for no id.
     account = F.when(F.col("account_id").isNotNull(), F.xxhash64("account_id"))
-    return transactions.groupBy(RUN_DATE).agg(
-        F.count("*").alias("staged_rows"), F.hll_sketch_agg(account, _REGISTER_BITS).alias("sketch")
-    )
+    lanes = _in_lanes(transactions, [RUN_DATE], F.hll_sketch_agg(account, _REGISTER_BITS))
+    return lanes.agg(F.sum("rows").alias("staged_rows"), F.hll_union_agg("sketch").alias("sketch"))
 
 
 def active_accounts(sketches: DataFrame, window_days: int = 30) -> DataFrame:
@@ -60,9 +65,8 @@ def amount_quantiles(
     cents = F.kll_sketch_get_quantile_bigint("sketch", F.lit([p / 100 for p in percentiles]))
     quantiles = F.map_from_arrays(F.lit(list(percentiles)).cast("array<long>"), cents)
     return (
-        rows.groupBy(*by)
-        .agg(F.count("amount").alias("amount_count"), sketch.alias("sketch"))
-        .where(F.col("amount_count") > 0)
+        _in_lanes(evaluated_once(rows.select(*by, "amount")).dropna(subset="amount"), by, sketch)
+        .agg(F.sum("rows").alias("amount_count"), F.kll_merge_agg_bigint("sketch").alias("sketch"))
         .select(*by, F.explode(quantiles).alias("percentile", "cents"), "amount_count")
         .withColumn("amount", (F.col("cents").cast(MONEY_TOTAL) / 100).cast(MONEY))
         .drop("cents")
@@ -76,16 +80,24 @@ def heavy_accounts(transactions: DataFrame, share: float = 0.01) -> DataFrame:
     ``share``, and the cut is made midway between the two bounds.
     """
     candidates, tracked = math.ceil(2 / share), math.ceil(20 / share)
-    top = F.call_function("approx_top_k", F.col("account_id"), F.lit(candidates), F.lit(tracked))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("account_id"), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(candidates))
+    rows = transactions.select(month_start(RUN_DATE).alias("run_month"), "account_id").dropna()
     return (
-        transactions.where(F.col("account_id").isNotNull())
-        .groupBy(month_start(RUN_DATE).alias("run_month"))
-        .agg(top.alias("top"), F.count("*").alias("month_rows"))
+        _in_lanes(rows, ["run_month"], sketch)
+        .agg(top.alias("top"), F.sum("rows").alias("month_rows"))
         .select("run_month", F.inline("top").alias("account_id", "estimated_rows"), "month_rows")
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("month_rows"))
     )
 
 
+def _in_lanes(rows: DataFrame, by: Sequence[str], sketch: Column) -> GroupedData:
+    """A ``sketch`` and the number of ``rows`` per group and lane, grouped for the final merge."""
+    laned = rows.withColumn("_lane", F.spark_partition_id() % _LANES).groupBy(*by, "_lane")
+    return laned.agg(sketch.alias("sketch"), F.count("*").alias("rows")).groupBy(*by)
+
+
 def approx_active_accounts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

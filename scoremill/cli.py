@@ -45,7 +45,13 @@ def _daily(arguments: argparse.Namespace) -> None:
         history=arguments.history,
         stop_on_failed_checks=arguments.stop_on_failed_checks,
     )
-    result = job.run_folder(_drop_folder(arguments), arguments.multiline)
+    folder = _drop_folder(arguments)
+    if not arguments.resume:
+        result = job.run_folder(folder, arguments.multiline)
+    elif arguments.batch_id:
+        result = job.resume(read_drops(spark, [folder], arguments.multiline))
+    else:
+        raise SystemExit("--resume needs the --batch-id of the run to finish")
     print("quality checks", "passed" if result.quality_passed else "failed")
     print(*result.report_paths, sep="\n")
 
@@ -125,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--lookups", help="folder to reload the four lookup tables from")
     daily.add_argument("--history", type=History, choices=list(History), default=History.ALL)
     daily.add_argument("--stop-on-failed-checks", action="store_true")
+    daily.add_argument("--resume", action="store_true", help="finish the run with --batch-id")
 
     own = command(_backfill)
     own.add_argument("--warehouse", required=True)

@@ -1,6 +1,17 @@
 """The configuration files that ship with the library and serve as defaults."""
 
+from __future__ import annotations
+
+from importlib.resources import files
+from importlib.resources.abc import Traversable
 from pathlib import Path
 
-QUALITY_RULES = Path(__file__).with_name("quality_rules.json")
-METRICS = Path(__file__).with_name("metrics.yaml")
+# A path on the submitting machine, or a file in the package, which may be a zip archive.
+ConfigFile = str | Traversable
+
+QUALITY_RULES = files(__name__) / "quality_rules.json"
+METRICS = files(__name__) / "metrics.yaml"
+
+
+def read_config(source: ConfigFile) -> str:
+    return (Path(source) if isinstance(source, str) else source).read_text(encoding="utf-8")

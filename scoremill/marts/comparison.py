@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoremill.config import QUALITY_RULES
+from scoremill.config import QUALITY_RULES, ConfigFile
 from scoremill.functions.calendar import days_between
 from scoremill.functions.ratios import or_zero
 from scoremill.marts.kpis import KPI_TYPES, TOTALS, application_terms, kpi_columns, kpis, pool
 from scoremill.operators.frames import join_null_safe, labelled, union_all
+from scoremill.quality.checks import staging_and_rules
 from scoremill.quality.quarantine import accepted_rows
-from scoremill.quality.rules import Rules, load_rules
+from scoremill.quality.rules import Rules
 from scoremill.schemas import (
     APPLICATIONS,
     CODES,
@@ -183,8 +183,7 @@ def kpi_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_quality_impact(
-    spark: SparkSession, data_dir: str, rule_file: str | Path = QUALITY_RULES
+    spark: SparkSession, data_dir: str, rule_file: ConfigFile = QUALITY_RULES
 ) -> DataFrame:
     """How far invalid rows move the KPIs: each version with and without quarantined rows."""
-    staged = StagingTables(spark, data_dir, with_added_columns=True)
-    return quality_impact(staged, load_rules(rule_file))
+    return quality_impact(*staging_and_rules(spark, data_dir, rule_file))

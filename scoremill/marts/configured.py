@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from pathlib import Path
 
 import yaml
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoremill.config import METRICS
+from scoremill.config import METRICS, ConfigFile, read_config
 from scoremill.functions.calendar import month_start
 from scoremill.functions.collections import named_values
 from scoremill.functions.ratios import fraction, rounded_ratio
@@ -70,9 +69,9 @@ class MetricCatalog:
         return {metric.name: metric.aggregate() for metric in metrics}
 
 
-def load_catalog(path: str | Path = METRICS) -> MetricCatalog:
+def load_catalog(path: ConfigFile = METRICS) -> MetricCatalog:
     """Read and validate a metric file."""
-    content = yaml.safe_load(Path(path).read_text(encoding="utf-8"))
+    content = yaml.safe_load(read_config(path))
     metrics = [Metric(**entry) for entry in content["metrics"]]
     declared = set()
     for metric in metrics:
@@ -123,14 +122,11 @@ def transaction_activity(staged: FeedTables) -> DataFrame:
 def payment_activity(staged: FeedTables) -> DataFrame:
     """Applications with their ``payments`` and ``on_time_payments``.
 
-    The status is a column that senders added later; where it is absent nothing is on time.
+    Staged payments must have been opened with ``payment_status``, a column that was added later.
     """
-    payments = staged[PAYMENTS]
-    if "payment_status" not in payments.columns:
-        payments = payments.withColumn("payment_status", F.lit(None).cast(TEXT))
     on_time = F.count_if(F.col("payment_status") == "on_time")
     per_account = (
-        clean(payments, PAYMENTS, extras=["payment_status"])
+        clean(staged[PAYMENTS], PAYMENTS, extras=["payment_status"])
         .groupBy("account_id")
         .agg(F.count("*").alias("payments"), on_time.alias("on_time_payments"))
     )
@@ -172,7 +168,7 @@ SOURCE_TABLES = {
 
 
 def configured_metrics(
-    spark: SparkSession, data_dir: str, metric_file: str | Path = METRICS
+    spark: SparkSession, data_dir: str, metric_file: ConfigFile = METRICS
 ) -> DataFrame:
     """Every configured metric of the fact, by run date and each configured dimension alone."""
     catalog = load_catalog(metric_file)
@@ -180,7 +176,7 @@ def configured_metrics(
 
 
 def avg_transaction_frequency(
-    spark: SparkSession, data_dir: str, metric_file: str | Path = METRICS
+    spark: SparkSession, data_dir: str, metric_file: ConfigFile = METRICS
 ) -> DataFrame:
     """The mean number of transactions per account and active month in each report group."""
     staged = StagingTables(spark, data_dir)
@@ -188,15 +184,15 @@ def avg_transaction_frequency(
 
 
 def payment_consistency_rate(
-    spark: SparkSession, data_dir: str, metric_file: str | Path = METRICS
+    spark: SparkSession, data_dir: str, metric_file: ConfigFile = METRICS
 ) -> DataFrame:
     """The percentage of payments made on time in each report group."""
-    staged = StagingTables(spark, data_dir, with_added_columns=True)
+    staged = StagingTables(spark, data_dir, extras={PAYMENTS: ["payment_status"]})
     return metrics_by_group(staged, load_catalog(metric_file), "payment_activity")
 
 
 def delinquency_severity_score(
-    spark: SparkSession, data_dir: str, metric_file: str | Path = METRICS
+    spark: SparkSession, data_dir: str, metric_file: ConfigFile = METRICS
 ) -> DataFrame:
     """The mean days past due in each report group."""
     staged = StagingTables(spark, data_dir)

@@ -7,12 +7,11 @@ from collections.abc import Callable, Collection, Mapping
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoremill.config import QUALITY_RULES
+from scoremill.config import QUALITY_RULES, ConfigFile
 from scoremill.functions.ratios import money_total
 from scoremill.marts.comparison import REPORT, daily_report, export_report
 from scoremill.marts.kpis import fact_terms
@@ -140,7 +139,7 @@ def run_day(
     drop_folder: str,
     run_date: date,
     batch_id: str,
-    rule_file: str | Path,
+    rule_file: ConfigFile,
     warehouse_folder: str,
     lookups: Mapping[Layout, DataFrame] | None = None,
 ) -> RunResult:
@@ -153,7 +152,7 @@ def daily_scorecard_run(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    rule_file: str | Path = QUALITY_RULES,
+    rule_file: ConfigFile = QUALITY_RULES,
 ) -> DataFrame:
     """Run the daily job for every archived drop in turn; return each date's last report."""
     root = Warehouse(spark, out_dir).root
@@ -170,7 +169,7 @@ def daily_run_restart(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    rule_file: str | Path = QUALITY_RULES,
+    rule_file: ConfigFile = QUALITY_RULES,
 ) -> DataFrame:
     """Recovery drill: fail the job halfway through staging, resume it, and show what it stored."""
     warehouse, rules = Warehouse(spark, out_dir), load_rules(rule_file)

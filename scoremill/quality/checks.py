@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoremill.config import QUALITY_RULES
+from scoremill.config import QUALITY_RULES, ConfigFile
 from scoremill.functions.collections import named_values
 from scoremill.functions.ratios import or_zero
 from scoremill.operators.frames import column_named, labelled, union_all
@@ -21,7 +20,7 @@ from scoremill.quality.rules import (
     load_rules,
     rules_of,
 )
-from scoremill.schemas import INTEGER, RUN_DATE, Feed, FeedTables
+from scoremill.schemas import FEEDS, INTEGER, RUN_DATE, Feed, FeedTables
 from scoremill.sources.inputs import StagingTables
 
 BATCH = [RUN_DATE, "_batch_id"]
@@ -76,6 +75,15 @@ def violation_samples(staged: FeedTables, rules: Rules, examples: int = 10) -> D
     )
 
 
+def staging_and_rules(
+    spark: SparkSession, data_dir: str, rule_file: ConfigFile
+) -> tuple[FeedTables, Rules]:
+    """The staging tables, with any added columns that the rules look at, and those rules."""
+    rules = load_rules(rule_file)
+    checked = {feed: [check.column for check in rules_of(feed, rules).checks] for feed in FEEDS}
+    return StagingTables(spark, data_dir, extras=checked), rules
+
+
 def _count_suspects(staged: FeedTables, checks: Mapping[Feed, Sequence[Check]]) -> DataFrame:
     """Occurrences of every value that fails a value check, and of every checked id."""
 
@@ -105,24 +113,21 @@ def _passed() -> Column:
 
 
 def dq_value_checks(
-    spark: SparkSession, data_dir: str, rule_file: str | Path = QUALITY_RULES
+    spark: SparkSession, data_dir: str, rule_file: ConfigFile = QUALITY_RULES
 ) -> DataFrame:
     """Violations of the allowed-value, range, sign and date rules in every staged batch."""
-    staged = StagingTables(spark, data_dir, with_added_columns=True)
-    return value_check_results(staged, load_rules(rule_file))
+    return value_check_results(*staging_and_rules(spark, data_dir, rule_file))
 
 
 def dq_duplicate_ids(
-    spark: SparkSession, data_dir: str, rule_file: str | Path = QUALITY_RULES
+    spark: SparkSession, data_dir: str, rule_file: ConfigFile = QUALITY_RULES
 ) -> DataFrame:
     """The number of rows whose id is repeated within their staged batch."""
-    staged = StagingTables(spark, data_dir, with_added_columns=True)
-    return duplicate_check_results(staged, load_rules(rule_file))
+    return duplicate_check_results(*staging_and_rules(spark, data_dir, rule_file))
 
 
 def dq_violation_samples(
-    spark: SparkSession, data_dir: str, rule_file: str | Path = QUALITY_RULES
+    spark: SparkSession, data_dir: str, rule_file: ConfigFile = QUALITY_RULES
 ) -> DataFrame:
     """The offending values behind every failed check of a staged batch."""
-    staged = StagingTables(spark, data_dir, with_added_columns=True)
-    return violation_samples(staged, load_rules(rule_file))
+    return violation_samples(*staging_and_rules(spark, data_dir, rule_file))

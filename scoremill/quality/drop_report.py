@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
-from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoremill.config import QUALITY_RULES
+from scoremill.config import QUALITY_RULES, ConfigFile
 from scoremill.operators.frames import local_table
 from scoremill.quality.checks import CHECK_KEYS, offending_values
 from scoremill.quality.rules import Rules, TableRules, load_rules, rules_of
@@ -122,7 +121,7 @@ def drop_quality_report(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    rule_file: str | Path = QUALITY_RULES,
+    rule_file: ConfigFile = QUALITY_RULES,
     check_duplicates: bool = True,
 ) -> DataFrame:
     """Check every drop's CSV files against the rules, and export the reports as JSON and CSV."""

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoremill.config import QUALITY_RULES
+from scoremill.config import QUALITY_RULES, ConfigFile
 from scoremill.functions.ratios import or_zero
 from scoremill.operators.frames import union_all
 from scoremill.quality.drop_report import check_drops, verdicts
@@ -60,7 +58,7 @@ def dq_verdict_gate(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    rule_file: str | Path = QUALITY_RULES,
+    rule_file: ConfigFile = QUALITY_RULES,
 ) -> DataFrame:
     """One verdict per drop, with the rows that it staged or that were held back."""
     rules = load_rules(rule_file)

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from functools import partial
-from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoremill.config import QUALITY_RULES
+from scoremill.config import QUALITY_RULES, ConfigFile
 from scoremill.operators.frames import column_named, union_all
 from scoremill.quality.checks import BATCH
 from scoremill.quality.rules import Rules, load_rules, rules_of
@@ -73,7 +72,7 @@ def dq_quarantine(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    rule_file: str | Path = QUALITY_RULES,
+    rule_file: ConfigFile = QUALITY_RULES,
 ) -> DataFrame:
     """Split the staging tables into accepted and rejected rows, and list the rejected ones."""
     staged = StagingTables(spark, data_dir, with_added_columns=True)

@@ -17,11 +17,10 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from pathlib import Path
 
 from pyspark.sql import Column
 
-from scoremill.config import QUALITY_RULES
+from scoremill.config import QUALITY_RULES, ConfigFile, read_config
 from scoremill.functions.parsing import strict_date, strict_number
 from scoremill.schemas import Feed
 
@@ -68,9 +67,9 @@ class TableRules:
 Rules = Mapping[str, TableRules]
 
 
-def load_rules(path: str | Path = QUALITY_RULES) -> Rules:
+def load_rules(path: ConfigFile = QUALITY_RULES) -> Rules:
     """The rules per table name. A missing file or an unknown kind of rule is an error."""
-    tables = json.loads(Path(path).read_text(encoding="utf-8"))
+    tables = json.loads(read_config(path))
     return {name: _table_rules(spec) for name, spec in tables.items() if not name.startswith("_")}
 
 

@@ -6,13 +6,13 @@ table of a warehouse, so every report runs on an export and on a live warehouse
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from scoremill.operators.frames import local_table, union_all
-from scoremill.schemas import FEEDS, LOAD_LOG, LOOKUPS, Feed, Layout
+from scoremill.operators.frames import column_named, local_table, union_all
+from scoremill.schemas import FEEDS, LOAD_LOG, LOOKUPS, TEXT, Feed, Layout
 from scoremill.sources.files import FileStore, broadcast_if_small
 from scoremill.sources.tables import StoredTable
 
@@ -20,20 +20,31 @@ from scoremill.sources.tables import StoredTable
 class StagingTables(Mapping[Feed, DataFrame]):
     """The five staging tables of a data folder, each opened when it is first asked for.
 
-    They have the declared and lineage columns; ``with_added_columns`` also finds those that
-    senders added over time.
+    They have the declared and lineage columns. Of those that senders added over time, ``extras``
+    names some per feed, and ``with_added_columns`` finds all, by reading every file's footer.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, with_added_columns: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        extras: Mapping[Feed, Sequence[str]] | None = None,
+        with_added_columns: bool = False,
+    ):
         self._spark = spark
         self._folder = folder
+        self._extras = extras or {}
         self._widen = with_added_columns
         self._opened: dict[Feed, DataFrame] = {}
 
     def __getitem__(self, feed: Feed) -> DataFrame:
         if feed not in self._opened:
+            schema = feed.staging_schema
+            for name in self._extras.get(feed, ()):
+                if name not in schema.names:
+                    schema.add(name, TEXT)
             path = _locate(self._spark, self._folder, feed.staging_name)
-            self._opened[feed] = _open(self._spark, path, feed.staging_schema, self._widen)
+            self._opened[feed] = _open(self._spark, path, schema, self._widen)
         return self._opened[feed]
 
     def __iter__(self) -> Iterator[Feed]:
@@ -69,9 +80,12 @@ def _locate(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def _open(spark: SparkSession, path: str, schema: StructType, widen: bool = False) -> DataFrame:
+    """The columns of ``schema``, null where the table lacks one, and if ``widen`` all others."""
     if not path.endswith(".parquet"):
         rows = StoredTable(spark, path, schema).read()
-        return rows if widen else rows.select(*schema.names)
-    if not widen:
+    elif widen:
+        rows = spark.read.parquet(path, mergeSchema=True)
+    else:
         return spark.read.schema(schema).parquet(path)
-    return union_all([local_table(spark, [], schema), spark.read.parquet(path, mergeSchema=True)])
+    rows = union_all([local_table(spark, [], schema), rows])
+    return rows if widen else rows.select(*map(column_named, schema.names))

@@ -56,7 +56,7 @@ class StreamJob(ABC):
         """Stream whole tables through the job and return its ``result``.
 
         The files arrive in batches. The job is stopped before the last of them and started again,
-        as it would be between two scheduled runs.
+        as it would be between two scheduled runs. The rows add to what the job has seen before.
         """
         with temporary_folder(self.spark, "replay") as root:
             fills = [partial(_Inbox, table, f"{root}/{i}") for i, table in enumerate(tables)]

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from functools import partial
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoremill.config import QUALITY_RULES
+from scoremill.config import QUALITY_RULES, ConfigFile
 from scoremill.functions.calendar import hour_start
 from scoremill.operators.frames import column_named, labelled, union_all
 from scoremill.quality.checks import BATCH
@@ -135,7 +134,7 @@ def stream_quality_monitor(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    rule_file: str | Path = QUALITY_RULES,
+    rule_file: ConfigFile = QUALITY_RULES,
 ) -> DataFrame:
     """Watch staged transactions as a stream, with an alert for every hour with invalid rows."""
     job = QualityMonitor(Warehouse(spark, out_dir), load_rules(rule_file))

@@ -18,7 +18,9 @@ def test_generate_run_refresh_backfill_and_report(spark, tmp_path, odd_book, cap
     drops, warehouse, saved = (str(tmp_path / name) for name in ("drops", "warehouse", "saved"))
     for day in (DAY, DAY_AFTER):
         main(["generate", drops, "--run-date", str(day), "--applications", "40"])
-    main(["daily", f"{drops}/{DAY}", "--warehouse", warehouse, "--lookups", odd_book])
+    daily = ["daily", f"{drops}/{DAY}", "--warehouse", warehouse, "--batch-id", "first"]
+    main([*daily, "--lookups", odd_book])
+    main([*daily, "--resume"])
     main(["refresh", f"{drops}/{DAY_AFTER}", "--warehouse", warehouse])
     main(["backfill", "--warehouse", warehouse])
     main(["report", "enriched_performance", "--data", warehouse, "--save", saved])
@@ -27,7 +29,7 @@ def test_generate_run_refresh_backfill_and_report(spark, tmp_path, odd_book, cap
     assert "quality checks passed" in printed and "added 2 run dates" in printed
     assert (tmp_path / f"warehouse/reports/scorecard_metrics_{DAY}.csv").is_file()
     stored = Warehouse(spark, warehouse).fact().read().collect()
-    assert len(stored) == 80
+    assert len(stored) == Warehouse(spark, warehouse).read("stg_applications").count() == 80
     assert_rows(spark.read.parquet(saved).select(*FACT.columns), stored)
 
 

@@ -10,18 +10,23 @@ from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from scoremill.accounts.sketches import (
+    active_accounts,
+    amount_quantiles,
     approx_active_accounts,
     approx_heavy_accounts,
     approx_spend_quantiles,
+    daily_account_sketches,
+    heavy_accounts,
 )
 from scoremill.risk.discrimination import gini_interval
 from scoremill.risk.raking import raked, raked_pilot_comparison
-from scoremill.schemas import RUN_DATE, SCORECARDS
+from scoremill.schemas import MONEY, RUN_DATE, SCORECARDS
 from scoremill.session import materialize
 from scoremill.warehouse.outcomes import application_outcomes
-from tests.building import table
+from tests.building import DAY, table
 from tests.comparing import assert_rows, auc, defined_rows
 
 
@@ -77,6 +82,25 @@ def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, book):
         assert bisect_right(exact, amount) >= (percentile / 100 - 0.002) * count
 
 
+def test_sketches_stay_accurate_when_many_full_ones_are_merged(spark):
+    # Every third row is the pooled account's, 1.1% are a busy one's, and 0.4% a quiet one's.
+    account = """case when id % 3 = 0 then 'pooled' when id % 90 = 1 then 'busy'
+                      when id % 240 = 2 then 'quiet' else string(id) end"""
+    size = 1_440_000
+    rows = spark.range(size, numPartitions=12).select(
+        F.expr(account).alias("account_id"),
+        F.col("id").cast(MONEY).alias("amount"),
+        F.lit(DAY).alias(RUN_DATE),
+    )
+
+    heavy = dict(heavy_accounts(rows).select("account_id", "estimated_rows").collect())
+    assert heavy == pytest.approx({"pooled": size / 3, "busy": size / 90}, abs=0.0025 * size)
+    for row in amount_quantiles(rows, [RUN_DATE]).collect():
+        assert float(row.amount) / size == pytest.approx(row.percentile / 100, abs=0.001)
+    (day,) = active_accounts(daily_account_sketches(rows)).collect()
+    assert day.day_accounts == pytest.approx(size * (1 - 1 / 3 - 1 / 90 - 1 / 240), rel=0.025)
+
+
 def test_the_bootstrap_agrees_with_resampling_the_rows(spark, sample_book):
     applications = materialize(application_outcomes(spark, sample_book))
     intervals = sorted(gini_interval(applications).collect())

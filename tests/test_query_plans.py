@@ -57,7 +57,7 @@ def test_working_space_is_the_shared_checkpoint_folder():
         context = SimpleNamespace(master="yarn", applicationId="7", getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
-    shared = cluster({"spark.checkpoint.dir": "hdfs:///shared"})
-    assert work_folder(shared, "step").startswith("hdfs:///shared/")
+    shared = cluster({"spark.checkpoint.dir": "/cluster/shared"})
+    assert work_folder(shared, "step").startswith("/cluster/shared/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         work_folder(cluster({}), "step")
