@@ -1,3 +1,5 @@
+"""Runs the command line."""
+
 from scoremill.cli import main
 
 main()

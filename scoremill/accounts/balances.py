@@ -2,17 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoremill.functions.ratios import money_total
 from scoremill.operators.frames import evaluated_once, union_all
 from scoremill.operators.running import cover_in_order
-from scoremill.schemas import MONEY, PAYMENTS, TRANSACTIONS, Feed
+from scoremill.schemas import MONEY, PAYMENTS, TRANSACTIONS, Feed, FeedTables
 from scoremill.sources.inputs import StagingTables
+from scoremill.warehouse.activity import sums_of
 from scoremill.warehouse.current import current
 
 
+def spend_and_payments(staged: FeedTables) -> DataFrame:
+    """Per account, the ``spend`` and ``paid`` of all its current records, of any date and sign."""
+    movements = union_all(
+        current(staged[feed], feed).select("account_id", F.col("amount").alias(name))
+        for feed, name in ((TRANSACTIONS, "spend"), (PAYMENTS, "paid"))
+    )
+    return movements.groupBy("account_id").agg(*sums_of(movements))
+
+
+def amount_owed() -> Column:
+    """``spend`` less ``paid``, but not below zero."""
+    return F.greatest(money_total("spend") - money_total("paid"), F.lit(0))
+
+
 def daily_balances(purchases: DataFrame, payments: DataFrame, window_days: int = 30) -> DataFrame:
     """Per account and active day: its movements, the balance and the totals of a trailing window.
 

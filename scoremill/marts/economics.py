@@ -5,22 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoremill.accounts.balances import amount_owed, spend_and_payments
 from scoremill.functions.calendar import month_start
 from scoremill.functions.ratios import money_total
-from scoremill.operators.frames import union_all
 from scoremill.schemas import (
     CHANNEL_LOOKUP,
-    PAYMENTS,
     PRODUCT_LOOKUP,
     REAL,
     SCORECARD_LOOKUP,
     SEGMENT_LOOKUP,
-    TRANSACTIONS,
     FeedTables,
 )
 from scoremill.sources.inputs import StagingTables, read_lookup
-from scoremill.warehouse.activity import sums_of
-from scoremill.warehouse.current import current
 from scoremill.warehouse.lookups import look_up
 from scoremill.warehouse.outcomes import outcomes
 
@@ -54,23 +50,16 @@ def attainment(applications: DataFrame, scorecards: DataFrame, segments: DataFra
 
 def economics(staged: FeedTables, products: DataFrame, channels: DataFrame) -> DataFrame:
     """What the activated applications of each version, product and channel cost and bring in."""
-    movements = union_all(
-        current(staged[feed], feed).select("account_id", F.col("amount").alias(name))
-        for feed, name in ((TRANSACTIONS, "spend"), (PAYMENTS, "paid"))
-    )
-    per_account = movements.groupBy("account_id").agg(*sums_of(movements))
-    owed = money_total("spend") - money_total("paid")
+    owed_in_default = F.when(F.col("defaulted"), amount_owed())
     groups = (
-        outcomes(staged, per_account)
+        outcomes(staged, spend_and_payments(staged))
         .where("activated")
         .groupBy("scorecard_version", "product", "channel")
         .agg(
             F.count("*").alias("customers"),
             F.sum("accounts").alias("accounts"),
             money_total(F.sum("spend")).alias("spend"),
-            money_total(F.sum(F.when(F.col("defaulted") & (owed > 0), owed))).alias(
-                "defaulted_balance"
-            ),
+            money_total(F.sum(owed_in_default)).alias("defaulted_balance"),
         )
     )
     rows = look_up(groups, "channel", channels, "cost_per_acquisition")

@@ -21,6 +21,8 @@ from scoremill.sources.files import FileStore, broadcast_if_small
 from scoremill.warehouse.store import Warehouse
 
 FEATURES = ["score", *CODES]
+# A model has a weight per code and must fit in one process, so beyond this it is refused.
+MAX_TRAITS = 1_000_000
 
 _CELLS_PER_TASK = 100_000
 _NO_SCORE = "score is missing"
@@ -66,7 +68,9 @@ def fit_default_model(rows: DataFrame, classifier: Estimator) -> PipelineModel |
                    array_compact(array({", ".join(traits)})) AS traits
             FROM __THIS__"""
     )
-    seen = describe.transform(cells).select(F.explode("traits")).distinct().collect()
+    seen = describe.transform(cells).select(F.explode("traits")).distinct().take(MAX_TRAITS + 1)
+    if len(seen) > MAX_TRAITS:
+        raise ValueError(f"more than {MAX_TRAITS} distinct codes: a code column holds free text")
     vocabulary = sorted({_NO_SCORE, *[trait for (trait,) in seen]})
     encoding = [
         describe,

@@ -55,7 +55,6 @@ from scoremill.quality.quarantine import dq_quarantine
 from scoremill.quality.redeliveries import application_correction_log, cross_day_redeliveries
 from scoremill.risk.arrears import (
     default_survival_curves,
-    delinquency_projection,
     delinquency_roll_rates,
     vintage_default_curves,
 )
@@ -68,6 +67,8 @@ from scoremill.risk.cutoffs import (
 )
 from scoremill.risk.decomposition import pilot_gap_decomposition
 from scoremill.risk.discrimination import bootstrap_gini_interval, score_discrimination
+from scoremill.risk.outlook import delinquency_projection, expected_credit_loss
+from scoremill.risk.parity import approval_parity
 from scoremill.risk.raking import raked_pilot_comparison
 from scoremill.risk.significance import pilot_significance
 from scoremill.streaming.activity import stream_clean_payments, stream_weekly_spend
@@ -162,7 +163,6 @@ __all__ = [
     "vintage_default_curves",
     "default_survival_curves",
     "delinquency_roll_rates",
-    "delinquency_projection",
     "score_calibration",
     "weight_of_evidence",
     "score_stability_index",
@@ -172,6 +172,9 @@ __all__ = [
     "pilot_gap_decomposition",
     "score_discrimination",
     "bootstrap_gini_interval",
+    "delinquency_projection",
+    "expected_credit_loss",
+    "approval_parity",
     "raked_pilot_comparison",
     "pilot_significance",
     # Accounts

@@ -1,4 +1,4 @@
-"""How accounts age: default by vintage, monthly roll rates, and where those rates lead."""
+"""How accounts age: default by vintage, time to default, and monthly roll rates."""
 
 from __future__ import annotations
 
@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoremill.functions.calendar import month_start
-from scoremill.functions.collections import array_total
 from scoremill.functions.ratios import fraction, or_zero
-from scoremill.schemas import DELINQUENCY, INTEGER, REAL, RUN_DATE, FeedTables
+from scoremill.schemas import DELINQUENCY, INTEGER, RUN_DATE, FeedTables
 from scoremill.sources.inputs import StagingTables
 from scoremill.warehouse.current import last_run_date
 from scoremill.warehouse.history import account_snapshots
@@ -123,50 +122,6 @@ def roll_rates(moves: DataFrame) -> DataFrame:
     return moves.dropna(subset="to_state").withColumn("roll_rate", share)
 
 
-def project_book(moves: DataFrame, months: int = 12) -> DataFrame:
-    """Each version's closing book, moved on month by month as a Markov chain of its own moves."""
-
-    def accounts(source: str, target: str | None) -> Column:
-        move = (F.col("from_state") == source) & F.col("to_state").eqNullSafe(target)
-        return or_zero(F.sum(F.when(move, F.col("accounts")))).cast(REAL)
-
-    def chances(counts: Column, source: Column) -> Column:
-        return F.transform(
-            counts,
-            lambda count, target: F.coalesce(
-                F.try_divide(count, array_total(counts)), (source == target).cast(REAL)
-            ),
-        )
-
-    def advance(books: Column, _month: Column) -> Column:
-        book = F.element_at(books, -1)
-
-        def arriving(_accounts: Column, target: Column) -> Column:
-            return array_total(F.zip_with(book, "chances", lambda count, row: count * row[target]))
-
-        return F.concat(books, F.array(F.transform(book, arriving)))
-
-    matrix = F.array(*[F.array(*[accounts(a, b) for b in STATES]) for a in STATES])
-    start = F.array("book").cast("array<array<double>>")
-    books = F.aggregate(F.array_repeat(F.lit(0), months), start, advance)
-    return (
-        moves.groupBy("scorecard_version")
-        .agg(
-            matrix.alias("moves"),
-            F.array(*[accounts(state, None) for state in STATES]).alias("book"),
-            F.count("to_state").alias("observed"),
-        )
-        .where(F.col("observed") > 0)
-        .withColumn("chances", F.transform("moves", chances))
-        .select("scorecard_version", F.posexplode(books).alias("step", "book"))
-        .select(
-            "scorecard_version",
-            F.col("step").cast(INTEGER).alias("months_ahead"),
-            F.explode(F.map_from_arrays(F.lit(STATES), "book")).alias("state", "expected_accounts"),
-        )
-    )
-
-
 def vintage_default_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative default by account age for each scorecard and monthly cohort."""
     return vintage_curves(account_lives(StagingTables(spark, data_dir)))
@@ -180,8 +135,3 @@ def default_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each scorecard's accounts move between arrears states from month end to month end."""
     return roll_rates(monthly_moves(StagingTables(spark, data_dir)))
-
-
-def delinquency_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scorecard's expected accounts per arrears state for the next twelve months."""
-    return project_book(monthly_moves(StagingTables(spark, data_dir)))

@@ -1,21 +1,9 @@
-WITH RECURSIVE moves AS (SELECT *, [scorecard_version] AS v FROM {{delinquency_roll_rates}}),
-states AS (
-    SELECT v, unnest(['current', '30', '60', '90', 'default']) AS state FROM moves GROUP BY v
-),
-chances AS (
-    SELECT a.v, a.state AS source, b.state AS target,
-           ifnull(sum(if(to_state = b.state, accounts, 0)) / sum(accounts),
-                  (a.state = b.state)::INT)
-               AS chance
-    FROM states a
-    JOIN states b USING (v)
-    LEFT JOIN moves m ON m.v = a.v AND from_state = a.state
-    GROUP BY 1, 2, 3
-),
+WITH RECURSIVE chances AS {{roll_chances}},
 closing AS (SELECT *, [scorecard_version] AS v FROM {{month_end_states}} WHERE is_last),
 book(v, months_ahead, state, expected_accounts) AS (
     SELECT v, 0::BIGINT, state, count(account_id)::DOUBLE
-    FROM states LEFT JOIN closing USING (v, state) GROUP BY ALL
+    FROM (SELECT DISTINCT v, source AS state FROM chances) LEFT JOIN closing USING (v, state)
+    GROUP BY ALL
     UNION ALL
     SELECT v, months_ahead + 1, target, sum(expected_accounts * chance)
     FROM book JOIN chances USING (v) WHERE source = state AND months_ahead < 12 GROUP BY ALL

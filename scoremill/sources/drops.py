@@ -140,16 +140,19 @@ class FolderDrops(Drops):
         return FolderDrops(self.spark, ids, parts, self._multiline)
 
     def _fields(self, file_name: str, columns: list[str]) -> DataFrame:
-        paths_by_header, lineage = defaultdict(set), []
+        paths_by_header, stamps = defaultdict(set), []
         for part in self._parts:
             if part.file_name == file_name:
                 paths_by_header[part.header].add(part.path)
                 run_date, batch_id = part.drop
-                lineage.append((part.uri, run_date, file_name, part.ingested_at, batch_id))
+                stamps.append((part.uri, run_date, file_name, part.ingested_at, batch_id))
         fields = union_all(
             self._scan(header, sorted(paths), columns) for header, paths in paths_by_header.items()
         )
-        known = local_lookup(self.spark, lineage, schema_of({"_path": TEXT, **LINEAGE}))
+        if len({stamp[1:] for stamp in stamps}) == 1:
+            return fields.withColumns(dict(zip(LINEAGE, map(F.lit, stamps[0][1:]))))
+
+        known = local_lookup(self.spark, stamps, schema_of({"_path": TEXT, **LINEAGE}))
         unlisted = F.raise_error(F.concat(F.lit("read a file that was not listed: "), "_path"))
         rows = fields.join(known, "_path", "left")
         return rows.withColumn(RUN_DATE, F.coalesce(RUN_DATE, unlisted))

@@ -115,15 +115,18 @@ class StoredTable:
         self._commit(before, rows, self._write(before, rows))
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer reads, for a retention policy to remove."""
+        """Folders that the table no longer reads, which a retention policy may remove."""
+        commit = self.last_commit()
         # A write that is still running has the next number.
-        running = _version_prefix(self.last_commit().number + 1)
-        in_use = {f"{VERSION}={version}" for version in self.versions()}
-        return [
-            f"{self.path}/{name}"
-            for name in self._files.names(self.path)
-            if name.startswith(VERSION) and name < running and name not in in_use
-        ]
+        running = _version_prefix(commit.number + 1)
+        unused = []
+        for write in (name for name in self._files.names(self.path) if VERSION < name < running):
+            if not any(folder.startswith(write) for folder in commit.folders):
+                unused.append(write)
+            elif write not in commit.folders:
+                dates = {f"{write}/{name}" for name in self._files.names(f"{self.path}/{write}")}
+                unused += sorted(dates.difference(commit.folders))
+        return [f"{self.path}/{folder}" for folder in unused]
 
     def _commit_path(self, number: int) -> str:
         return f"{self.path}/_commits/{number:010d}.json"

@@ -7,7 +7,7 @@ from collections.abc import Callable, Collection, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.functions.ratios import or_zero
@@ -50,13 +50,18 @@ def staging_names(known: Sequence[str], delivered: Sequence[str]) -> dict[str, s
     return names
 
 
+def staging_records(warehouse: Warehouse, drops: Drops, feed: Feed) -> DataFrame:
+    """One feed's records with all their columns, named as in its staging table."""
+    delivered = [*feed.columns, *drops.columns(feed.file_name)]
+    names = staging_names(warehouse.staging(feed).schema.names, delivered)
+    return drops.records(feed.file_name, names)
+
+
 def stage_feed(
     warehouse: Warehouse, drops: Drops, feed: Feed, batch: int | None = None
 ) -> DataFrame:
     """Append one feed's records, widening its table for new columns; return them as stored."""
-    table = warehouse.staging(feed)
-    names = staging_names(table.schema.names, [*feed.columns, *drops.columns(feed.file_name)])
-    return table.append(drops.records(feed.file_name, names), batch)
+    return warehouse.staging(feed).append(staging_records(warehouse, drops, feed), batch)
 
 
 def stage_drops(
@@ -81,10 +86,11 @@ def stage_drops(
         due = [drop for drop in delivering if (drop, feed.staging_name) not in skip]
         if not due:
             return local_table(spark, [], feed.staging_schema)
-        added = stage_feed(warehouse, drops if due == delivering else drops.only(due), feed)
-        per_drop = added.groupBy(RUN_DATE, "_batch_id").count().collect()
-        counts, now = {row[:2]: row["count"] for row in per_drop}, datetime.now(UTC)
-        loads.extend([(*drop, feed.staging_name, counts.get(drop, 0), now) for drop in due])
+        records = staging_records(warehouse, drops if due == delivering else drops.only(due), feed)
+        written = Observation()
+        added = warehouse.staging(feed).append(records.observe(written, _count_each(due)))
+        counts, now = written.get["counts"], datetime.now(UTC)
+        loads.extend([(*drop, feed.staging_name, rows, now) for drop, rows in zip(due, counts)])
         return added
 
     try:
@@ -103,6 +109,12 @@ def count_by_load(staged: FeedTables, name: str) -> DataFrame:
     return lineage.groupBy(*LOAD_KEYS).agg(F.count("*").alias(name))
 
 
+def _count_each(drops: Sequence[DropId]) -> Column:
+    """Each drop's rows, to be counted while they are written instead of in another scan."""
+    own = [(F.col(RUN_DATE) == day) & (F.col("_batch_id") == batch) for day, batch in drops]
+    return F.array(*map(F.count_if, own)).alias("counts")
+
+
 def csv_drop_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the drops' transaction files, read by header name, with its lineage."""
     folders = restore_drops(read_table(spark, data_dir, DROP_LINES), work_folder(spark, "drops"))

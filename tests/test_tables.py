@@ -41,6 +41,7 @@ def test_replacing_dates_empties_those_without_rows_and_keeps_other_files(spark,
     assert dated.read_dates([DAY_BEFORE]).inputFiles() == files
     assert dated.dates() == [DAY_BEFORE, DAY]
     assert opened_earlier.count() == 3
+    assert [path[-10:] for path in dated.superseded_folders()] == [str(DAY), str(DAY_AFTER)]
 
 
 def test_rows_outside_the_replaced_dates_are_refused(spark, dated):
