@@ -8,16 +8,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.operators.frames import join_null_safe
 from scoremill.schemas import CODES, REAL
 from scoremill.session import materialize
-from scoremill.sources.files import FileStore, broadcast_if_small
+from scoremill.sources.files import FileStore, broadcast_if_small, temporary_folder
 from scoremill.warehouse.store import Warehouse
 
 FEATURES = ["score", *CODES]
@@ -78,7 +78,7 @@ def fit_default_model(rows: DataFrame, classifier: Estimator) -> PipelineModel |
         VectorAssembler(inputCols=["scaled_score", "indicators"], outputCol="features"),
     ]
     fitted = classifier.copy().setWeightCol("weight").fit(PipelineModel(encoding).transform(cells))
-    return PipelineModel([*encoding, fitted])
+    return PipelineModel([*encoding, _without_summary(fitted, rows.sparkSession)])
 
 
 def with_default_probability(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -104,3 +104,13 @@ def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> None:
 def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
     """The latest saved edition, ready for ``with_default_probability``."""
     return PipelineModel.load(warehouse.latest_edition(f"models/{name}"))
+
+
+def _without_summary(fitted: Model, spark: SparkSession) -> Model:
+    """A training summary holds the session, which cannot be sent to executors once anything in it
+    has used an ``Observation``. Saving and loading a model leaves the summary behind."""
+    if not getattr(fitted, "hasSummary", False):
+        return fitted
+    with temporary_folder(spark, "model") as folder:
+        fitted.save(f"{folder}/model")
+        return type(fitted).load(f"{folder}/model")

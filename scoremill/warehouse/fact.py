@@ -51,6 +51,7 @@ from scoremill.warehouse.store import Warehouse
 log = logging.getLogger(__name__)
 
 _ARREARS = DELINQUENCY.attributes
+_ACCOUNT_PIECES = 4096
 
 
 @dataclass(frozen=True)
@@ -72,22 +73,23 @@ def build_fact(
 ) -> DataFrame:
     """The fact rows of the given clean tables. ``few_accounts`` is as in ``attach_totals``.
 
-    Equal snapshots travel as one row with a count. The rows are dealt out by account before
-    that count is expanded, so an application with many accounts is expanded by many tasks.
+    Equal snapshots travel as one row with a count, which is expanded last. An application meets
+    its accounts piece by piece, so one that has very many is joined and expanded by many tasks.
     """
-    accounts = tables[ACCOUNTS].select(*ACCOUNTS.columns, RUN_DATE)
+    piece = F.pmod(F.xxhash64("account_id"), _ACCOUNT_PIECES).alias("piece")
+    accounts = tables[ACCOUNTS].select(*ACCOUNTS.columns, RUN_DATE, piece)
     events = activity_events(tables)
     activity = (
         attach_totals(accounts, events, history, few_accounts)
         .groupBy(*APPLICATION_DAY)
-        .agg(*sums_of(events))
+        .agg(*sums_of(events), F.collect_set("piece").alias("pieces"))
     )
     joined = (
         tables[APPLICATIONS]
         .join(activity, APPLICATION_DAY, "left")
         .join(_snapshot_counts(accounts, tables[DELINQUENCY], history), APPLICATION_DAY, "left")
-        .join(accounts, APPLICATION_DAY, "left")
-        .repartition("application_id", "account_id")
+        .withColumn("piece", F.explode_outer("pieces"))
+        .join(accounts, [*APPLICATION_DAY, "piece"], "left")
     )
     distinct_rows = joined.select(*_fact_columns(), F.coalesce("copies", F.lit(1)).alias("copies"))
     return repeat_rows(distinct_rows, F.col("copies")).drop("copies")

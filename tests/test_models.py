@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from scoremill.accounts.balances import purchases_and_payments
@@ -15,12 +16,18 @@ from scoremill.models.default_risk import (
     boosted_classifier,
     default_model_boosted,
     default_model_logistic,
+    logistic_classifier,
     train_and_score,
 )
 from scoremill.models.points import POINTS_PER_LOG_ODDS, Scorecard, fit_scorecard, with_cutoff
 from scoremill.models.rejects import infer_rejects
 from scoremill.models.segments import account_behaviour, cluster_profiles, segment_accounts
-from scoremill.models.training import load_model, with_default_probability, with_splits
+from scoremill.models.training import (
+    fit_default_model,
+    load_model,
+    with_default_probability,
+    with_splits,
+)
 from scoremill.schemas import CODES
 from scoremill.session import materialize
 from scoremill.warehouse.outcomes import application_outcomes
@@ -122,6 +129,15 @@ def test_boosting_ignores_partitioning_and_outcomes_outside_training(spark, ware
     assert sorted(first) == sorted(second)
 
 
+def test_a_model_scores_in_a_session_that_has_observed_metrics(spark, odd_book):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    applications = materialize(application_outcomes(session, odd_book))
+    model = fit_default_model(applications, logistic_classifier().setMaxIter(2))
+    scored = with_default_probability(applications, model)
+    assert scored.dropna(subset="default_probability").count() == applications.count()
+
+
 def test_a_points_scorecard_learns_ranks_explains_and_reloads(spark, warehouse, population):
     applications = spark.createDataFrame(pa.Table.from_pandas(population))
     training = applications.where("activated and not held_out")
