@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     while edges.count() > edges_per_task:
         leaders = materialize(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
-        edges = _store_links(_contract(edges, leaders))
+        edges = _store_links(_between_leaders(edges, leaders))
 
     labels = _label_remainder(edges)
     for leaders in reversed(passes):
@@ -56,7 +56,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The edges between the leaders of their ends."""
     joined = edges
     for end in ("a", "b"):

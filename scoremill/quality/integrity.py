@@ -1,4 +1,4 @@
-"""Checks across tables: references to missing parents, impossible life cycles, shared accounts."""
+"""Checks across tables: missing parents, impossible life cycles, shared accounts."""
 
 from __future__ import annotations
 
@@ -52,7 +52,7 @@ def orphan_keys(staged: FeedTables) -> DataFrame:
     classes = ["null_keys", "same_day", "parent_earlier", "parent_later", "orphans"]
     classified = []
     for parent, children in CHILDREN.items():
-        references = union_all(
+        foreign_keys = union_all(
             labelled(clean(staged[feed], feed).select(parent.key, RUN_DATE), table_name=feed.name)
             for feed in children
         )
@@ -60,7 +60,7 @@ def orphan_keys(staged: FeedTables) -> DataFrame:
             arrival_timing(earlier="parent_earlier", later="parent_later", never="orphans")
         )
         classified.append(
-            references.groupBy(parent.key, "table_name", RUN_DATE)
+            foreign_keys.groupBy(parent.key, "table_name", RUN_DATE)
             .count()
             .join(arrival_dates(staged[parent], parent.key), parent.key, "left")
             .select("table_name", RUN_DATE, "count", kind.alias("kind"))

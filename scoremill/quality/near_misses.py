@@ -53,20 +53,20 @@ def unmatched(used: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def repairable_references(staged: FeedTables) -> DataFrame:
+def repairable_keys(staged: FeedTables) -> DataFrame:
     """The orphaned ids in the clean tables that are a misspelling of exactly one parent's id."""
 
     def values(rows: DataFrame, column: str) -> DataFrame:
         return labelled(rows.select(F.col(column).alias("value"), RUN_DATE), column_name=column)
 
-    references = union_all(
+    foreign_keys = union_all(
         labelled(values(clean(staged[feed], feed), parent.key), table_name=feed.name)
         for parent, children in CHILDREN.items()
         for feed in children
     )
     parents = union_all(values(staged[parent], parent.key) for parent in CHILDREN)
     known = parents.drop(RUN_DATE)
-    return unmatched(_usage(references), known).dropna(subset="probably_meant")
+    return unmatched(_usage(foreign_keys), known).dropna(subset="probably_meant")
 
 
 def unknown_codes(applications: DataFrame, lookups: Mapping[Layout, DataFrame]) -> DataFrame:
@@ -92,8 +92,8 @@ def _folded() -> Column:
 
 
 def dq_near_miss_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """References that miss their parent only by case or padding, with the id they point to."""
-    return repairable_references(StagingTables(spark, data_dir))
+    """Foreign keys that miss their parent only by case or padding, with the id they point to."""
+    return repairable_keys(StagingTables(spark, data_dir))
 
 
 def dq_unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:

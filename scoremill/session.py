@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 _SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+_LISTING_JOB_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -37,8 +38,12 @@ def build_session(
     builder = SparkSession.builder.appName("scoremill").config(map={**SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     context = spark.sparkContext
-    if context.master.startswith("local") and not context.getConf().contains(_SHUFFLE_WIDTH):
-        spark.conf.set(_SHUFFLE_WIDTH, context.defaultParallelism)
+    if context.master.startswith("local"):
+        # One machine needs no more tasks than cores, and lists its folders faster than a job would.
+        local = {_SHUFFLE_WIDTH: context.defaultParallelism, _LISTING_JOB_THRESHOLD: 10_000}
+        for name, value in local.items():
+            if not context.getConf().contains(name):
+                spark.conf.set(name, value)
     return spark
 
 

@@ -40,10 +40,11 @@ def staging_names(known: Sequence[str], delivered: Sequence[str]) -> dict[str, s
 
     Header names are exact, but Spark's column names ignore case. A name that would collide with
     another column, or with lineage, gets a suffix made from itself, so it always lands alike.
+    Of several new spellings, the one in lower case keeps its name.
     """
     taken = {name.lower() for name in (*known, VERSION)}
     names = {}
-    for name in delivered:
+    for name in sorted(delivered, key=lambda name: name != name.lower()):
         collides = name.lower() in taken and (name not in known or name in LINEAGE)
         names[name] = f"{name}_{zlib.crc32(name.encode()):08x}" if collides else name
         taken.add(names[name].lower())

@@ -22,7 +22,6 @@ SMALL_JOBS = {
     "spark.buffer.pageSize": "1m",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.shuffle.partitions": "8",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -98,6 +98,11 @@ def test_staging_logs_empty_files_skips_absent_ones_and_appends_repeats(spark, w
     assert StagingTables(spark, warehouse.root)[TRANSACTIONS].count() == 0
 
 
+def test_the_lower_case_spelling_of_a_new_column_keeps_its_name():
+    names = staging_names(["account_id"], ["Note", "note"])
+    assert names["note"] == "note" and names["Note"].startswith("Note_")
+
+
 def test_new_columns_widen_staging_without_rewriting_it(spark, warehouse, tmp_path):
     texts = ["account_id\nC1\n", "note,account_id,_batch_id\nn,C2,x\n", "NOTE,note\nN,m\n"]
     files = []

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from scoremill import reports
+from scoremill.accounts.sketches import daily_account_sketches, heavy_accounts
 from scoremill.schemas import PAYMENTS, TRANSACTIONS
 from scoremill.session import work_folder
 from scoremill.sources.inputs import StagingTables
@@ -52,6 +53,12 @@ def test_rankings_are_cut_before_the_shuffle(spark, odd_book, name):
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
+def test_sketches_read_only_the_columns_they_need(spark, odd_book):
+    transactions = StagingTables(spark, odd_book)[TRANSACTIONS]
+    for rows in (heavy_accounts(transactions), daily_account_sketches(transactions)):
+        assert "ReadSchema: struct<account_id:string,_run_date:date>" in physical_plan(rows)
+
+
 def test_working_space_is_the_shared_checkpoint_folder():
     def cluster(settings: dict):
         context = SimpleNamespace(master="yarn", applicationId="7", getCheckpointDir=lambda: None)
