@@ -18,7 +18,7 @@ from tests.building import physical_plan
 # Tests run thousands of tiny plans once each, so these settings cut Spark's cost per job.
 SMALL_JOBS = {
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
     "spark.buffer.pageSize": "1m",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.shuffle.partitions": "8",

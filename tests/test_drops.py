@@ -13,7 +13,7 @@ from scoremill.schemas import ACCOUNTS, DROP_LINES, LINEAGE, LOAD_LOG, TRANSACTI
 from scoremill.sources.archive import ArchivedDrops, restore_drops
 from scoremill.sources.drops import DropFolder, read_drops
 from scoremill.sources.inputs import StagingTables, read_table
-from scoremill.warehouse.staging import stage_drops, stage_feed
+from scoremill.warehouse.staging import stage_drops, stage_feed, staging_names
 from tests.books import csv_line
 from tests.building import DAY, DAY_AFTER, setting, write_drop
 from tests.comparing import assert_rows
