@@ -64,9 +64,10 @@ def application_terms(tables: FeedTables, history: History = History.ALL) -> Dat
         F.col("default_flag").cast(INTEGER_TOTAL).alias("flags"),
     )
     money = activity_events(tables).select("account_id", RUN_DATE, "txn_amount", "pmt_amount")
-    accounts = tables[ACCOUNTS].select("account_id", *APPLICATION_DAY)
+    events = _joinable(union_all([money, snapshots]), "account_id")
+    accounts = _joinable(tables[ACCOUNTS], "application_id").select("account_id", *APPLICATION_DAY)
     per_application = (
-        attach_totals(accounts, union_all([money, snapshots]), history)
+        attach_totals(accounts, events, history)
         .groupBy(*APPLICATION_DAY)
         .agg(
             F.count("*").alias("accounts"),
@@ -111,6 +112,11 @@ def kpis(terms: DataFrame, by: Sequence[str]) -> DataFrame:
     return pool(terms, by).select(*by, *kpi_columns())
 
 
+def _joinable(rows: DataFrame, key: str) -> DataFrame:
+    """Stated for every ``History`` alike, so that reports under two of them share one shuffle."""
+    return rows.where(F.col(key).isNotNull() & F.col(RUN_DATE).isNotNull())
+
+
 def _terms(source: DataFrame, rows: Column, activated: Column, defaults: Column) -> DataFrame:
     approved = is_approved().cast(INTEGER)
     score = F.col("bureau_score").cast(INTEGER_TOTAL)

@@ -61,7 +61,7 @@ def trailing_totals(
     first added up per key and day, so a key brings at most one event row per date to the window.
     """
     daily = (
-        events.dropna(subset=[key, day])
+        events.where(F.col(key).isNotNull() & F.col(day).isNotNull())
         .groupBy(key, day)
         .agg(*[F.sum(name).alias(name) for name in measures])
     )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.functions.ratios import or_zero, rounded_ratio
-from scoremill.operators.frames import repeat_rows
+from scoremill.operators.frames import evaluated_once, repeat_rows
 from scoremill.operators.temporal import trailing_totals
 from scoremill.schemas import (
     ACCOUNTS,
@@ -51,7 +51,7 @@ from scoremill.warehouse.store import Warehouse
 log = logging.getLogger(__name__)
 
 _ARREARS = DELINQUENCY.attributes
-_ACCOUNT_PIECES = 4096
+_ACCOUNT_PIECES = 2**12
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,8 @@ def build_fact(
     Equal snapshots travel as one row with a count, which is expanded last. An application meets
     its accounts piece by piece, so one that has very many is joined and expanded by many tasks.
     """
-    piece = F.pmod(F.xxhash64("account_id"), _ACCOUNT_PIECES).alias("piece")
+    # A remainder could be null, and the null check inferred for it would clean accounts twice.
+    piece = F.xxhash64("account_id").bitwiseAND(_ACCOUNT_PIECES - 1).alias("piece")
     accounts = tables[ACCOUNTS].select(*ACCOUNTS.columns, RUN_DATE, piece)
     events = activity_events(tables)
     activity = (
@@ -102,7 +103,7 @@ def build_windowed_fact(tables: FeedTables, window_days: int = 30) -> DataFrame:
     all the application's accounts.
     """
     accounts = tables[ACCOUNTS].select(*ACCOUNTS.columns, RUN_DATE).dropna(subset="account_id")
-    events = activity_events(tables, by_event_date=True)
+    events = evaluated_once(activity_events(tables, by_event_date=True))
     latest_snapshots = (
         tables[DELINQUENCY]
         .groupBy("account_id")

@@ -47,6 +47,13 @@ def test_each_table_is_scanned_once(spark, odd_book, name):
     assert physical_plan(getattr(reports, name)(spark, odd_book)).count("FileScan") == 5
 
 
+@pytest.mark.parametrize("name", ["configured_metrics", "kpi_restatement"])
+def test_a_table_that_is_used_twice_is_cleaned_once(spark, odd_book, name):
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        plan = physical_plan(getattr(reports, name)(spark, odd_book))
+    assert plan.count("FileScan") == 5 and "ReusedExchange" in plan
+
+
 @pytest.mark.parametrize("name", ["top_spenders", "dq_violation_samples"])
 def test_rankings_are_cut_before_the_shuffle(spark, odd_book, name):
     plan = physical_plan(getattr(reports, name)(spark, odd_book))
