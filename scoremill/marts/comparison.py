@@ -11,10 +11,18 @@ from pyspark.sql import functions as F
 from scoremill.config import QUALITY_RULES, ConfigFile
 from scoremill.functions.calendar import days_between
 from scoremill.functions.ratios import or_zero
-from scoremill.marts.kpis import KPI_TYPES, TOTALS, application_terms, kpi_columns, kpis, pool
+from scoremill.marts.kpis import (
+    KPI_TYPES,
+    TOTALS,
+    application_terms,
+    fact_terms,
+    kpi_columns,
+    kpis,
+    pool,
+)
 from scoremill.operators.frames import join_null_safe, labelled, union_all
 from scoremill.quality.checks import staging_and_rules
-from scoremill.quality.quarantine import accepted_rows
+from scoremill.quality.quarantine import clean_both_ways
 from scoremill.quality.rules import Rules
 from scoremill.schemas import (
     APPLICATIONS,
@@ -67,6 +75,12 @@ def export_report(
     return sorted([*paths, *empty])
 
 
+def publish_reports(warehouse: Warehouse, run_dates: Collection[date]) -> list[str]:
+    """Export the reports of ``run_dates`` from the stored fact, and return their paths."""
+    terms = fact_terms(warehouse.fact().read_dates(run_dates))
+    return export_report(warehouse, daily_report(terms), run_dates)
+
+
 def version_headlines(terms: DataFrame) -> DataFrame:
     """The KPIs per named version and run date, under short names and with 0 for "nobody"."""
     keys = ["scorecard_version", "run_date"]
@@ -136,10 +150,9 @@ def restatements(reported: DataFrame, restated: DataFrame) -> DataFrame:
 
 def quality_impact(staged: FeedTables, rules: Rules) -> DataFrame:
     """Each version's KPIs from all staged rows, and from those that pass the quarantine."""
-    bases = {"all": staged, "accepted": accepted_rows(staged, rules)}
     terms = union_all(
-        labelled(application_terms(clean_tables(tables)), basis=basis)
-        for basis, tables in bases.items()
+        labelled(application_terms(tables), basis=basis)
+        for basis, tables in clean_both_ways(staged, rules).items()
     )
     return kpis(terms, ["basis", "scorecard_version"])
 

@@ -17,17 +17,21 @@ from scoremill.schemas import RUN_DATE, Feed
 RECENCY = (RUN_DATE, "_ingested_at", "_batch_id")
 
 
+def delivery_of(feed: Feed, keys: Sequence[str], extras: Sequence[str] = ()) -> Column:
+    """A row less its ``keys``, as a struct of its recency, its raw text and then ``extras``.
+
+    The greatest delivery wins, so conflicting rows of one file have a fixed winner too.
+    """
+    return F.struct(*[name for name in (*RECENCY, *feed.columns, *extras) if name not in keys])
+
+
 def latest_deliveries(
     staged: DataFrame, feed: Feed, keys: Sequence[str], extras: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per key (null being one) with its winning ``delivery`` and ``first_run_date``.
-
-    A delivery is a struct of the row's recency and then its raw text in declared order, followed
-    by ``extras``. The greatest wins, so conflicting rows of one file have a fixed winner too.
-    """
-    ranked_by = [name for name in (*RECENCY, *feed.columns, *extras) if name not in keys]
+    """One row per key (null being one) with its winning ``delivery`` and ``first_run_date``."""
     return staged.groupBy(*keys).agg(
-        F.max(F.struct(*ranked_by)).alias("delivery"), F.min(RUN_DATE).alias("first_run_date")
+        F.max(delivery_of(feed, keys, extras)).alias("delivery"),
+        F.min(RUN_DATE).alias("first_run_date"),
     )
 
 

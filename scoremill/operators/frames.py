@@ -40,6 +40,11 @@ def labelled(rows: DataFrame, **labels: str) -> DataFrame:
     return rows.select(*[F.lit(value).alias(name) for name, value in labels.items()], "*")
 
 
+def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every other column summed per combination of ``keys``, under its own name."""
+    return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in rows.drop(*keys).columns])
+
+
 def column_named(name: str) -> Column:
     """The column with exactly this name, which may hold dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -16,16 +16,17 @@ _PIECES_PER_TASK = 4
 
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys that are too frequent for one task, with the number of ``_pieces`` each needs.
+    """The ``_key_hash`` of each key that is too frequent for one task, and its ``_pieces``.
 
     Each holds more than 1/n of the rows, so there are fewer than n of them, where n is four times
     the number of shuffle partitions. The result can be broadcast whatever the size of the data.
+    Counting shuffles 8-byte hashes instead of keys; a collision only splits a key needlessly.
     """
-    keyed = rows.select(key).where(F.col(key).isNotNull())
     most_pieces = _PIECES_PER_TASK * shuffle_width(rows.sparkSession)
-    total = keyed.agg(F.count("*")).scalar()
+    total = rows.agg(F.count("*")).scalar()
     pieces = F.ceil(F.col("count") / total * most_pieces).alias("_pieces")
-    return keyed.groupBy(key).count().select(key, pieces).where(F.col("_pieces") > 1)
+    counts = _with_key_hash(rows, key).groupBy("_key_hash").count()
+    return counts.select("_key_hash", pieces).where(F.col("_pieces") > 1)
 
 
 def salted(
@@ -37,11 +38,14 @@ def salted(
     for each. Key frequencies are counted in ``gauge``, which defaults to ``many``; pass the
     stored table behind ``many`` to count one column of it instead of running ``many`` twice.
     """
-    hot = F.broadcast(hot_keys(many if gauge is None else gauge, key))
+    gauge = many if gauge is None else gauge
+    if len({rows.schema[key].dataType.simpleString() for rows in (many, few, gauge)}) > 1:
+        raise TypeError(f"{key} needs the same type in all inputs, or equal keys would hash apart")
+    hot = F.broadcast(hot_keys(gauge, key))
     pieces = F.coalesce("_pieces", F.lit(1))
 
     def with_pieces(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col(key).isNotNull()).join(hot, key, "left")
+        return _with_key_hash(rows, key).join(hot, "_key_hash", "left")
 
     own_salt = F.when(pieces > 1, F.pmod(F.xxhash64(*many.columns), pieces)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
@@ -57,3 +61,7 @@ def spread_join(
     """The inner join on ``key``, for a ``many`` side in which some keys are hot."""
     many, few = salted(many, few, key, gauge)
     return many.join(few, [key, "_salt"]).drop("_salt")
+
+
+def _with_key_hash(rows: DataFrame, key: str) -> DataFrame:
+    return rows.where(F.col(key).isNotNull()).withColumn("_key_hash", F.xxhash64(key))

@@ -26,7 +26,7 @@ from scoremill.sources.inputs import StagingTables
 BATCH = [RUN_DATE, "_batch_id"]
 CHECK_KEYS = ["table_name", *BATCH, "check_name"]
 
-_SUSPECTS = "array<struct<check_name string, bad_value string>>"
+_SUSPECTS = "array<struct<number int, bad_value string>>"
 
 
 def value_check_results(staged: FeedTables, rules: Rules) -> DataFrame:
@@ -85,22 +85,32 @@ def staging_and_rules(
 
 
 def _count_suspects(staged: FeedTables, checks: Mapping[Feed, Sequence[Check]]) -> DataFrame:
-    """Occurrences of every value that fails a value check, and of every checked id."""
+    """Occurrences of every value that fails a value check, and of every checked id.
 
-    def suspect(check: Check) -> Column:
+    Every id is shuffled, so its table and check travel as one number and are named afterwards.
+    """
+    numbered = [(feed, check) for feed in checks for check in checks[feed]]
+
+    def suspect(number: int, check: Check) -> Column:
         text = column_named(check.column)
-        entry = F.struct(F.lit(check.name).alias("check_name"), text.alias("bad_value"))
+        entry = F.struct(F.lit(number).alias("number"), text.alias("bad_value"))
         return F.when(check.fails(text), entry) if isinstance(check, ValueCheck) else entry
 
     def suspects(feed: Feed) -> DataFrame:
-        entries = F.array(*map(suspect, checks[feed])).cast(_SUSPECTS)
-        return labelled(staged[feed].select(*BATCH, F.inline(entries)), table_name=feed.name)
+        own = [suspect(i, check) for i, (table, check) in enumerate(numbered) if table == feed]
+        return staged[feed].select(*BATCH, F.inline(F.array(*own).cast(_SUSPECTS)))
+
+    def by_number(names: list[str]) -> Column:
+        return F.get(F.lit(names).cast("array<string>"), "number")
 
     return (
         union_all(map(suspects, checks))
-        .where(F.col("check_name").isNotNull())
-        .groupBy(*CHECK_KEYS, "bad_value")
+        .where(F.col("number").isNotNull())
+        .groupBy("number", *BATCH, "bad_value")
         .agg(F.count("*").alias("occurrences"))
+        .withColumn("table_name", by_number([feed.name for feed, _ in numbered]))
+        .withColumn("check_name", by_number([check.name for _, check in numbered]))
+        .select(*CHECK_KEYS, "bad_value", "occurrences")
     )
 
 

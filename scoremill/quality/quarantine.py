@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.config import QUALITY_RULES, ConfigFile
-from scoremill.operators.frames import column_named, union_all
+from scoremill.operators.deliveries import delivery_of, typed_attributes
+from scoremill.operators.frames import column_named, evaluated_once, union_all
 from scoremill.quality.checks import BATCH
 from scoremill.quality.rules import Rules, load_rules, rules_of
-from scoremill.schemas import Feed, FeedTables
+from scoremill.schemas import RUN_DATE, Feed, FeedTables
 from scoremill.session import run_together
 from scoremill.sources.inputs import StagingTables
 from scoremill.warehouse.store import Warehouse
@@ -35,9 +36,28 @@ def rejection_reasons(feed: Feed, rules: Rules) -> Column:
     return F.concat_ws(",", *[F.when(failures[name], name) for name in sorted(failures)])
 
 
-def accepted_rows(staged: FeedTables, rules: Rules) -> FeedTables:
-    """The staging tables without the rows that a quarantine would take."""
-    return {feed: rows.where(rejection_reasons(feed, rules) == "") for feed, rows in staged.items()}
+def clean_both_ways(staged: FeedTables, rules: Rules) -> dict[str, FeedTables]:
+    """The clean tables of ``all`` staged rows, and of those that a quarantine has ``accepted``.
+
+    Each key keeps its best accepted and its best rejected delivery, so that both layers come from
+    one scan and one shuffle of a table.
+    """
+    layers = {"all": {}, "accepted": {}}
+    for feed, rows in staged.items():
+        keys = [feed.key, RUN_DATE]
+        sound, delivery = F.col("_sound"), delivery_of(feed, keys)
+        best = evaluated_once(
+            rows.withColumn("_sound", rejection_reasons(feed, rules) == "")
+            .groupBy(*keys)
+            .agg(
+                F.max(F.when(sound, delivery)).alias("accepted"),
+                F.max(F.when(~sound, delivery)).alias("rejected"),
+            )
+        ).withColumn("all", F.greatest("accepted", "rejected"))
+        for basis, tables in layers.items():
+            winners = best.dropna(subset=basis).withColumnRenamed(basis, "delivery")
+            tables[feed] = winners.select(*keys, *typed_attributes(feed))
+    return layers
 
 
 def split_table(rows: DataFrame, feed: Feed, rules: Rules, folder: str) -> Split:

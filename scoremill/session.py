@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 _SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
-_LISTING_JOB_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -28,6 +27,21 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark describes a plan anew after every stage, even with its web page off.
+    "spark.sql.ui.explainMode": "simple",
+}
+# For a JVM that is started here to be the whole cluster.
+_LOCAL_START_SETTINGS = {
+    "spark.driver.defaultJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+    # Every sort and aggregation starts by zeroing one page, of up to 64 MiB by default.
+    "spark.buffer.pageSize": "2m",
+    # A class loader per session would make every stream compile its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+# One machine lists its folders faster than a job would, and its tasks cost little to start.
+_LOCAL_SQL_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 
@@ -35,12 +49,12 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings. No result depends on them."""
-    builder = SparkSession.builder.appName("scoremill").config(map={**SETTINGS, **(settings or {})})
+    defaults = SETTINGS | (_LOCAL_START_SETTINGS if master and master.startswith("local") else {})
+    builder = SparkSession.builder.appName("scoremill").config(map={**defaults, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     context = spark.sparkContext
     if context.master.startswith("local"):
-        # One machine needs no more tasks than cores, and lists its folders faster than a job would.
-        local = {_SHUFFLE_WIDTH: context.defaultParallelism, _LISTING_JOB_THRESHOLD: 10_000}
+        local = {_SHUFFLE_WIDTH: context.defaultParallelism, **_LOCAL_SQL_SETTINGS}
         for name, value in local.items():
             if not context.getConf().contains(name):
                 spark.conf.set(name, value)

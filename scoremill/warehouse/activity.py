@@ -6,14 +6,15 @@ purchases reaches the join as one row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.functions.ratios import fraction, money_total, or_zero
-from scoremill.operators.frames import union_all
+from scoremill.operators.frames import add_up, union_all
 from scoremill.operators.temporal import trailing_totals
 from scoremill.schemas import ACCOUNTS, INTEGER, PAYMENTS, RUN_DATE, TRANSACTIONS, Feed, FeedTables
 from scoremill.sources.inputs import StagingTables
@@ -30,6 +31,14 @@ class History(StrEnum):
     UP_TO_RUN_DATE = "up-to-run-date"
     SAME_RUN_DATE = "same-run-date"
 
+    def matters_for(self, run_dates: Collection[date]) -> Column:
+        """Whether a delivery can count towards any of ``run_dates``; this prunes partitions."""
+        if self == History.SAME_RUN_DATE:
+            return F.col(RUN_DATE).isin(*run_dates)
+        if self == History.UP_TO_RUN_DATE:
+            return F.col(RUN_DATE) <= F.lit(max(run_dates, default=None))
+        return F.lit(True)
+
 
 def activity_events(
     tables: FeedTables, feeds: Sequence[Feed] = tuple(PREFIXES), by_event_date: bool = False
@@ -67,14 +76,21 @@ def attach_totals(
     ``few_accounts`` says that the accounts are a small part of those with events. Spark then
     discards other accounts' events at the scan, if it finds the ids small enough to broadcast.
     """
-    if history != History.ALL:
-        days_back = None if history == History.UP_TO_RUN_DATE else 0
-        measures = measures_of(events)
-        return trailing_totals(accounts, events, "account_id", RUN_DATE, measures, days_back)
-    totals = events.groupBy("account_id").agg(*sums_of(events))
-    if few_accounts:
-        totals = totals.join(accounts.select("account_id"), "account_id", "semi")
-    return accounts.join(totals, "account_id", "left")
+
+    def totals(*keys: str) -> DataFrame:
+        sums = add_up(events.select(*keys, *measures_of(events)), keys)
+        return of_accounts(sums, accounts) if few_accounts else sums
+
+    if history == History.ALL:
+        return accounts.join(totals("account_id"), "account_id", "left")
+    relevant = totals("account_id", RUN_DATE) if few_accounts else events
+    reach = None if history == History.UP_TO_RUN_DATE else 0
+    return trailing_totals(accounts, relevant, "account_id", RUN_DATE, measures_of(events), reach)
+
+
+def of_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Those of ``rows``, at most one per account and run date, that belong to ``accounts``."""
+    return rows.join(accounts.select("account_id"), "account_id", "semi")
 
 
 def activity_columns(feed: Feed) -> dict[str, Column]:

@@ -42,6 +42,7 @@ from scoremill.warehouse.activity import (
     activity_events,
     attach_totals,
     measures_of,
+    of_accounts,
     sums_of,
 )
 from scoremill.warehouse.clean import clean_tables, on_dates
@@ -85,10 +86,11 @@ def build_fact(
         .groupBy(*APPLICATION_DAY)
         .agg(*sums_of(events), F.collect_set("piece").alias("pieces"))
     )
+    snapshots = of_accounts(tables[DELINQUENCY], accounts) if few_accounts else tables[DELINQUENCY]
     joined = (
         tables[APPLICATIONS]
         .join(activity, APPLICATION_DAY, "left")
-        .join(_snapshot_counts(accounts, tables[DELINQUENCY], history), APPLICATION_DAY, "left")
+        .join(_snapshot_counts(accounts, snapshots, history), APPLICATION_DAY, "left")
         .withColumn("piece", F.explode_outer("pieces"))
         .join(accounts, [*APPLICATION_DAY, "piece"], "left")
     )
@@ -139,7 +141,8 @@ def rebuild_fact(
     tables = tables or warehouse.read_clean()
     if run_dates is not None:
         days = {feed: on_dates(tables[feed], run_dates) for feed in (APPLICATIONS, ACCOUNTS)}
-        tables = {**tables, **days}
+        relevant = history.matters_for(run_dates)
+        tables = {feed: rows.where(relevant) for feed, rows in tables.items()} | days
     rows = build_fact(tables, history, few_accounts=run_dates is not None)
     fact = warehouse.fact()
     stored = fact.read_dates(fact.replace_dates(rows, run_dates))

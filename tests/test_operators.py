@@ -38,6 +38,11 @@ def test_a_hot_key_is_dealt_into_pieces_of_fair_size(spark):
     assert_rows(spread_join(many, few, "key"), many.join(few, "key").collect())
 
 
+def test_salting_refuses_keys_that_would_hash_apart(spark):
+    with pytest.raises(TypeError, match="same type"):
+        spread_join(table(spark, "key int", [(1,)]), table(spark, "key long", [(1,)]), "key")
+
+
 def test_asof_join_takes_the_latest_state_even_if_it_is_null(spark):
     draw = random.Random(2)
     events = [(i, k, draw.choice([None, *range(20)])) for i, k in enumerate(skewed_keys(draw, 900))]

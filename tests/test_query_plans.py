@@ -12,6 +12,7 @@ from scoremill.accounts.sketches import daily_account_sketches, heavy_accounts
 from scoremill.schemas import PAYMENTS, TRANSACTIONS
 from scoremill.session import work_folder
 from scoremill.sources.inputs import StagingTables
+from scoremill.warehouse.activity import History
 from scoremill.warehouse.clean import clean, on_dates
 from scoremill.warehouse.current import current
 from tests.building import DAY, SOUND_DAY, delivery, physical_plan, setting, staging
@@ -36,6 +37,13 @@ def test_a_run_date_filter_prunes_partitions_below_the_deduplication(spark, ware
     assert re.search(r"PartitionFilters: \[[^\]]*2025-01-31", plan)
 
 
+@pytest.mark.parametrize("history", [History.SAME_RUN_DATE, History.UP_TO_RUN_DATE])
+def test_a_limited_history_prunes_partitions(spark, warehouse, history):
+    stored = warehouse.staging(PAYMENTS).append(staging(spark, delivery(**SOUND_DAY))[PAYMENTS])
+    plan = physical_plan(clean(stored, PAYMENTS).where(history.matters_for([DAY])))
+    assert re.search(r"PartitionFilters: \[[^\]]*2025-01-31", plan)
+
+
 def test_only_lookups_of_checked_size_are_broadcast(spark, odd_book, monkeypatch):
     assert physical_plan(reports.enriched_performance(spark, odd_book)).count("BroadcastHash") == 4
     monkeypatch.setattr("scoremill.sources.files.BROADCAST_BYTES", 0)
@@ -47,7 +55,7 @@ def test_each_table_is_scanned_once(spark, odd_book, name):
     assert physical_plan(getattr(reports, name)(spark, odd_book)).count("FileScan") == 5
 
 
-@pytest.mark.parametrize("name", ["configured_metrics", "kpi_restatement"])
+@pytest.mark.parametrize("name", ["configured_metrics", "kpi_restatement", "kpi_quality_impact"])
 def test_a_table_that_is_used_twice_is_cleaned_once(spark, odd_book, name):
     with setting(spark, "spark.sql.adaptive.enabled", "false"):
         plan = physical_plan(getattr(reports, name)(spark, odd_book))
