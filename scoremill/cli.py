@@ -9,19 +9,27 @@ from collections.abc import Sequence
 from datetime import date
 from uuid import uuid4
 
+from pyspark.sql import DataFrame, SparkSession
+
 from scoremill import reports
 from scoremill.config import QUALITY_RULES
-from scoremill.loadtest.generator import DropGenerator
+from scoremill.loadtest.generator import DropGenerator, load_weights
+from scoremill.marts.comparison import publish_reports
+from scoremill.models.scoring import SAVED_MODELS, score_applicants
 from scoremill.plans.backfill import backfill
 from scoremill.plans.daily import DailyJob
 from scoremill.plans.late_drops import LateDrops
 from scoremill.quality.rules import load_rules
+from scoremill.schemas import Layout
 from scoremill.session import build_session
 from scoremill.sources.drops import DropFolder, read_drops
 from scoremill.sources.exports import EXACT_CSV
 from scoremill.sources.inputs import StagingTables, read_lookup_sources
+from scoremill.streaming.watch import WATCHES
 from scoremill.warehouse.activity import History
 from scoremill.warehouse.ledger import RunLedger
+from scoremill.warehouse.lookups import load_lookups
+from scoremill.warehouse.outcomes import applicants
 from scoremill.warehouse.store import Warehouse
 
 _REPORT_OPTIONS = ("out_dir", "rule_file", "metric_file")
@@ -41,7 +49,7 @@ def _daily(arguments: argparse.Namespace) -> None:
     job = DailyJob(
         Warehouse(spark, arguments.warehouse),
         rules,
-        lookups=read_lookup_sources(spark, arguments.lookups) if arguments.lookups else None,
+        lookups=_lookup_sources(spark, arguments.lookups) if arguments.lookups else None,
         history=arguments.history,
         stop_on_failed_checks=arguments.stop_on_failed_checks,
     )
@@ -63,7 +71,9 @@ def _refresh(arguments: argparse.Namespace) -> None:
         drops = read_drops(warehouse.spark, [folder], arguments.multiline)
         late = LateDrops.stage(warehouse, drops)
         changes = late.merge_clean_layer()
-        late.refresh_fact()
+        dates = late.refresh_fact()
+        if arguments.restate_reports:
+            print(*publish_reports(warehouse, dates), sep="\n")
     changes.show(truncate=False)
 
 
@@ -78,7 +88,22 @@ def _backfill(arguments: argparse.Namespace) -> None:
 def _generate(arguments: argparse.Namespace) -> None:
     """Write a synthetic drop."""
     slots = build_session().range(arguments.applications)
-    print(DropGenerator(arguments.run_date, arguments.seed).write(slots, arguments.root))
+    weights = load_weights(arguments.weights) if arguments.weights else {}
+    print(DropGenerator(arguments.run_date, arguments.seed, weights).write(slots, arguments.root))
+
+
+def _stream(arguments: argparse.Namespace) -> None:
+    """Feed newly arrived Parquet files to a streaming job, carrying on from its saved progress."""
+    warehouse, watch = Warehouse(build_session(), arguments.warehouse), WATCHES[arguments.name]
+    watch.start(warehouse, arguments.inbox, arguments.every).awaitTermination()
+    _deliver(watch.build(warehouse).result(), arguments)
+
+
+def _score(arguments: argparse.Namespace) -> None:
+    """Score the applications of a data folder or warehouse with a saved model."""
+    spark = build_session()
+    rows = applicants(StagingTables(spark, arguments.data))
+    _deliver(score_applicants(rows, Warehouse(spark, arguments.models), arguments.model), arguments)
 
 
 def _report(arguments: argparse.Namespace) -> None:
@@ -87,7 +112,16 @@ def _report(arguments: argparse.Namespace) -> None:
     options = {name: value for name in _REPORT_OPTIONS if (value := getattr(arguments, name))}
     if unused := sorted(set(options) - set(inspect.signature(job).parameters)):
         raise SystemExit(f"{arguments.name} does not take {', '.join(unused)}")
-    rows = job(build_session(), arguments.data, **options)
+    _deliver(job(build_session(), arguments.data, **options), arguments)
+
+
+def _list(_arguments: argparse.Namespace) -> None:
+    """List the ready-made jobs."""
+    for name in reports.__all__:
+        print(f"{name:30}{inspect.getdoc(getattr(reports, name)).splitlines()[0]}")
+
+
+def _deliver(rows: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.order_by:
         rows = rows.orderBy(*arguments.order_by)
     if arguments.save:
@@ -96,10 +130,9 @@ def _report(arguments: argparse.Namespace) -> None:
         rows.show(truncate=False)
 
 
-def _list(_arguments: argparse.Namespace) -> None:
-    """List the ready-made jobs."""
-    for name in reports.__all__:
-        print(f"{name:30}{inspect.getdoc(getattr(reports, name)).splitlines()[0]}")
+def _lookup_sources(spark: SparkSession, source: str) -> dict[Layout, DataFrame]:
+    read = load_lookups if source.endswith((".yaml", ".yml")) else read_lookup_sources
+    return read(spark, source)
 
 
 def _drop_folder(arguments: argparse.Namespace) -> DropFolder:
@@ -128,10 +161,13 @@ def _parser() -> argparse.ArgumentParser:
         own.add_argument("--batch-id", help="default: a new UUID")
         own.add_argument("--multiline", action="store_true", help="fields may hold line breaks")
     daily.add_argument("--rule-file", default=QUALITY_RULES)
-    daily.add_argument("--lookups", help="folder to reload the four lookup tables from")
+    daily.add_argument("--lookups", help="YAML file or data folder to reload the lookups from")
     daily.add_argument("--history", type=History, choices=list(History), default=History.ALL)
     daily.add_argument("--stop-on-failed-checks", action="store_true")
     daily.add_argument("--resume", action="store_true", help="finish the run with --batch-id")
+    refresh.add_argument(
+        "--restate-reports", action="store_true", help="export the affected days' reports again"
+    )
 
     own = command(_backfill)
     own.add_argument("--warehouse", required=True)
@@ -144,15 +180,29 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--applications", type=int, default=200)
     own.add_argument("--run-date", type=date.fromisoformat, default=date.today())
     own.add_argument("--seed", type=int, default=42)
+    own.add_argument("--weights", help="YAML file of column: {value: weight}")
 
-    own = command(_report)
-    own.add_argument("name", choices=reports.__all__, metavar="name", help="see the list command")
-    own.add_argument("--data", required=True)
-    own.add_argument("--save", help="new folder for the whole result; default: show its top")
-    own.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
-    own.add_argument("--order-by", nargs="+", metavar="COLUMN", help="ascending, nulls first")
+    report = command(_report)
+    report.add_argument("name", choices=reports.__all__, metavar="name", help="see: scoremill list")
+    report.add_argument("--data", required=True)
     for option in _REPORT_OPTIONS:
-        own.add_argument("--" + option.replace("_", "-"))
+        report.add_argument("--" + option.replace("_", "-"))
+
+    stream = command(_stream)
+    stream.add_argument("name", choices=list(WATCHES))
+    stream.add_argument("--inbox", required=True, help="has a folder for each input table")
+    stream.add_argument("--warehouse", required=True)
+    stream.add_argument("--every", help="such as '1 minute'; default: stop when caught up")
+
+    score = command(_score)
+    score.add_argument("model", choices=SAVED_MODELS)
+    score.add_argument("--data", required=True)
+    score.add_argument("--models", required=True, help="the --out-dir of the job that fitted it")
+
+    for own in (report, stream, score):
+        own.add_argument("--save", help="new folder for the whole result; default: show its top")
+        own.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
+        own.add_argument("--order-by", nargs="+", metavar="COLUMN", help="ascending, nulls first")
 
     command(_list)
     return parser

@@ -11,9 +11,11 @@ from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
+import yaml
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoremill.config import ConfigFile, read_config
 from scoremill.functions.draws import Draws
 from scoremill.functions.scores import MAX_SCORE, MIN_SCORE
 from scoremill.schemas import (
@@ -45,6 +47,17 @@ ACTIVATION_RATE = 0.8
 ACTIVITY = {TRANSACTIONS: (4, 100, 50), PAYMENTS: (3, 80, 40)}
 
 
+def load_weights(path: ConfigFile) -> dict[str, dict[str | int, float]]:
+    """Read a YAML file that gives some of the columns in ``WEIGHTS`` other values and weights."""
+    weights = yaml.safe_load(read_config(path))
+    if unknown := sorted(set(weights) - set(WEIGHTS)):
+        raise ValueError(f"these columns are not drawn by weight: {unknown}")
+    for column, own in weights.items():
+        if sum(own.values()) <= 0 or min(own.values()) < 0:
+            raise ValueError(f"{column} needs a positive weight and no negative ones")
+    return weights
+
+
 @dataclass(frozen=True)
 class DropGenerator:
     """The tables of one day's drop. ``weights`` replaces the usual ones for its columns."""

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from scoremill.config import QUALITY_RULES, ConfigFile
 from scoremill.functions.ratios import money_total
-from scoremill.marts.comparison import REPORT, daily_report, export_report
-from scoremill.marts.kpis import fact_terms
+from scoremill.marts.comparison import REPORT, publish_reports
 from scoremill.operators.frames import local_table, union_all
 from scoremill.quality.drop_report import check_drops, publish_report
 from scoremill.quality.rules import Rules, load_rules
@@ -38,7 +37,7 @@ from scoremill.warehouse.activity import History
 from scoremill.warehouse.clean import rebuild_clean_layer
 from scoremill.warehouse.fact import FactWrite, rebuild_fact
 from scoremill.warehouse.ledger import RunLedger
-from scoremill.warehouse.lookups import refresh_lookups
+from scoremill.warehouse.lookups import refresh_lookups, seed_lookups
 from scoremill.warehouse.staging import LOAD_KEYS, stage_drops
 from scoremill.warehouse.store import Warehouse
 
@@ -67,8 +66,9 @@ class DailyJob:
     """The daily job on one warehouse.
 
     Failed checks are reported but stop nothing, unless ``stop_on_failed_checks`` is set. Without
-    ``lookups`` the stored lookup tables stay as they are. ``before_staging`` is called ahead of
-    each table's load and can fail it by raising. Any error is recorded in the ledger and raised.
+    ``lookups`` the stored lookup tables stay as they are, and a new warehouse gets the shipped
+    ones. ``before_staging`` is called ahead of each table's load and can fail it by raising. Any
+    error is recorded in the ledger and raised.
     """
 
     warehouse: Warehouse
@@ -123,6 +123,7 @@ class DailyJob:
     def _reload_lookups(self) -> None:
         if self.lookups:
             refresh_lookups(self.warehouse, self.lookups)
+        seed_lookups(self.warehouse)
 
     def _load_and_report(
         self, drops: Drops, loaded: Collection[tuple[DropId, str]]
@@ -131,7 +132,7 @@ class DailyJob:
         stage_drops(self.warehouse, drops, loaded, self.before_staging)
         rebuild_clean_layer(self.warehouse, run_dates)
         fact = rebuild_fact(self.warehouse, run_dates, history=self.history)
-        return fact, export_report(self.warehouse, daily_report(fact_terms(fact.rows)), run_dates)
+        return fact, publish_reports(self.warehouse, run_dates)
 
 
 def run_day(

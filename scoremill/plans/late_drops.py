@@ -68,10 +68,10 @@ class LateDrops:
 
         return union_all(run_together(self._warehouse.spark, [partial(merge, f) for f in FEEDS]))
 
-    def refresh_fact(self) -> None:
+    def refresh_fact(self) -> set[date]:
         """After ``merge_clean_layer``, recompute the fact rows of the affected applications.
 
-        The dates they are on are rewritten in one commit; other dates keep their files.
+        The dates they are on are rewritten in one commit and returned; others keep their files.
         """
         tables, fact = self._warehouse.read_clean(), self._warehouse.fact()
         affected = materialize(self.affected_applications())
@@ -84,6 +84,7 @@ class LateDrops:
         kept = join_null_safe(fact.read_dates(dates), affected, APPLICATION_DAY, "anti")
         recomputed = build_fact({**tables, **theirs}, few_accounts=True)
         fact.replace_dates(kept.unionByName(recomputed), dates)
+        return dates
 
     def affected_applications(self) -> DataFrame:
         """The application ids and run dates whose fact rows the drops can change."""

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
+import yaml
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoremill.operators.frames import labelled, union_all
+from scoremill.config import LOOKUP_VALUES, ConfigFile, read_config
+from scoremill.operators.frames import labelled, local_table, union_all
 from scoremill.schemas import INTEGER, LOOKUPS, Layout
 from scoremill.session import run_together
 from scoremill.sources.inputs import read_lookup_sources
@@ -19,6 +21,27 @@ class LookupKeyError(ValueError):
     """A lookup source has a null or repeated key, which would lose or multiply fact rows."""
 
 
+def load_lookups(spark: SparkSession, path: ConfigFile = LOOKUP_VALUES) -> dict[Layout, DataFrame]:
+    """The lookups that a YAML file lists. A column that a row leaves out is null."""
+    layouts = {layout.name: layout for layout in LOOKUPS}
+    tables = {}
+    for name, rows in yaml.safe_load(read_config(path)).items():
+        if (layout := layouts.get(name)) is None:
+            raise ValueError(f"there is no lookup table {name}")
+        if unknown := sorted({column for row in rows for column in row} - set(layout.columns)):
+            raise ValueError(f"{name} has no columns {unknown}")
+        values = [[row.get(column) for column in layout.columns] for row in rows]
+        tables[layout] = local_table(spark, values, layout.schema).coalesce(1)
+    return tables
+
+
+def seed_lookups(warehouse: Warehouse) -> None:
+    """Give the shipped values to those lookups that have never been loaded."""
+    if missing := [layout for layout in LOOKUPS if not warehouse.table(layout).versions()]:
+        shipped = load_lookups(warehouse.spark)
+        refresh_lookups(warehouse, {layout: shipped[layout] for layout in missing})
+
+
 def refresh_lookups(warehouse: Warehouse, sources: Mapping[Layout, DataFrame]) -> None:
     """Replace the stored lookups with ``sources``, cast to their declared types.
 

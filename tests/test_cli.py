@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import shutil
 
 import pytest
 
@@ -11,7 +12,7 @@ from scoremill.cli import main
 from scoremill.schemas import FACT
 from scoremill.warehouse.store import Warehouse
 from tests.building import DAY, DAY_AFTER
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_definition, assert_rows
 
 
 def test_generate_run_refresh_backfill_and_report(spark, tmp_path, odd_book, capsys):
@@ -21,18 +22,57 @@ def test_generate_run_refresh_backfill_and_report(spark, tmp_path, odd_book, cap
     daily = ["daily", f"{drops}/{DAY}", "--warehouse", warehouse, "--batch-id", "first"]
     main([*daily, "--lookups", odd_book])
     main([*daily, "--resume"])
-    main(["refresh", f"{drops}/{DAY_AFTER}", "--warehouse", warehouse])
+    main(["refresh", f"{drops}/{DAY_AFTER}", "--warehouse", warehouse, "--restate-reports"])
     main(["backfill", "--warehouse", warehouse])
     main(["report", "enriched_performance", "--data", warehouse, "--save", saved])
 
     printed = capsys.readouterr().out
     assert "quality checks passed" in printed and "added 2 run dates" in printed
-    assert (tmp_path / f"warehouse/reports/scorecard_metrics_{DAY}.csv").is_file()
+    for day in (DAY, DAY_AFTER):
+        assert (tmp_path / f"warehouse/reports/scorecard_metrics_{day}.csv").is_file()
     stored = Warehouse(spark, warehouse).fact().read().collect()
     assert len(stored) == Warehouse(spark, warehouse).read("stg_applications").count() == 80
     assert_rows(spark.read.parquet(saved).select(*FACT.columns), stored)
 
 
+def test_a_generated_mix_is_enriched_from_the_shipped_lookups(spark, tmp_path):
+    drops, warehouse, weights = (tmp_path / name for name in ("drops", "warehouse", "mix.yaml"))
+    generate = ["generate", str(drops), "--run-date", str(DAY), "--weights", str(weights)]
+    weights.write_text("colour: {red: 1}")
+    with pytest.raises(ValueError, match="not drawn by weight"):
+        main(generate)
+
+    weights.write_text("product: {gold: 1, unlisted: 1}")
+    main(generate)
+    main(["daily", f"{drops}/{DAY}", "--warehouse", str(warehouse)])
+    fees = reports.enriched_performance(spark, str(warehouse)).select("product", "annual_fee")
+    assert_rows(fees.distinct(), [("gold", 95), ("unlisted", None)])
+
+
+def test_a_stream_picks_up_files_that_arrive_between_runs(spark, odd_book, tmp_path):
+    inbox, saved = tmp_path / "inbox", str(tmp_path / "saved")
+    command = ["stream", "activation_match", "--inbox", str(inbox), "--warehouse", f"{tmp_path}/w"]
+    arrivals = {"stg_accounts": [], "stg_applications": ["--save", saved]}
+    for name in arrivals:
+        (inbox / name).mkdir(parents=True)
+    for name, options in arrivals.items():
+        shutil.copy(f"{odd_book}/{name}.parquet", inbox / name)
+        main([*command, *options])
+    assert_matches_definition(spark.read.parquet(saved), "stream_activation_match", odd_book)
+
+
+@pytest.mark.parametrize(
+    ("job", "model"),
+    [("points_scorecard_fit", "points_scorecard"), ("default_model_logistic", "default_logistic")],
+)
+def test_a_saved_model_scores_as_it_did_when_fitted(spark, sample_book, tmp_path, job, model):
+    models, saved = str(tmp_path / "models"), str(tmp_path / "saved")
+    fitted = getattr(reports, job)(spark, sample_book, models)
+    main(["score", model, "--data", sample_book, "--models", models, "--save", saved])
+    columns = ["application_id", "default_probability"]
+    assert_rows(spark.read.parquet(saved).select(*columns), fitted.select(*columns).collect())
+
+
 def test_a_report_is_exported_in_order_with_nulls_first(spark, odd_book, tmp_path):
     options = ["--save", str(tmp_path / "out"), "--format", "csv", "--order-by", "application_id"]
     main(["report", "clean_applications", "--data", odd_book, *options])

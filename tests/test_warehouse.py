@@ -16,6 +16,7 @@ from scoremill.schemas import (
     DELINQUENCY,
     FACT,
     FEEDS,
+    LOOKUPS,
     PAYMENTS,
     RUN_DATE,
     RUN_EVENTS,
@@ -28,7 +29,12 @@ from scoremill.warehouse.activity import History
 from scoremill.warehouse.clean import clean, clean_tables, rebuild_clean_layer
 from scoremill.warehouse.fact import build_fact, build_windowed_fact, rebuild_fact
 from scoremill.warehouse.ledger import RunLedger
-from scoremill.warehouse.lookups import LookupKeyError, refresh_lookups
+from scoremill.warehouse.lookups import (
+    LookupKeyError,
+    load_lookups,
+    refresh_lookups,
+    seed_lookups,
+)
 from tests.building import DAY, DAY_AFTER, DAY_BEFORE, SOUND_DAY, SOUND_REPORT, delivery, staging
 from tests.comparing import assert_rows
 
@@ -115,7 +121,7 @@ def test_an_account_activates_only_on_its_own_day_and_succeeds_only_if_approved(
         (History.SAME_RUN_DATE, 150, [0]),
     ],
 )
-def test_which_deliveries_of_activity_count(spark, history, spend, days):
+def test_which_deliveries_of_activity_count(spark, warehouse, history, spend, days):
     tables = clean_day(
         spark,
         delivery(DAY_BEFORE, transactions=["T1,C1,2025-01-10,100.00"], delinquency=["C1,30,0"]),
@@ -126,6 +132,20 @@ def test_which_deliveries_of_activity_count(spark, history, spend, days):
     assert_rows(rows, [(spend, overdue) for overdue in days])
     weighted = daily_report(application_terms(tables, history))
     assert_rows(weighted, daily_report(fact_terms(fact)).collect())
+    assert_rows(rebuild_fact(warehouse, [DAY], tables, history).rows, fact.collect())
+    assert rebuild_fact(warehouse, [], tables, history).record_count == 0
+
+
+def test_shipped_lookups_fill_only_tables_that_were_never_loaded(spark, warehouse, tmp_path):
+    own = tmp_path / "lookups.yaml"
+    own.write_text("ref_channels: [{channel_code: phone}]\nref_segments: []")
+    refresh_lookups(warehouse, load_lookups(spark, str(own)))
+    seed_lookups(warehouse)
+    assert [warehouse.table(layout).read().count() for layout in LOOKUPS] == [3, 1, 0, 2]
+
+    own.write_text("ref_channels: [{channel_code: phone, cost: 5}]")
+    with pytest.raises(ValueError, match="no columns"):
+        load_lookups(spark, str(own))
 
 
 def test_kpis_of_a_huge_fan_out_need_no_fact_rows(spark):
