@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoremill.functions.ratios import money_total
-from scoremill.operators.frames import evaluated_once, union_all
+from scoremill.operators.frames import add_up, evaluated_once, union_all
 from scoremill.operators.running import cover_in_order
 from scoremill.schemas import MONEY, PAYMENTS, TRANSACTIONS, Feed, FeedTables
 from scoremill.sources.inputs import StagingTables
-from scoremill.warehouse.activity import sums_of
 from scoremill.warehouse.current import current
 
 
@@ -20,7 +19,7 @@ def spend_and_payments(staged: FeedTables) -> DataFrame:
         current(staged[feed], feed).select("account_id", F.col("amount").alias(name))
         for feed, name in ((TRANSACTIONS, "spend"), (PAYMENTS, "paid"))
     )
-    return movements.groupBy("account_id").agg(*sums_of(movements))
+    return add_up(movements, ["account_id"])
 
 
 def amount_owed() -> Column:
@@ -28,22 +27,29 @@ def amount_owed() -> Column:
     return F.greatest(money_total("spend") - money_total("paid"), F.lit(0))
 
 
-def daily_balances(purchases: DataFrame, payments: DataFrame, window_days: int = 30) -> DataFrame:
-    """Per account and active day: its movements, the balance and the totals of a trailing window.
-
-    The windows run over daily sums, so the busiest account has no more rows than there are dates.
-    """
+def dated_movements(purchases: DataFrame, payments: DataFrame) -> DataFrame:
+    """The records with an account, an ``activity_date`` and an amount: ``spend`` or ``paid``."""
     movements = union_all(
         rows.select(
             "account_id", F.col(feed.event_date).alias("activity_date"), F.col("amount").alias(name)
         )
         for rows, feed, name in ((purchases, TRANSACTIONS, "spend"), (payments, PAYMENTS, "paid"))
     )
-    keys = ["account_id", "activity_date"]
-    daily = (
+    return (
         evaluated_once(movements)
-        .dropna(subset=keys)
+        .dropna(subset=["account_id", "activity_date"])
         .dropna(subset=["spend", "paid"], how="all")
+    )
+
+
+def daily_balances(purchases: DataFrame, payments: DataFrame, window_days: int = 30) -> DataFrame:
+    """Per account and active day: its movements, the balance and the totals of a trailing window.
+
+    The windows run over daily sums, so the busiest account has no more rows than there are dates.
+    """
+    keys = ["account_id", "activity_date"]
+    daily = (
+        dated_movements(purchases, payments)
         .groupBy(*keys)
         .agg(*[money_total(F.sum(name)).alias(name) for name in ("spend", "paid")])
     )

@@ -11,6 +11,7 @@ from scoremill.accounts.sketches import (
     approx_spend_quantiles,
 )
 from scoremill.accounts.spending import spend_while_delinquent, top_spenders
+from scoremill.accounts.statements import monthly_statements
 from scoremill.loadtest.mirror import generate_drop
 from scoremill.marts.activation import activation_funnel, missed_activations
 from scoremill.marts.comparison import (
@@ -52,6 +53,7 @@ from scoremill.quality.loads import (
 from scoremill.quality.near_misses import dq_near_miss_keys, dq_unknown_codes
 from scoremill.quality.profiles import dq_cast_losses, schema_drift_report, staged_column_profile
 from scoremill.quality.quarantine import dq_quarantine
+from scoremill.quality.reconciliation import amount_reconciliation, duplicate_charges
 from scoremill.quality.redeliveries import application_correction_log, cross_day_redeliveries
 from scoremill.risk.arrears import (
     default_survival_curves,
@@ -67,10 +69,11 @@ from scoremill.risk.cutoffs import (
 )
 from scoremill.risk.decomposition import pilot_gap_decomposition
 from scoremill.risk.discrimination import bootstrap_gini_interval, score_discrimination
+from scoremill.risk.episodes import arrears_episodes
 from scoremill.risk.outlook import delinquency_projection, expected_credit_loss
 from scoremill.risk.parity import approval_parity
 from scoremill.risk.raking import raked_pilot_comparison
-from scoremill.risk.significance import pilot_significance
+from scoremill.risk.significance import pilot_sequential_test, pilot_significance
 from scoremill.streaming.activity import stream_clean_payments, stream_weekly_spend
 from scoremill.streaming.alerts import stream_delinquency_alerts
 from scoremill.streaming.approvals import stream_activation_match, stream_approval_kpis
@@ -144,6 +147,8 @@ __all__ = [
     "dq_quarantine",
     "application_correction_log",
     "cross_day_redeliveries",
+    "amount_reconciliation",
+    "duplicate_charges",
     # Business reports
     "missed_activations",
     "activation_funnel",
@@ -163,6 +168,7 @@ __all__ = [
     "vintage_default_curves",
     "default_survival_curves",
     "delinquency_roll_rates",
+    "arrears_episodes",
     "score_calibration",
     "weight_of_evidence",
     "score_stability_index",
@@ -177,9 +183,11 @@ __all__ = [
     "approval_parity",
     "raked_pilot_comparison",
     "pilot_significance",
+    "pilot_sequential_test",
     # Accounts
     "account_daily_balance",
     "repayment_allocation",
+    "monthly_statements",
     "approx_active_accounts",
     "approx_spend_quantiles",
     "approx_heavy_accounts",

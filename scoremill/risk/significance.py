@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoremill.functions.ratios import fraction
@@ -12,9 +14,46 @@ from scoremill.schemas import CODES, SCORECARDS
 from scoremill.sources.inputs import StagingTables
 from scoremill.warehouse.outcomes import outcomes
 
+_TRIALS = [f"{version}_trials" for version in SCORECARDS]
+_HITS = [f"{version}_hits" for version in SCORECARDS]
+
 
 def rate_tests(applications: DataFrame) -> DataFrame:
     """A pooled two-proportion z-test of approval, activation and default for each code mix."""
+    return (
+        _count_trials(applications, CODES)
+        .withColumn("gap", _gap())
+        .withColumn("z_score", F.try_divide("gap", F.sqrt(_gap_variance())))
+        .withColumn("significant", (F.abs("z_score") > Z_95).eqNullSafe(True))
+    )
+
+
+def sequential_tests(
+    applications: DataFrame, likely_gap: float = 0.02, level: float = 0.05, min_trials: int = 30
+) -> DataFrame:
+    """The three rates of all applications up to each date, with a p-value that allows for peeking.
+
+    A z-test that is repeated every day will sooner or later find a gap that is not there. This
+    mixture sequential probability ratio test (Johari, Koomen, Pekelis and Walsh, KDD 2017) keeps
+    that chance below ``level`` however long it is watched. It is keenest for gaps of about
+    ``likely_gap``, and starts once both scorecards have ``min_trials``. Outcomes are those known
+    now, and applicant mix is not adjusted for.
+    """
+    daily = _count_trials(applications, ["applied_date"])
+    so_far = Window.partitionBy("metric_name").orderBy("applied_date")
+    variance, prior = F.nullifzero(_gap_variance()), likely_gap**2
+    surprise = F.col("gap") ** 2 * prior / (2 * variance * (variance + prior))
+    odds_of_no_gap = F.sqrt(1 + prior / variance) * F.exp(-surprise)
+    least_so_far = F.min(F.when(F.least(*_TRIALS) >= min_trials, odds_of_no_gap)).over(so_far)
+    return (
+        daily.withColumns({name: F.sum(name).over(so_far) for name in (*_TRIALS, *_HITS)})
+        .withColumn("gap", _gap())
+        .withColumn("p_value", F.least(least_so_far, F.lit(1.0)))
+        .withColumn("significant", F.col("p_value") < level)
+    )
+
+
+def _count_trials(applications: DataFrame, by: Sequence[str]) -> DataFrame:
     approved, everyone = F.col("approved"), F.lit(True)
 
     def experiment(name: str, trial: Column, hit: Column) -> Column:
@@ -30,22 +69,30 @@ def rate_tests(applications: DataFrame) -> DataFrame:
         experiment("activation", approved, F.col("activated")),
         experiment("default", everyone, F.col("defaulted")),
     )
-    trials = [F.col(f"{version}_trials") for version in SCORECARDS]
-    hits = [F.col(f"{version}_hits") for version in SCORECARDS]
-    existing_rate, pilot_rate = map(fraction, hits, trials)
-    pooled = fraction(sum(hits), sum(trials))
-    variance = pooled * (1 - pooled) * sum(fraction(F.lit(1), count) for count in trials)
     return (
         compared_versions(applications)
-        .groupBy(*CODES)
+        .groupBy(*by)
         .agg(experiments.alias("experiments"))
-        .select(*CODES, F.inline("experiments"))
-        .withColumn("gap", pilot_rate - existing_rate)
-        .withColumn("z_score", F.try_divide("gap", F.sqrt(variance)))
-        .withColumn("significant", (F.abs("z_score") > Z_95).eqNullSafe(True))
+        .select(*by, F.inline("experiments"))
     )
 
 
+def _gap() -> Column:
+    existing_rate, pilot_rate = map(fraction, map(F.col, _HITS), map(F.col, _TRIALS))
+    return pilot_rate - existing_rate
+
+
+def _gap_variance() -> Column:
+    """The variance of the gap if both scorecards had the same rate."""
+    pooled = fraction(sum(map(F.col, _HITS)), sum(map(F.col, _TRIALS)))
+    return pooled * (1 - pooled) * sum(fraction(F.lit(1), F.col(name)) for name in _TRIALS)
+
+
 def pilot_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tests of the pilot's approval, activation and default rates against the existing ones."""
     return rate_tests(outcomes(StagingTables(spark, data_dir)))
+
+
+def pilot_sequential_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pilot's cumulative gaps day by day, with p-values that stay valid when checked daily."""
+    return sequential_tests(outcomes(StagingTables(spark, data_dir)))

@@ -62,8 +62,11 @@ def write_book(folder: Path, tables: dict[str, list[dict]]) -> str:
 def odd_tables(seed: int) -> dict[str, list[dict]]:
     draw = random.Random(seed)
     sizes = {APPLICATIONS: 260, ACCOUNTS: 200, TRANSACTIONS: 400, PAYMENTS: 250, DELINQUENCY: 250}
+    staged = {feed: [_staged_row(draw, feed) for _ in range(n)] for feed, n in sizes.items()}
+    for feed in (TRANSACTIONS, PAYMENTS):
+        staged[feed] += [row | {feed.key: f"again{i}"} for i, row in enumerate(staged[feed][:12])]
     return {
-        **{f.staging_name: [_staged_row(draw, f) for _ in range(n)] for f, n in sizes.items()},
+        **{feed.staging_name: rows for feed, rows in staged.items()},
         DROP_LINES.name: [{"line_id": 7 * i - 99, **line} for i, line in enumerate(_lines(draw))],
         RUN_EVENTS.name: [_run_event(draw, event_id) for event_id in range(40)],
         PRODUCT_LOOKUP.name: [

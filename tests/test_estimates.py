@@ -21,8 +21,10 @@ from scoremill.accounts.sketches import (
     daily_account_sketches,
     heavy_accounts,
 )
+from scoremill.functions.draws import Draws
 from scoremill.risk.discrimination import gini_interval
 from scoremill.risk.raking import raked, raked_pilot_comparison
+from scoremill.risk.significance import sequential_tests
 from scoremill.schemas import MONEY, RUN_DATE, SCORECARDS
 from scoremill.session import materialize
 from scoremill.warehouse.outcomes import application_outcomes
@@ -165,3 +167,17 @@ def test_raking_by_joins_gives_the_same_weights(spark, odd_book):
     weighted = raked(application_outcomes(spark, odd_book), sweeps=2, cells_per_task=0)
     pilot = weighted.where("scorecard_version = 'pilot'").select("application_id", "weight")
     assert_rows(pilot, raked_one_by_one(defined_rows("application_outcomes", odd_book), 2).items())
+
+
+def test_daily_looks_find_a_real_gap_and_no_other(spark):
+    draws, is_pilot = Draws(5, "id"), F.col("id") % 2 == 0
+    applications = spark.range(60_000).select(
+        F.when(is_pilot, "pilot").otherwise("existing").alias("scorecard_version"),
+        F.date_from_unix_date((F.col("id") / 200).cast("int")).alias("applied_date"),
+        (draws.uniform("approved") < F.when(is_pilot, 0.73).otherwise(0.7)).alias("approved"),
+        (draws.uniform("activated") < 0.8).alias("activated"),
+        (draws.uniform("defaulted") < 0.1).alias("defaulted"),
+    )
+    looks = sequential_tests(applications).toPandas().sort_values("applied_date")
+    assert set(looks[looks["significant"]]["metric_name"]) == {"approval"}
+    assert looks.groupby("metric_name")["p_value"].is_monotonic_decreasing.all()
