@@ -41,7 +41,7 @@ from scoremill.sources.exports import export_csv
 from scoremill.sources.files import FileStore
 from scoremill.sources.inputs import StagingTables
 from scoremill.warehouse.activity import History
-from scoremill.warehouse.clean import clean_tables
+from scoremill.warehouse.clean import open_clean_tables
 from scoremill.warehouse.store import Warehouse
 
 REPORT_GROUP = ["run_date", *DIMENSIONS]
@@ -158,7 +158,7 @@ def quality_impact(staged: FeedTables, rules: Rules) -> DataFrame:
 
 
 def _terms_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return application_terms(clean_tables(StagingTables(spark, data_dir)))
+    return application_terms(open_clean_tables(spark, data_dir))
 
 
 def scorecard_comparison(
@@ -182,13 +182,12 @@ def scorecard_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_rolling_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorecard's KPIs over the seven days up to every calendar date."""
-    staged = StagingTables(spark, data_dir)
-    return rolling_kpis(application_terms(clean_tables(staged)), staged[APPLICATIONS])
+    return rolling_kpis(_terms_of(spark, data_dir), StagingTables(spark, data_dir)[APPLICATIONS])
 
 
 def kpi_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published KPI values that would change if their run date were rebuilt today."""
-    tables = clean_tables(StagingTables(spark, data_dir))
+    tables = open_clean_tables(spark, data_dir)
     return restatements(
         reported=daily_report(application_terms(tables, History.UP_TO_RUN_DATE)),
         restated=daily_report(application_terms(tables, History.ALL)),

@@ -27,7 +27,7 @@ from scoremill.schemas import (
 )
 from scoremill.sources.inputs import StagingTables
 from scoremill.warehouse.activity import APPLICATION_DAY, sums_of
-from scoremill.warehouse.clean import clean, clean_tables
+from scoremill.warehouse.clean import clean, clean_tables, open_clean_tables
 from scoremill.warehouse.fact import build_fact
 
 
@@ -172,7 +172,7 @@ def configured_metrics(
 ) -> DataFrame:
     """Every configured metric of the fact, by run date and each configured dimension alone."""
     catalog = load_catalog(metric_file)
-    return metrics_by_dimension(build_fact(clean_tables(StagingTables(spark, data_dir))), catalog)
+    return metrics_by_dimension(build_fact(open_clean_tables(spark, data_dir)), catalog)
 
 
 def avg_transaction_frequency(

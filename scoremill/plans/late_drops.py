@@ -25,7 +25,7 @@ from scoremill.sources.archive import read_archive
 from scoremill.sources.drops import Drops
 from scoremill.sources.inputs import StagingTables
 from scoremill.warehouse.activity import APPLICATION_DAY
-from scoremill.warehouse.clean import on_dates, rebuild_clean_layer
+from scoremill.warehouse.clean import on_dates, rebuild_clean_layer, rebuild_clean_table
 from scoremill.warehouse.fact import build_fact, rebuild_fact
 from scoremill.warehouse.staging import stage_drops
 from scoremill.warehouse.store import Warehouse
@@ -42,6 +42,7 @@ class LateDrops:
     def __init__(self, warehouse: Warehouse, added: FeedTables, earlier: FeedTables | None = None):
         self._warehouse = warehouse
         self._added = added
+        self._has_earlier = bool(earlier)
         self._dates = _run_dates(added)
         self._staged = {}
         for feed, dates in self._dates.items():
@@ -62,7 +63,8 @@ class LateDrops:
             table, dates = self._warehouse.clean(feed), self._dates[feed]
             before = table.read_dates(dates)
             if dates:
-                rebuild_clean_layer(self._warehouse, dates, {feed: self._staged[feed]})
+                staged = self._staged[feed] if self._has_earlier else None
+                rebuild_clean_table(self._warehouse, feed, dates, staged)
             changes = _count_changes(before, table.read_dates(dates), feed)
             return labelled(changes, table_name=feed.clean_name)
 

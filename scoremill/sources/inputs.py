@@ -69,10 +69,15 @@ def read_lookup_sources(spark: SparkSession, folder: str) -> dict[Layout, DataFr
     return {layout: read_table(spark, folder, layout) for layout in LOOKUPS}
 
 
+def is_export(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the folder holds the table as plain Parquet, which is then the one that is read."""
+    return FileStore(spark, folder).exists(f"{folder}/{name}.parquet")
+
+
 def _locate(spark: SparkSession, folder: str, name: str) -> str:
-    files = FileStore(spark, folder)
-    if files.exists(f"{folder}/{name}.parquet"):
+    if is_export(spark, folder, name):
         return f"{folder}/{name}.parquet"
+    files = FileStore(spark, folder)
     # In a warehouse, a table that nothing has been loaded into yet is empty rather than missing.
     if files.exists(f"{folder}/{name}") or files.exists(f"{folder}/{LOAD_LOG.name}"):
         return f"{folder}/{name}"

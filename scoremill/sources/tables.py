@@ -29,12 +29,16 @@ VERSION = "_version"
 
 @dataclass(frozen=True)
 class Commit:
-    """A table's content after one write. ``batch`` is the last stream batch it includes."""
+    """A table's content after one write. ``batch`` is the last stream batch it includes.
+
+    For dates that were derived from another table, ``built_from`` has that table's commit number.
+    """
 
     number: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     batch: int | None = None
+    built_from: dict[str, int] = field(default_factory=dict)
 
     def includes(self, batch: int | None) -> bool:
         """Whether ``batch`` is being delivered again after a restart."""
@@ -153,7 +157,12 @@ class StoredTable:
         return [folder]
 
     def _commit(
-        self, before: Commit, rows: DataFrame, folders: list[str], batch: int | None = None
+        self,
+        before: Commit,
+        rows: DataFrame,
+        folders: list[str],
+        batch: int | None = None,
+        built_from: dict[str, int] | None = None,
     ) -> Commit:
         known = self._schema(before)
         added = [column for column in rows.schema.toNullable() if column.name not in known.names]
@@ -162,6 +171,7 @@ class StoredTable:
             schema=StructType([*known, *added]).jsonValue(),
             folders=folders,
             batch=before.batch if batch is None else batch,
+            built_from=built_from or {},
         )
         draft = f"{self.path}/_commits/_{uuid4().hex}"
         self._files.write_text(draft, json.dumps(asdict(commit)))
@@ -194,10 +204,19 @@ class DatedTable(StoredTable):
         folders = [folder for folder in commit.folders if _date_of(folder) in dates]
         return self._scan(commit, folders).drop(VERSION)
 
-    def replace_dates(self, rows: DataFrame, dates: Collection[date] | None = None) -> set[date]:
+    def dates_in_step_with(self, source: DatedTable) -> set[date]:
+        """The dates that were built from ``source`` and have not been written to there since."""
+        built_from = self.last_commit().built_from
+        last_writes = {_date_of(f): _number_of(f) for f in sorted(source.last_commit().folders)}
+        return {day for day, number in last_writes.items() if built_from.get(str(day), 0) >= number}
+
+    def replace_dates(
+        self, rows: DataFrame, dates: Collection[date] | None = None, source_commit: int = 0
+    ) -> set[date]:
         """Make ``rows`` the content of ``dates``, by default of their own; return the latter.
 
-        A listed date without rows becomes empty. Other dates keep their files.
+        A listed date without rows becomes empty. Other dates keep their files. ``source_commit``
+        is the commit of the table that ``rows`` derive from, for ``dates_in_step_with``.
         """
         if dates is None or len(dates) > 1:
             # This gathers a small date into one file and splits a large one over many tasks.
@@ -209,7 +228,8 @@ class DatedTable(StoredTable):
         if strays := filled - replaced:
             raise ValueError(f"rows of {min(strays)} are outside the dates being replaced")
         kept = [folder for folder in before.folders if _date_of(folder) not in replaced]
-        self._commit(before, rows, kept + written)
+        built_from = before.built_from | dict.fromkeys(map(str, sorted(replaced)), source_commit)
+        self._commit(before, rows, kept + written, built_from=built_from)
         return filled
 
     def _compact(self, commit: Commit) -> bool:
@@ -235,5 +255,9 @@ def _next_folder(before: Commit) -> str:
     return _version_prefix(before.number + 1) + uuid4().hex[:8]
 
 
+def _number_of(folder: str) -> int:
+    return int(folder.removeprefix(f"{VERSION}=").partition("-")[0])
+
+
 def _date_of(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("=")[2])

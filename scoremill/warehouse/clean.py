@@ -27,7 +27,7 @@ from scoremill.schemas import (
     FeedTables,
 )
 from scoremill.session import run_together
-from scoremill.sources.inputs import StagingTables
+from scoremill.sources.inputs import StagingTables, is_export
 from scoremill.warehouse.store import Warehouse
 
 
@@ -52,6 +52,40 @@ def clean_tables(staged: FeedTables) -> FeedTables:
     return {feed: clean(rows, feed) for feed, rows in staged.items()}
 
 
+def open_clean(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """``clean`` of a data folder's staging table, at the least cost.
+
+    In a warehouse, run dates whose stored clean rows are in step with staging are read as they
+    are, with no shuffle and no parsing. Only the others, as after a failed run, are cleaned here.
+    """
+    if not is_export(spark, data_dir, feed.staging_name):
+        warehouse = Warehouse(spark, data_dir)
+        source, stored = warehouse.staging(feed), warehouse.clean(feed)
+        if ready := stored.dates_in_step_with(source):
+            pending = source.read_dates(set(source.dates()) - ready)
+            return stored.read_dates(ready).unionByName(clean(pending, feed))
+    return clean(StagingTables(spark, data_dir)[feed], feed)
+
+
+def open_clean_tables(spark: SparkSession, data_dir: str) -> FeedTables:
+    """``open_clean`` for all five feeds."""
+    return {feed: open_clean(spark, data_dir, feed) for feed in FEEDS}
+
+
+def rebuild_clean_table(
+    warehouse: Warehouse, feed: Feed, dates: Collection[date] | None, staged: DataFrame | None
+) -> None:
+    """``rebuild_clean_layer`` for one feed."""
+    if staged is None:
+        source = warehouse.staging(feed)
+        # Taken before reading, so that a load in between leaves its date out of step.
+        source_commit = source.last_commit().number
+        rows = source.read() if dates is None else source.read_dates(dates)
+    else:
+        source_commit, rows = 0, staged if dates is None else on_dates(staged, dates)
+    warehouse.clean(feed).replace_dates(clean(rows, feed), dates, source_commit)
+
+
 def rebuild_clean_layer(
     warehouse: Warehouse,
     run_dates: date | Collection[date] | None = None,
@@ -65,12 +99,7 @@ def rebuild_clean_layer(
     dates = [run_dates] if isinstance(run_dates, date) else run_dates
 
     def rebuild(feed: Feed) -> None:
-        if staged:
-            rows = staged[feed] if dates is None else on_dates(staged[feed], dates)
-        else:
-            source = warehouse.staging(feed)
-            rows = source.read() if dates is None else source.read_dates(dates)
-        warehouse.clean(feed).replace_dates(clean(rows, feed), dates)
+        rebuild_clean_table(warehouse, feed, dates, staged[feed] if staged else None)
 
     run_together(warehouse.spark, [partial(rebuild, feed) for feed in staged or FEEDS])
 
@@ -82,27 +111,27 @@ def on_dates(rows: DataFrame, run_dates: Collection[date]) -> DataFrame:
 
 def clean_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest delivery of each application per run date, with an integer bureau score."""
-    return clean(StagingTables(spark, data_dir)[APPLICATIONS], APPLICATIONS)
+    return open_clean(spark, data_dir, APPLICATIONS)
 
 
 def clean_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest delivery of each account per run date, with a typed activation date."""
-    return clean(StagingTables(spark, data_dir)[ACCOUNTS], ACCOUNTS)
+    return open_clean(spark, data_dir, ACCOUNTS)
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest delivery of each transaction per run date, with a typed date and amount."""
-    return clean(StagingTables(spark, data_dir)[TRANSACTIONS], TRANSACTIONS)
+    return open_clean(spark, data_dir, TRANSACTIONS)
 
 
 def clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest delivery of each payment per run date, with a typed date and amount."""
-    return clean(StagingTables(spark, data_dir)[PAYMENTS], PAYMENTS)
+    return open_clean(spark, data_dir, PAYMENTS)
 
 
 def clean_delinquency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest arrears snapshot of each account per run date, with integer days and flag."""
-    return clean(StagingTables(spark, data_dir)[DELINQUENCY], DELINQUENCY)
+    return open_clean(spark, data_dir, DELINQUENCY)
 
 
 def clean_layer_rebuild(

@@ -33,7 +33,7 @@ from scoremill.schemas import (
     FeedTables,
     Layout,
 )
-from scoremill.sources.inputs import StagingTables, read_lookup
+from scoremill.sources.inputs import read_lookup
 from scoremill.warehouse.activity import (
     APPLICATION_DAY,
     PREFIXES,
@@ -45,7 +45,7 @@ from scoremill.warehouse.activity import (
     of_accounts,
     sums_of,
 )
-from scoremill.warehouse.clean import clean_tables, on_dates
+from scoremill.warehouse.clean import on_dates, open_clean_tables
 from scoremill.warehouse.lookups import look_up
 from scoremill.warehouse.store import Warehouse
 
@@ -228,16 +228,16 @@ def application_performance(
     run_dates: Collection[date] | None = None,
 ) -> DataFrame:
     """Build and store the fact: applications with their accounts, spend, payments and arrears."""
-    tables = clean_tables(StagingTables(spark, data_dir))
+    tables = open_clean_tables(spark, data_dir)
     return rebuild_fact(Warehouse(spark, out_dir), run_dates, tables).rows
 
 
 def application_performance_30d(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact with exactly one row per application and run date, and a true 30-day window."""
-    return build_windowed_fact(clean_tables(StagingTables(spark, data_dir)))
+    return build_windowed_fact(open_clean_tables(spark, data_dir))
 
 
 def enriched_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact row with its product, channel, segment and scorecard attributes."""
-    fact = build_fact(clean_tables(StagingTables(spark, data_dir)))
+    fact = build_fact(open_clean_tables(spark, data_dir))
     return enrich(fact, {layout: read_lookup(spark, data_dir, layout) for layout in LOOKUPS})

@@ -26,7 +26,7 @@ from scoremill.schemas import (
 )
 from scoremill.session import materialize
 from scoremill.warehouse.activity import History
-from scoremill.warehouse.clean import clean, clean_tables, rebuild_clean_layer
+from scoremill.warehouse.clean import clean, clean_tables, open_clean, rebuild_clean_layer
 from scoremill.warehouse.fact import build_fact, build_windowed_fact, rebuild_fact
 from scoremill.warehouse.ledger import RunLedger
 from scoremill.warehouse.lookups import (
@@ -35,7 +35,16 @@ from scoremill.warehouse.lookups import (
     refresh_lookups,
     seed_lookups,
 )
-from tests.building import DAY, DAY_AFTER, DAY_BEFORE, SOUND_DAY, SOUND_REPORT, delivery, staging
+from tests.building import (
+    DAY,
+    DAY_AFTER,
+    DAY_BEFORE,
+    SOUND_DAY,
+    SOUND_REPORT,
+    delivery,
+    physical_plan,
+    staging,
+)
 from tests.comparing import assert_rows
 
 
@@ -78,6 +87,33 @@ def test_rebuilding_a_date_without_staged_rows_empties_that_date_alone(spark, wa
     assert all(t.dates() == [DAY_BEFORE] for t in (*map(warehouse.clean, FEEDS), warehouse.fact()))
 
 
+def test_stored_clean_rows_are_used_only_while_in_step_with_staging(spark, warehouse):
+    source, stored = warehouse.staging(PAYMENTS), warehouse.clean(PAYMENTS)
+
+    def assert_in_step(*days):
+        assert stored.dates_in_step_with(source) == set(days)
+        opened, wanted = open_clean(spark, warehouse.root, PAYMENTS), clean(source.read(), PAYMENTS)
+        assert opened.dtypes == wanted.dtypes
+        assert ("Exchange" in physical_plan(opened)) == (list(days) != source.dates())
+        assert_rows(opened, wanted.collect())
+
+    days = [delivery(day, **SOUND_DAY) for day in (DAY_BEFORE, DAY)]
+    source.append(staging(spark, *days)[PAYMENTS])
+    assert_in_step()
+    rebuild_clean_layer(warehouse)
+    assert_in_step(DAY_BEFORE, DAY)
+
+    source.append(staging(spark, delivery(hour=21, payments=["P1,C4,,7"]))[PAYMENTS])
+    assert_in_step(DAY_BEFORE)
+    rebuild_clean_layer(warehouse, DAY)
+    assert_in_step(DAY_BEFORE, DAY)
+
+    rebuild_clean_layer(warehouse, DAY, staging(spark, delivery(payments=["P8,C8,,8"])))
+    assert_in_step(DAY_BEFORE)
+    source.replace_dates(staging(spark)[PAYMENTS], [DAY_BEFORE])
+    assert_in_step()
+
+
 def test_the_fact_of_a_sound_day(spark):
     fact = build_fact(clean_day(spark))
     idle = (None, *[0] * 11)
