@@ -15,22 +15,28 @@ from scoremill.session import shuffle_width
 _PIECES_PER_TASK = 4
 
 
-def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+def hot_keys(rows: DataFrame, key: str, weight: str | None = None) -> DataFrame:
     """The ``_key_hash`` of each key that is too frequent for one task, and its ``_pieces``.
 
     Each holds more than 1/n of the rows, so there are fewer than n of them, where n is four times
     the number of shuffle partitions. The result can be broadcast whatever the size of the data.
     Counting shuffles 8-byte hashes instead of keys; a collision only splits a key needlessly.
+    If the rows are already counts, ``weight`` names the column that holds them.
     """
     most_pieces = _PIECES_PER_TASK * shuffle_width(rows.sparkSession)
-    total = rows.agg(F.count("*")).scalar()
+    size = F.sum(weight) if weight else F.count("*")
+    total = rows.agg(size).scalar()
     pieces = F.ceil(F.col("count") / total * most_pieces).alias("_pieces")
-    counts = _with_key_hash(rows, key).groupBy("_key_hash").count()
+    counts = _with_key_hash(rows, key).groupBy("_key_hash").agg(size.alias("count"))
     return counts.select("_key_hash", pieces).where(F.col("_pieces") > 1)
 
 
 def salted(
-    many: DataFrame, few: DataFrame, key: str, gauge: DataFrame | None = None
+    many: DataFrame,
+    few: DataFrame,
+    key: str,
+    gauge: DataFrame | None = None,
+    weight: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Both inputs with a ``_salt`` column, leaving out null keys, which match nothing.
 
@@ -41,7 +47,7 @@ def salted(
     gauge = many if gauge is None else gauge
     if len({rows.schema[key].dataType.simpleString() for rows in (many, few, gauge)}) > 1:
         raise TypeError(f"{key} needs the same type in all inputs, or equal keys would hash apart")
-    hot = F.broadcast(hot_keys(gauge, key))
+    hot = F.broadcast(hot_keys(gauge, key, weight))
     pieces = F.coalesce("_pieces", F.lit(1))
 
     def with_pieces(rows: DataFrame) -> DataFrame:
@@ -56,10 +62,14 @@ def salted(
 
 
 def spread_join(
-    many: DataFrame, few: DataFrame, key: str, gauge: DataFrame | None = None
+    many: DataFrame,
+    few: DataFrame,
+    key: str,
+    gauge: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """The inner join on ``key``, for a ``many`` side in which some keys are hot."""
-    many, few = salted(many, few, key, gauge)
+    many, few = salted(many, few, key, gauge, weight)
     return many.join(few, [key, "_salt"]).drop("_salt")
 
 

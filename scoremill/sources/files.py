@@ -35,10 +35,13 @@ class FileStore:
         """The bytes in a file, or in all files under a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def qualified(self, path: str) -> str:
+        """``path`` in full, with its file system, so that it means the same on every machine."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def uri(self, path: str) -> str:
         """``path`` as Spark spells it in ``_metadata.file_path``."""
-        qualified = self._fs.makeQualified(self._path(path)).toString()
-        return self._path(qualified).toUri().toString()
+        return self._path(self.qualified(path)).toUri().toString()
 
     def names(self, folder: str) -> list[str]:
         """The sorted entries of a folder, less those that Spark hides; none if it is absent."""
@@ -60,8 +63,11 @@ class FileStore:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         with closing(self._fs.create(self._path(path))) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
