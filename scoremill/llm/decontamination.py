@@ -60,7 +60,7 @@ def find_leaks(
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
-    """Every row's ``doc_id``, whether it is ``contaminated``, its ``item_ids`` and ``min_edits``."""
+    """``doc_id``, ``contaminated``, the quoted ``item_ids`` and ``min_edits`` for every row."""
     leaks = (
         find_leaks(docs, benchmark, search)
         .groupBy("doc_id")
@@ -113,7 +113,8 @@ def _scan(texts: DataFrame, passages: pa.Table, search: LeakSearch) -> DataFrame
         index = PassageIndex(folded, search.q, search.error_rate)
         for part in text_slices(batches):
             text, passage, *place = index.search(part["text"].to_pylist())
-            yield part["doc_id"].take(text), item_ids.take(passage), item_starts.take(passage), *place
+            item = item_ids.take(passage), item_starts.take(passage)
+            yield part["doc_id"].take(text), *item, *place
 
     layout = "doc_id long, item_id long, item_start long, start long, end long, edits int"
     return map_batches(texts, scan, layout)

@@ -43,6 +43,9 @@ class ContextTree:
             for values in (counts, np.ones_like(counts), in_shorter)
         )
 
+    def __len__(self) -> int:
+        return len(self._nodes)
+
     def code_lengths(self, grams: np.ndarray, order: int) -> np.ndarray:
         """The bits for each gram's last byte after the ``order`` bytes before it.
 
@@ -101,7 +104,8 @@ def train_languages(docs: DataFrame, order: int = 3, max_nodes: int = 2_000_000)
     def count_grams(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             for lang in batch["lang"].unique():
-                for part in text_slices([batch.filter(pc.equal(batch["lang"], lang))], _SLICE_BYTES):
+                own = batch.filter(pc.equal(batch["lang"], lang))
+                for part in text_slices([own], _SLICE_BYTES):
                     grams, counts = np.unique(_grams(part["text"], order)[0], return_counts=True)
                     yield pa.repeat(lang, len(grams)), grams, counts
 

@@ -87,8 +87,7 @@ def _sign(texts: DataFrame, forest: Forest) -> DataFrame:
     def sign(batches: Batches) -> Iterator[Columns]:
         for part in text_slices(batches):
             sets = forest.shingle_sets(part["text"])
-            branches = pa.FixedSizeListArray.from_arrays(forest.branches(sets).ravel(), forest.trees)
-            yield part["doc_id"], _digests(sets), [len(s) for s in sets], branches
+            yield part["doc_id"], _digests(sets), list(map(len, sets)), list(forest.branches(sets))
 
     return (
         map_batches(texts, sign, "doc_id long, digest binary, size long, branches array<long>")
@@ -218,10 +217,10 @@ def _classes(found: DataFrame) -> DataFrame:
     nodes = materialize(
         found.groupBy("node").agg(F.min("leader").alias("first"), F.sum("links").alias("links"))
     )
-    bridges = found.join(nodes, "node").select(F.col("first").alias("a"), F.col("leader").alias("b"))
+    bridges = found.join(nodes, "node").select("first", "leader").toDF("a", "b")
     labels = materialize(connected_components(bridges))
     names = labels.groupBy("component").agg(F.min("node").alias("class_id"))
-    merged = spread_join(labels, names, "component").select(F.col("node").alias("first"), "class_id")
+    merged = spread_join(labels.withColumnRenamed("node", "first"), names, "component")
     leaders = nodes.select("first").distinct().join(merged, "first", "left")
     return spread_join(nodes, leaders, "first").select(
         "node", "links", F.coalesce("class_id", "first").alias("class_id")

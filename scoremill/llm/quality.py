@@ -101,7 +101,8 @@ def train_quality(signals: DataFrame, labels: DataFrame, max_rows: int = 50_000)
         step = np.linalg.solve(curvature, design.T @ (good - chance) - _RIDGE * weights)
         weights += step / max(1, np.abs(step).max() / 2)
     prior_logit = math.log((good.sum() + 1) / (len(good) - good.sum() + 1))
-    return QualityModel(lows, widths, weights[1:].reshape(lows.shape), float(weights[0]), prior_logit)
+    intercept, slopes = float(weights[0]), weights[1:].reshape(lows.shape)
+    return QualityModel(lows, widths, slopes, intercept, prior_logit)
 
 
 def score_quality(signals: DataFrame, model: QualityModel) -> DataFrame:

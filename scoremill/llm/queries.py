@@ -40,9 +40,8 @@ WITH payloads AS (
 )
 SELECT page_id, payload_bytes,
        array_to_string([
-           substr('ABCDEFGHIJKLMNOPQRSTUVWXYZ234567',
-                  1 + ((('0x' || substr(hex, 1 + i // 8 * 10, 10))::BIGINT >> (35 - i % 8 * 5)) & 31),
-                  1)
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+               1 + ((('0x' || substr(hex, 1 + i // 8 * 10, 10))::BIGINT >> (35 - i % 8 * 5)) & 31)]
            FOR i IN range(32)
        ], '') AS payload_digest,
        if(page_id = response_id, 'response', 'revisit') AS record_type,
@@ -89,8 +88,8 @@ def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document quotes the benchmark, and which items."""
     docs, benchmark = (read_corpus_table(spark, data_dir, t) for t in ("documents", "benchmark"))
-    flagged = flag_contaminated(docs, benchmark)
-    return flagged.withColumn("item_ids", F.array_join(F.col("item_ids").cast("array<string>"), ","))
+    items = F.array_join(F.col("item_ids").cast("array<string>"), ",")
+    return flag_contaminated(docs, benchmark).withColumn("item_ids", items)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +147,8 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
     responses = (
         records.where(F.col("record_type") == "response")
-        .select("response", F.col("page_id").alias("response_id"), "payload_bytes", "payload_digest")
+        .drop("record_type")
+        .withColumnRenamed("page_id", "response_id")
         .distinct()
     )
     pages = records.select("page_id", "response", "record_type")

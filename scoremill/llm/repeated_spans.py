@@ -121,8 +121,8 @@ def _routed_runs(
         return map_batches(source, partial(_anchor_runs, min_bytes=min_bytes), layout)
 
     def by_frequency(rare: Column | int, common: Column | int, crowded: Column | int) -> Column:
-        n = F.col("n")
-        return F.when(n <= sharding.rare, rare).when(n <= sharding.crowded, common).otherwise(crowded)
+        beyond_rare = F.when(F.col("n") <= sharding.crowded, common).otherwise(crowded)
+        return F.when(F.col("n") <= sharding.rare, rare).otherwise(beyond_rare)
 
     repeated = materialize(
         runs(rows)
@@ -302,6 +302,6 @@ def _cut_out(batches: Batches) -> Iterator[Columns]:
         kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
         per_text = np.searchsorted(row, np.arange(len(part) + 1))
         left = np.diff(offsets) - sum_lists(end - start, per_text).astype(int)
-        spans = pa.StructArray.from_arrays([start - offsets[row], end - offsets[row]], ["start", "end"])
-        lists = pa.LargeListArray.from_arrays(per_text, spans)
+        spans = pa.record_batch({"start": start - offsets[row], "end": end - offsets[row]})
+        lists = pa.LargeListArray.from_arrays(per_text, spans.to_struct_array())
         yield part["doc_id"], np.diff(offsets), lists, binary_array(kept, offsets_of(left))

@@ -24,7 +24,7 @@ _QUEUED, _CHAINED, _SEEDED = range(3)
 
 
 def sort_suffixes(text: np.ndarray, cap: int, space: Workspace) -> Suffixes:
-    """The suffixes of a text that ends in its only 0, with common prefixes counted up to ``cap``."""
+    """The suffixes of a text that ends in its only 0, with common prefixes up to ``cap``."""
     if len(text) == 1:
         return np.zeros(1, int), np.zeros(1, int)
     level = _Level(text, cap, space)
@@ -39,8 +39,15 @@ class _Level:
         self.index_type = np.int32 if len(text) < 2**31 else np.int64
         self.prefix_type = np.min_scalar_type(cap + 1)
         # The sweep down the alphabet is the sweep up the mirrored alphabet.
-        mirrored = np.subtract(text.max(), text, out=space.zeros(len(text), text.dtype))
-        self._up, self._down = _Alphabet(text, space), _Alphabet(mirrored, space)
+        padded = space.zeros(len(text) + 8, text.dtype)
+        mirrored = np.subtract(text.max(), text, out=padded[: len(text)])
+        counts = space.zeros(int(text.max()) + 1, np.int64)
+        for part in space.blocks(len(text)):
+            np.add.at(counts, text[part].astype(np.intp), 1)
+        self._up = _Alphabet(text, counts, space)
+        self._down = _Alphabet(mirrored, counts[::-1], space)
+        # The eight bytes from every position, for comparing several symbols at once.
+        self._words = np.ndarray(len(text), "<u8", padded, strides=(text.itemsize,))
 
     def sorted_valleys(self) -> Iterator[Suffixes]:
         """Recurse on the names, and turn common names into common symbols."""
@@ -56,9 +63,22 @@ class _Level:
         yield valleys[order[:1]], np.zeros(1, self.prefix_type)
         for part in self.space.blocks(len(order), start=1):
             own, before = order[part], order[part.start - 1 : part.stop - 1]
-            parting = valleys[own + common_names[part]]
-            rest = _common_prefix(self.text, valleys[before + common_names[part]], parting, self.cap)
-            yield valleys[own], np.minimum(parting - valleys[own] + rest, self.cap)
+            parting = valleys[own + common_names[part]], valleys[before + common_names[part]]
+            common = np.minimum(parting[0] - valleys[own], self.cap)
+            yield valleys[own], common + self.compare(*parting, self.cap - common)
+
+    def compare(self, a: np.ndarray, b: np.ndarray, limit: np.ndarray | int) -> np.ndarray:
+        """The common prefix, up to ``limit``, of pairs of different suffixes, read off the text."""
+        common = np.broadcast_to(limit, len(a)).astype(int)
+        pending, done = np.flatnonzero(common), 0
+        while len(pending):
+            differing = self._words[a[pending] + done] ^ self._words[b[pending] + done]
+            parted = np.flatnonzero(differing != 0)
+            equal_bits = np.bitwise_count((differing[parted] - 1) & ~differing[parted])
+            common[pending[parted]] = done + equal_bits.astype(int) // (8 * self.text.itemsize)
+            done += 8 // self.text.itemsize
+            pending = pending[np.flatnonzero(common[pending] > done)]
+        return np.minimum(common, limit)
 
     def induce_all(self, valleys: Iterable[Suffixes]) -> Suffixes:
         swept = (batch[:2] for batch in self._both_sweeps(valleys, with_prefixes=True))
@@ -112,7 +132,7 @@ class _Level:
             lengths = np.append(lengths[-1], valleys.take(numbers + 1, mode="clip") - positions + 1)
             alike = np.flatnonzero(lengths[1:] == lengths[:-1])
             differs = np.ones(len(positions), bool)
-            common = _common_prefix(text, at[alike], at[alike + 1], lengths[alike])
+            common = self.compare(at[alike], at[alike + 1], lengths[alike])
             differs[alike] = common < lengths[alike]
             ranks = np.cumsum(np.append(ranks[-1], differs))
             names[numbers] = ranks[1:]
@@ -120,15 +140,12 @@ class _Level:
 
 
 class _Alphabet:
-    """A text's symbols in buckets: one frequent symbol, or rare ones that fill two blocks at most."""
+    """A text's symbols in buckets: one frequent symbol, or rare ones that fit in two blocks."""
 
-    def __init__(self, text: np.ndarray, space: Workspace):
-        self.text, self.size = text, int(text.max()) + 1
+    def __init__(self, text: np.ndarray, counts: np.ndarray, space: Workspace):
+        self.text, self.size = text, len(counts)
         below = space.zeros(self.size + 1, np.int64)
-        for part in space.blocks(len(text)):
-            np.add.at(below[1:], text[part], 1)
-        for part in space.blocks(len(below), start=1):
-            below[part] = np.cumsum(below[part]) + below[part.start - 1]
+        np.cumsum(counts, out=below[1:])
         marks = np.searchsorted(below, np.arange(0, len(text), space.block), side="right") - 1
         frequent = marks[below[marks + 1] - below[marks] > space.block]
         self.edges = np.unique(np.concatenate([[0], marks, frequent + 1, [self.size]]))
@@ -144,7 +161,7 @@ class _Sweep:
 
     def __init__(self, level: _Level, alphabet: _Alphabet, with_prefixes: bool):
         self._alphabet, self._text, self._block = alphabet, alphabet.text, level.space.block
-        self._cap, self._with_prefixes = level.cap, with_prefixes
+        self._cap, self._compare, self._with_prefixes = level.cap, level.compare, with_prefixes
         self._seeds, self._queue = (
             BucketQueue(level.space, alphabet.bounds, level.index_type, level.prefix_type)
             for _ in range(2)
@@ -174,7 +191,7 @@ class _Sweep:
                 positions, prefixes = source.pop(bucket, self._block)
                 positions = positions.astype(np.intp)
                 if source is self._seeds and last is not None and self._with_prefixes:
-                    prefixes[:1] = _common_prefix(self._text, last, positions[:1], self._cap)
+                    prefixes[:1] = self._compare(last, positions[:1], self._cap)
                 last = positions[-1:]
                 least = int(self._text[positions[0]]) + (source is self._seeds)
                 self._queue_predecessors(positions, prefixes, least)
@@ -197,13 +214,12 @@ class _Sweep:
         positions, kinds, prefixes = positions[order], kinds[order], prefixes[order]
         if self._with_prefixes:
             seams = np.flatnonzero((kinds[1:] > kinds[:-1]) | (kinds[1:] == _CHAINED))
-            pairs = positions[seams], positions[seams + 1]
-            prefixes[seams + 1] = _common_prefix(self._text, *pairs, self._cap)
+            prefixes[seams + 1] = self._compare(positions[seams], positions[seams + 1], self._cap)
         self._queue_predecessors(positions, prefixes, high)
         yield positions, prefixes, np.flatnonzero(kinds != _SEEDED)
 
     def _chains(self, positions: np.ndarray, seeded: np.ndarray, high: int) -> Suffixes:
-        """The suffixes that these induce below the symbol ``high``, and the index of each inducer."""
+        """The suffixes that these induce below the symbol ``high``, and their inducers' indices."""
         chained, successors = [positions[:0]], [positions[:0]]
         least, first = self._text[positions].astype(int) + seeded, 0
         while len(positions):
@@ -219,7 +235,7 @@ class _Sweep:
         """Queue the predecessors that start with the symbol ``least`` or a later one."""
         before = positions - 1
         before[before < 0] += len(self._text)
-        symbols = self._text[before]
+        symbols = self._text.take(before)
         inducers = np.flatnonzero(symbols >= least)
         symbols, order = _stable_sort(symbols[inducers])
         inducers = inducers[order]
@@ -292,23 +308,3 @@ def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
         np.minimum(table[level - 1, :-half], table[level - 1, half:], out=table[level, :-half])
     rows = levels * len(values)
     return np.minimum(table.take(rows + starts), table.take(rows + ends - (1 << levels)))
-
-
-def _common_prefix(
-    text: np.ndarray, a: np.ndarray, b: np.ndarray, limit: np.ndarray | int
-) -> np.ndarray:
-    """The common prefix, up to ``limit``, of each pair of different suffixes, by comparing them."""
-    common = np.broadcast_to(limit, len(a)).astype(int)
-    pending, done = np.arange(len(a)), 0
-    while len(pending):
-        width = min(max(done, 4), 4 * len(a) // len(pending) + 16)
-        ahead = np.arange(done, done + width)[:, None]
-        equal = text.take(a[pending] + ahead, mode="clip") == text.take(
-            b[pending] + ahead, mode="clip"
-        )
-        alike = equal.all(axis=0)
-        parted = np.flatnonzero(~alike)
-        common[pending[parted]] = done + equal[:, parted].argmin(axis=0)
-        done += width
-        pending = pending[np.flatnonzero(alike & (common[pending] > done))]
-    return np.minimum(common, limit)

@@ -127,7 +127,8 @@ def _present(texts: pa.Array, lookup: HashLookup) -> tuple[np.ndarray, np.ndarra
 
 def _feature_lists(texts: pa.Array, lookup: HashLookup) -> pa.Array:
     owners, features = _present(texts, lookup)
-    return pa.LargeListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), features)
+    offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
+    return pa.LargeListArray.from_arrays(offsets, features)
 
 
 def _held_features(texts: DataFrame, features: np.ndarray) -> DataFrame:
@@ -152,7 +153,8 @@ def _frequent_features(texts: DataFrame, limit: int) -> tuple[np.ndarray, np.nda
     def list_features(batches: Batches) -> Iterator[Columns]:
         for part in text_slices(batches):
             owners, hashes = _features(part["text"])
-            yield [np.concatenate([distinct(hashes[owners == i]) for i in range(len(part))]).view(int)]
+            _, once = np.unique(hashes + owners.view(np.uint64), return_index=True)
+            yield [hashes[once].view(np.int64)]
 
     frequent = (
         map_batches(texts.select("text"), list_features, "feature long")

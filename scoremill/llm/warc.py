@@ -107,9 +107,9 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = 2**23) -> Dat
 
 def payload_digest(payload: Column) -> Column:
     """The SHA-1 of a payload in base 32, as archives state it."""
-    fifths = F.regexp_extract_all(F.sha1(payload), F.lit(".{10}"), 0)
-    digits = F.array_join(F.transform(fifths, lambda part: F.lpad(F.conv(part, 16, 32), 8, "0")), "")
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", _BASE32)
+    quarters = F.regexp_extract_all(F.sha1(payload), F.lit(".{10}"), 0)
+    digits = F.transform(quarters, lambda quarter: F.lpad(F.conv(quarter, 16, 32), 8, "0"))
+    return F.translate(F.array_join(digits, ""), "0123456789ABCDEFGHIJKLMNOPQRSTUV", _BASE32)
 
 
 def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
