@@ -1,10 +1,9 @@
 """A toxicity classifier with counterfactual regularisation (after Garg et al., AIES 2019).
 
-Words, word stems and word pairs each carry some evidence, and a text's score is
-``1 - exp(-evidence)``: the chance that at least one of them marks it as toxic. So clean prose
-around an insult does not dilute it. Names of groups are frequent in abuse, and a plain fit takes
-them for abuse. Here every labelled sentence that names a group is paired with versions that name
-other groups, and any change in evidence between them is penalised.
+The model is logistic in a text's length and in how many of its distinct words and word pairs a
+learned lexicon lists. Names of groups are frequent in abuse, and a plain fit takes them for abuse.
+Here every labelled sentence that names a group is paired with versions that name other groups, and
+any change in the log odds between them is penalised.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoremill.llm.arrays import BASE, HashLookup, Words, distinct, mix, owners_of
+from scoremill.llm.forest import Forest
 from scoremill.llm.labels import labelled_sample
 from scoremill.llm.tasks import Batches, Columns, map_batches, text_column, text_slices, whole_text
 from scoremill.session import materialize
@@ -39,24 +39,25 @@ IDENTITY_TERMS = (
     "mujeres hombres musulmanes judíos cristianos homosexuales inmigrantes personas",
 )
 
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = range(4, 9)
 _WORD = re.compile(r"[0-9a-z\x80-\U0010ffff]+")
 _SENTENCE_END = re.compile(r"[.!?\n]")
-# A feature needs this many toxic texts, and a G statistic that chance gives once in 10,000.
-_MIN_TEXTS = 3
+# An entry needs this many uses in toxic texts, and a G statistic that chance gives once in 10,000.
+_MIN_USES = 3
 _MIN_G = 15.0
-_CANDIDATES_PER_FEATURE = 64
-_RIDGE = 0.05
-_SWEEPS = 300
+_CANDIDATES_PER_ENTRY = 64
+_STEPS = 600
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted feature hashes, their evidence, and the evidence that every text starts with."""
+    """Hashes of words, stems and word pairs, the most telling first, and their weights.
 
-    features: np.ndarray
-    evidence: np.ndarray
-    baseline: float
+    Two more weights follow theirs: that of the logarithm of a text's length, and the intercept.
+    """
+
+    lexicon: np.ndarray
+    weights: np.ndarray
 
 
 def train_toxicity(
@@ -65,125 +66,165 @@ def train_toxicity(
     fairness: float = 10.0,
     identity_terms: Sequence[str] = IDENTITY_TERMS,
     max_rows: int = 20_000,
-    max_features: int = 4096,
+    max_entries: int = 4096,
 ) -> ToxicityModel:
     """Fit on at most ``max_rows`` documents that ``labels`` (``doc_id``, ``toxic``) covers.
 
-    ``fairness`` weighs the counterfactual penalty, and 0 turns it off. Spark counts features and
-    swaps terms; only which of the ``max_features`` each toxic text holds is collected. Null labels
-    teach nothing and equal texts count once. Without toxic examples every score is near 0.
+    ``fairness`` weighs the counterfactual penalty, and 0 turns it off. Spark counts words and
+    swaps terms; only each text's uses of a lexicon of ``max_entries`` are collected. Null labels
+    teach nothing and copies count once. Without toxic examples every score is low.
     """
     sample = labelled_sample(docs.select("doc_id", whole_text()), labels, "toxic", max_rows)
-    sample = materialize(sample.select("label", "text").distinct())
-    sizes = dict(sample.groupBy("label").count().collect())
-    toxic, n_toxic, n_clean = sample.where("label"), sizes.get(True, 0), sizes.get(False, 0)
+    sample = materialize(_without_copies(sample))
+    sizes = dict(sample.groupBy("label").agg(F.sum(F.octet_length("text"))).collect())
+    share = (sizes.get(True, 0) + 1) / (sum(sizes.values()) + 20)
+
+    forms, in_toxic = _frequent_forms(sample.where("label"), _CANDIDATES_PER_ENTRY * max_entries)
+    in_clean = _count_forms(sample.where("not label"), forms)
+    lexicon = forms[_most_telling(in_toxic, in_clean, share)[:max_entries]]
 
-    candidates, in_toxic = _frequent_features(toxic, _CANDIDATES_PER_FEATURE * max_features)
-    in_clean = _texts_holding(sample.where("not label"), candidates)
-    telling = _telling(in_toxic, n_toxic, in_clean, n_clean, max_features)
-    features = candidates[telling]
+    def describe(batches: Batches) -> Iterator[Columns]:
+        reader = _Reader(lexicon)
+        return ((part["label"], *reader.read(part["text"])) for part in text_slices(batches))
 
-    held = _held_features(toxic, features).toArrow()["held"].combine_chunks()
-    swaps = _counterfactuals(sample, features, identity_terms).toArrow()
-    return ToxicityModel(features, *_fit(held, in_clean[telling], n_clean, swaps, fairness))
+    examples = map_batches(sample, describe, "label boolean, uses array<int>, length double")
+    swaps = _counterfactuals(sample, lexicon, identity_terms).toArrow()
+    return ToxicityModel(lexicon, _fit(examples.toArrow(), swaps, lexicon, share, fairness))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and a ``score`` from 0 to 1 for the whole text of every row.
 
-    A null or empty text gets the baseline. Other columns are ignored, and ids pass through as
-    they are, null or repeated.
+    A null or empty text is scored like a short one without a listed word. Other columns are
+    ignored, and ids pass through as they are, null or repeated.
     """
-    lookup = HashLookup(model.features)
+    reader = _Reader(model.lexicon)
 
     def score(texts: pa.Array) -> Columns:
-        owners, features = _present(texts, lookup)
-        evidence = np.bincount(owners, model.evidence[features], len(texts))
-        return [-np.expm1(-model.baseline - evidence)]
+        return [_chances(*reader.read(texts), model.weights)]
 
     scores = text_column(docs.sparkSession, whole_text(), score, "score double")
     return docs.select("doc_id", scores["score"].alias("score"))
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every word, stem and pair of neighbouring words."""
-    words = Words(texts)
-    whole, owners = words.hashes(), owners_of(words.offsets)
-    paired = np.flatnonzero(owners[1:] == owners[:-1])
-    parts = [(owners, whole), (owners[paired], mix(whole[paired] * BASE + whole[paired + 1]))]
+class _Reader:
+    """Finds a lexicon's entries in texts."""
+
+    def __init__(self, lexicon: np.ndarray):
+        self._entry_of = np.argsort(lexicon)
+        self._lookup = HashLookup(lexicon[self._entry_of])
+
+    def read(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Per text, the entries that it uses and the logarithm of its length.
+
+        Each distinct word uses the most telling of the entries it fits. A pair counts only where
+        neither of its words does, so that no evidence is counted twice.
+        """
+        words, unlisted = Words(texts), len(self._entry_of)
+        owners = owners_of(words.offsets)
+        (pair_at, pairs, _), *forms = _forms(words)
+        best, whole = np.full(len(owners), unlisted), forms[0][1]
+        for at, hashes, _ in forms:
+            hit, key = self._lookup.hits(hashes)
+            best[at[hit]] = np.minimum(best[at[hit]], self._entry_of[key])
+        listed = np.flatnonzero(best < unlisted)
+        hit, key = self._lookup.hits(pairs)
+        alone = (best[pair_at[hit]] == unlisted) & (best[pair_at[hit] + 1] == unlisted)
+        hit, key = hit[alone], key[alone]
+
+        users = owners[np.append(listed, pair_at[hit])]
+        once = _once_per_text(users, np.append(whole[listed], pairs[hit]))
+        once = once[np.argsort(users[once], kind="stable")]
+        offsets = np.searchsorted(users[once], np.arange(len(texts) + 1))
+        entries = np.append(best[listed], self._entry_of[key])[once]
+        length = np.log1p(np.diff(words.offsets) / 100)
+        return pa.LargeListArray.from_arrays(offsets, entries), length
+
+
+def _forms(words: Words) -> Iterator[tuple[np.ndarray, ...]]:
+    """For pairs, words and each size of stem: their first word, their hash and their source's."""
+    whole = words.hashes()
+    at = np.flatnonzero(np.diff(owners_of(words.offsets)) == 0)
+    pairs = mix(whole[at] * BASE + whole[at + 1])
+    yield at, pairs, pairs
+    yield np.arange(len(whole)), whole, whole
     for size in _STEM_BYTES:
-        long_enough = np.flatnonzero(words.lengths >= size)
-        parts.append((owners[long_enough], ~words.hashes(size)[long_enough]))
-    return tuple(np.concatenate(column) for column in zip(*parts))
-
+        at = np.flatnonzero(words.lengths > size)
+        yield at, ~words.hashes(size)[at], whole[at]
 
-def _present(texts: pa.Array, lookup: HashLookup) -> tuple[np.ndarray, np.ndarray]:
-    """Each text with the index of each known feature that it holds, once and in order."""
-    owners, hashes = _features(texts)
-    at, features = lookup.hits(hashes)
-    width = len(lookup.keys) + 1
-    return np.divmod(distinct(owners[at] * width + features), width)
 
+def _once_per_text(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return np.unique(hashes + owners.view(np.uint64), return_index=True)[1]
 
-def _feature_lists(texts: pa.Array, lookup: HashLookup) -> pa.Array:
-    owners, features = _present(texts, lookup)
-    offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
-    return pa.LargeListArray.from_arrays(offsets, features)
 
+def _used_forms(texts: pa.Array) -> np.ndarray:
+    """The hashes of all forms of each text's distinct words and pairs."""
+    words = Words(texts)
+    owners = owners_of(words.offsets)
+    return np.concatenate([own[_once_per_text(owners[at], of)] for at, own, of in _forms(words)])
 
-def _held_features(texts: DataFrame, features: np.ndarray) -> DataFrame:
-    """Per text, the indices of the ``features`` that are ``held``."""
-
-    def look_up(batches: Batches) -> Iterator[Columns]:
-        lookup = HashLookup(features)
-        return ([_feature_lists(part["text"], lookup)] for part in text_slices(batches))
 
-    return map_batches(texts.select("text"), look_up, "held array<int>")
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """One text per label and minhash, or every word of a much-copied insult would look toxic."""
 
+    def extremes(texts: pa.Array) -> Columns:
+        return np.array([own[[0, -1]] for own in Forest().shingle_sets(texts)]).view(np.int64).T
 
-def _texts_holding(texts: DataFrame, features: np.ndarray) -> np.ndarray:
-    held = _held_features(texts, features).select(F.explode("held").alias("feature"))
-    found = held.groupBy("feature").count().toArrow()
-    return np.bincount(found["feature"].to_numpy(), found["count"].to_numpy(), len(features))
+    marks = text_column(sample.sparkSession, F.col("text"), extremes, "least long, greatest long")
+    return (
+        sample.select("label", "text", marks.alias("mark"))
+        .groupBy("label", "mark.least")
+        .agg(F.max(F.struct("text", "mark.greatest")).alias("kept"))
+        .groupBy("label", "kept.greatest")
+        .agg(F.max("kept.text").alias("text"))
+        .select("label", "text")
+    )
 
 
-def _frequent_features(texts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the features that most texts hold, and in how many they are."""
+def _frequent_forms(texts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the most used forms, and how often they are used."""
 
-    def list_features(batches: Batches) -> Iterator[Columns]:
-        for part in text_slices(batches):
-            owners, hashes = _features(part["text"])
-            _, once = np.unique(hashes + owners.view(np.uint64), return_index=True)
-            yield [hashes[once].view(np.int64)]
+    def list_forms(batches: Batches) -> Iterator[Columns]:
+        return ([_used_forms(part["text"]).view(np.int64)] for part in text_slices(batches))
 
     frequent = (
-        map_batches(texts.select("text"), list_features, "feature long")
-        .groupBy("feature")
+        map_batches(texts, list_forms, "form long")
+        .groupBy("form")
         .count()
-        .where(F.col("count") >= _MIN_TEXTS)
-        .orderBy(F.desc("count"), "feature")
+        .where(F.col("count") >= _MIN_USES)
+        .orderBy(F.desc("count"), "form")
         .limit(limit)
         .toArrow()
     )
-    features = frequent["feature"].to_numpy().view(np.uint64)
-    order = np.argsort(features)
-    return features[order], frequent["count"].to_numpy()[order]
+    forms = frequent["form"].to_numpy().view(np.uint64)
+    order = np.argsort(forms)
+    return forms[order], frequent["count"].to_numpy()[order]
 
 
-def _telling(
-    in_toxic: np.ndarray, n_toxic: int, in_clean: np.ndarray, n_clean: int, limit: int
-) -> np.ndarray:
-    """The indices of the features that are most surely over twice as common in toxic texts."""
-    observed = np.array([[in_toxic, n_toxic - in_toxic], [in_clean, n_clean - in_clean]], float)
-    expected = observed.sum(0, keepdims=True) * observed.sum(1, keepdims=True)
-    expected /= max(n_toxic + n_clean, 1)
-    g = 2 * (observed * np.log(observed.clip(1e-9) / expected.clip(1e-9))).sum(axis=(0, 1))
-    telling = np.flatnonzero((g >= _MIN_G) & (in_toxic * n_clean > 2 * in_clean * n_toxic))
-    return np.sort(telling[np.argsort(-g[telling], kind="stable")[:limit]])
+def _count_forms(texts: DataFrame, forms: np.ndarray) -> np.ndarray:
+    """How often the texts use each of the sorted ``forms``."""
+
+    def count(batches: Batches) -> Iterator[Columns]:
+        lookup, uses = HashLookup(forms), np.zeros(len(forms), np.int64)
+        for part in text_slices(batches):
+            np.add.at(uses, lookup.hits(np.sort(_used_forms(part["text"])))[1], 1)
+        yield np.flatnonzero(uses), uses[uses > 0]
+
+    found = map_batches(texts, count, "form int, uses long").groupBy("form").sum("uses").toArrow()
+    return np.bincount(found[0].to_numpy(), found[1].to_numpy(), len(forms))
 
 
-def _counterfactuals(sample: DataFrame, features: np.ndarray, groups: Sequence[str]) -> DataFrame:
-    """The features ``lost`` and ``gained`` by swapping an identity term in a sentence.
+def _most_telling(in_toxic: np.ndarray, in_clean: np.ndarray, share: float) -> np.ndarray:
+    """The forms that are over twice as common in the toxic ``share`` of the text, surest first."""
+    observed = np.array([in_toxic, in_clean])
+    expected = np.outer([share, 1 - share], in_toxic + in_clean)
+    g = 2 * (observed * np.log(observed.clip(1) / expected)).sum(axis=0)
+    telling = np.flatnonzero((g >= _MIN_G) & (in_toxic / share > 2 * in_clean / (1 - share)))
+    return telling[np.argsort(-g[telling], kind="stable")]
+
+
+def _counterfactuals(sample: DataFrame, lexicon: np.ndarray, groups: Sequence[str]) -> DataFrame:
+    """The entries that a sentence uses ``before`` and ``after`` one identity term is swapped.
 
     The swaps of one term in one sentence share a ``weight`` of 1.
     """
@@ -193,59 +234,67 @@ def _counterfactuals(sample: DataFrame, features: np.ndarray, groups: Sequence[s
             stand_ins.setdefault(term, []).extend(t for t in [*terms, neutral] if t != term)
 
     def swap(batches: Batches) -> Iterator[Columns]:
-        lookup = HashLookup(features)
+        reader = _Reader(lexicon)
         terms = HashLookup(distinct(Words(pa.array(list(stand_ins), pa.string())).hashes()))
         for part in text_slices(batches):
-            naming = part["text"].take(distinct(_present(part["text"], terms)[0]))
-            pairs = [pair for text in naming.to_pylist() for pair in _swapped(text, stand_ins)]
-            if pairs:
-                *versions, weights = zip(*pairs)
-                yield *(_feature_lists(pa.array(texts), lookup) for texts in versions), weights
+            words = Words(part["text"])
+            naming = owners_of(words.offsets)[terms.hits(words.hashes())[0]]
+            for text in part["text"].take(distinct(naming)).to_pylist():
+                for versions in _versions(text, stand_ins):
+                    uses, swaps = reader.read(pa.array(versions))[0], len(versions) - 1
+                    yield uses.take([0] * swaps), uses[1:], [1 / swaps] * swaps
 
     layout = "before array<int>, after array<int>, weight double"
     return (
         map_batches(sample.select("text"), swap, layout)
         .where(F.col("before") != F.col("after"))
-        .groupBy(
-            F.array_except("before", "after").alias("lost"),
-            F.array_except("after", "before").alias("gained"),
-        )
+        .groupBy("before", "after")
         .agg(F.sum("weight").alias("weight"))
     )
 
 
-def _swapped(text: str, stand_ins: dict[str, list[str]]) -> Iterator[tuple[str, str, float]]:
+def _versions(text: str, stand_ins: dict[str, list[str]]) -> Iterator[list[str]]:
+    """For each identity term in each sentence: the sentence, then it with every stand-in."""
     for sentence in _SENTENCE_END.split(text.lower()):
         words = _WORD.findall(sentence)
         for term in stand_ins.keys() & words:
-            for other in stand_ins[term]:
-                swapped = " ".join(other if word == term else word for word in words)
-                yield sentence, swapped, 1 / len(stand_ins[term])
+            names = [term, *stand_ins[term]]
+            yield [" ".join(name if word == term else word for word in words) for name in names]
 
 
 def _fit(
-    held: pa.Array, in_clean: np.ndarray, n_clean: int, swaps: pa.Table, fairness: float
-) -> tuple[np.ndarray, float]:
-    """Minimise the convex penalised log loss by multiplicative steps, which keep evidence positive.
+    examples: pa.Table, swaps: pa.Table, lexicon: np.ndarray, share: float, fairness: float
+) -> np.ndarray:
+    """Minimise the log loss, the counterfactual penalty and a pull toward each entry's own odds.
 
-    Each step scales a weight by the ratio of the gradient's part that pulls it up to the part
-    that pulls it down. A clean text's loss is its evidence, so only their counts are needed.
+    Abuse tends to come with more abuse. Without that pull, a few entries would explain all toxic
+    examples, and the others would count for nothing when they occur alone.
     """
-
-    def per_row(lists: pa.Array, values: np.ndarray) -> np.ndarray:
-        return np.bincount(lists.value_parent_indices(), values[lists.flatten()], len(lists))
-
-    def per_feature(lists: pa.Array, values: np.ndarray) -> np.ndarray:
-        return np.bincount(lists.flatten(), values[lists.value_parent_indices()], len(in_clean))
-
-    lost, gained = swaps["lost"].combine_chunks(), swaps["gained"].combine_chunks()
-    stiffness = 2 * fairness * swaps["weight"].to_numpy()
-    evidence, baseline = np.full(len(in_clean), 0.1), 0.01
-    for _ in range(_SWEEPS):
-        shortfall = 1 / np.expm1((baseline + per_row(held, evidence)).clip(max=50))
-        before, after = stiffness * per_row(lost, evidence), stiffness * per_row(gained, evidence)
-        up = per_feature(held, shortfall) + per_feature(lost, after) + per_feature(gained, before)
-        down = in_clean + per_feature(lost, before) + per_feature(gained, after)
-        evidence *= np.sqrt(up / (down + _RIDGE * (1 + evidence)))
-        baseline *= np.sqrt((shortfall.sum() + _RIDGE / baseline) / (n_clean + 1))
-    return evidence, float(baseline)
+    labels, uses, lengths = (column.combine_chunks() for column in examples.columns)
+    before, after, swap_weights = (column.combine_chunks() for column in swaps.columns)
+    toxic, lengths = np.asarray(labels).astype(float), lengths.to_numpy()
+    stiffness = 2 * fairness * swap_weights.to_numpy()
+
+    def per_entry(lists: pa.Array, values: np.ndarray) -> np.ndarray:
+        return np.bincount(lists.flatten(), values[lists.value_parent_indices()], len(lexicon))
+
+    odds = (per_entry(uses, toxic) / share + 1) / (per_entry(uses, 1 - toxic) / (1 - share) + 1)
+    prior = np.append(np.log(odds), [0, np.log(share / (1 - share))])
+    weights, momentum, scale = prior.copy(), 0, 0
+    for step in range(_STEPS):
+        errors = _chances(uses, lengths, weights) - toxic
+        gaps = stiffness * (_sums(before, weights) - _sums(after, weights))
+        by_entry = per_entry(uses, errors) + per_entry(before, gaps) - per_entry(after, gaps)
+        gradient = np.append(by_entry, [errors @ lengths, errors.sum()]) + weights - prior
+        # Adam, with a step size that falls to 0.
+        momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.99 * scale + 0.01 * gradient**2
+        weights -= 0.2 * (1 - step / _STEPS) * momentum / (np.sqrt(scale) + 0.1)
+    return weights
+
+
+def _sums(uses: pa.Array, weights: np.ndarray) -> np.ndarray:
+    return np.bincount(uses.value_parent_indices(), weights[uses.flatten()], len(uses))
+
+
+def _chances(uses: pa.Array, lengths: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh((_sums(uses, weights) + lengths * weights[-2] + weights[-1]) / 2)
