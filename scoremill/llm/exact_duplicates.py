@@ -136,9 +136,10 @@ def exact_duplicates(docs: DataFrame, buckets: int | None = None) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame, buckets: int | None = None) -> DataFrame:
-    """The rows, with all their columns, whose id is the largest of some text."""
-    keepers = _groups(docs, buckets).select(F.col("keep_id").alias("doc_id"))
-    return join_null_safe(docs, keepers, ["doc_id"], "semi")
+    """The rows, with all their columns, that ``exact_duplicates`` keeps."""
+    keepers = _groups(docs, buckets)
+    own = docs.select(F.struct("*").alias("row"), document_id().alias("keep_id"), _digest())
+    return join_null_safe(own, keepers, ["keep_id", "digest"], "semi").select("row.*")
 
 
 def _groups(docs: DataFrame, buckets: int | None) -> DataFrame:
