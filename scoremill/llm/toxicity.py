@@ -272,7 +272,9 @@ def _fit(
     """
     labels, uses, lengths = (column.combine_chunks() for column in examples.columns)
     before, after, swap_weights = (column.combine_chunks() for column in swaps.columns)
-    toxic, lengths = np.asarray(labels).astype(float), lengths.to_numpy()
+    # Lengths are centred, or their weight would stand in for part of the intercept.
+    usual = lengths.to_numpy().sum() / max(len(lengths), 1)
+    toxic, lengths = np.asarray(labels).astype(float), lengths.to_numpy() - usual
     stiffness = 2 * fairness * swap_weights.to_numpy()
 
     def per_entry(lists: pa.Array, values: np.ndarray) -> np.ndarray:
@@ -289,6 +291,7 @@ def _fit(
         # Adam, with a step size that falls to 0.
         momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.99 * scale + 0.01 * gradient**2
         weights -= 0.2 * (1 - step / _STEPS) * momentum / (np.sqrt(scale) + 0.1)
+    weights[-1] -= usual * weights[-2]
     return weights
 
 
