@@ -6,6 +6,8 @@ strict: they accept a value only if all of it is a number. Both know ASCII digit
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -46,7 +48,28 @@ def leading_amount(text: Column) -> Column:
 
 def strict_number(text: Column, kind: DataType = REAL) -> Column:
     """The value of ``text`` if, spaces around it aside, all of it is a number; else null."""
-    return F.when(text.rlike(rf"^ *{_NUMBER} *\z"), text.try_cast(kind))
+    return F.when(is_number(text), text.try_cast(kind))
+
+
+def is_number(text: Column) -> Column:
+    """Whether, spaces around it aside, all of ``text`` is a number."""
+    return text.rlike(rf"^ *{_NUMBER} *\z")
+
+
+def compare_number(text: Column, bound: float) -> Column:
+    """Below 0, 0 or above 0 as the number in ``text`` is below, at or above ``bound``, exactly.
+
+    Doubles decide where they differ. Where they do not, the two lie so close together that their
+    significant digits decide, however many those are.
+    """
+    mantissa = F.regexp_replace(text, r"[eE].*|[^0-9eE]", "")
+    digits = F.btrim(mantissa, F.lit("0"))
+    own = "".join(map(str, Decimal(str(bound)).as_tuple().digits)).strip("0")
+    # 0.999... is the one smaller neighbour of 1 whose digits sort after it.
+    smaller = (digits < own) | (digits.startswith("9") & F.lit(own == "1"))
+    above = smaller == F.ltrim(text).startswith("-")
+    tie = F.when((text == str(bound)) | (digits == own), 0).when(above, 1).otherwise(-1)
+    return F.coalesce(F.nullif(text.try_cast(REAL) - bound, F.lit(0.0)), tie)
 
 
 def strict_date(text: Column) -> Column:

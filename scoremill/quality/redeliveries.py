@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.functions.ratios import money_total, or_zero
@@ -17,19 +17,14 @@ from scoremill.warehouse.clean import clean
 from scoremill.warehouse.current import identified
 
 
-def correction_log(staged: DataFrame, feed: Feed, loads_per_task: int = 1_000_000) -> DataFrame:
+def correction_log(staged: DataFrame, feed: Feed) -> DataFrame:
     """One row per field whose raw text differs from the same id's previous delivery.
 
-    Copies within a load are reduced first, so an id has at most one row per load. A plain window
-    is used only if the loads are few enough for one task to take an id that is in all of them.
+    Copies within a load are reduced first, so an id has at most one row per load.
     """
     keys = [feed.key, *RECENCY]
     deliveries = latest_deliveries(identified(staged, feed), feed, keys)
-    if staged.select(*RECENCY).distinct().count() <= loads_per_task:
-        in_order = Window.partitionBy(feed.key).orderBy(*RECENCY)
-        steps = deliveries.withColumn("previous", F.lag("delivery").over(in_order))
-    else:
-        steps = with_previous(deliveries, feed.key, RECENCY, "delivery")
+    steps = with_previous(deliveries, feed.key, RECENCY, "delivery")
     fields = [
         F.struct(
             F.lit(name).alias("field_name"),

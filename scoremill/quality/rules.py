@@ -17,11 +17,13 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 
 from scoremill.config import QUALITY_RULES, ConfigFile, read_config
-from scoremill.functions.parsing import strict_date, strict_number
+from scoremill.functions.parsing import compare_number, is_number, strict_date
 from scoremill.schemas import Feed
 
 DUPLICATE_ID = "duplicate_id"
@@ -97,22 +99,22 @@ def _table_rules(spec: Mapping) -> TableRules:
 
 
 def _one_of(column: str, allowed: Sequence[str] | Sequence[float]) -> ValueCheck:
-    is_text = all(isinstance(value, str) for value in allowed)
-    return ValueCheck(
-        "invalid_enum",
-        column,
-        f"allowed={sorted(allowed)}",
-        lambda text: (text if is_text else strict_number(text)).isin(*allowed),
-    )
+    def accepts(text: Column) -> Column:
+        spelt_alike = text.isin(*map(str, allowed))
+        if all(isinstance(value, str) for value in allowed):
+            return spelt_alike
+        equal = reduce(or_, (compare_number(text, value) == 0 for value in allowed))
+        return spelt_alike | (is_number(text) & equal)
+
+    return ValueCheck("invalid_enum", column, f"allowed={sorted(allowed)}", accepts)
 
 
 def _within(column: str, lowest: float, highest: float) -> ValueCheck:
-    return ValueCheck(
-        OUT_OF_RANGE,
-        column,
-        f"expected {lowest}-{highest}",
-        lambda text: strict_number(text).between(lowest, highest),
-    )
+    def accepts(text: Column) -> Column:
+        within = (compare_number(text, lowest) >= 0) & (compare_number(text, highest) <= 0)
+        return is_number(text) & within
+
+    return ValueCheck(OUT_OF_RANGE, column, f"expected {lowest}-{highest}", accepts)
 
 
 def _not_negative(column: str) -> ValueCheck:
@@ -120,7 +122,7 @@ def _not_negative(column: str) -> ValueCheck:
         "negative_values",
         column,
         "expected a number of at least 0",
-        lambda text: text.isNull() | (strict_number(text) >= 0),
+        lambda text: text.isNull() | (is_number(text) & (compare_number(text, 0) >= 0)),
     )
 
 

@@ -6,6 +6,7 @@ Drops can be parsed straight from it, or be restored to dated folders for the da
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -18,37 +19,37 @@ from scoremill.operators.frames import join_null_safe, local_lookup, local_table
 from scoremill.schemas import DROP_LINES, FEEDS, INTEGER, LINEAGE, schema_of
 from scoremill.sources.drops import (
     CSV_DIALECT,
-    DELIVERY_STAMP,
+    DELIVERY_COLUMN,
     DropFolder,
     DropId,
     Drops,
     parse_header,
 )
-from scoremill.sources.files import FileStore, is_blank, temporary_folder
+from scoremill.sources.files import FileStore, temporary_folder
 from scoremill.sources.inputs import read_table
 
 LINES_PER_PART = 1_000_000
 
-_SECTION_KEYS = ["run_date", "batch_id", "file_name", "delivered_at", "header_text"]
+_SECTION_KEYS = ["run_date", "batch_id", "file_name", "header_text"]
 _EPOCH = datetime.fromtimestamp(0, UTC)
 
 
 class Section(NamedTuple):
-    """The lines of a file that share a header and delivery time: normally the whole file."""
+    """The lines of a file that share a header, normally all, and when the first was delivered."""
 
     drop: DropId
     file_name: str
-    delivered_at: datetime
     header_text: str | None
+    delivered_at: datetime
     lines: int
 
 
 def list_sections(lines: DataFrame) -> list[Section]:
     """The archive's table of contents, in order of delivery. It has one entry per file."""
-    keys = lines.withColumn("delivered_at", F.unix_micros("delivered_at")).groupBy(*_SECTION_KEYS)
+    contents = lines.groupBy(*_SECTION_KEYS).agg(F.min(F.unix_micros("delivered_at")), F.count("*"))
     sections = [
-        Section(DropId(day, batch), name, _EPOCH + timedelta(microseconds=micros), header, count)
-        for day, batch, name, micros, header, count in keys.count().collect()
+        Section(DropId(day, batch), name, header, _EPOCH + timedelta(microseconds=micros), count)
+        for day, batch, name, header, micros, count in contents.collect()
     ]
     return sorted(sections, key=lambda s: (s.delivered_at, s.drop.batch_id, s.drop.run_date))
 
@@ -120,8 +121,8 @@ def restore_drops(
     """Write the five feeds' archived lines back as CSV, and list the drops in order of delivery.
 
     A drop goes to ``<root>/<number>/<run date>``. Each file becomes a folder of headed parts of
-    about ``lines_per_part`` lines, so many tasks write a large one, and each part's name states
-    its delivery time.
+    about ``lines_per_part`` lines, so many tasks write a large one. Every line leads with its own
+    delivery time.
     """
     files = FileStore(lines.sparkSession, root)
     sections = list_sections(lines)
@@ -133,62 +134,44 @@ def restore_drops(
             files.make_folder(path)
 
     feed_files = {feed.file_name for feed in FEEDS}
-    parts = [
-        section
-        for section in sections
-        if section.file_name in feed_files
-        for _ in range(math.ceil(section.lines / lines_per_part))
-    ]
+    sections = [section for section in sections if section.file_name in feed_files]
+    targets = list(dict.fromkeys((section.drop, section.file_name) for section in sections))
     with files.scratch(root) as scratch:
-        writer = _part_lines(lines, parts).write.option("maxRecordsPerFile", 0)
-        writer.partitionBy("part").text(f"{scratch}/parts")
-        for number, section in enumerate(parts):
-            written = f"{scratch}/parts/part={number}"
-            (name,) = files.names(written)
-            part_name = f"{section.delivered_at:{DELIVERY_STAMP}}-{number:05d}.csv"
-            target = f"{folders[section.drop].path}/{section.file_name}/{part_name}"
-            files.move(f"{written}/{name}", target)
+        parts = _part_lines(lines, sections, targets, lines_per_part)
+        parts.write.option("maxRecordsPerFile", 0).partitionBy("target").text(f"{scratch}/files")
+        for number, (drop, file_name) in enumerate(targets):
+            files.move(f"{scratch}/files/target={number}", f"{folders[drop].path}/{file_name}")
     return list(folders.values())
 
 
-def _part_lines(lines: DataFrame, parts: list[Section]) -> DataFrame:
-    """The ``text`` of every ``part``, header first. A section's parts are adjacent in ``parts``."""
-    spark = lines.sparkSession
-    numbers: dict[Section, list[int]] = {}
-    for number, section in enumerate(parts):
-        numbers.setdefault(section, []).append(number)
+def _part_lines(
+    lines: DataFrame, sections: list[Section], targets: list[tuple], lines_per_part: int
+) -> DataFrame:
+    """The ``text`` of every ``target`` file, in one partition per part, header first."""
+    spark, number_of = lines.sparkSession, {target: n for n, target in enumerate(targets)}
+    allotted, headers = [], []
+    for drop, file_name, header_text, _, count in sections:
+        target, parts = number_of[drop, file_name], math.ceil(count / lines_per_part)
+        allotted.append((*drop, file_name, header_text, target, len(headers), parts))
+        names = re.sub("[\r\n]", " ", (header_text or "").removeprefix("\ufeff"))
+        for _ in range(parts):
+            headers.append((target, len(headers), True, f"{DELIVERY_COLUMN},{names}"))
+
     key_types = {name: DROP_LINES.types[name] for name in _SECTION_KEYS}
-    allotted = local_lookup(
-        spark,
-        [
-            (*s.drop, s.file_name, s.delivered_at, s.header_text, own[0], len(own))
-            for s, own in numbers.items()
-        ],
-        schema_of({**key_types, "first_part": INTEGER, "parts": INTEGER}),
-    )
-    # One archived line must stay one record, and the CSV reader skips lines of bare tabs.
-    text = F.translate("line_text", "\r\n", "  ")
-    text = F.when(text.rlike(r"[^\x00-\x20]"), text).otherwise(F.format_string('"%s"', text))
+    layout = schema_of(key_types | dict.fromkeys(["target", "first_part", "parts"], INTEGER))
+    # One archived line must stay one record.
+    text = F.concat_ws(",", F.unix_micros("delivered_at"), F.translate("line_text", "\r\n", "  "))
     part = F.col("first_part") + F.pmod(F.xxhash64("line_id"), "parts")
     records = join_null_safe(
-        lines.where(F.trim("line_text") != ""), allotted, _SECTION_KEYS, "inner"
-    ).select(part.alias("part"), "line_id", text.alias("text"))
-    headers = local_table(
-        spark,
-        [(number, None, _header_line(section)) for number, section in enumerate(parts)],
-        records.schema.toNullable(),
-    )
+        lines.where(F.trim("line_text") != ""),
+        local_lookup(spark, allotted, layout),
+        _SECTION_KEYS,
+        "inner",
+    ).select("target", part.alias("part"), F.lit(False).alias("is_header"), text.alias("text"))
     return (
-        headers.union(records)
-        .repartition(max(len(parts), 1), "part")
-        .sortWithinPartitions("part", F.col("line_id").asc_nulls_first())
-        .drop("line_id")
+        local_table(spark, headers, records.schema.toNullable())
+        .union(records)
+        .repartitionById(max(len(headers), 1), F.col("part").cast("int"))
+        .sortWithinPartitions("target", F.desc("is_header"))
+        .select("target", "text")
     )
-
-
-def _header_line(section: Section) -> str:
-    """A blank header is quoted, or the reader would take the first record for the header."""
-    text = section.header_text or ""
-    if is_blank(text):
-        text = '"' + text.removeprefix("\ufeff") + '"'
-    return text.replace("\r", " ").replace("\n", " ")

@@ -21,16 +21,16 @@ from pyspark.sql import functions as F
 
 from scoremill.functions.parsing import null_if_marker
 from scoremill.operators.frames import local_lookup, local_table, union_all
-from scoremill.schemas import FEEDS, LINEAGE, RUN_DATE, TEXT, schema_of
+from scoremill.schemas import FEEDS, INTEGER, LINEAGE, RUN_DATE, TEXT, schema_of
 from scoremill.sources.files import FileStore
 
 Header = tuple[str, ...]
 
-# Quotes inside a quoted field are doubled; Spark's default would expect a backslash.
-CSV_DIALECT = {"escape": '"'}
-# How a part file states the time it was delivered, at the start of its name.
-DELIVERY_STAMP = "%Y%m%dT%H%M%S.%fZ"
-_STAMPED_NAME = re.compile(r"\d{8}T\d{6}\.\d{6}Z")
+# Quotes inside a quoted field are doubled, where Spark would expect a backslash. Left unset, the
+# second option makes the parser take NUL for an escape character and drop it.
+CSV_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+# A file whose first column has this name states there when each record was delivered.
+DELIVERY_COLUMN = "_delivered_at_micros"
 _HEADER_READERS = 16
 
 
@@ -43,7 +43,7 @@ class DropId(NamedTuple):
 class DropFolder:
     """A drop on disk. Each ``<table>.csv`` in it is a file, or a folder of headed part files.
 
-    Records are stamped with ``ingested_at`` unless their part's name states a delivery time.
+    Records are stamped with ``ingested_at`` unless their file leads with a ``DELIVERY_COLUMN``.
     """
 
     path: str
@@ -130,7 +130,8 @@ class FolderDrops(Drops):
     def __init__(
         self, spark: SparkSession, ids: Iterable[DropId], parts: list[_Part], multiline: bool
     ):
-        super().__init__(spark, ids, [(part.drop, part.file_name, part.header) for part in parts])
+        headers = [(p.drop, p.file_name, p.header[_is_timed(p.header) :]) for p in parts]
+        super().__init__(spark, ids, headers)
         self._parts = parts
         self._multiline = multiline
 
@@ -149,6 +150,11 @@ class FolderDrops(Drops):
         fields = union_all(
             self._scan(header, sorted(paths), columns) for header, paths in paths_by_header.items()
         )
+        stated = F.timestamp_micros(F.col("_micros").cast(INTEGER))
+        rows = self._stamped(fields, stamps)
+        return rows.withColumn("_ingested_at", F.coalesce(stated, "_ingested_at"))
+
+    def _stamped(self, fields: DataFrame, stamps: list[tuple]) -> DataFrame:
         if len({stamp[1:] for stamp in stamps}) == 1:
             return fields.withColumns(dict(zip(LINEAGE, map(F.lit, stamps[0][1:]))))
 
@@ -161,18 +167,21 @@ class FolderDrops(Drops):
         positions = [f"_c{i}" for i in range(max(len(header), 1))]
         # Spark warns about every file whose header differs from the schema it is read with.
         usable = {name.lower() for name in header if name and not name.startswith("_")}
-        names = header if len(usable) == len(positions) else positions
+        timed = _is_timed(header)
+        names = header if len(usable) + timed == len(positions) else positions
         schema = schema_of(dict.fromkeys(names, TEXT))
         rows = self.spark.read.csv(
             paths, schema, header=True, multiLine=self._multiline, **CSV_DIALECT
         )
         path = rows.metadataColumn("_metadata")["file_path"].alias("_path")
+        absent = F.lit(None).cast(TEXT)
+        micros = F.col(positions[0]) if timed else absent
         values = [
-            F.col(positions[header.index(name)]) if name in header else F.lit(None).cast(TEXT)
+            F.col(positions[header.index(name, timed)]) if name in header[timed:] else absent
             for name in columns
         ]
         named = [value.alias(f"_v{i}") for i, value in enumerate(values)]
-        return rows.toDF(*positions).select(path, *named)
+        return rows.toDF(*positions).select(path, micros.alias("_micros"), *named)
 
 
 def read_drops(
@@ -204,11 +213,9 @@ def _list_files(spark: SparkSession, folder: DropFolder) -> Iterator[tuple[str,
 
 def _describe(spark: SparkSession, folder: DropFolder, file_name: str, path: str) -> _Part:
     files = FileStore(spark, path)
-    ingested_at = _stated_delivery(path) or folder.ingested_at
     header = parse_header(files.first_line(path))
-    return _Part(folder.id, file_name, path, files.uri(path), ingested_at, header)
+    return _Part(folder.id, file_name, path, files.uri(path), folder.ingested_at, header)
 
 
-def _stated_delivery(path: str) -> datetime | None:
-    stamp = _STAMPED_NAME.match(path.rpartition("/")[2])
-    return datetime.strptime(stamp[0], DELIVERY_STAMP).replace(tzinfo=UTC) if stamp else None
+def _is_timed(header: Header) -> bool:
+    return header[:1] == (DELIVERY_COLUMN,)

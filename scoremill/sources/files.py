@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, closing, contextmanager
-from itertools import accumulate
+from itertools import accumulate, filterfalse
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -20,7 +20,7 @@ class FileStore:
     """The Hadoop file system that holds ``location``: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._conf = spark._jsc.hadoopConfiguration()
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(str(location)).getFileSystem(self._conf)
@@ -56,7 +56,7 @@ class FileStore:
         decoder = getattr(self._jvm, "java.io.InputStreamReader")
         buffered = getattr(self._jvm, "java.io.BufferedReader")
         with closing(buffered(decoder(self._fs.open(self._path(path)), "UTF-8"))) as reader:
-            return next((line for line in iter(reader.readLine, None) if not is_blank(line)), None)
+            return next(filterfalse(_is_blank, iter(reader.readLine, None)), None)
 
     def read_text(self, path: str) -> str:
         with closing(self._fs.open(self._path(path))) as stream:
@@ -82,12 +82,17 @@ class FileStore:
             raise OSError(f"could not move {source} to {target}")
 
     def publish(self, source: str, target: str) -> None:
-        """Put the file ``source`` under the name ``target``, writing over an earlier edition."""
-        try:
+        """Rename the file ``source`` over ``target``, so that no reader finds half of it."""
+        if not self.exists(target):
             self.move(source, target)
-        except FileExistsError:
-            copy = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
-            copy(self._fs, self._path(source), self._fs, self._path(target), False, self._conf)
+        elif not self._fs.rename(self._path(source), self._path(target)):
+            # Only local file systems replace a file in a plain rename.
+            option = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+            options = self._gateway.new_array(option, 1)
+            options[0] = option.OVERWRITE
+            context = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
+            renaming = context.getFileContext(self._fs.getUri(), self._conf)
+            renaming.rename(self._path(source), self._path(target), options)
 
     @contextmanager
     def scratch(self, parent: str) -> Iterator[str]:
@@ -113,7 +118,7 @@ def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[
     return FileStore(spark, parent).scratch(parent)
 
 
-def is_blank(line: str) -> bool:
+def _is_blank(line: str) -> bool:
     """Whether Spark's CSV reader would skip this line at the start of a file."""
     return all(character <= " " for character in line.removeprefix("\ufeff"))
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import random
 import re
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
 from scoremill.operators.frames import local_table
 from scoremill.schemas import ACCOUNTS, DROP_LINES, LINEAGE, LOAD_LOG, TRANSACTIONS
-from scoremill.sources.archive import ArchivedDrops, restore_drops
+from scoremill.sources.archive import ArchivedDrops, list_sections, restore_drops
 from scoremill.sources.drops import DropFolder, read_drops
 from scoremill.sources.inputs import StagingTables, read_table
 from scoremill.warehouse.staging import stage_drops, stage_feed, staging_names
@@ -18,8 +18,6 @@ from tests.books import csv_line
 from tests.building import DAY, DAY_AFTER, setting, write_drop
 from tests.comparing import assert_rows
 
-LOSES_NUL = pytest.mark.xfail(strict=True, reason="Spark's CSV parser drops NUL characters")
-
 
 def test_values_land_by_header_name_and_stay_exact(spark, tmp_path):
     # Made-up files with a byte-order mark, quoting, Windows line ends, and short and long lines.
@@ -66,7 +64,7 @@ def test_a_file_restored_in_several_parts_reads_like_its_archived_lines(spark, o
     assert_rows(records, archived.records("transactions.csv", names).collect())
 
 
-@pytest.mark.parametrize("control", ["\x01", pytest.param("\x00", marks=LOSES_NUL)], ids=ascii)
+@pytest.mark.parametrize("control", ["\x01", "\x00"], ids=ascii)
 def test_any_well_formed_field_survives_both_readers(spark, tmp_path, control):
     # Made-up fields from the characters that CSV parsers tend to treat specially.
     draw, header = random.Random(9), ["_corrupt_record", "_metadata", 'x, "y"']
@@ -86,6 +84,17 @@ def test_any_well_formed_field_survives_both_readers(spark, tmp_path, control):
         assert_rows(drops.records("accounts.csv", header).drop(*LINEAGE), expected)
 
 
+def test_lines_keep_their_own_delivery_times_in_one_section_and_part(spark, tmp_path):
+    times = [datetime(2025, 1, 31, tzinfo=UTC) + timedelta(microseconds=n) for n in range(200)]
+    rows = [(n, DAY, "b", "accounts.csv", at, "account_id", f"C{n}") for n, at in enumerate(times)]
+    lines = local_table(spark, rows, DROP_LINES.schema)
+    drops = read_drops(spark, restore_drops(lines, str(tmp_path)))
+    records = drops.records("accounts.csv", drops.columns("accounts.csv"))
+
+    assert len(list_sections(lines)) == len(records.inputFiles()) == 1
+    assert_rows(records, [(f"C{n}", DAY, "accounts.csv", at, "b") for n, at in enumerate(times)])
+
+
 def test_staging_logs_empty_files_skips_absent_ones_and_appends_repeats(spark, warehouse, tmp_path):
     folder = write_drop(tmp_path / "b", accounts=["C1,A1,x"] * 2, payments=[], delinquency="")
     drops = read_drops(spark, [folder])
