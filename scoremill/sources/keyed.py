@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,26 +10,25 @@ from pyspark.sql.types import DataType
 
 from scoremill.functions.ratios import or_zero
 from scoremill.operators.frames import evaluated_once, join_null_safe, union_all
-from scoremill.schemas import DATE, INSTANT, TEXT, schema_of
-from scoremill.sources.tables import VERSION, StoredTable
+from scoremill.schemas import DATE, INSTANT, INTEGER, schema_of
+from scoremill.sources.tables import VERSION, BucketedTable
+
+_HASH = "_key_hash"
 
 
 class KeyedTable:
     """One row per key, null being a key like any other.
 
     A merge appends each changed key with its values ``before`` and ``after``, so what it writes
-    grows with the increment and not with the table. Readers take a key's last entry. Once
-    ``compact_after`` merges have piled up, they are folded into one sorted copy.
+    grows with the increment and not with the table. Readers take a key's last entry. Entries are
+    bucketed by their first key, so only increments are ever shuffled. Once ``compact_after``
+    merges have piled up, each bucket folds its own.
 
     By default an incoming row replaces the stored one. Subclasses override ``combine`` and
     ``is_live``.
     """
 
     compact_after = 32
-    # Up to this size, shuffling the table is cheaper than working out which part is needed.
-    large_bytes = 32 * 2**20
-    # The most keys whose 8-byte hashes are broadcast to pick that part.
-    broadcast_keys = 4_000_000
 
     def __init__(
         self,
@@ -38,13 +36,15 @@ class KeyedTable:
         path: str,
         keys: Mapping[str, DataType],
         values: Mapping[str, DataType],
+        buckets: int | None = None,
     ):
         self.keys = list(keys)
         self._time_keys = [name for name, kind in keys.items() if kind in (DATE, INSTANT)]
         self._values = schema_of(values)
-        entry = schema_of({**keys, "before": self._values, "after": self._values})
-        # Entries must keep the version they were written in, so only ``compact`` may fold them.
-        self._entries = StoredTable(spark, path, entry, compact_after=math.inf)
+        entry = schema_of({_HASH: INTEGER, **keys, "before": self._values, "after": self._values})
+        self._entries = BucketedTable(spark, path, entry, _HASH, buckets)
+        # Buckets go by a hash because a join in which null matches null cannot use them.
+        self._hash = F.xxhash64(F.col(self.keys[0]).cast(keys[self.keys[0]])).alias(_HASH)
 
     def combine(self, stored: Column, incoming: Column) -> Column:
         """The values of a key that is both stored and incoming, as a struct like the two given."""
@@ -55,45 +55,34 @@ class KeyedTable:
         return F.lit(True)
 
     def read(self) -> DataFrame:
-        """The table's rows. If few keys of a large table have changed, only they are shuffled."""
-        entries, versions = self._entries.read_versioned(), self._entries.versions()
-        if len(versions) <= 1:
-            return self._unpacked(entries)
-        is_base = F.col(VERSION) == versions[0]
-        changed = entries.where(~is_base).select(*self.keys)
-        if not self._is_large() or changed.count() > self.broadcast_keys:
-            return self._unpacked(self._last_entries(entries))
-        untouched = _by_hash(entries.where(is_base), changed, "anti")
-        touched = self._last_entries(_by_hash(entries, changed, "semi"))
-        return self._unpacked(untouched).union(self._unpacked(touched))
+        entries = self._entries.read_versioned()
+        several = len(self._entries.versions()) > 1
+        return self._unpacked(self._last_entries(entries) if several else entries)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``wanted``, whose columns are some of the keys."""
-        candidates = self._candidates(wanted)
-        entries = join_null_safe(candidates, wanted.distinct(), wanted.columns, "semi")
-        return self._unpacked(self._last_entries(entries))
-
-    def merge(
-        self, incoming: DataFrame, batch: int | None = None, source: DataFrame | None = None
-    ) -> DataFrame:
+        """The rows whose first key is in ``wanted``, which has a column of that name."""
+        first = self.keys[:1]
+        asked = self._entries.aligned(wanted.select(*first).distinct().select(self._hash, *first))
+        found = self._unpacked(self._last_entries(self._candidates(asked)))
+        return join_null_safe(found, asked.select(*first), first, "semi")
+
+    def merge(self, incoming: DataFrame, batch: int | None = None) -> DataFrame:
         """Upsert ``incoming``, which has one row per key, and return the changes.
 
         These are the table's columns and a ``sign``: 1 for a row that came and -1 for one that
         went. A stream ``batch`` that was merged already changes nothing and returns its changes
-        again, so tables derived from them can catch up after a crash. If ``incoming`` is an
-        aggregate, its ``source`` is a cheaper place to read the keys from.
+        again, so tables derived from them can catch up after a crash.
         """
         commit = self._entries.last_commit()
         if len(commit.folders) >= self.compact_after and not commit.includes(batch):
             self.compact()
 
         before, new = F.col("before"), F.col("incoming")
-        offered = incoming.select(*self.keys, self._packed().alias("incoming"))
+        offered = self._offered(incoming, "incoming")
         if commit.folders:
-            stored = self._candidates((incoming if source is None else source).select(*self.keys))
             paired = (
-                union_all([offered, stored.drop("before")])
-                .groupBy(*self.keys)
+                union_all([offered, self._candidates(offered).drop("before")])
+                .groupBy(_HASH, *self.keys)
                 .agg(
                     F.max_by("after", VERSION).alias("before"),
                     F.first(new, ignorenulls=True).alias("incoming"),
@@ -104,7 +93,7 @@ class KeyedTable:
             paired = offered.withColumn("before", F.lit(None).cast(self._values))
 
         after = F.when(before.isNull(), new).otherwise(self.combine(before, new).cast(self._values))
-        merged = paired.select(*self.keys, "before", after.alias("after")).withColumn(
+        merged = paired.select(_HASH, *self.keys, "before", after.alias("after")).withColumn(
             "after", F.when(self.is_live(F.col("after")), F.col("after"))
         )
         changed = evaluated_once(merged).where(~before.eqNullSafe(F.col("after")))
@@ -114,40 +103,36 @@ class KeyedTable:
         """Store ``rows``, one per key, in place of what the table holds, without reading it."""
         if len(self._entries.versions()) >= self.compact_after:
             self.compact()
-        self._entries.append(self._as_entries(rows))
+        self._entries.append(self._without_past(self._offered(rows, "after")))
 
     def compact(self) -> None:
-        """Fold all merges into one copy, sorted so that lookups by time can skip most files."""
-        order = [*self._time_keys, *[key for key in self.keys if key not in self._time_keys]]
-        self._entries.replace(self._as_entries(self.read()).orderBy(*order))
-
-    def _as_entries(self, rows: DataFrame) -> DataFrame:
+        """Fold the merges into one. The oldest copy is rewritten only once they outweigh it."""
+        oldest, *later = self._entries.sizes()
+        keep = int(oldest > sum(later))
+        folded = self._last_entries(self._entries.read_versioned(skip=keep))
+        if not keep:
+            folded = folded.where(F.col("after").isNotNull())
+        self._entries.replace(self._without_past(folded), keep)
+
+    def _offered(self, rows: DataFrame, name: str) -> DataFrame:
+        values = F.struct(*self._values.names).cast(self._values).alias(name)
+        return self._entries.aligned(rows.select(self._hash, *self.keys, values))
+
+    def _without_past(self, rows: DataFrame) -> DataFrame:
         nothing = F.lit(None).cast(self._values).alias("before")
-        return rows.select(*self.keys, nothing, self._packed().alias("after"))
-
-    def _packed(self) -> Column:
-        return F.struct(*self._values.names).cast(self._values)
-
-    def _is_large(self) -> bool:
-        return self._entries.size() > self.large_bytes
+        return rows.select(_HASH, *self.keys, nothing, "after")
 
     def _candidates(self, wanted: DataFrame) -> DataFrame:
-        """At least the entries of the ``wanted`` keys, and as few others as is cheap to arrange."""
+        """At least the entries of the ``wanted`` keys, which are aligned with the buckets."""
         entries = self._entries.read_versioned()
-        if not self._is_large():
-            return entries
-        timed = [name for name in self._time_keys if name in wanted.columns]
-        rows, *earliest = wanted.agg(F.count("*"), *[F.min(n).cast(TEXT) for n in timed]).first()
-        if rows <= self.broadcast_keys:
-            entries = _by_hash(entries, wanted, "semi")
-        for name, text in zip(timed, earliest):
+        for name in set(self._time_keys).intersection(wanted.columns):
             # Increments are mostly recent, and this bound reaches the Parquet statistics.
-            bound = F.lit(text).cast(entries.schema[name].dataType)
-            entries = entries.where(F.col(name).isNull() | (F.col(name) >= bound))
-        return entries
+            earliest = wanted.agg(F.min(name)).scalar()
+            entries = entries.where(F.col(name).isNull() | (F.col(name) >= earliest))
+        return entries.join(wanted.select(_HASH).hint("shuffle_hash"), _HASH, "semi")
 
     def _last_entries(self, entries: DataFrame) -> DataFrame:
-        return entries.groupBy(*self.keys).agg(F.max_by("after", VERSION).alias("after"))
+        return entries.groupBy(_HASH, *self.keys).agg(F.max_by("after", VERSION).alias("after"))
 
     def _unpacked(self, entries: DataFrame) -> DataFrame:
         return entries.where(F.col("after").isNotNull()).select(*self.keys, "after.*")
@@ -179,12 +164,4 @@ class TotalsTable(KeyedTable):
             F.sum(F.col("sign") * or_zero(value.name).cast(value.dataType)).alias(value.name)
             for value in self._values
         ]
-        return self.merge(changes.groupBy(*self.keys).agg(*sums), batch, source=changes)
-
-
-def _by_hash(entries: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join on the hash of ``keys``, which the caller has counted and found few."""
-    key_hash = F.xxhash64(*keys.columns)
-    same_types = keys.to(entries.select(*keys.columns).schema)
-    hashes = F.broadcast(same_types.select(key_hash.alias("_hash")))
-    return entries.join(hashes, key_hash == F.col("_hash"), how)
+        return self.merge(changes.groupBy(*self.keys).agg(*sums), batch)

@@ -11,27 +11,35 @@ from __future__ import annotations
 import json
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from scoremill.operators.frames import column_named, local_table
+from scoremill.operators.frames import column_named, local_table, union_all
+from scoremill.operators.sieve import sieve
+from scoremill.operators.skew import spread_join
 from scoremill.schemas import RUN_DATE, TEXT
+from scoremill.session import shuffle_width
 from scoremill.sources.files import FileStore
 
 VERSION = "_version"
+# A union of bucketed tables stays bucketed only if their column is renamed on the way into it.
+_BUCKET_KEY = "_bucket_key"
 
 
 @dataclass(frozen=True)
 class Commit:
     """A table's content after one write. ``batch`` is the last stream batch it includes.
 
-    For dates that were derived from another table, ``built_from`` has that table's commit number.
+    For dates that were derived from other rows, ``built_from`` has the edition of those: their
+    table's commit number, or a checksum.
     """
 
     number: int = 0
@@ -39,6 +47,7 @@ class Commit:
     folders: list[str] = field(default_factory=list)
     batch: int | None = None
     built_from: dict[str, int] = field(default_factory=dict)
+    buckets: int | None = None
 
     def includes(self, batch: int | None) -> bool:
         """Whether ``batch`` is being delivered again after a restart."""
@@ -86,17 +95,17 @@ class StoredTable:
         writes = {folder.split("/")[0] for folder in self.last_commit().folders}
         return sorted(write.removeprefix(f"{VERSION}=") for write in writes)
 
-    def size(self) -> int:
-        """The bytes in the table's current files."""
-        return sum(self._files.size(f"{self.path}/{name}") for name in self.last_commit().folders)
+    def sizes(self) -> list[int]:
+        """The bytes in each of the table's current folders."""
+        return [self._files.size(f"{self.path}/{name}") for name in self.last_commit().folders]
 
     def read(self) -> DataFrame:
         return self.read_versioned().drop(VERSION)
 
-    def read_versioned(self) -> DataFrame:
-        """All rows, with a ``_version`` that sorts in the order of the writes."""
+    def read_versioned(self, skip: int = 0) -> DataFrame:
+        """The rows after the first ``skip`` folders, with a ``_version`` in the order of writes."""
         commit = self.last_commit()
-        return self._scan(commit, commit.folders)
+        return self._scan(commit, commit.folders[skip:])
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored. New columns widen the table.
@@ -113,10 +122,10 @@ class StoredTable:
         added = [folder for folder in commit.folders if folder.startswith(prefix)]
         return self._scan(commit, added).drop(VERSION)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
+    def replace(self, rows: DataFrame, keep: int = 0) -> None:
+        """Make ``rows`` the whole table, or all of it after its first ``keep`` folders."""
         before = self.last_commit()
-        self._commit(before, rows, self._write(before, rows))
+        self._commit(before, rows, before.folders[:keep] + self._write(before, rows))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer reads, which a retention policy may remove."""
@@ -132,6 +141,9 @@ class StoredTable:
                 unused += sorted(dates.difference(commit.folders))
         return [f"{self.path}/{folder}" for folder in unused]
 
+    def _buckets(self, commit: Commit) -> int | None:
+        return commit.buckets
+
     def _commit_path(self, number: int) -> str:
         return f"{self.path}/_commits/{number:010d}.json"
 
@@ -172,6 +184,7 @@ class StoredTable:
             folders=folders,
             batch=before.batch if batch is None else batch,
             built_from=built_from or {},
+            buckets=self._buckets(before),
         )
         draft = f"{self.path}/_commits/_{uuid4().hex}"
         self._files.write_text(draft, json.dumps(asdict(commit)))
@@ -179,6 +192,64 @@ class StoredTable:
         return commit
 
 
+class BucketedTable(StoredTable):
+    """A stored table in Spark's bucketed layout: joins and aggregates on ``column`` move no row.
+
+    The column is a 64-bit integer. The first write fixes the number of buckets, by default to that
+    of the shuffle partitions.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, column: str, buckets: int | None
+    ):
+        super().__init__(spark, path, schema, compact_after=float("inf"))
+        self._column, self._first_buckets = column, buckets
+        self._opened: dict[str, DataFrame] = {}
+
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """``rows`` partitioned like the table."""
+        return rows.repartition(self._buckets(self.last_commit()), self._column)
+
+    def _buckets(self, commit: Commit) -> int:
+        return commit.buckets or self._first_buckets or shuffle_width(self.spark)
+
+    def _scan(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return super()._scan(commit, folders)
+        self._opened = {name: rows for name, rows in self._opened.items() if name in commit.folders}
+        for folder in set(folders).difference(self._opened):
+            self._opened[folder] = self._open(commit, folder)
+        return union_all(self._opened[folder] for folder in folders)
+
+    def _open(self, commit: Commit, folder: str) -> DataFrame:
+        others = StructType([own for own in self._schema(commit) if own.name != self._column])
+        with self._catalog_name() as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({_BUCKET_KEY} BIGINT, {others.toDDL()}) USING parquet "
+                f"CLUSTERED BY ({_BUCKET_KEY}) INTO {commit.buckets} BUCKETS LOCATION :path",
+                {"path": self._files.qualified(f"{self.path}/{folder}")},
+            )
+            rows = self.spark.table(name).withColumnRenamed(_BUCKET_KEY, self._column)
+            return rows.withColumn(VERSION, F.lit(folder.removeprefix(f"{VERSION}=")))
+
+    def _write(self, before: Commit, rows: DataFrame) -> list[str]:
+        folder, buckets = _next_folder(before), self._buckets(before)
+        stored = rows.withColumnRenamed(self._column, _BUCKET_KEY)
+        writer = stored.write.bucketBy(buckets, _BUCKET_KEY)
+        with self._catalog_name() as name:
+            writer.saveAsTable(name, "parquet", path=self._files.qualified(f"{self.path}/{folder}"))
+        return [folder]
+
+    @contextmanager
+    def _catalog_name(self) -> Iterator[str]:
+        """Only catalogued tables have buckets. Dropping an external one keeps its files."""
+        name = f"scoremill_{uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 class DatedTable(StoredTable):
     """A stored table partitioned by a date, in which single dates can be read and replaced."""
 
@@ -211,12 +282,15 @@ class DatedTable(StoredTable):
         return {day for day, number in last_writes.items() if built_from.get(str(day), 0) >= number}
 
     def replace_dates(
-        self, rows: DataFrame, dates: Collection[date] | None = None, source_commit: int = 0
+        self,
+        rows: DataFrame,
+        dates: Collection[date] | None = None,
+        built_from: int | Mapping[date, int] = 0,
     ) -> set[date]:
         """Make ``rows`` the content of ``dates``, by default of their own; return the latter.
 
-        A listed date without rows becomes empty. Other dates keep their files. ``source_commit``
-        is the commit of the table that ``rows`` derive from, for ``dates_in_step_with``.
+        A listed date without rows becomes empty. Other dates keep their files. ``built_from`` is
+        the edition of what ``rows`` derive from, as in ``Commit``, for all dates or for each.
         """
         if dates is None or len(dates) > 1:
             # This gathers a small date into one file and splits a large one over many tasks.
@@ -228,8 +302,10 @@ class DatedTable(StoredTable):
         if strays := filled - replaced:
             raise ValueError(f"rows of {min(strays)} are outside the dates being replaced")
         kept = [folder for folder in before.folders if _date_of(folder) not in replaced]
-        built_from = before.built_from | dict.fromkeys(map(str, sorted(replaced)), source_commit)
-        self._commit(before, rows, kept + written, built_from=built_from)
+        if isinstance(built_from, int):
+            built_from = dict.fromkeys(replaced, built_from)
+        recorded = before.built_from | {str(day): built_from[day] for day in sorted(replaced)}
+        self._commit(before, rows, kept + written, built_from=recorded)
         return filled
 
     def _compact(self, commit: Commit) -> bool:
@@ -246,6 +322,35 @@ class DatedTable(StoredTable):
         return [f"{folder}/{name}" for name in self._files.names(target)]
 
 
+class PatchedTable(DatedTable):
+    """A dated table in which appended rows replace all earlier rows of their ``key`` and date.
+
+    So changing a few keys writes only their rows. A date's patches are folded into it once enough
+    have piled up, and until then readers shuffle only the rows of the patched keys.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str):
+        super().__init__(spark, path, schema, sorted_by=[key])
+        self.compact_after = 16
+        self._keys = [key, self._dated_by]
+
+    def patch(self, rows: DataFrame) -> None:
+        self.append(rows.hint("rebalance", self._dated_by))
+
+    def _scan(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
+        oldest = {_date_of(folder): folder for folder in sorted(folders, reverse=True)}
+        rows, patches = super()._scan(commit, folders), set(folders).difference(oldest.values())
+        if not patches:
+            return rows
+        suspects, others = sieve(rows, super()._scan(commit, sorted(patches)).select(*self._keys))
+        suspects = suspects.withColumn("_key", F.struct(*self._keys))
+        newest = suspects.groupBy("_key").agg(
+            F.max(VERSION).alias("_newest"), F.count("*").alias("_rows")
+        )
+        current = spread_join(suspects, newest, "_key", newest, "_rows")
+        return others.union(current.where(F.col(VERSION) == F.col("_newest")).select(rows.columns))
+
+
 def _version_prefix(number: int) -> str:
     return f"{VERSION}={number:010d}-"
 

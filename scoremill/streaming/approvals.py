@@ -46,6 +46,7 @@ class ApprovalKpis(StreamJob):
             self.path("totals"),
             {RUN_DATE: DATE, "scorecard_version": TEXT},
             {**counts, "score_sum": INTEGER_TOTAL},
+            buckets=1,
         )
         self._kpis = StoredTable(self.spark, self.path("kpis"), self._current_kpis().schema)
 

@@ -45,7 +45,8 @@ class RunLedger(KeyedTable):
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        super().__init__(warehouse.spark, warehouse.path("run_ledger"), _KEY, _LAST_EVENTS)
+        path = warehouse.path("run_ledger")
+        super().__init__(warehouse.spark, path, _KEY, _LAST_EVENTS, buckets=1)
 
     def combine(self, stored: Column, incoming: Column) -> Column:
         return F.struct(*[F.greatest(stored[kind], incoming[kind]) for kind in _EVENT_FIELDS])

@@ -6,14 +6,16 @@ import contextlib
 import csv
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, date, datetime
+from itertools import takewhile
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from scoremill.operators.frames import local_table
-from scoremill.schemas import FEEDS, Feed, FeedTables
+from scoremill.schemas import FEEDS, LOAD_LOG, Feed, FeedTables
 from scoremill.sources.drops import DropFolder
+from scoremill.warehouse.store import Warehouse
 
 DAY = date(2025, 1, 31)
 DAY_BEFORE = date(2025, 1, 30)
@@ -65,6 +67,14 @@ def staging(spark: SparkSession, *deliveries: dict[Feed, list[tuple]]) -> FeedTa
     }
 
 
+def staged_warehouse(warehouse: Warehouse, *deliveries: dict[Feed, list[tuple]]) -> str:
+    """Stage the deliveries, and return the warehouse's folder for jobs to run on."""
+    for feed, rows in staging(warehouse.spark, *deliveries).items():
+        warehouse.staging(feed).append(rows.coalesce(1))
+    Path(warehouse.path(LOAD_LOG.name)).mkdir(exist_ok=True)
+    return warehouse.root
+
+
 def write_drop(folder: Path, day: date = DAY, **files: list[str] | str) -> DropFolder:
     """A drop whose batch id is the folder's name. Lists get the declared header; text is as is."""
     dated = folder / str(day)
@@ -84,6 +94,14 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_inputs(plan: str) -> Iterator[str]:
+    """For each shuffle of a printed plan, the part of the plan below it."""
+    nodes = [(len(line) - len(line.lstrip(" :+-")), line) for line in plan.splitlines()]
+    for at, (depth, line) in enumerate(nodes):
+        if line[depth:].startswith("Exchange"):
+            yield "\n".join(text for _, text in takewhile(lambda n: n[0] > depth, nodes[at + 1 :]))
+
+
 @contextlib.contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     before = spark.conf.get(name)

@@ -14,6 +14,7 @@ from scoremill.functions.parsing import strict_date
 from scoremill.operators.components import connected_components
 from scoremill.operators.frames import evaluated_once, repeat_rows
 from scoremill.operators.running import cover_in_order
+from scoremill.operators.sieve import sieve
 from scoremill.operators.skew import salted, spread_join
 from scoremill.operators.temporal import asof_join, trailing_totals
 from scoremill.quality.redeliveries import correction_log
@@ -107,7 +108,7 @@ def test_covering_in_order_across_the_slices_of_a_hot_key(spark):
 def test_the_correction_log_is_the_same_when_worked_out_in_slices(spark, odd_book):
     staged = StagingTables(spark, odd_book)[APPLICATIONS]
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        log = correction_log(staged, APPLICATIONS, loads_per_task=0)
+        log = correction_log(staged, APPLICATIONS)
     assert_matches_definition(log, "application_correction_log", odd_book)
 
 
@@ -133,3 +134,11 @@ def test_rows_are_repeated_across_block_boundaries(spark):
 def test_a_filter_does_not_parse_a_value_again(spark):
     dates = spark.range(3).select(strict_date(F.col("id").cast("string")).alias("day"))
     assert physical_plan(evaluated_once(dates).where("day > '2024-01-01'")).count("RLIKE") == 1
+
+
+def test_a_sieve_keeps_every_match_and_hardly_anything_else(spark):
+    rows = spark.range(100_000).select(F.nullif("id", F.lit(5)).alias("key"))
+    keys = table(spark, "key int", [(None,), *[(number,) for number in range(0, 20_000, 2)]])
+    likely, others = sieve(rows, keys)
+    assert others.intersect(keys).isEmpty()
+    assert 10_001 <= likely.count() == 100_000 - others.count() < 10_020

@@ -13,9 +13,19 @@ from pyspark.sql.types import StructType
 
 from scoremill.schemas import DATE, INTEGER, TEXT, TRANSACTIONS
 from scoremill.sources.keyed import TotalsTable
-from scoremill.sources.tables import DatedTable, StoredTable
+from scoremill.sources.tables import BucketedTable, DatedTable, PatchedTable, StoredTable
 from scoremill.warehouse.current import transaction_table
-from tests.building import DAY, DAY_AFTER, DAY_BEFORE, delivery, staging, table
+from tests.building import (
+    DAY,
+    DAY_AFTER,
+    DAY_BEFORE,
+    delivery,
+    physical_plan,
+    setting,
+    shuffled_inputs,
+    staging,
+    table,
+)
 from tests.comparing import assert_rows
 
 LAYOUT = "value int, _run_date date"
@@ -82,20 +92,16 @@ def test_many_appends_are_compacted_without_losing_rows_or_progress(spark, wareh
     assert_rows(stored.read(), [(batch, DAY) for batch in range(6)])
 
 
-@pytest.mark.parametrize(
-    ("large_bytes", "broadcast_keys"),
-    [(2**30, 1000), (0, 1000), (0, 0)],
-    ids=["small table", "large table", "large table and increment"],
-)
-def test_totals_agree_with_a_counter_through_merges_and_compaction(
-    spark, warehouse, large_bytes, broadcast_keys
-):
+@pytest.mark.parametrize("bulk", [0, 3000], ids=["small table", "table larger than its merges"])
+def test_totals_agree_with_a_counter_through_merges_and_compaction(spark, warehouse, bulk):
     totals = TotalsTable(spark, warehouse.path("t"), {"key": TEXT, "day": DATE}, {"n": INTEGER})
-    totals.compact_after, totals.large_bytes, totals.broadcast_keys = 3, large_bytes, broadcast_keys
+    totals.compact_after = 3
     draw, expected = random.Random(6), Counter()
     for batch in range(5):
         days = [None, DAY + timedelta(batch // 2), DAY_AFTER] + [date.min] * 3 * (batch == 3)
         rows = [(draw.choice([None, "", "a"]), draw.choice(days), 1, s) for s in (1, 1, -1, -1)]
+        rows += [(str(n), DAY, 1, 1) for n in range(bulk)] if batch == 0 else [("0", DAY, 1, -1)]
+        rows += [("1", DAY, 1, -1)] * (batch == 1)
         before = expected.copy()
         for key, day, _, sign in rows:
             expected[key, day] += sign
@@ -109,6 +115,38 @@ def test_totals_agree_with_a_counter_through_merges_and_compaction(
     assert_rows(found, [(*key, n) for key, n in expected.items() if n and key[0] is None])
 
 
+def test_merges_and_compaction_never_shuffle_stored_rows(spark, warehouse, monkeypatch):
+    purchases = [f"T{n},C1,2025-01-02,5" for n in range(50)]
+    days = [delivery(day, transactions=purchases) for day in (DAY_BEFORE, DAY, DAY_AFTER)]
+    stored, plans, write = transaction_table(warehouse), [], BucketedTable._write
+
+    def recording(entries, before, rows):
+        plans.append(physical_plan(rows))
+        return write(entries, before, rows)
+
+    monkeypatch.setattr(BucketedTable, "_write", recording)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        for day in days:
+            stored.absorb(staging(spark, day)[TRANSACTIONS])
+        stored.compact()
+    assert [plan.count("Bucketed: true") for plan in plans] == [0, 1, 2, 3]
+    assert not any("FileScan" in below for plan in plans for below in shuffled_inputs(plan))
+    assert stored.read().count() == 50
+
+
+def test_patches_replace_their_keys_until_they_are_folded_in(spark, warehouse):
+    layout = "key string, value int, _run_date date"
+    stored = PatchedTable(spark, warehouse.path("patched"), StructType.fromDDL(layout), "key")
+    stored.compact_after = 3
+    others = [("a", 0, DAY_BEFORE), ("b", 0, DAY), ("b", 0, DAY)]
+    stored.replace_dates(table(spark, layout, [*others, ("a", 0, DAY), (None, 0, DAY)]))
+    for copies in (3, 1, 2):
+        patch = [("a", copies, DAY), (None, copies, DAY)] * copies
+        stored.patch(table(spark, layout, patch))
+        assert_rows(stored.read(), others + patch)
+    assert len(stored.last_commit().folders) == 3
+
+
 def test_current_transactions_ignore_order_repeats_and_failed_merges(spark, warehouse):
     later = delivery(DAY, transactions=["T1,C2,,", "T2,C1,2025-01-02,5"])
     earlier = delivery(DAY_BEFORE, transactions=["T1,C1,2025-01-01,9"])
