@@ -27,8 +27,8 @@ def amount_owed() -> Column:
     return F.greatest(money_total("spend") - money_total("paid"), F.lit(0))
 
 
-def dated_movements(purchases: DataFrame, payments: DataFrame) -> DataFrame:
-    """The records with an account, an ``activity_date`` and an amount: ``spend`` or ``paid``."""
+def priced_movements(purchases: DataFrame, payments: DataFrame) -> DataFrame:
+    """The records with an account and an amount: ``activity_date``, ``spend`` and ``paid``."""
     movements = union_all(
         rows.select(
             "account_id", F.col(feed.event_date).alias("activity_date"), F.col("amount").alias(name)
@@ -37,7 +37,7 @@ def dated_movements(purchases: DataFrame, payments: DataFrame) -> DataFrame:
     )
     return (
         evaluated_once(movements)
-        .dropna(subset=["account_id", "activity_date"])
+        .dropna(subset="account_id")
         .dropna(subset=["spend", "paid"], how="all")
     )
 
@@ -49,7 +49,8 @@ def daily_balances(purchases: DataFrame, payments: DataFrame, window_days: int =
     """
     keys = ["account_id", "activity_date"]
     daily = (
-        dated_movements(purchases, payments)
+        priced_movements(purchases, payments)
+        .dropna(subset="activity_date")
         .groupBy(*keys)
         .agg(*[money_total(F.sum(name)).alias(name) for name in ("spend", "paid")])
     )

@@ -7,14 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoremill.accounts.balances import dated_movements, purchases_and_payments
+from scoremill.accounts.balances import priced_movements, purchases_and_payments
 from scoremill.functions.calendar import month_start
 from scoremill.functions.ratios import fraction, money_total
 from scoremill.operators.frames import union_all
-from scoremill.schemas import PAYMENTS, PRODUCT_LOOKUP, REAL, RUN_DATE, TRANSACTIONS
+from scoremill.schemas import ACCOUNTS, PAYMENTS, PRODUCT_LOOKUP, REAL, RUN_DATE, TRANSACTIONS
+from scoremill.session import materialize
 from scoremill.sources.inputs import StagingTables, read_lookup
 from scoremill.warehouse.lookups import look_up
-from scoremill.warehouse.outcomes import booked
+from scoremill.warehouse.outcomes import booked_accounts
 
 _DAYS_PER_YEAR = 365
 
@@ -22,20 +23,24 @@ _DAYS_PER_YEAR = 365
 def monthly_balances(movements: DataFrame, first: date | None, last: date | None) -> DataFrame:
     """Each account's months, idle ones too, from its first movement through the month of ``last``.
 
-    Movements dated before the month of ``first`` are brought forward into its opening balance,
-    and those after the last month are not due yet, so a stray date cannot add centuries of
-    statements. ``balance_days`` adds up the balance at the end of every day of the month.
+    Movements dated before the month of ``first`` are brought forward into its opening balance, so
+    a stray date cannot add centuries of statements. Those without a date or after the last month
+    are in no balance, and the last statement shows them as ``unplaced_spend`` and
+    ``unplaced_paid``. ``balance_days`` adds up the balance at the end of every day of the month.
     """
     day, month = F.col("activity_date"), F.col("statement_month")
     first_month, last_month = month_start(F.lit(first)), month_start(F.lit(last))
     net = money_total("spend") - money_total("paid")
     days_held = F.datediff(F.last_day(day), day) + 1
     in_month = {"spend": F.col("spend"), "paid": F.col("paid"), "net_days": net * days_held}
-    sums = {name: F.sum(F.when(day >= first_month, value)) for name, value in in_month.items()}
-    active = (
-        movements.where(month_start(day) <= last_month)
-        .groupBy("account_id", F.greatest(month_start(day), first_month).alias("active_month"))
-        .agg(F.sum(net).alias("net"), *[total.alias(name) for name, total in sums.items()])
+    placed = (month_start(day) <= last_month).eqNullSafe(True)
+    amounts = {name: F.when(placed & (day >= first_month), x) for name, x in in_month.items()}
+    unplaced = {f"unplaced_{name}": F.when(~placed, F.col(name)) for name in ("spend", "paid")}
+    amounts |= unplaced
+    active_month = F.when(placed, F.greatest(month_start(day), first_month)).otherwise(last_month)
+    active = movements.groupBy("account_id", active_month.alias("active_month")).agg(
+        F.sum(F.when(placed, net)).alias("net"),
+        *[F.sum(amount).alias(name) for name, amount in amounts.items()],
     )
 
     by_month = Window.partitionBy("account_id").orderBy("active_month")
@@ -48,7 +53,7 @@ def monthly_balances(movements: DataFrame, first: date | None, last: date | None
     months = spells.withColumn("idle", F.explode(F.sequence(F.lit(0), F.col("months") - 1))).select(
         "account_id",
         F.add_months("active_month", "idle").alias("statement_month"),
-        *[money_total(F.when(F.col("idle") == 0, F.col(name))).alias(name) for name in in_month],
+        *[money_total(F.when(F.col("idle") == 0, F.col(name))).alias(name) for name in amounts],
         "closing_balance",
     )
     opening = money_total(F.col("closing_balance") - net)
@@ -60,6 +65,7 @@ def monthly_balances(movements: DataFrame, first: date | None, last: date | None
         "paid",
         "closing_balance",
         (opening * F.day(F.last_day(month)) + F.col("net_days")).alias("balance_days"),
+        *unplaced,
     )
 
 
@@ -80,10 +86,14 @@ def priced(balances: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each booked account's monthly balances, interest and breaches of its product's limit."""
+    """Each booked account's balances, interest and limit breaches per month since it opened."""
     staged, owner = StagingTables(spark, data_dir), ["scorecard_version", "product"]
-    run_dates = union_all(staged[feed].select(RUN_DATE) for feed in (TRANSACTIONS, PAYMENTS))
+    feeds = (ACCOUNTS, TRANSACTIONS, PAYMENTS)
+    run_dates = union_all(staged[feed].select(RUN_DATE) for feed in feeds)
     span = run_dates.agg(F.min(RUN_DATE), F.max(RUN_DATE)).first()
-    balances = monthly_balances(dated_movements(*purchases_and_payments(spark, data_dir)), *span)
-    owned = booked(balances, staged, owner).select(*owner, *balances.columns)
+    accounts = materialize(booked_accounts(staged, owner))
+    openings = accounts.select("account_id", F.col("opened_on").alias("activity_date"))
+    movements = priced_movements(*purchases_and_payments(spark, data_dir))
+    balances = monthly_balances(union_all([movements, openings]), *span)
+    owned = balances.join(accounts, "account_id").select(*owner, *balances.columns)
     return priced(owned, read_lookup(spark, data_dir, PRODUCT_LOOKUP))

@@ -78,13 +78,9 @@ def survival_curves(lives: DataFrame) -> DataFrame:
     )
 
 
-def monthly_moves(staged: FeedTables) -> DataFrame:
-    """``accounts`` per version, ``roll_month``, ``from_state`` and ``to_state``.
-
-    The month after the last one observed holds the closing book, with a null ``to_state``.
-    Spells between snapshots are counted before they are expanded into months, so the work does
-    not grow with accounts times months.
-    """
+def state_spells(staged: FeedTables) -> DataFrame:
+    """Per account and ``month`` with a snapshot: its closing ``state``, the ``length`` in months
+    for which that stands, and the ``next_state``, null if it stands through the last month."""
     month_ends = (
         account_snapshots(staged)
         .groupBy("account_id", month_start(RUN_DATE).alias("month"))
@@ -97,13 +93,22 @@ def monthly_moves(staged: FeedTables) -> DataFrame:
     )
     unobserved = F.add_months(month_start(last_run_date(staged[DELINQUENCY])), 1)
     length = F.months_between(F.coalesce("next_month", unobserved), "month").cast("int")
+    return spells.withColumn("length", length).drop("next_month")
+
+
+def monthly_moves(staged: FeedTables) -> DataFrame:
+    """``accounts`` per version, ``roll_month``, ``from_state`` and ``to_state``.
+
+    The month after the last one observed holds the closing book, with a null ``to_state``.
+    Spells between snapshots are counted before they are expanded into months, so the work does
+    not grow with accounts times months.
+    """
     stays = F.col("step") < F.col("length")
     to_state = F.when(stays, F.col("state")).otherwise(F.col("next_state"))
     return (
-        booked(spells, staged, ["scorecard_version"])
-        .groupBy("scorecard_version", "month", "state", "next_month", "next_state")
+        booked(state_spells(staged), staged, ["scorecard_version"])
+        .groupBy("scorecard_version", "month", "state", "length", "next_state")
         .count()
-        .withColumn("length", length)
         .withColumn("step", F.explode(F.sequence(F.lit(1), "length")))
         .groupBy(
             "scorecard_version",

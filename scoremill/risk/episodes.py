@@ -14,7 +14,7 @@ from scoremill.schemas import DELINQUENCY, INTEGER, RUN_DATE
 from scoremill.sources.inputs import StagingTables
 from scoremill.warehouse.current import last_run_date
 from scoremill.warehouse.history import account_snapshots
-from scoremill.warehouse.outcomes import booked
+from scoremill.warehouse.outcomes import booked_accounts
 
 
 def episodes(snapshots: DataFrame) -> DataFrame:
@@ -41,10 +41,14 @@ def episodes(snapshots: DataFrame) -> DataFrame:
 
 
 def arrears_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every lapse of a booked account into arrears: how deep, how long, and whether it cured."""
+    """Every lapse of an account into arrears: how deep, how long, and whether it cured.
+
+    The scorecard version is null for an account that cannot be traced to an application.
+    """
     staged = StagingTables(spark, data_dir)
     end = F.coalesce("cured_on", last_run_date(staged[DELINQUENCY]))
     rows = episodes(account_snapshots(staged)).withColumn(
         "days_in_arrears", F.datediff(end, "started_on").cast(INTEGER)
     )
-    return booked(rows, staged, ["scorecard_version"]).select("scorecard_version", *rows.columns)
+    versions = booked_accounts(staged, ["scorecard_version"])
+    return rows.join(versions, "account_id", "left").select("scorecard_version", *rows.columns)

@@ -13,7 +13,7 @@ from scoremill.risk.arrears import STATES, arrears_state, monthly_moves
 from scoremill.schemas import DELINQUENCY, INTEGER, REAL, FeedTables
 from scoremill.sources.inputs import StagingTables
 from scoremill.warehouse.current import current
-from scoremill.warehouse.outcomes import booked
+from scoremill.warehouse.outcomes import booked_accounts
 
 
 def markov_chains(moves: DataFrame) -> DataFrame:
@@ -81,16 +81,15 @@ def default_chances(chains: DataFrame, months: int = 12) -> DataFrame:
 def expected_loss(staged: FeedTables, loss_given_default: float, months: int = 12) -> DataFrame:
     """Per version and latest arrears state: what is owed, and how much of it is likely to be lost.
 
-    Accounts in credit owe nothing. The loss is null for a version that has no moves to go by.
+    Every booked account counts, as current if it has no snapshot yet. Accounts in credit owe
+    nothing. The loss is null for a version that has no moves to go by.
     """
-    states = current(staged[DELINQUENCY], DELINQUENCY).withColumn("state", arrears_state())
-    accounts = states.join(spend_and_payments(staged), "account_id", "left").select(
-        "account_id", "state", amount_owed().alias("owed")
-    )
     book = (
-        booked(accounts, staged, ["scorecard_version"])
-        .groupBy("scorecard_version", "state")
-        .agg(F.count("*").alias("accounts"), money_total(F.sum("owed")).alias("exposure"))
+        booked_accounts(staged, ["scorecard_version"])
+        .join(current(staged[DELINQUENCY], DELINQUENCY), "account_id", "left")
+        .join(spend_and_payments(staged), "account_id", "left")
+        .groupBy("scorecard_version", arrears_state().alias("state"))
+        .agg(F.count("*").alias("accounts"), money_total(F.sum(amount_owed())).alias("exposure"))
     )
     chances = default_chances(markov_chains(monthly_moves(staged)), months)
     loss = F.col("exposure") * F.col("default_probability") * loss_given_default

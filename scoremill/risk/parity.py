@@ -19,12 +19,14 @@ def parity(
     applications: DataFrame,
     characteristics: Sequence[str] = ("segment", "channel"),
     min_applications: int = 30,
+    min_reference_share: float = 0.05,
 ) -> DataFrame:
     """Each group's approval rate under each scorecard, against two yardsticks.
 
-    ``impact_ratio`` divides it by the best rate among groups of at least ``min_applications``;
-    such a group is ``flagged`` below four fifths. ``expected_rate`` is what the group would get if
-    only its score bands mattered, which shows how much of a gap the scores explain.
+    ``impact_ratio`` divides it by the best rate among the groups that have ``min_applications``
+    and ``min_reference_share`` of all, so a stray code never sets the yardstick. Any group with
+    ``min_applications`` is ``flagged`` below four fifths. ``expected_rate`` is what the group would
+    get if only its score bands mattered, which shows how much of a gap the scores explain.
     """
     version = ["scorecard_version", "characteristic"]
     banded = (
@@ -44,9 +46,12 @@ def parity(
         )
     )
     rate, is_large = F.col("approval_rate"), F.col("applications") >= min_applications
-    best_rate = F.max(F.when(is_large, rate)).over(Window.partitionBy(*version))
-    return groups.withColumn("impact_ratio", fraction(rate, best_rate)).withColumn(
-        "flagged", (is_large & (F.col("impact_ratio") < 0.8)).eqNullSafe(True)
+    peers = Window.partitionBy(*version)
+    is_reference = is_large & (F.col("share") >= min_reference_share)
+    return (
+        groups.withColumn("share", F.col("applications") / F.sum("applications").over(peers))
+        .withColumn("impact_ratio", fraction(rate, F.max(F.when(is_reference, rate)).over(peers)))
+        .withColumn("flagged", (is_large & (F.col("impact_ratio") < 0.8)).eqNullSafe(True))
     )
 
 

@@ -15,5 +15,5 @@ SELECT scorecard_version, account_id,
           (least(max(days_past_due) // 30, 3) * 30)::VARCHAR) AS worst_state,
        ifnull(cured_on, (SELECT max(_run_date) FROM stg_delinquency)) - started_on
            AS days_in_arrears
-FROM lapses JOIN {{booked_accounts}} USING (account_id)
+FROM lapses LEFT JOIN {{booked_accounts}} USING (account_id)
 GROUP BY scorecard_version, account_id, cured_on

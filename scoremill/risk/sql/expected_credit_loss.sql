@@ -13,8 +13,13 @@ movements AS (
     UNION ALL SELECT account_id, -amount FROM {{current_payments}}
 ),
 closing AS (
-    SELECT account_id, [scorecard_version] AS v, state, greatest(sum(amount), 0) AS owed
-    FROM {{month_end_states}} LEFT JOIN movements USING (account_id) WHERE is_last GROUP BY ALL
+    SELECT account_id, [scorecard_version] AS v, ifnull(last_state, 'current') AS state,
+           greatest(sum(amount), 0) AS owed
+    FROM {{booked_accounts}}
+    LEFT JOIN (SELECT account_id, state AS last_state FROM {{month_end_states}} WHERE is_last)
+        USING (account_id)
+    LEFT JOIN movements USING (account_id)
+    GROUP BY ALL
 )
 SELECT v[1] AS scorecard_version, state, count(*) AS accounts,
        sum(owed)::DECIMAL(28, 2) AS exposure, risk AS default_probability,

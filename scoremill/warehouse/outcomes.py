@@ -40,6 +40,11 @@ def with_application(rows: DataFrame, staged: FeedTables, columns: Sequence[str]
     return spread_join(rows, owners, "application_id", gauge=staged[ACCOUNTS])
 
 
+def booked_accounts(staged: FeedTables, columns: Sequence[str]) -> DataFrame:
+    """The ``account_owners`` whose application exists, with ``columns`` of that application."""
+    return with_application(account_owners(staged), staged, columns)
+
+
 def booked(rows: DataFrame, staged: FeedTables, columns: Sequence[str]) -> DataFrame:
     """Like ``with_application``, for rows that know only their ``account_id``, a few for each."""
     return with_application(rows.join(account_owners(staged), "account_id"), staged, columns)

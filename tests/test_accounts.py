@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
-from scoremill.accounts.balances import dated_movements
+from scoremill.accounts.balances import priced_movements
 from scoremill.accounts.statements import monthly_balances, priced
 from scoremill.quality.reconciliation import booked_twice, control_totals
 from scoremill.risk.episodes import episodes
@@ -22,14 +22,14 @@ from tests.comparing import assert_rows
 def test_statements_bring_old_movements_forward_and_cover_idle_months(spark):
     purchases = ["T1,C1,0001-01-01,100", "T2,C1,2025-01-31,50", "T3,C1,9999-12-31,7", "T4,C1,,9"]
     staged = staging(spark, delivery(transactions=purchases, payments=["P1,C1,2025-03-02,200"]))
-    movements = dated_movements(*[current(staged[feed], feed) for feed in (TRANSACTIONS, PAYMENTS)])
+    movements = priced_movements(*[current(staged[f], f) for f in (TRANSACTIONS, PAYMENTS)])
     balances = monthly_balances(movements, DAY, date(2025, 3, 1))
     assert_rows(
         balances,
         [
-            ("C1", date(2025, 1, 1), 100, 50, 0, 150, 30 * 100 + 150),
-            ("C1", date(2025, 2, 1), 150, 0, 0, 150, 28 * 150),
-            ("C1", date(2025, 3, 1), 150, 0, 200, -50, 150 - 30 * 50),
+            ("C1", date(2025, 1, 1), 100, 50, 0, 150, 30 * 100 + 150, 0, 0),
+            ("C1", date(2025, 2, 1), 150, 0, 0, 150, 28 * 150, 0, 0),
+            ("C1", date(2025, 3, 1), 150, 0, 200, -50, 150 - 30 * 50, 7 + 9, 0),
         ],
     )
 
