@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.models.training import (
@@ -15,8 +15,7 @@ from scoremill.models.training import (
     with_default_probability,
     with_splits,
 )
-from scoremill.risk.discrimination import discrimination
-from scoremill.risk.histograms import goods_and_bads
+from scoremill.risk.discrimination import compare_predictors
 from scoremill.session import run_together
 from scoremill.sources.inputs import StagingTables
 from scoremill.warehouse.outcomes import outcomes
@@ -39,20 +38,21 @@ def boosted_classifier(seed: int = 42) -> GBTClassifier:
     )
 
 
-def held_out_discrimination(scored: DataFrame) -> DataFrame:
-    """AUC, Gini and KS on the test split, for the model and for the bureau score."""
-    rankings = [
-        # Six decimals leave at most a million distinct values to rank.
-        F.round(-F.col("default_probability"), 6).alias("model"),
-        F.coalesce("score", F.lit(650)).alias("bureau_score"),
-    ]
-    histogram = (
-        scored.where(F.col("split") == "test")
-        .unpivot("defaulted", rankings, "predictor", "score")
-        .groupBy("predictor", "score")
-        .agg(*goods_and_bads())
+def publish_model(
+    warehouse: Warehouse, name: str, model: PipelineModel, scored: DataFrame, **rivals: Column
+) -> None:
+    """Save a model, and in the table ``<name>_evaluation`` its test results next to its rivals'."""
+    predictors = {"model": -F.col("default_probability"), **rivals}
+    held_out = scored.where(F.col("split") == "test")
+    evaluation, _ = run_together(
+        warehouse.spark,
+        [
+            lambda: warehouse.save(f"{name}_evaluation", compare_predictors(held_out, predictors)),
+            lambda: save_model(warehouse, name, model),
+        ],
     )
-    return discrimination(histogram.dropna(), ["predictor"])
+    for result in evaluation.collect():
+        log.info("%s: test AUC of the %s is %s", name, result.predictor, result.auc)
 
 
 def train_and_score(
@@ -67,16 +67,8 @@ def train_and_score(
     scored = with_default_probability(rows, model)
     if model is None:
         log.warning("%s was not fitted: the training rows lack either outcome", name)
-        return scored
-    evaluation, _ = run_together(
-        warehouse.spark,
-        [
-            lambda: warehouse.save(f"{name}_evaluation", held_out_discrimination(scored)),
-            lambda: save_model(warehouse, name, model),
-        ],
-    )
-    for result in evaluation.collect():
-        log.info("%s: test AUC of the %s is %s", name, result.predictor, result.auc)
+    else:
+        publish_model(warehouse, name, model, scored, bureau_score=F.coalesce("score", F.lit(650)))
     return scored
 
 

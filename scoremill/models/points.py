@@ -13,7 +13,7 @@ from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.functions.scores import MAX_SCORE, MIN_SCORE
@@ -55,7 +55,7 @@ class Characteristic:
         return F.coalesce(*bins, F.lit(_OTHER))
 
     def value_of_bin(self, values: dict[str, float]) -> Column:
-        """The entry of ``values`` for a row's bin; a bin unseen in training is neutral."""
+        """The entry of ``values`` for a row's bin. A bin too thin to have one is neutral."""
         table = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
         return F.coalesce(table[self.bin()], F.lit(0))
 
@@ -129,6 +129,7 @@ def fit_scorecard(
 
     A characteristic is kept if its information value is at least ``min_information`` and if, next
     to the others, better evidence still earns more points. If none is left, all get base points.
+    The bin for other and missing values earns points only if it has ``min_bin_share`` of the rows.
     """
     cells = training_cells(training)
     if cells is None:
@@ -140,7 +141,9 @@ def fit_scorecard(
         }
     )
     candidates = [_bin_score(cells, min_bin_share), *_bin_codes(cells, min_bin_share)]
-    bins = evidence(_count_bins(cells, {own.name: own.bin() for own in candidates})).collect()
+    counts = _count_bins(cells, {own.name: own.bin() for own in candidates})
+    reliable = (F.col("bin") != _OTHER) | _has_share(cells, min_bin_share)
+    bins = evidence(counts.where(reliable)).collect()
     information = {row.characteristic: row.information_value for row in bins}
     woe = {name: {r.bin: r.woe for r in bins if r.characteristic == name} for name in information}
 
@@ -198,6 +201,10 @@ def _outcome_sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("goods", "bads")]
 
 
+def _has_share(cells: DataFrame, share: float) -> Column:
+    return F.col("goods") + F.col("bads") >= share * cells.agg(F.sum("weight")).scalar()
+
+
 def _count_bins(cells: DataFrame, bins: dict[str, Column]) -> DataFrame:
     return binned(cells, bins).groupBy("characteristic", "bin").agg(*_outcome_sums())
 
@@ -219,13 +226,8 @@ def _bin_score(cells: DataFrame, min_share: float) -> Characteristic:
 
 def _bin_codes(cells: DataFrame, min_share: float) -> list[Characteristic]:
     """A bin for each code with at least ``min_share`` of the rows, so 1 / ``min_share`` at most."""
-    rows = F.col("goods") + F.col("bads")
-    common = (
-        _count_bins(cells, {name: F.col(name) for name in CODES})
-        .withColumn("share", rows / F.sum(rows).over(Window.partitionBy("characteristic")))
-        .where(F.col("bin").isNotNull() & (F.col("share") >= min_share))
-        .collect()
-    )
+    counts = _count_bins(cells, {name: F.col(name) for name in CODES})
+    common = counts.where(F.col("bin").isNotNull() & _has_share(cells, min_share)).collect()
     return [
         Characteristic(name, codes=sorted(r.bin for r in common if r.characteristic == name))
         for name in CODES

@@ -21,7 +21,6 @@ BEHAVIOUR = ["purchases", "avg_purchase", "paid"]
 STANDARDISED = [f"{name}_z" for name in BEHAVIOUR]
 
 _POINTS_PER_TASK = 50_000
-_STEPS_PER_DEVIATION = 20
 
 
 def account_behaviour(purchases: DataFrame, payments: DataFrame) -> DataFrame:
@@ -45,16 +44,12 @@ def account_behaviour(purchases: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def segment_accounts(
-    behaviour: DataFrame,
-    segments: int = 4,
-    restarts: int = 6,
-    seed: int = 42,
-    exact_up_to: int = _POINTS_PER_TASK,
+    behaviour: DataFrame, segments: int = 4, restarts: int = 6, seed: int = 42
 ) -> DataFrame:
     """Add the ``STANDARDISED`` logarithms of the ``BEHAVIOUR`` columns, and a ``cluster`` of them.
 
     The best of several ``restarts`` is kept, and its clusters are numbered from the fewest
-    purchases up. Centres for more than ``exact_up_to`` accounts are fitted on a fine grid.
+    purchases up. Accounts that behave exactly alike are fitted as one weighted point.
     """
     rows = materialize(behaviour)
     logs = [F.log1p(name) for name in BEHAVIOUR]
@@ -69,7 +64,7 @@ def segment_accounts(
     )
     if not accounts:
         return points.withColumn("cluster", F.lit(None).cast(INTEGER))
-    cells = _weighted_points(points, on_grid=accounts > exact_up_to)
+    cells = materialize(points.groupBy(*STANDARDISED).count())
     return points.withColumn("cluster", _nearest(_fit_centres(cells, segments, restarts, seed)))
 
 
@@ -79,18 +74,6 @@ def cluster_profiles(clustered: DataFrame) -> DataFrame:
     return clustered.groupBy("cluster").agg(F.count("*").alias("accounts"), *means)
 
 
-def _weighted_points(points: DataFrame, on_grid: bool) -> DataFrame:
-    """The distinct points, each with the ``count`` of its accounts.
-
-    A large book is first snapped to a fine grid. Every account still counts, but the iterations
-    then run over cells, whose number hardly grows with the book.
-    """
-    position = [F.col(name) for name in STANDARDISED]
-    if on_grid:
-        position = [F.rint(x * _STEPS_PER_DEVIATION) / _STEPS_PER_DEVIATION for x in position]
-    return materialize(points.select(*position).toDF(*STANDARDISED).groupBy(*STANDARDISED).count())
-
-
 def _fit_centres(cells: DataFrame, segments: int, restarts: int, seed: int) -> list[list[float]]:
     size = cells.count()
     if size <= segments:

@@ -7,25 +7,26 @@ optimisers get these weighted cells, reach the same optimum, and never iterate o
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoremill.operators.frames import join_null_safe
+from scoremill.operators.frames import join_null_safe, local_table
 from scoremill.schemas import CODES, REAL
 from scoremill.session import materialize
 from scoremill.sources.files import FileStore, broadcast_if_small, temporary_folder
 from scoremill.warehouse.store import Warehouse
 
 FEATURES = ["score", *CODES]
-# A model has a weight per code and must fit in one process, so beyond this it is refused.
-MAX_TRAITS = 1_000_000
 
 _CELLS_PER_TASK = 100_000
 _NO_SCORE = "score is missing"
+# The longest vector there can be. The default vocabulary size would drop rare codes unnoticed.
+_EVERY_TRAIT = 2**31 - 1
 
 
 def with_splits(applications: DataFrame, test_days: int = 30) -> DataFrame:
@@ -38,18 +39,18 @@ def with_splits(applications: DataFrame, test_days: int = 30) -> DataFrame:
     return rows.withColumn("split", split)
 
 
-def training_cells(rows: DataFrame) -> DataFrame | None:
+def training_cells(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame | None:
     """The ``weight`` of each combination of features and ``label``; None without both labels.
 
     Cells are laid out by their values, so a fit does not depend on how the input was partitioned.
     """
     label = F.col("defaulted").cast(REAL).alias("label")
-    cells = materialize(rows.groupBy(*FEATURES, label).agg(F.count("*").alias("weight")))
+    cells = materialize(rows.groupBy(*features, label).agg(F.count("*").alias("weight")))
     count, bad_cells = cells.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if bad_cells in (0, count):
         return None
     tasks = math.ceil(count / _CELLS_PER_TASK)
-    return cells.repartition(tasks, *FEATURES).sortWithinPartitions(*FEATURES, "label")
+    return cells.repartition(tasks, *features).sortWithinPartitions(*features, "label")
 
 
 def fit_default_model(rows: DataFrame, classifier: Estimator) -> PipelineModel | None:
@@ -68,17 +69,16 @@ def fit_default_model(rows: DataFrame, classifier: Estimator) -> PipelineModel |
                    array_compact(array({", ".join(traits)})) AS traits
             FROM __THIS__"""
     )
-    seen = describe.transform(cells).select(F.explode("traits")).distinct().take(MAX_TRAITS + 1)
-    if len(seen) > MAX_TRAITS:
-        raise ValueError(f"more than {MAX_TRAITS} distinct codes: a code column holds free text")
-    vocabulary = sorted({_NO_SCORE, *[trait for (trait,) in seen]})
+    seen = describe.transform(cells).select("traits")
+    always = local_table(rows.sparkSession, [([_NO_SCORE],)], seen.schema)
+    indicators = CountVectorizer(inputCol="traits", outputCol="indicators", vocabSize=_EVERY_TRAIT)
     encoding = [
         describe,
-        CountVectorizerModel.from_vocabulary(vocabulary, "traits", "indicators"),
+        indicators.fit(seen.union(always)),
         VectorAssembler(inputCols=["scaled_score", "indicators"], outputCol="features"),
     ]
     fitted = classifier.copy().setWeightCol("weight").fit(PipelineModel(encoding).transform(cells))
-    return PipelineModel([*encoding, _without_summary(fitted, rows.sparkSession)])
+    return PipelineModel([*encoding, without_summary(fitted, rows.sparkSession)])
 
 
 def with_default_probability(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -106,7 +106,7 @@ def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
     return PipelineModel.load(warehouse.latest_edition(f"models/{name}"))
 
 
-def _without_summary(fitted: Model, spark: SparkSession) -> Model:
+def without_summary(fitted: Model, spark: SparkSession) -> Model:
     """A training summary holds the session, which cannot be sent to executors once anything in it
     has used an ``Observation``. Saving and loading a model leaves the summary behind."""
     if not getattr(fitted, "hasSummary", False):

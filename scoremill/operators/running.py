@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoremill.functions.ratios import or_zero
-from scoremill.operators.frames import union_all
+from scoremill.operators.frames import add_up, union_all
 from scoremill.session import materialize
 
 
@@ -35,6 +35,25 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str], value: str) -
     )
 
 
+def with_running_sums(rows: DataFrame, key: str, order: str, columns: Sequence[str]) -> DataFrame:
+    """Each row with ``<column>_so_far`` (itself included) and ``<column>_total`` for its key.
+
+    Keys must not be null, and ``order`` must have no ties.
+    """
+    sliced = _in_slices(rows, key, [order])
+    per_key = Window.partitionBy(key)
+    earlier = per_key.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    marks = add_up(sliced.select(key, "_slice", *columns), [key, "_slice"]).select(
+        key,
+        "_slice",
+        *[or_zero(F.sum(name).over(earlier)).alias(f"{name}_so_far") for name in columns],
+        *[F.sum(name).over(per_key).alias(f"{name}_total") for name in columns],
+    )
+    in_slice = Window.partitionBy(key, "_slice").orderBy(order)
+    sums = {f"{c}_so_far": F.col(f"{c}_so_far") + F.sum(c).over(in_slice) for c in columns}
+    return sliced.join(marks, [key, "_slice"]).withColumns(sums).drop("_slice")
+
+
 def cover_in_order(
     debits: DataFrame, credits: DataFrame, key: str, order: Sequence[str], time: str
 ) -> DataFrame:

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoremill.functions.ratios import fraction
-from scoremill.risk.histograms import booked_histogram, compared_versions
+from scoremill.operators.running import with_running_sums
+from scoremill.risk.histograms import booked_histogram, compared_versions, goods_and_bads
+from scoremill.schemas import REAL
 from scoremill.sources.inputs import StagingTables
 from scoremill.warehouse.outcomes import outcomes
 
@@ -21,14 +23,37 @@ Z_95 = 1.96
 def discrimination(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
     """AUC, Gini and KS per group, from ``goods`` and ``bads`` per ``score`` (higher is safer).
 
-    The AUC is a share of pairs, but a running count gives it without forming any.
+    One task takes a group's histogram, so the scores must be on a scale of bounded length.
     """
     upwards = Window.partitionBy(*by).orderBy("score")
     whole = upwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {
+        f"{name}_{kind}": F.sum(name).over(window)
+        for name in ("goods", "bads")
+        for kind, window in (("so_far", upwards), ("total", whole))
+    }
+    return _from_running_sums(histogram.withColumns(sums), by)
+
+
+def compare_predictors(rows: DataFrame, predictors: Mapping[str, Column]) -> DataFrame:
+    """``discrimination`` of ``defaulted`` by predictors with any number of distinct values."""
+    scores = [value.cast(REAL).alias(name) for name, value in predictors.items()]
+    histogram = (
+        rows.unpivot("defaulted", scores, "predictor", "score")
+        .groupBy("predictor", "score")
+        .agg(*goods_and_bads())
+        .dropna()
+    )
+    summed = with_running_sums(histogram, "predictor", "score", ["goods", "bads"])
+    return _from_running_sums(summed, ["predictor"])
+
+
+def _from_running_sums(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The AUC is a share of pairs, but a running count gives it without forming any."""
     bad_share, good_share = (
-        fraction(F.sum(name).over(upwards), F.sum(name).over(whole)) for name in ("bads", "goods")
+        fraction(F.col(f"{name}_so_far"), F.col(f"{name}_total")) for name in ("bads", "goods")
     )
-    bads_beaten = F.sum("bads").over(upwards) - F.col("bads") / 2
+    bads_beaten = F.col("bads_so_far") - F.col("bads") / 2
     auc = fraction(fraction(F.sum("wins"), F.sum("goods")), F.sum("bads"))
     return (
         histogram.withColumns(

@@ -19,6 +19,7 @@ from scoremill.models.default_risk import (
     logistic_classifier,
     train_and_score,
 )
+from scoremill.models.early_warning import early_warning_scores
 from scoremill.models.points import POINTS_PER_LOG_ODDS, Scorecard, fit_scorecard, with_cutoff
 from scoremill.models.rejects import infer_rejects
 from scoremill.models.segments import account_behaviour, cluster_profiles, segment_accounts
@@ -28,10 +29,11 @@ from scoremill.models.training import (
     with_default_probability,
     with_splits,
 )
+from scoremill.risk.discrimination import compare_predictors
 from scoremill.schemas import CODES
 from scoremill.session import materialize
 from scoremill.warehouse.outcomes import application_outcomes
-from tests.building import table
+from tests.building import setting, table
 from tests.comparing import assert_matches_definition, assert_rows, auc, defined_rows
 
 
@@ -112,7 +114,7 @@ def test_the_boosted_model_keeps_up_with_the_bureau_score(spark, request, wareho
 
     assert set(rows["split"]) == {"train", "test"}
     assert rows["default_probability"].between(0, 1).all()
-    assert reported == pytest.approx(aucs("test"), abs=1e-4)
+    assert reported == pytest.approx(aucs("test"), abs=1e-12)
     for split in ("train", "test") if book_name == "large_book" else ("train",):
         assert aucs(split)["model"] >= aucs(split)["bureau_score"] - 0.02
 
@@ -190,12 +192,12 @@ def least_cost_found(points: np.ndarray) -> float:
     return min(costs)
 
 
-@pytest.mark.parametrize("book_name", ["odd_book", "large_book"], ids=["exact", "on the grid"])
+@pytest.mark.parametrize("book_name", ["odd_book", "large_book"])
 def test_segments_are_a_good_and_repeatable_k_means(spark, request, book_name):
     book = request.getfixturevalue(book_name)
     behaviour = materialize(account_behaviour(*purchases_and_payments(spark, book)))
     assert_matches_definition(behaviour, "account_behaviour", book)
-    rows = segment_accounts(behaviour, exact_up_to=1000).toPandas()
+    rows = segment_accounts(behaviour).toPandas()
     logs = np.log1p(rows[["purchases", "avg_purchase", "paid"]].to_numpy(float))
     points, labels = (logs - logs.mean(axis=0)) / logs.std(axis=0), rows["cluster"].to_numpy()
 
@@ -203,7 +205,7 @@ def test_segments_are_a_good_and_repeatable_k_means(spark, request, book_name):
     assert set(labels) == {0, 1, 2, 3}
     assert (distances.argmin(axis=1) == labels).mean() >= 0.95
     assert distances[np.arange(len(rows)), labels].sum() <= 1.1 * least_cost_found(points)
-    again = segment_accounts(behaviour.repartition(5), exact_up_to=1000)
+    again = segment_accounts(behaviour.repartition(5))
     assert_rows(again.select("account_id", "cluster"), zip(rows["account_id"], labels))
 
 
@@ -212,3 +214,59 @@ def test_few_distinct_accounts_use_fewer_segments(spark):
     behaviour = table(spark, "purchases long, avg_purchase double, paid double", rows)
     clustered = segment_accounts(behaviour)
     assert_rows(cluster_profiles(clustered).select("cluster", "accounts"), [(0, 3), (1, 1)])
+
+
+def test_a_large_book_keeps_close_points_apart(spark):
+    point = F.when(F.col("id") < 3, F.col("id")).otherwise(3 * (F.col("id") % 2))
+    paid = F.get(F.lit([100.0, 100.01, 100.02, 9000.0]), point.cast("int"))
+    behaviour = spark.range(50_004).withColumns(
+        {"purchases": F.lit(1), "avg_purchase": F.lit(5.0), "paid": paid}
+    )
+    assert cluster_profiles(segment_accounts(behaviour)).count() == 4
+
+
+def test_every_code_gets_an_indicator(spark):
+    codes = {name: F.col("id").cast("string") for name in CODES}
+    outcome = {"score": F.lit(700), "defaulted": F.col("id") % 2 == 0}
+    model = fit_default_model(
+        spark.range(90_000).withColumns(codes | outcome), logistic_classifier().setMaxIter(1)
+    )
+    assert model.stages[-1].numFeatures == 3 * 90_000 + 2
+
+
+def test_predictors_are_ranked_exactly_across_tasks(spark):
+    draw = np.random.default_rng(9)
+    rows = pd.DataFrame({"risk": 0.5 + draw.integers(0, 400, 1000) * 1e-12})
+    rows["defaulted"] = draw.random(1000) < rows["risk"].rank(pct=True)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        scored = spark.createDataFrame(pa.Table.from_pandas(rows))
+        (result,) = compare_predictors(scored, {"fine": -F.col("risk")}).collect()
+    assert result.auc == pytest.approx(auc(rows["risk"], rows["defaulted"]), abs=1e-12)
+
+
+def test_a_thin_catch_all_bin_earns_nothing_and_sets_no_reason(spark, population):
+    lucky = population[population["activated"] & ~population["defaulted"]].head(150)
+    rows = pd.concat([population, lucky.assign(segment=None)], ignore_index=True)
+    applications = spark.createDataFrame(pa.Table.from_pandas(rows))
+    card = with_cutoff(fit_scorecard(applications.where("activated")), applications)
+
+    segment = card.characteristics[-1]
+    assert set(segment.points) == {"retail", "student"} and segment.points["retail"] > 0
+    assert card.apply(applications).where("decline_reasons like '%is retail%'").isEmpty()
+
+
+@pytest.mark.parametrize("book_name", ["odd_book", "large_book"])
+def test_early_warnings_see_only_the_past_and_keep_up_with_the_state(
+    spark, request, warehouse, book_name
+):
+    book = request.getfixturevalue(book_name)
+    scored = materialize(early_warning_scores(spark, book, warehouse.root))
+    assert_matches_definition(scored.drop("default_probability"), "account_months", book)
+    if book_name == "large_book":
+        test = scored.where("split = 'test'").toPandas()
+        evaluation = warehouse.read("early_warning_evaluation")
+        reported = dict(evaluation.select("predictor", "auc").collect())
+        measured = auc(test["default_probability"], test["defaults_next"])
+        assert reported["model"] == pytest.approx(measured)
+        assert measured >= reported["arrears_state"] - 0.02
+        assert load_model(warehouse, "early_warning").transform(scored).count() == scored.count()
