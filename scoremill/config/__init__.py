@@ -11,6 +11,7 @@ ConfigFile = str | Traversable
 
 QUALITY_RULES = files(__name__) / "quality_rules.json"
 METRICS = files(__name__) / "metrics.yaml"
+ACTIVITY_METRICS = files(__name__) / "activity_metrics.yaml"
 LOOKUP_VALUES = files(__name__) / "lookups.yaml"
 
 

@@ -42,6 +42,7 @@ from scoremill.sources.files import FileStore
 from scoremill.sources.inputs import StagingTables
 from scoremill.warehouse.activity import History
 from scoremill.warehouse.clean import open_clean_tables
+from scoremill.warehouse.fact import narrowed
 from scoremill.warehouse.store import Warehouse
 
 REPORT_GROUP = ["run_date", *DIMENSIONS]
@@ -71,7 +72,10 @@ def export_report(
     paths = export_csv(report, warehouse.path("reports"), stem, REPORT.columns, DIMENSIONS)
     empty = {report_path(warehouse, day) for day in run_dates}.difference(paths)
     for path in empty:
-        FileStore(warehouse.spark, path).write_text(path, ",".join(REPORT.columns) + "\n")
+        files = FileStore(warehouse.spark, path)
+        with files.scratch(warehouse.path("reports")) as scratch:
+            files.write_text(f"{scratch}/header.csv", ",".join(REPORT.columns) + "\n")
+            files.publish(f"{scratch}/header.csv", path)
     return sorted([*paths, *empty])
 
 
@@ -157,27 +161,40 @@ def quality_impact(staged: FeedTables, rules: Rules) -> DataFrame:
     return kpis(terms, ["basis", "scorecard_version"])
 
 
-def _terms_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return application_terms(open_clean_tables(spark, data_dir))
+def _terms_of(
+    spark: SparkSession, data_dir: str, run_date: date | None = None, version: str | None = None
+) -> DataFrame:
+    tables = open_clean_tables(spark, data_dir)
+    return application_terms(narrowed(tables, run_date and [run_date], version))
 
 
 def scorecard_comparison(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_date: date | None = None,
+    version: str | None = None,
 ) -> DataFrame:
-    """The seven KPIs per run date, scorecard, product, channel and segment, exported as CSV."""
-    report = materialize(daily_report(_terms_of(spark, data_dir)))
-    export_report(Warehouse(spark, out_dir), report)
+    """The seven KPIs per run date, scorecard, product, channel and segment, exported as CSV.
+
+    A report on one ``version`` is not exported, since it would replace the day's full report.
+    """
+    report = materialize(daily_report(_terms_of(spark, data_dir, run_date, version)))
+    if version is None:
+        export_report(Warehouse(spark, out_dir), report, [run_date] if run_date else [])
     return report
 
 
-def scorecard_version_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard_version_metrics(
+    spark: SparkSession, data_dir: str, run_date: date | None = None, version: str | None = None
+) -> DataFrame:
     """Each scorecard version's seven headline KPIs per run date."""
-    return version_headlines(_terms_of(spark, data_dir))
+    return version_headlines(_terms_of(spark, data_dir, run_date, version))
 
 
-def scorecard_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard_pivot(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Pilot and existing KPIs side by side, with all subtotals and the grand total."""
-    return side_by_side(_terms_of(spark, data_dir))
+    return side_by_side(_terms_of(spark, data_dir, run_date))
 
 
 def kpi_rolling_week(spark: SparkSession, data_dir: str) -> DataFrame:

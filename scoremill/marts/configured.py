@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 
 import yaml
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoremill.config import METRICS, ConfigFile, read_config
+from scoremill.config import ACTIVITY_METRICS, METRICS, ConfigFile, read_config
 from scoremill.functions.calendar import month_start
 from scoremill.functions.collections import named_values
 from scoremill.functions.ratios import fraction, rounded_ratio
+from scoremill.operators.frames import union_all
+from scoremill.operators.skew import spread_join
 from scoremill.schemas import (
     ACCOUNTS,
     APPLICATIONS,
@@ -25,11 +28,14 @@ from scoremill.schemas import (
     TRANSACTIONS,
     FeedTables,
 )
+from scoremill.session import materialize
 from scoremill.sources.inputs import StagingTables
 from scoremill.warehouse.activity import APPLICATION_DAY, sums_of
 from scoremill.warehouse.clean import clean, clean_tables, open_clean_tables
 from scoremill.warehouse.fact import build_fact
 
+ACTIVITY_TABLES = {feed.clean_name: feed for feed in (TRANSACTIONS, PAYMENTS, DELINQUENCY)}
+
 
 class MetricError(ValueError):
     """The configuration asks for a table or column that does not exist."""
@@ -44,6 +50,7 @@ class Metric:
     source_table: str = FACT.name
     divided_by: str | None = None
     decimals: int | None = None
+    join_condition: str = "fact.account_id = source.account_id"
 
     def aggregate(self) -> Column:
         value = F.expr(self.sql_expression)
@@ -64,8 +71,7 @@ class MetricCatalog:
             raise MetricError(f"no metric is declared for {source_table}")
         needs = {"dimensions": self.dimensions, **{m.name: m.table_columns for m in metrics}}
         for name, columns in needs.items():
-            if lacking := sorted(set(columns) - set(source.columns)):
-                raise MetricError(f"{name}: {source_table} has no columns {lacking}")
+            _require(name, columns, source_table, source)
         return {metric.name: metric.aggregate() for metric in metrics}
 
 
@@ -75,7 +81,7 @@ def load_catalog(path: ConfigFile = METRICS) -> MetricCatalog:
     metrics = [Metric(**entry) for entry in content["metrics"]]
     declared = set()
     for metric in metrics:
-        if metric.source_table not in SOURCE_TABLES:
+        if metric.source_table not in SOURCE_TABLES | ACTIVITY_TABLES:
             raise MetricError(f"{metric.name}: there is no source table {metric.source_table}")
         if (metric.source_table, metric.name) in declared:
             raise MetricError(f"{metric.name} is declared twice")
@@ -105,6 +111,51 @@ def metrics_by_dimension(fact: DataFrame, catalog: MetricCatalog) -> DataFrame:
     )
 
 
+def metrics_on_activity(tables: FeedTables, catalog: MetricCatalog) -> DataFrame:
+    """The metrics of the ``ACTIVITY_TABLES`` as rows, per run date and all dimensions.
+
+    A group's metric covers its accounts' rows of every run date that meet the join condition, each
+    once. Metrics with the same table and condition share one pass.
+    """
+    passes: dict[tuple[str, str], dict[str, Column]] = defaultdict(dict)
+    for metric in catalog.metrics:
+        if feed := ACTIVITY_TABLES.get(metric.source_table):
+            _require(metric.name, metric.table_columns, metric.source_table, tables[feed])
+            passes[metric.source_table, metric.join_condition][metric.name] = metric.aggregate()
+    if not passes:
+        raise MetricError(f"no metric is declared for any of {list(ACTIVITY_TABLES)}")
+
+    day = F.struct(*APPLICATION_DAY).alias("day")
+    owned = tables[ACCOUNTS].dropna(subset="application_id")
+    opened = owned.select(day, *ACCOUNTS.columns, RUN_DATE)
+    applied = tables[APPLICATIONS].select(day, *APPLICATIONS.attributes)
+    accounts = materialize(spread_join(opened, applied, "day").drop("day"))
+    _require("dimensions", catalog.dimensions, FACT.name, accounts)
+    names = {RUN_DATE: "run_date", **{name: name for name in catalog.dimensions}}
+    group = [F.col("fact")[column].alias(name) for column, name in names.items()]
+    fact = accounts.select("account_id", F.struct("*").alias("fact"))
+
+    def evaluate(source_table: str, condition: str) -> DataFrame:
+        rows = tables[ACTIVITY_TABLES[source_table]]
+        source = rows.select("account_id", F.struct("*").alias("source"))
+        return (
+            spread_join(source, fact, "account_id")
+            .where(condition)
+            .select("source.*", "fact")
+            .groupBy(*group, F.lit(source_table).alias("source_table"))
+            .agg(named_values(passes[source_table, condition], REAL).alias("metrics"))
+            .select("*", F.explode("metrics").alias("metric_name", "metric_value"))
+            .drop("metrics")
+        )
+
+    return union_all(evaluate(*key) for key in passes)
+
+
+def _require(name: str, columns: list[str], table_name: str, table: DataFrame) -> None:
+    if lacking := sorted(set(columns) - set(table.columns)):
+        raise MetricError(f"{name}: {table_name} has no columns {lacking}")
+
+
 def transaction_activity(staged: FeedTables) -> DataFrame:
     """Applications with their dated ``transactions`` and their accounts' ``active_months``."""
     monthly = (
@@ -175,6 +226,13 @@ def configured_metrics(
     return metrics_by_dimension(build_fact(open_clean_tables(spark, data_dir)), catalog)
 
 
+def configured_activity_metrics(
+    spark: SparkSession, data_dir: str, metric_file: ConfigFile = ACTIVITY_METRICS
+) -> DataFrame:
+    """Every configured metric of the clean purchases, payments and snapshots, per report group."""
+    return metrics_on_activity(open_clean_tables(spark, data_dir), load_catalog(metric_file))
+
+
 def avg_transaction_frequency(
     spark: SparkSession, data_dir: str, metric_file: ConfigFile = METRICS
 ) -> DataFrame:

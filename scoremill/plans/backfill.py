@@ -9,13 +9,24 @@ from pyspark.sql import functions as F
 
 from scoremill.marts.comparison import REPORT, daily_report
 from scoremill.marts.kpis import application_terms
-from scoremill.schemas import ACCOUNTS, APPLICATIONS, DIMENSIONS, RUN_DATE, FeedTables
+from scoremill.operators.frames import union_all
+from scoremill.schemas import (
+    ACCOUNTS,
+    APPLICATIONS,
+    DIMENSIONS,
+    INTEGER_TOTAL,
+    RUN_DATE,
+    FeedTables,
+)
 from scoremill.sources.inputs import StagingTables
 from scoremill.sources.tables import DatedTable
 from scoremill.warehouse.activity import History
 from scoremill.warehouse.clean import clean_tables, on_dates
 from scoremill.warehouse.store import Warehouse
 
+# Rows of these feeds count only on their own run date, and all others from then on.
+_OF_THE_DAY = (APPLICATIONS, ACCOUNTS)
+
 
 def report_history(warehouse: Warehouse) -> DatedTable:
     """The table of backfilled reports."""
@@ -30,21 +41,48 @@ def backfill(
     last: date = date.max,
     dates_per_commit: int = 180,
 ) -> list[date]:
-    """Add the run dates from ``first`` through ``last`` that the history lacks; return them.
+    """Build the run dates from ``first`` through ``last`` that are missing or stale; return them.
 
-    Running totals give many dates' reports in one pass over the activity. Each pass is one
-    commit, so after a stop the same call carries on without doubling or skipping a date.
+    A stored date is stale once the staged rows that it rests on have changed. Running totals give
+    many dates' reports in one pass over the activity. Each pass is one commit, so after a stop the
+    same call carries on without doubling or skipping a date.
     """
     history = report_history(warehouse)
+    built_from = history.last_commit().built_from
     staged_dates = {day for (day,) in staged[APPLICATIONS].select(RUN_DATE).distinct().collect()}
-    due = sorted(day for day in staged_dates.difference(history.dates()) if first <= day <= last)
-    for start in range(0, len(due), dates_per_commit):
-        dates = due[start : start + dates_per_commit]
-        known = {feed: rows.where(F.col(RUN_DATE) <= dates[-1]) for feed, rows in staged.items()}
-        known |= {feed: on_dates(staged[feed], dates) for feed in (APPLICATIONS, ACCOUNTS)}
-        terms = application_terms(clean_tables(known), History.UP_TO_RUN_DATE)
-        history.replace_dates(daily_report(terms), dates)
-    return due
+    wanted = sorted(day for day in staged_dates.union(history.dates()) if first <= day <= last)
+    built = []
+    for start in range(0, len(wanted), dates_per_commit):
+        checksums = _checksums(staged, wanted[start : start + dates_per_commit])
+        if due := [day for day in checksums if built_from.get(str(day)) != checksums[day]]:
+            terms = application_terms(clean_tables(_sources(staged, due)), History.UP_TO_RUN_DATE)
+            history.replace_dates(daily_report(terms), due, checksums)
+            built += due
+    return built
+
+
+def _sources(staged: FeedTables, dates: list[date]) -> FeedTables:
+    """The staged rows that the reports of ``dates`` rest on."""
+    known = {feed: rows.where(F.col(RUN_DATE) <= dates[-1]) for feed, rows in staged.items()}
+    return known | {feed: on_dates(staged[feed], dates) for feed in _OF_THE_DAY}
+
+
+def _checksums(staged: FeedTables, dates: list[date]) -> dict[date, int]:
+    """Per date, the sum of the hashes of all rows that its report rests on."""
+    hashes = union_all(
+        rows.select(
+            RUN_DATE,
+            F.lit(feed not in _OF_THE_DAY).alias("counts_later"),
+            F.xxhash64(*feed.staging_schema.names, *map(F.isnull, feed.columns)).alias("hash"),
+        )
+        for feed, rows in _sources(staged, dates).items()
+    )
+    total = F.sum(F.col("hash").cast(INTEGER_TOTAL))
+    sums = hashes.groupBy(RUN_DATE, "counts_later").agg(total).collect()
+    return {
+        day: sum(int(part) for own, lasts, part in sums if own == day or (lasts and own < day))
+        for day in dates
+    }
 
 
 def scorecard_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.operators.frames import join_null_safe, labelled, union_all
+from scoremill.operators.sieve import sieve
 from scoremill.schemas import (
     ACCOUNTS,
     APPLICATIONS,
@@ -24,35 +25,35 @@ from scoremill.session import materialize, run_together
 from scoremill.sources.archive import read_archive
 from scoremill.sources.drops import Drops
 from scoremill.sources.inputs import StagingTables
-from scoremill.warehouse.activity import APPLICATION_DAY
+from scoremill.warehouse.activity import APPLICATION_DAY, of_accounts
 from scoremill.warehouse.clean import on_dates, rebuild_clean_layer, rebuild_clean_table
-from scoremill.warehouse.fact import build_fact, rebuild_fact
+from scoremill.warehouse.fact import fact_of, rebuild_fact
 from scoremill.warehouse.staging import stage_drops
 from scoremill.warehouse.store import Warehouse
 
 
-class LateDrops:
-    """Rows that were just ``added`` to a warehouse's staging tables, and the work they cause.
+class StagingChange:
+    """``rows`` that just entered or left a warehouse's staging tables, and the work they cause.
 
     ``earlier`` holds staged rows that are kept outside the warehouse, if there are any. What to
     rebuild is always worked out from staging, which forgets nothing. So if a job dies between
     two steps, running it again with the same drops completes it.
     """
 
-    def __init__(self, warehouse: Warehouse, added: FeedTables, earlier: FeedTables | None = None):
+    def __init__(self, warehouse: Warehouse, rows: FeedTables, earlier: FeedTables | None = None):
         self._warehouse = warehouse
-        self._added = added
+        self._rows = rows
         self._has_earlier = bool(earlier)
-        self._dates = _run_dates(added)
+        self.dates = run_dates_of(rows)
         self._staged = {}
-        for feed, dates in self._dates.items():
+        for feed, dates in self.dates.items():
             outside = [on_dates(earlier[feed], dates)] if earlier else []
             self._staged[feed] = union_all([warehouse.staging(feed).read_dates(dates), *outside])
 
     @classmethod
     def stage(
         cls, warehouse: Warehouse, drops: Drops, earlier: FeedTables | None = None
-    ) -> LateDrops:
+    ) -> StagingChange:
         """Append ``drops`` to staging."""
         return cls(warehouse, stage_drops(warehouse, drops), earlier)
 
@@ -60,7 +61,7 @@ class LateDrops:
         """Rebuild the dates that the drops have records for, and count what that changed."""
 
         def merge(feed: Feed) -> DataFrame:
-            table, dates = self._warehouse.clean(feed), self._dates[feed]
+            table, dates = self._warehouse.clean(feed), self.dates[feed]
             before = table.read_dates(dates)
             if dates:
                 staged = self._staged[feed] if self._has_earlier else None
@@ -73,34 +74,32 @@ class LateDrops:
     def refresh_fact(self) -> set[date]:
         """After ``merge_clean_layer``, recompute the fact rows of the affected applications.
 
-        The dates they are on are rewritten in one commit and returned; others keep their files.
+        Only those rows are written, in one commit. Returns the dates that they are on.
         """
-        tables, fact = self._warehouse.read_clean(), self._warehouse.fact()
-        affected = materialize(self.affected_applications())
+        warehouse, affected = self._warehouse, materialize(self.affected_applications())
         dates = {day for (day,) in affected.select(RUN_DATE).distinct().collect()}
-        theirs = {
-            feed: join_null_safe(on_dates(tables[feed], dates), affected, APPLICATION_DAY, "semi")
-            for feed in (APPLICATIONS, ACCOUNTS)
-        }
-        theirs[ACCOUNTS] = materialize(theirs[ACCOUNTS])
-        kept = join_null_safe(fact.read_dates(dates), affected, APPLICATION_DAY, "anti")
-        recomputed = build_fact({**tables, **theirs}, few_accounts=True)
-        fact.replace_dates(kept.unionByName(recomputed), dates)
+
+        def theirs(feed: Feed) -> DataFrame:
+            likely, _ = sieve(warehouse.clean(feed).read_dates(dates), affected)
+            return join_null_safe(likely, affected, APPLICATION_DAY, "semi")
+
+        accounts = materialize(theirs(ACCOUNTS))
+        warehouse.fact().patch(fact_of(warehouse, theirs(APPLICATIONS), accounts, dates))
         return dates
 
     def affected_applications(self) -> DataFrame:
         """The application ids and run dates whose fact rows the drops can change."""
-        touched_accounts = union_all(
-            [
-                self._added[DELINQUENCY].select("account_id"),
-                self._every_delivery(TRANSACTIONS, ["account_id"]),
-                self._every_delivery(PAYMENTS, ["account_id"]),
-            ]
-        ).distinct()
+        activity = [
+            self._rows[DELINQUENCY].select("account_id"),
+            self._every_delivery(TRANSACTIONS, ["account_id"]),
+            self._every_delivery(PAYMENTS, ["account_id"]),
+        ]
+        touched = materialize(union_all(activity).distinct())
+        accounts = of_accounts(self._warehouse.clean(ACCOUNTS).read(), touched)
         candidates = [
-            self._added[APPLICATIONS],
+            self._rows[APPLICATIONS],
             self._every_delivery(ACCOUNTS, APPLICATION_DAY),
-            self._warehouse.clean(ACCOUNTS).read().join(touched_accounts, "account_id", "semi"),
+            accounts.join(touched, "account_id", "semi"),
         ]
         return union_all(rows.select(*APPLICATION_DAY) for rows in candidates).distinct()
 
@@ -108,12 +107,14 @@ class LateDrops:
         """``columns`` of all versions of the records in the drops, since a correction also
         changes the parent that it takes a record away from."""
         keys = [feed.key, RUN_DATE]
-        versions = self._staged[feed].select(*dict.fromkeys([*keys, *columns])).distinct()
-        sent = self._added[feed].select(*keys).distinct()
+        needed = list(dict.fromkeys([*keys, *columns]))
+        versions = union_all(t[feed].select(needed) for t in (self._staged, self._rows)).distinct()
+        sent = self._rows[feed].select(*keys).distinct()
         return join_null_safe(versions, sent, keys, "semi").select(*columns)
 
 
-def _run_dates(tables: FeedTables) -> dict[Feed, list[date]]:
+def run_dates_of(tables: FeedTables) -> dict[Feed, list[date]]:
+    """The run dates on which each table has rows."""
     days = union_all(labelled(rows.select(RUN_DATE), feed=f.name) for f, rows in tables.items())
     found = days.distinct().collect()
     return {feed: sorted(day for name, day in found if name == feed.name) for feed in tables}
@@ -138,7 +139,7 @@ def late_drop_merge(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Store the clean layer, merge the archived drops into it, and count inserts and updates."""
     staged, warehouse = StagingTables(spark, data_dir), Warehouse(spark, out_dir)
     rebuild_clean_layer(warehouse, staged=staged)
-    return LateDrops.stage(warehouse, read_archive(spark, data_dir), staged).merge_clean_layer()
+    return StagingChange.stage(warehouse, read_archive(spark, data_dir), staged).merge_clean_layer()
 
 
 def incremental_fact_refresh(
@@ -148,7 +149,7 @@ def incremental_fact_refresh(
     staged, warehouse = StagingTables(spark, data_dir), Warehouse(spark, out_dir)
     rebuild_clean_layer(warehouse, staged=staged)
     rebuild_fact(warehouse)
-    late = LateDrops.stage(warehouse, read_archive(spark, data_dir), staged)
+    late = StagingChange.stage(warehouse, read_archive(spark, data_dir), staged)
     late.merge_clean_layer()
     late.refresh_fact()
     return warehouse.fact().read()

@@ -64,6 +64,11 @@ def read_lookup(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     return broadcast_if_small(read_table(spark, folder, layout))
 
 
+def read_lookups(spark: SparkSession, folder: str) -> dict[Layout, DataFrame]:
+    """``read_lookup`` for all four lookup tables."""
+    return {layout: read_lookup(spark, folder, layout) for layout in LOOKUPS}
+
+
 def read_lookup_sources(spark: SparkSession, folder: str) -> dict[Layout, DataFrame]:
     """All four lookup tables, for loading into a warehouse."""
     return {layout: read_table(spark, folder, layout) for layout in LOOKUPS}

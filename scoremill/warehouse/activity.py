@@ -9,16 +9,21 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from datetime import date
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.functions.ratios import fraction, money_total, or_zero
 from scoremill.operators.frames import add_up, union_all
+from scoremill.operators.sieve import sieve
 from scoremill.operators.temporal import trailing_totals
 from scoremill.schemas import ACCOUNTS, INTEGER, PAYMENTS, RUN_DATE, TRANSACTIONS, Feed, FeedTables
+from scoremill.session import run_together
 from scoremill.sources.inputs import StagingTables
+from scoremill.sources.tables import DatedTable
 from scoremill.warehouse.clean import clean
+from scoremill.warehouse.store import Warehouse
 
 APPLICATION_DAY = ["application_id", RUN_DATE]
 PREFIXES = {TRANSACTIONS: "txn", PAYMENTS: "pmt"}
@@ -68,29 +73,40 @@ def sums_of(events: DataFrame) -> list[Column]:
     return [F.sum(name).alias(name) for name in measures_of(events)]
 
 
-def attach_totals(
-    accounts: DataFrame, events: DataFrame, history: History, few_accounts: bool = False
-) -> DataFrame:
-    """Each account row with the sums of its events; null where it has none.
+def stored_events(warehouse: Warehouse) -> DataFrame:
+    """``activity_events`` of a warehouse's clean layer, as stored sums per account and run date.
 
-    ``few_accounts`` says that the accounts are a small part of those with events. Spark then
-    discards other accounts' events at the scan, if it finds the ids small enough to broadcast.
+    Only the run dates that were cleaned since the last call are added up again.
     """
 
-    def totals(*keys: str) -> DataFrame:
-        sums = add_up(events.select(*keys, *measures_of(events)), keys)
-        return of_accounts(sums, accounts) if few_accounts else sums
+    def sums(feed: Feed) -> DataFrame:
+        source = warehouse.clean(feed)
+        dates, edition = set(source.dates()), source.last_commit().number
+
+        def added_up(days: Collection[date]) -> DataFrame:
+            events = activity_events({feed: source.read_dates(days)}, [feed])
+            return add_up(events, ["account_id", RUN_DATE])
+
+        path, layout = warehouse.path(f"account_{feed.name}"), added_up([]).schema.toNullable()
+        table = DatedTable(warehouse.spark, path, layout)
+        if stale := dates - table.dates_in_step_with(source):
+            table.replace_dates(added_up(stale), stale, edition)
+        return table.read_dates(dates)
+
+    return union_all(run_together(warehouse.spark, [partial(sums, feed) for feed in PREFIXES]))
+
 
+def attach_totals(accounts: DataFrame, events: DataFrame, history: History) -> DataFrame:
+    """Each account row with the sums of its events; null where it has none."""
     if history == History.ALL:
-        return accounts.join(totals("account_id"), "account_id", "left")
-    relevant = totals("account_id", RUN_DATE) if few_accounts else events
+        return accounts.join(add_up(events.drop(RUN_DATE), ["account_id"]), "account_id", "left")
     reach = None if history == History.UP_TO_RUN_DATE else 0
-    return trailing_totals(accounts, relevant, "account_id", RUN_DATE, measures_of(events), reach)
+    return trailing_totals(accounts, events, "account_id", RUN_DATE, measures_of(events), reach)
 
 
 def of_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Those of ``rows``, at most one per account and run date, that belong to ``accounts``."""
-    return rows.join(accounts.select("account_id"), "account_id", "semi")
+    """The ``rows`` of ``accounts`` and hardly any others, picked at the scan without a shuffle."""
+    return sieve(rows, accounts.select("account_id"))[0]
 
 
 def activity_columns(feed: Feed) -> dict[str, Column]:

@@ -25,7 +25,6 @@ from scoremill.schemas import (
     DELINQUENCY,
     FACT,
     INTEGER,
-    LOOKUPS,
     PRODUCT_LOOKUP,
     RUN_DATE,
     SCORECARD_LOOKUP,
@@ -33,7 +32,7 @@ from scoremill.schemas import (
     FeedTables,
     Layout,
 )
-from scoremill.sources.inputs import read_lookup
+from scoremill.sources.inputs import read_lookups
 from scoremill.warehouse.activity import (
     APPLICATION_DAY,
     PREFIXES,
@@ -43,6 +42,7 @@ from scoremill.warehouse.activity import (
     attach_totals,
     measures_of,
     of_accounts,
+    stored_events,
     sums_of,
 )
 from scoremill.warehouse.clean import on_dates, open_clean_tables
@@ -70,9 +70,9 @@ def is_approved() -> Column:
 
 
 def build_fact(
-    tables: FeedTables, history: History = History.ALL, few_accounts: bool = False
+    tables: FeedTables, history: History = History.ALL, events: DataFrame | None = None
 ) -> DataFrame:
-    """The fact rows of the given clean tables. ``few_accounts`` is as in ``attach_totals``.
+    """The fact rows of the given clean tables, whose ``activity_events`` may be given instead.
 
     Equal snapshots travel as one row with a count, which is expanded last. An application meets
     its accounts piece by piece, so one that has very many is joined and expanded by many tasks.
@@ -80,17 +80,16 @@ def build_fact(
     # A remainder could be null, and the null check inferred for it would clean accounts twice.
     piece = F.xxhash64("account_id").bitwiseAND(_ACCOUNT_PIECES - 1).alias("piece")
     accounts = tables[ACCOUNTS].select(*ACCOUNTS.columns, RUN_DATE, piece)
-    events = activity_events(tables)
+    events = activity_events(tables) if events is None else events
     activity = (
-        attach_totals(accounts, events, history, few_accounts)
+        attach_totals(accounts, events, history)
         .groupBy(*APPLICATION_DAY)
         .agg(*sums_of(events), F.collect_set("piece").alias("pieces"))
     )
-    snapshots = of_accounts(tables[DELINQUENCY], accounts) if few_accounts else tables[DELINQUENCY]
     joined = (
         tables[APPLICATIONS]
         .join(activity, APPLICATION_DAY, "left")
-        .join(_snapshot_counts(accounts, snapshots, history), APPLICATION_DAY, "left")
+        .join(_snapshot_counts(accounts, tables[DELINQUENCY], history), APPLICATION_DAY, "left")
         .withColumn("piece", F.explode_outer("pieces"))
         .join(accounts, [*APPLICATION_DAY, "piece"], "left")
     )
@@ -127,24 +126,56 @@ def build_windowed_fact(tables: FeedTables, window_days: int = 30) -> DataFrame:
     return joined.select(*_fact_columns())
 
 
+def narrowed(
+    tables: FeedTables, run_dates: Collection[date] | None, version: str | None = None
+) -> FeedTables:
+    """The part of the clean tables that the fact of some run dates and one scorecard needs."""
+    tables = dict(tables)
+    if version is not None:
+        tables[APPLICATIONS] = tables[APPLICATIONS].where(F.col("scorecard_version") == version)
+    if run_dates is None:
+        return tables
+    days = {feed: on_dates(tables.pop(feed), run_dates) for feed in (APPLICATIONS, ACCOUNTS)}
+    return days | {feed: of_accounts(rows, days[ACCOUNTS]) for feed, rows in tables.items()}
+
+
+def fact_of(
+    warehouse: Warehouse,
+    applications: DataFrame,
+    accounts: DataFrame,
+    run_dates: Collection[date],
+    history: History = History.ALL,
+) -> DataFrame:
+    """The fact rows of some of a warehouse's clean applications and accounts on ``run_dates``.
+
+    Their activity is read as stored sums, and that of other accounts is never shuffled.
+    """
+    events, snapshots = (
+        of_accounts(rows.where(history.matters_for(run_dates)), accounts)
+        for rows in (stored_events(warehouse), warehouse.clean(DELINQUENCY).read())
+    )
+    tables = {APPLICATIONS: applications, ACCOUNTS: accounts, DELINQUENCY: snapshots}
+    return build_fact(tables, history, events)
+
+
 def rebuild_fact(
     warehouse: Warehouse,
     run_dates: Collection[date] | None = None,
     tables: FeedTables | None = None,
     history: History = History.ALL,
+    name: str = FACT.name,
 ) -> FactWrite:
-    """Replace ``run_dates``, by default all that have applications, in the stored fact.
+    """Replace ``run_dates``, by default all that have applications, in the fact table ``name``.
 
     Other dates are untouched. Rows come from the warehouse's own clean layer unless ``tables``
     is given.
     """
-    tables = tables or warehouse.read_clean()
-    if run_dates is not None:
-        days = {feed: on_dates(tables[feed], run_dates) for feed in (APPLICATIONS, ACCOUNTS)}
-        relevant = history.matters_for(run_dates)
-        tables = {feed: rows.where(relevant) for feed, rows in tables.items()} | days
-    rows = build_fact(tables, history, few_accounts=run_dates is not None)
-    fact = warehouse.fact()
+    fact = warehouse.fact(name)
+    if tables or run_dates is None:
+        rows = build_fact(narrowed(tables or warehouse.read_clean(), run_dates), history)
+    else:
+        days = [warehouse.clean(feed).read_dates(run_dates) for feed in (APPLICATIONS, ACCOUNTS)]
+        rows = fact_of(warehouse, *days, run_dates, history)
     stored = fact.read_dates(fact.replace_dates(rows, run_dates))
     written = FactWrite(stored, stored.count(), stored.columns)
     log.info("stored %d fact rows with columns %s", written.record_count, written.columns)
@@ -237,7 +268,9 @@ def application_performance_30d(spark: SparkSession, data_dir: str) -> DataFrame
     return build_windowed_fact(open_clean_tables(spark, data_dir))
 
 
-def enriched_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_performance(
+    spark: SparkSession, data_dir: str, run_date: date | None = None, version: str | None = None
+) -> DataFrame:
     """Every fact row with its product, channel, segment and scorecard attributes."""
-    fact = build_fact(open_clean_tables(spark, data_dir))
-    return enrich(fact, {layout: read_lookup(spark, data_dir, layout) for layout in LOOKUPS})
+    tables = narrowed(open_clean_tables(spark, data_dir), run_date and [run_date], version)
+    return enrich(build_fact(tables), read_lookups(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -16,6 +17,8 @@ from scoremill.session import run_together
 from scoremill.sources.inputs import read_lookup_sources
 from scoremill.warehouse.store import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class LookupKeyError(ValueError):
     """A lookup source has a null or repeated key, which would lose or multiply fact rows."""
@@ -38,6 +41,8 @@ def load_lookups(spark: SparkSession, path: ConfigFile = LOOKUP_VALUES) -> dict[
 def seed_lookups(warehouse: Warehouse) -> None:
     """Give the shipped values to those lookups that have never been loaded."""
     if missing := [layout for layout in LOOKUPS if not warehouse.table(layout).versions()]:
+        names = ", ".join(layout.name for layout in missing)
+        log.warning("%s: never loaded, so filled with the library's example values", names)
         shipped = load_lookups(warehouse.spark)
         refresh_lookups(warehouse, {layout: shipped[layout] for layout in missing})
 

@@ -73,26 +73,53 @@ def stage_drops(
     are still stored and logged.
     """
     spark = warehouse.spark
-    loads: list[tuple] = []
+    added: dict[Feed, DataFrame] = {}
+    files: list[tuple[DropId, Feed]] = []
 
-    def load(feed: Feed) -> DataFrame:
+    def load(feed: Feed) -> None:
         if before_feed:
             before_feed(feed)
         delivering = list(drops.columns_by_drop(feed.file_name))
-        due = [drop for drop in delivering if (drop, feed.staging_name) not in skip]
-        if not due:
-            return local_table(spark, [], feed.staging_schema)
-        added = stage_feed(warehouse, drops if due == delivering else drops.only(due), feed)
-        per_drop = added.groupBy(RUN_DATE, "_batch_id").count().collect()
-        counts, now = {row[:2]: row["count"] for row in per_drop}, datetime.now(UTC)
-        loads.extend([(*drop, feed.staging_name, counts.get(drop, 0), now) for drop in due])
-        return added
+        if due := [drop for drop in delivering if (drop, feed.staging_name) not in skip]:
+            own = drops if due == delivering else drops.only(due)
+            added[feed] = stage_feed(warehouse, own, feed)
+            files.extend([(drop, feed) for drop in due])
 
     try:
-        return dict(zip(FEEDS, run_together(spark, [partial(load, feed) for feed in FEEDS])))
+        run_together(spark, [partial(load, feed) for feed in FEEDS])
     finally:
-        if loads:
-            warehouse.table(LOAD_LOG).append(local_table(spark, loads, LOAD_LOG.schema).coalesce(1))
+        _log_loads(warehouse, files, added)
+    return _for_all_feeds(spark, added)
+
+
+def stage_batch(warehouse: Warehouse, drops: Drops, batch: int) -> FeedTables:
+    """``stage_drops`` for a stream's batch. One that comes again is staged and logged once."""
+    feeds = [feed for feed in FEEDS if feed.file_name in drops.file_names]
+    loads = [partial(stage_feed, warehouse, drops, feed, batch) for feed in feeds]
+    added = dict(zip(feeds, run_together(warehouse.spark, loads)))
+    files = [(drop, feed) for feed in feeds for drop in drops.columns_by_drop(feed.file_name)]
+    _log_loads(warehouse, files, added, batch)
+    return _for_all_feeds(warehouse.spark, added)
+
+
+def _log_loads(
+    warehouse: Warehouse,
+    files: Collection[tuple[DropId, Feed]],
+    added: FeedTables,
+    batch: int | None = None,
+) -> None:
+    """Log the rows that were stored from each file, counted for all tables in one job."""
+    if not files:
+        return
+    counts = {row[:3]: row.rows for row in count_by_load(added, "rows").collect()}
+    keys, now = [(*drop, feed.staging_name) for drop, feed in files], datetime.now(UTC)
+    entries = [(*key, counts.get(key, 0), now) for key in keys]
+    rows = local_table(warehouse.spark, entries, LOAD_LOG.schema).coalesce(1)
+    warehouse.table(LOAD_LOG).append(rows, batch)
+
+
+def _for_all_feeds(spark: SparkSession, added: FeedTables) -> FeedTables:
+    return {f: added[f] if f in added else local_table(spark, [], f.staging_schema) for f in FEEDS}
 
 
 def count_by_load(staged: FeedTables, name: str) -> DataFrame:
@@ -106,7 +133,9 @@ def count_by_load(staged: FeedTables, name: str) -> DataFrame:
 
 def csv_drop_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the drops' transaction files, read by header name, with its lineage."""
-    folders = restore_drops(read_table(spark, data_dir, DROP_LINES), work_folder(spark, "drops"))
+    wanted = F.col("file_name") == TRANSACTIONS.file_name
+    lines = read_table(spark, data_dir, DROP_LINES).where(wanted)
+    folders = restore_drops(lines, work_folder(spark, "drops"))
     return read_drops(spark, folders).records(TRANSACTIONS.file_name, TRANSACTIONS.columns)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from datetime import UTC, datetime
 
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 from scoremill.schemas import FACT, FEEDS, Feed, FeedTables, Layout
 from scoremill.session import run_together, work_folder
 from scoremill.sources.files import FileStore
-from scoremill.sources.tables import DatedTable, StoredTable
+from scoremill.sources.tables import DatedTable, PatchedTable, StoredTable
 
 
 class Warehouse:
@@ -43,9 +44,12 @@ class Warehouse:
     def clean(self, feed: Feed) -> DatedTable:
         return DatedTable(self.spark, self.path(feed.clean_name), feed.clean_schema)
 
-    def fact(self) -> DatedTable:
-        path = self.path(FACT.name)
-        return DatedTable(self.spark, path, FACT.schema, sorted_by=[FACT.key])
+    def fact(self, name: str = FACT.name) -> PatchedTable:
+        """The fact, or a copy of it under a name that no other kind of table has."""
+        table = PatchedTable(self.spark, self.path(name), FACT.schema, FACT.key)
+        if not re.fullmatch(r"[A-Za-z]\w*", name) or table.schema.names != FACT.columns:
+            raise ValueError(f"the fact cannot be saved as {name!r}")
+        return table
 
     def read_staging(self) -> FeedTables:
         return self._read_feeds(self.staging)
@@ -64,7 +68,7 @@ class Warehouse:
         table = StoredTable(self.spark, self.path(name), StructType())
         if not table.schema:
             raise FileNotFoundError(f"no table {name} in {self.root}")
-        return table.read()
+        return (self.fact(name) if table.schema.names == FACT.columns else table).read()
 
     def _read_feeds(self, layer: Callable[[Feed], DatedTable]) -> FeedTables:
         """Opening a table lists its files, which is worth doing side by side."""

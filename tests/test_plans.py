@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from scoremill.config import QUALITY_RULES
 from scoremill.marts.comparison import REPORT
 from scoremill.plans.backfill import backfill, report_history
 from scoremill.plans.daily import DailyJob, QualityError, run_day
-from scoremill.plans.late_drops import LateDrops
+from scoremill.plans.late_drops import StagingChange
+from scoremill.plans.requests import answer_request
+from scoremill.plans.rollback import roll_back
 from scoremill.quality.loads import batch_load_audit
 from scoremill.quality.rules import load_rules
 from scoremill.schemas import (
@@ -24,9 +28,10 @@ from scoremill.schemas import (
 from scoremill.session import materialize
 from scoremill.sources.drops import DropFolder, read_drops
 from scoremill.sources.exports import read_exported_csv
-from scoremill.warehouse.clean import rebuild_clean_layer
-from scoremill.warehouse.fact import rebuild_fact
+from scoremill.warehouse.clean import clean_tables, rebuild_clean_layer
+from scoremill.warehouse.fact import build_fact, rebuild_fact
 from scoremill.warehouse.ledger import RunLedger
+from scoremill.warehouse.store import Warehouse
 from tests.building import (
     DAY,
     DAY_AFTER,
@@ -34,6 +39,7 @@ from tests.building import (
     SOUND_DAY,
     SOUND_REPORT,
     delivery,
+    staged_warehouse,
     staging,
     write_drop,
 )
@@ -96,8 +102,9 @@ def test_a_backfill_resumes_without_doubling_or_skipping(spark, warehouse):
     others = [delivery(day, applications=[f"B{day},pilot,declined,500,gold,web,x"]) for day in days]
     late_activity = delivery(DAY_AFTER, payments=["P9,C1,2025-01-01,5"], delinquency=["C1,90,1"])
     staged = staging(spark, delivery(**SOUND_DAY), *others, late_activity)
-    outage = F.when(F.col(RUN_DATE) == DAY, F.raise_error("made-up outage")).otherwise("approved")
-    broken = materialize(staged[APPLICATIONS]).withColumn("decision", outage)
+    outage = F.when(F.col(RUN_DATE) == DAY, F.raise_error("made-up outage"))
+    decision = outage.otherwise(F.col("decision"))
+    broken = materialize(staged[APPLICATIONS]).withColumn("decision", decision)
 
     with pytest.raises(Exception, match="made-up outage"):
         backfill(warehouse, {**staged, APPLICATIONS: broken}, dates_per_commit=1)
@@ -108,21 +115,57 @@ def test_a_backfill_resumes_without_doubling_or_skipping(spark, warehouse):
     assert_rows(report_history(warehouse).read_dates([DAY]), SOUND_REPORT)
 
 
+def test_a_backfill_takes_in_corrections_and_withdrawals(spark, warehouse, tmp_path):
+    days = [DAY_BEFORE, DAY_AFTER]
+    before, after = (delivery(d, applications=[f"B{d},pilot,declined,,,,"]) for d in days)
+    sound = delivery(**SOUND_DAY)
+    backfill(warehouse, staging(spark, before, sound, after))
+
+    corrected = staging(spark, before, sound, delivery(hour=22, applications=["A3,,approved,,,,"]))
+    assert backfill(warehouse, corrected) == [DAY, DAY_AFTER]
+    assert backfill(warehouse, corrected) == []
+    backfill(fresh := Warehouse(spark, str(tmp_path / "fresh")), corrected)
+    assert_rows(report_history(warehouse).read(), report_history(fresh).read().collect())
+
+
+def test_a_rollback_is_completed_after_a_stop_and_can_be_repeated(spark, warehouse, monkeypatch):
+    bad = delivery(hour=22, applications=["A9,,,,,,"], transactions=["T3,C5,2025-01-20,7"])
+    staged_warehouse(warehouse, delivery(**SOUND_DAY), bad)
+    rebuild_clean_layer(warehouse)
+    rebuild_fact(warehouse)
+
+    with monkeypatch.context() as outage, pytest.raises(AttributeError):
+        outage.delattr(StagingChange, "refresh_fact")
+        roll_back(warehouse, [f"{DAY}/22"])
+    expected = build_fact(clean_tables(staging(spark, delivery(**SOUND_DAY)))).collect()
+    for _ in range(2):
+        assert roll_back(warehouse, [f"{DAY}/22"]) == {DAY}
+        assert_rows(warehouse.fact().read(), expected)
+
+
+def test_a_request_cannot_save_its_fact_over_another_table(spark, warehouse):
+    folder = staged_warehouse(warehouse, delivery(**SOUND_DAY))
+    for name in ("stg_accounts", "../fact"):
+        with pytest.raises(ValueError, match="cannot be saved"):
+            answer_request(spark, folder, DAY, fact_table=name)
+
+
 def test_a_moved_purchase_refreshes_both_sides_even_after_a_stop(spark, warehouse, tmp_path):
     other_day = delivery(DAY_BEFORE, applications=["B1,pilot,declined,500,gold,web,retail"])
     staged = staging(spark, delivery(**SOUND_DAY), other_day)
     rebuild_clean_layer(warehouse, staged=staged)
     rebuild_fact(warehouse)
-    files = warehouse.fact().read_dates([DAY_BEFORE]).inputFiles()
+    files = set(warehouse.fact().read().inputFiles())
     drops = read_drops(spark, [write_drop(tmp_path / "b", transactions=["T3,C5,2025-01-20,200"])])
 
-    stopped_early = LateDrops.stage(warehouse, drops, staged)
+    stopped_early = StagingChange.stage(warehouse, drops, staged)
     assert_rows(stopped_early.merge_clean_layer(), [("clean_transactions", DAY, 0, 1, 3, 4)])
-    late = LateDrops.stage(warehouse, drops, staged)
+    late = StagingChange.stage(warehouse, drops, staged)
     assert_rows(late.merge_clean_layer(), [("clean_transactions", DAY, 0, 0, 4, 4)])
     late.refresh_fact()
 
     assert_rows(late.affected_applications(), [("A4", DAY), ("A5", DAY)])
     spend = warehouse.fact().read().select("account_id", "txn_amount_30d").dropna()
     assert_rows(spend, [("C1", 150), ("C4", 0), ("C5", 200)])
-    assert warehouse.fact().read_dates([DAY_BEFORE]).inputFiles() == files
+    current = set(warehouse.fact().read().inputFiles())
+    assert files < current and spark.read.parquet(*map(unquote, current - files)).count() == 2

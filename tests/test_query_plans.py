@@ -9,13 +9,26 @@ import pytest
 
 from scoremill import reports
 from scoremill.accounts.sketches import daily_account_sketches, heavy_accounts
-from scoremill.schemas import PAYMENTS, TRANSACTIONS
+from scoremill.schemas import ACCOUNTS, APPLICATIONS, PAYMENTS, TRANSACTIONS
 from scoremill.session import work_folder
 from scoremill.sources.inputs import StagingTables
-from scoremill.warehouse.activity import History
-from scoremill.warehouse.clean import clean, on_dates
+from scoremill.warehouse.activity import History, of_accounts, stored_events
+from scoremill.warehouse.clean import clean, on_dates, rebuild_clean_layer
 from scoremill.warehouse.current import current
-from tests.building import DAY, SOUND_DAY, delivery, physical_plan, setting, staging
+from scoremill.warehouse.fact import fact_of
+from tests.building import (
+    DAY,
+    DAY_BEFORE,
+    SOUND_DAY,
+    SOUND_REPORT,
+    delivery,
+    physical_plan,
+    setting,
+    shuffled_inputs,
+    staged_warehouse,
+    staging,
+)
+from tests.comparing import assert_rows
 
 
 @pytest.fixture(autouse=True)
@@ -44,6 +57,30 @@ def test_a_limited_history_prunes_partitions(spark, warehouse, history):
     assert re.search(r"PartitionFilters: \[[^\]]*2025-01-31", plan)
 
 
+def test_a_days_fact_shuffles_no_other_accounts_activity(spark, warehouse):
+    older = delivery(DAY_BEFORE, transactions=[f"X{n},old{n},,1" for n in range(500)])
+    staged_warehouse(warehouse, delivery(**SOUND_DAY), older)
+    rebuild_clean_layer(warehouse)
+    day = [warehouse.clean(feed).read_dates([DAY]) for feed in (APPLICATIONS, ACCOUNTS)]
+    fact = fact_of(warehouse, *day, [DAY])
+
+    assert not any(re.search("clean_(transactions|payments)", f) for f in fact.inputFiles())
+    shuffled = [below for below in shuffled_inputs(physical_plan(fact)) if "txn_amount" in below]
+    assert shuffled and all("_bits" in below for below in shuffled)
+    assert of_accounts(stored_events(warehouse), day[1]).count() == 4
+
+
+def test_a_one_day_report_reads_one_date_of_applications(spark, warehouse):
+    older = delivery(DAY_BEFORE, applications=["B1,pilot,declined,500,gold,web,retail"])
+    folder = staged_warehouse(warehouse, delivery(**SOUND_DAY), older)
+    rebuild_clean_layer(warehouse)
+    assert_rows(reports.scorecard_comparison(spark, folder, None, DAY, "pilot"), SOUND_REPORT[1:])
+    for job, size in ((reports.scorecard_version_metrics, 1), (reports.enriched_performance, 3)):
+        rows = job(spark, folder, DAY, "pilot")
+        assert re.search(r"decision.*PartitionFilters: \[[^\]]*2025-01-31", physical_plan(rows))
+        assert rows.count() == size
+
+
 def test_only_lookups_of_checked_size_are_broadcast(spark, odd_book, monkeypatch):
     assert physical_plan(reports.enriched_performance(spark, odd_book)).count("BroadcastHash") == 4
     monkeypatch.setattr("scoremill.sources.files.BROADCAST_BYTES", 0)
