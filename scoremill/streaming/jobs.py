@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from scoremill.session import run_together
-from scoremill.sources.files import FileStore, temporary_folder
+from scoremill.sources.files import FileStore
 from scoremill.warehouse.store import Warehouse
 
 REPLAY_BATCHES = 3
@@ -56,13 +56,13 @@ class StreamJob(ABC):
         """Stream whole tables through the job and return its ``result``.
 
         The files arrive in batches. The job is stopped before the last of them and started again,
-        as it would be between two scheduled runs. The rows add to what the job has seen before.
+        as it would be between two scheduled runs. The files are made once and kept with the job's
+        progress, so a later call finishes an interrupted replay and adds nothing to a complete one.
         """
-        with temporary_folder(self.spark, "replay") as root:
-            fills = [partial(_Inbox, table, f"{root}/{i}") for i, table in enumerate(tables)]
-            inboxes = run_together(self.spark, fills)
-            for batches in (REPLAY_BATCHES - 1, 1):
-                self.start(*[inbox.deliver(batches) for inbox in inboxes]).awaitTermination()
+        fills = [partial(_Inbox, table, self.path(f"replay/{i}")) for i, table in enumerate(tables)]
+        inboxes = run_together(self.spark, fills)
+        for batches in (REPLAY_BATCHES - 1, REPLAY_BATCHES):
+            self.start(*[inbox.deliver(batches) for inbox in inboxes]).awaitTermination()
         return self.result()
 
 
@@ -73,20 +73,20 @@ class _Inbox:
         self._spark, self._schema = table.sparkSession, table.schema
         self._outbox, self._folder = f"{root}/outbox", f"{root}/inbox"
         self._files = FileStore(self._spark, root)
-        rows_per_batch = math.ceil(table.count() / REPLAY_BATCHES)
-        layout = {"maxRecordsPerFile": rows_per_batch, "parquet.block.size": _ROW_GROUP_BYTES}
-        table.write.options(**layout).parquet(self._outbox)
-        self._waiting = self._files.names(self._outbox)
-        self._batches_left = REPLAY_BATCHES
+        self._files.make_folder(self._folder)
+        if not self._files.exists(self._outbox):
+            rows_per_batch = math.ceil(table.count() / REPLAY_BATCHES)
+            layout = {"maxRecordsPerFile": rows_per_batch, "parquet.block.size": _ROW_GROUP_BYTES}
+            with self._files.scratch(root) as scratch:
+                table.write.options(**layout).parquet(f"{scratch}/rows")
+                self._files.move(f"{scratch}/rows", self._outbox)
 
     def deliver(self, batches: int) -> DataFrame:
-        """Move in the files of the next ``batches``, and return the stream of the folder."""
-        count = len(self._waiting) * batches // self._batches_left
-        self._files.make_folder(self._folder)
-        for name in self._waiting[:count]:
+        """Move in what is missing of the first ``batches``, and return the folder's stream."""
+        waiting, arrived = self._files.names(self._outbox), self._files.names(self._folder)
+        total = len(waiting) + len(arrived)
+        for name in waiting[: max(total * batches // REPLAY_BATCHES - len(arrived), 0)]:
             self._files.move(f"{self._outbox}/{name}", f"{self._folder}/{name}")
-        self._waiting = self._waiting[count:]
-        self._batches_left -= batches
         reader = self._spark.readStream.schema(self._schema)
-        files_per_batch = max(math.ceil(count / batches), 1)
+        files_per_batch = max(math.ceil(total / REPLAY_BATCHES), 1)
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(self._folder)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +18,16 @@ from scoremill.schemas import (
     LINEAGE,
     TEXT,
     TRANSACTIONS,
+    FeedTables,
     schema_of,
 )
-from scoremill.session import materialize, run_together
+from scoremill.session import materialize
 from scoremill.sources.archive import ArchivedDrops
 from scoremill.sources.inputs import StagingTables, read_table
 from scoremill.sources.keyed import TotalsTable
 from scoremill.sources.tables import StoredTable
 from scoremill.streaming.jobs import StreamJob
-from scoremill.warehouse.staging import stage_feed
+from scoremill.warehouse.staging import stage_batch
 from scoremill.warehouse.store import Warehouse
 
 
@@ -36,6 +35,7 @@ class DropStaging(StreamJob):
     """Appends a stream of archived lines to the warehouse's staging tables, each line id once.
 
     Headers are read anew in every batch, so a new column widens its table without a restart.
+    The load log gets an entry for each file in each batch.
     """
 
     name = "drop_staging"
@@ -52,14 +52,13 @@ class DropStaging(StreamJob):
         lowest_id = rows.agg(F.min("line_id")).scalar()
         seen = self._seen.read().where(F.col("line_id") >= lowest_id)
         fresh = materialize(rows.dropDuplicates(["line_id"]).join(seen, "line_id", "anti"))
-        drops = ArchivedDrops(fresh)
-        feeds = [feed for feed in FEEDS if feed.file_name in drops.file_names]
-        run_together(
-            self.spark, [partial(stage_feed, self.warehouse, drops, feed, batch) for feed in feeds]
-        )
+        self.pass_on(stage_batch(self.warehouse, ArchivedDrops(fresh), batch), batch)
         # Last, so that a retry after a crash finds the same lines fresh.
         self._seen.append(fresh.select("line_id"), batch)
 
+    def pass_on(self, added: FeedTables, batch: int) -> None:
+        """What a subclass does with a batch's staged rows. A retry passes the same rows again."""
+
     def result(self) -> DataFrame:
         """Per staging table and drop, its records and their non-null values."""
 
@@ -94,9 +93,8 @@ class QualityMonitor(StreamJob):
             {"transaction_id": TEXT, "_batch_id": TEXT, **hour},
             self._COUNTS,
         )
-        self._hourly = TotalsTable(
-            self.spark, self.path("hourly"), hour, {**self._COUNTS, "duplicate_rows": INTEGER}
-        )
+        counts = {**self._COUNTS, "duplicate_rows": INTEGER}
+        self._hourly = TotalsTable(self.spark, self.path("hourly"), hour, counts, buckets=1)
 
     def prepare(self, transactions: DataFrame) -> DataFrame:
         failures = dict.fromkeys(self._WATCHED, F.lit(False))

@@ -23,6 +23,7 @@ from scoremill.streaming.activity import CleanFeed, WeeklySpend
 from scoremill.streaming.alerts import DelinquencyAlerts
 from scoremill.streaming.approvals import ActivationMatch, ApprovalKpis
 from scoremill.streaming.jobs import StreamJob
+from scoremill.streaming.scorecard import ScorecardRun
 from scoremill.streaming.staging import DropStaging, QualityMonitor
 from scoremill.warehouse.store import Warehouse
 
@@ -34,7 +35,7 @@ class Watch(NamedTuple):
     inputs: dict[str, StructType]
 
     def start(
-        self, warehouse: Warehouse, inbox: str, every: str | None = None, batch_bytes: int = 2**36
+        self, warehouse: Warehouse, inbox: str, every: str | None = None, batch_bytes: int = 2**33
     ) -> StreamingQuery:
         """Process the new files in ``<inbox>/<table name>``, about ``batch_bytes`` at a time.
 
@@ -57,6 +58,7 @@ def _cleaning(feed: Feed) -> Watch:
 
 WATCHES = {
     DropStaging.name: Watch(DropStaging, {DROP_LINES.name: DROP_LINES.schema}),
+    ScorecardRun.name: Watch(ScorecardRun, {DROP_LINES.name: DROP_LINES.schema}),
     **{feed.clean_name: _cleaning(feed) for feed in FEEDS},
     QualityMonitor.name: Watch(
         lambda warehouse: QualityMonitor(warehouse, load_rules()), _staged(TRANSACTIONS)

@@ -3,49 +3,42 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from scoremill import reports
 from scoremill.operators.frames import local_table
-from scoremill.schemas import (
-    ACCOUNTS,
-    APPLICATIONS,
-    DELINQUENCY,
-    DROP_LINES,
-    SCORECARD_LOOKUP,
-    TRANSACTIONS,
-)
+from scoremill.schemas import APPLICATIONS, DELINQUENCY, DROP_LINES, LOAD_LOG, SCORECARD_LOOKUP
 from scoremill.sources.files import FileStore
-from scoremill.sources.inputs import StagingTables, read_lookup, read_table
+from scoremill.sources.inputs import read_lookup
 from scoremill.sources.tables import StoredTable
-from scoremill.streaming.activity import CleanFeed, WeeklySpend
+from scoremill.streaming.activity import CleanFeed
 from scoremill.streaming.alerts import DelinquencyAlerts
-from scoremill.streaming.approvals import ActivationMatch, ApprovalKpis
+from scoremill.streaming.approvals import ApprovalKpis
 from scoremill.streaming.staging import DropStaging
+from scoremill.warehouse.staging import LOAD_KEYS
 from tests.building import DAY, DAY_BEFORE, SOUND_DAY, delivery, staging
-from tests.comparing import assert_matches_definition, assert_rows
+from tests.comparing import assert_matches_definition, assert_rows, evaluate
 
 
 @pytest.mark.parametrize(
-    ("name", "build", "feeds", "last_table"),
+    ("name", "last_table"),
     [
-        ("stream_weekly_spend", WeeklySpend, [TRANSACTIONS], "weeks"),
-        ("stream_delinquency_alerts", DelinquencyAlerts, [DELINQUENCY], "alerts"),
-        ("stream_activation_match", ActivationMatch, [APPLICATIONS, ACCOUNTS], "matches"),
-        ("stream_drop_staging", DropStaging, [], "seen"),
+        ("stream_clean_payments", "rows"),
+        ("stream_weekly_spend", "weeks"),
+        ("stream_delinquency_alerts", "alerts"),
+        ("stream_approval_kpis", "totals"),
+        ("stream_activation_match", "matches"),
+        ("stream_drop_staging", "seen"),
+        ("stream_quality_monitor", "hourly"),
     ],
 )
 def test_crashes_around_a_batchs_last_write_lose_and_double_nothing(
-    spark, warehouse, odd_book, tmp_path, monkeypatch, name, build, feeds, last_table
+    spark, warehouse, odd_book, monkeypatch, name, last_table
 ):
-    staged = StagingTables(spark, odd_book)
-    tables = [staged[feed] for feed in feeds] or [read_table(spark, odd_book, DROP_LINES)]
-    streams = []
-    for number, rows in enumerate(tables):
-        rows.repartition(2).write.parquet(inbox := str(tmp_path / f"inbox{number}"))
-        reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1)
-        streams.append(reader.parquet(inbox))
+    run = partial(getattr(reports, name), spark, odd_book, warehouse.root)
     append, crashes = StoredTable.append, ["after the write", "before the write"]
 
     def crashing(stored, rows, batch=None):
@@ -58,9 +51,12 @@ def test_crashes_around_a_batchs_last_write_lose_and_double_nothing(
     monkeypatch.setattr(StoredTable, "append", crashing)
     while crashes:
         with pytest.raises(StreamingQueryException, match="made-up outage"):
-            build(warehouse).start(*streams).awaitTermination()
-    build(warehouse).start(*streams).awaitTermination()
-    assert_matches_definition(build(warehouse).result(), name, odd_book)
+            run()
+    for _ in range(2):
+        assert_matches_definition(run(), name, odd_book)
+    if name == "stream_drop_staging":
+        logged = warehouse.table(LOAD_LOG).read().groupBy(*LOAD_KEYS).sum("inserted_rows")
+        assert_rows(logged, [row[:4] for row in evaluate("drop_staging_load", odd_book)[1]])
 
 
 def test_a_replay_takes_three_batches(spark, warehouse):
