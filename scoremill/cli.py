@@ -13,26 +13,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoremill import reports
 from scoremill.config import QUALITY_RULES
-from scoremill.loadtest.generator import DropGenerator, load_weights
 from scoremill.marts.comparison import publish_reports
 from scoremill.models.scoring import SAVED_MODELS, score_applicants
 from scoremill.plans.backfill import backfill
 from scoremill.plans.daily import DailyJob
-from scoremill.plans.late_drops import LateDrops
+from scoremill.plans.late_drops import StagingChange
+from scoremill.plans.rollback import roll_back
 from scoremill.quality.rules import load_rules
-from scoremill.schemas import Layout
+from scoremill.schemas import FACT, Layout
 from scoremill.session import build_session
 from scoremill.sources.drops import DropFolder, read_drops
 from scoremill.sources.exports import EXACT_CSV
 from scoremill.sources.inputs import StagingTables, read_lookup_sources
 from scoremill.streaming.watch import WATCHES
 from scoremill.warehouse.activity import History
+from scoremill.warehouse.fact import rebuild_fact
 from scoremill.warehouse.ledger import RunLedger
 from scoremill.warehouse.lookups import load_lookups
 from scoremill.warehouse.outcomes import applicants
 from scoremill.warehouse.store import Warehouse
 
-_REPORT_OPTIONS = ("out_dir", "rule_file", "metric_file")
+_REPORT_OPTIONS = {
+    "out_dir": str,
+    "rule_file": str,
+    "metric_file": str,
+    "run_date": date.fromisoformat,
+    "version": str,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -69,7 +76,7 @@ def _refresh(arguments: argparse.Namespace) -> None:
     warehouse, folder = Warehouse(build_session(), arguments.warehouse), _drop_folder(arguments)
     with RunLedger(warehouse).recording([folder.id], "merged into the clean layer and the fact"):
         drops = read_drops(warehouse.spark, [folder], arguments.multiline)
-        late = LateDrops.stage(warehouse, drops)
+        late = StagingChange.stage(warehouse, drops)
         changes = late.merge_clean_layer()
         dates = late.refresh_fact()
         if arguments.restate_reports:
@@ -81,15 +88,23 @@ def _backfill(arguments: argparse.Namespace) -> None:
     """Recreate past daily reports from what had been delivered by their own day."""
     spark = build_session()
     staged = StagingTables(spark, arguments.data or arguments.warehouse)
-    added = backfill(Warehouse(spark, arguments.warehouse), staged, arguments.first, arguments.last)
-    print(f"added {len(added)} run dates")
+    built = backfill(Warehouse(spark, arguments.warehouse), staged, arguments.first, arguments.last)
+    print(f"built {len(built)} run dates")
 
 
-def _generate(arguments: argparse.Namespace) -> None:
-    """Write a synthetic drop."""
-    slots = build_session().range(arguments.applications)
-    weights = load_weights(arguments.weights) if arguments.weights else {}
-    print(DropGenerator(arguments.run_date, arguments.seed, weights).write(slots, arguments.root))
+def _rollback(arguments: argparse.Namespace) -> None:
+    """Take some batches out of staging, and repair the clean layer and the fact."""
+    warehouse = Warehouse(build_session(), arguments.warehouse)
+    dates = roll_back(warehouse, arguments.batch_ids)
+    if arguments.restate_reports:
+        print(*publish_reports(warehouse, dates), sep="\n")
+
+
+def _fact(arguments: argparse.Namespace) -> None:
+    """Build one run date's fact from the clean layer, and save it under a chosen name."""
+    warehouse = Warehouse(build_session(), arguments.warehouse)
+    saved = rebuild_fact(warehouse, [arguments.run_date], name=arguments.table)
+    print(f"saved {saved.record_count} rows with columns", *saved.columns)
 
 
 def _stream(arguments: argparse.Namespace) -> None:
@@ -165,9 +180,19 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--history", type=History, choices=list(History), default=History.ALL)
     daily.add_argument("--stop-on-failed-checks", action="store_true")
     daily.add_argument("--resume", action="store_true", help="finish the run with --batch-id")
-    refresh.add_argument(
-        "--restate-reports", action="store_true", help="export the affected days' reports again"
-    )
+
+    rollback = command(_rollback)
+    rollback.add_argument("batch_ids", nargs="+", metavar="batch-id")
+    rollback.add_argument("--warehouse", required=True)
+    for own in (refresh, rollback):
+        own.add_argument(
+            "--restate-reports", action="store_true", help="export the affected days' reports again"
+        )
+
+    own = command(_fact)
+    own.add_argument("run_date", type=date.fromisoformat, metavar="run-date")
+    own.add_argument("--warehouse", required=True)
+    own.add_argument("--table", default=FACT.name)
 
     own = command(_backfill)
     own.add_argument("--warehouse", required=True)
@@ -175,18 +200,11 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--first", type=date.fromisoformat, default=date.min)
     own.add_argument("--last", type=date.fromisoformat, default=date.max)
 
-    own = command(_generate)
-    own.add_argument("root", help="folder in which the dated folder is made")
-    own.add_argument("--applications", type=int, default=200)
-    own.add_argument("--run-date", type=date.fromisoformat, default=date.today())
-    own.add_argument("--seed", type=int, default=42)
-    own.add_argument("--weights", help="YAML file of column: {value: weight}")
-
     report = command(_report)
     report.add_argument("name", choices=reports.__all__, metavar="name", help="see: scoremill list")
     report.add_argument("--data", required=True)
-    for option in _REPORT_OPTIONS:
-        report.add_argument("--" + option.replace("_", "-"))
+    for option, kind in _REPORT_OPTIONS.items():
+        report.add_argument("--" + option.replace("_", "-"), type=kind)
 
     stream = command(_stream)
     stream.add_argument("name", choices=list(WATCHES))

@@ -1,212 +1,42 @@
-"""Every ready-made job. Each takes a session and a data folder and returns a DataFrame.
+"""Every ready-made job by name, as an attribute of this module.
 
-Those that store something also take an ``out_dir``; without one they use a new folder under
-``spark.checkpoint.dir``.
+A job is a public function of the packages below that needs only a session and a data folder and
+returns a DataFrame. Those that store something also take an ``out_dir``; without one they use a
+new folder under ``spark.checkpoint.dir``.
 """
 
-from scoremill.accounts.balances import account_daily_balance, repayment_allocation
-from scoremill.accounts.sketches import (
-    approx_active_accounts,
-    approx_heavy_accounts,
-    approx_spend_quantiles,
-)
-from scoremill.accounts.spending import spend_while_delinquent, top_spenders
-from scoremill.accounts.statements import monthly_statements
-from scoremill.loadtest.mirror import generate_drop
-from scoremill.marts.activation import activation_funnel, missed_activations
-from scoremill.marts.comparison import (
-    kpi_quality_impact,
-    kpi_restatement,
-    kpi_rolling_week,
-    scorecard_comparison,
-    scorecard_pivot,
-    scorecard_version_metrics,
-)
-from scoremill.marts.configured import (
-    avg_transaction_frequency,
-    configured_metrics,
-    delinquency_severity_score,
-    payment_consistency_rate,
-)
-from scoremill.marts.economics import acquisition_economics, target_attainment
-from scoremill.models.default_risk import default_model_boosted, default_model_logistic
-from scoremill.models.points import points_scorecard_fit
-from scoremill.models.rejects import reject_inference
-from scoremill.models.segments import account_behaviour_clusters
-from scoremill.plans.backfill import scorecard_backfill
-from scoremill.plans.daily import daily_run_restart, daily_scorecard_run
-from scoremill.plans.late_drops import incremental_fact_refresh, late_drop_merge
-from scoremill.quality.checks import dq_duplicate_ids, dq_value_checks, dq_violation_samples
-from scoremill.quality.drop_report import drop_quality_report
-from scoremill.quality.gate import dq_verdict_gate
-from scoremill.quality.integrity import (
-    dq_lifecycle_conflicts,
-    dq_orphan_keys,
-    linked_application_groups,
-)
-from scoremill.quality.loads import (
-    activity_arrival_lag,
-    batch_load_audit,
-    load_stats,
-    load_volume_anomalies,
-)
-from scoremill.quality.near_misses import dq_near_miss_keys, dq_unknown_codes
-from scoremill.quality.profiles import dq_cast_losses, schema_drift_report, staged_column_profile
-from scoremill.quality.quarantine import dq_quarantine
-from scoremill.quality.reconciliation import amount_reconciliation, duplicate_charges
-from scoremill.quality.redeliveries import application_correction_log, cross_day_redeliveries
-from scoremill.risk.arrears import (
-    default_survival_curves,
-    delinquency_roll_rates,
-    vintage_default_curves,
-)
-from scoremill.risk.calibration import score_calibration
-from scoremill.risk.characteristics import score_stability_index, weight_of_evidence
-from scoremill.risk.cutoffs import (
-    cutoff_tradeoff_curve,
-    score_band_performance,
-    threshold_swap_sets,
-)
-from scoremill.risk.decomposition import pilot_gap_decomposition
-from scoremill.risk.discrimination import bootstrap_gini_interval, score_discrimination
-from scoremill.risk.episodes import arrears_episodes
-from scoremill.risk.outlook import delinquency_projection, expected_credit_loss
-from scoremill.risk.parity import approval_parity
-from scoremill.risk.raking import raked_pilot_comparison
-from scoremill.risk.significance import pilot_sequential_test, pilot_significance
-from scoremill.streaming.activity import stream_clean_payments, stream_weekly_spend
-from scoremill.streaming.alerts import stream_delinquency_alerts
-from scoremill.streaming.approvals import stream_activation_match, stream_approval_kpis
-from scoremill.streaming.staging import stream_drop_staging, stream_quality_monitor
-from scoremill.warehouse.activity import payment_summary, transaction_summary
-from scoremill.warehouse.clean import (
-    clean_accounts,
-    clean_applications,
-    clean_delinquency,
-    clean_layer_rebuild,
-    clean_payments,
-    clean_transactions,
-)
-from scoremill.warehouse.current import current_transactions
-from scoremill.warehouse.fact import (
-    application_performance,
-    application_performance_30d,
-    enriched_performance,
-)
-from scoremill.warehouse.history import delinquency_history
-from scoremill.warehouse.ledger import run_ledger
-from scoremill.warehouse.lookups import dimension_refresh
-from scoremill.warehouse.outcomes import application_outcomes
-from scoremill.warehouse.staging import csv_drop_scan, drop_staging_load, schema_drift_union
+from __future__ import annotations
 
-__all__ = [
-    # Jobs of several steps
-    "scorecard_backfill",
-    "daily_scorecard_run",
-    "daily_run_restart",
-    "late_drop_merge",
-    "incremental_fact_refresh",
-    # Warehouse layers
-    "transaction_summary",
-    "payment_summary",
-    "clean_applications",
-    "clean_accounts",
-    "clean_transactions",
-    "clean_payments",
-    "clean_delinquency",
-    "clean_layer_rebuild",
-    "current_transactions",
-    "application_performance",
-    "application_performance_30d",
-    "enriched_performance",
-    "delinquency_history",
-    "run_ledger",
-    "dimension_refresh",
-    "application_outcomes",
-    "csv_drop_scan",
-    "drop_staging_load",
-    "schema_drift_union",
-    # Data quality
-    "dq_value_checks",
-    "dq_duplicate_ids",
-    "dq_violation_samples",
-    "drop_quality_report",
-    "dq_verdict_gate",
-    "dq_orphan_keys",
-    "dq_lifecycle_conflicts",
-    "linked_application_groups",
-    "load_stats",
-    "batch_load_audit",
-    "load_volume_anomalies",
-    "activity_arrival_lag",
-    "dq_near_miss_keys",
-    "dq_unknown_codes",
-    "staged_column_profile",
-    "dq_cast_losses",
-    "schema_drift_report",
-    "dq_quarantine",
-    "application_correction_log",
-    "cross_day_redeliveries",
-    "amount_reconciliation",
-    "duplicate_charges",
-    # Business reports
-    "missed_activations",
-    "activation_funnel",
-    "scorecard_comparison",
-    "scorecard_version_metrics",
-    "scorecard_pivot",
-    "kpi_rolling_week",
-    "kpi_restatement",
-    "kpi_quality_impact",
-    "configured_metrics",
-    "avg_transaction_frequency",
-    "payment_consistency_rate",
-    "delinquency_severity_score",
-    "target_attainment",
-    "acquisition_economics",
-    # Credit risk
-    "vintage_default_curves",
-    "default_survival_curves",
-    "delinquency_roll_rates",
-    "arrears_episodes",
-    "score_calibration",
-    "weight_of_evidence",
-    "score_stability_index",
-    "score_band_performance",
-    "cutoff_tradeoff_curve",
-    "threshold_swap_sets",
-    "pilot_gap_decomposition",
-    "score_discrimination",
-    "bootstrap_gini_interval",
-    "delinquency_projection",
-    "expected_credit_loss",
-    "approval_parity",
-    "raked_pilot_comparison",
-    "pilot_significance",
-    "pilot_sequential_test",
-    # Accounts
-    "account_daily_balance",
-    "repayment_allocation",
-    "monthly_statements",
-    "approx_active_accounts",
-    "approx_spend_quantiles",
-    "approx_heavy_accounts",
-    "top_spenders",
-    "spend_while_delinquent",
-    # Models
-    "default_model_logistic",
-    "default_model_boosted",
-    "points_scorecard_fit",
-    "reject_inference",
-    "account_behaviour_clusters",
-    # Streams
-    "stream_clean_payments",
-    "stream_weekly_spend",
-    "stream_delinquency_alerts",
-    "stream_approval_kpis",
-    "stream_activation_match",
-    "stream_drop_staging",
-    "stream_quality_monitor",
-    # Load testing
-    "generate_drop",
-]
+import inspect
+from collections.abc import Callable, Iterator
+from importlib import import_module
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame
+
+Job = Callable[..., DataFrame]
+
+_PACKAGES = ("plans", "warehouse", "quality", "marts", "risk", "accounts", "models", "streaming")
+
+
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    required = [name for name, own in signature.parameters.items() if own.default is own.empty]
+    return required == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"
+
+
+def _jobs_of(package: str) -> Iterator[tuple[str, Job]]:
+    for module in iter_modules(import_module(package).__path__, f"{package}."):
+        for name, value in vars(import_module(module.name)).items():
+            if inspect.isfunction(value) and not name.startswith("_") and _is_job(value):
+                yield name, value
+
+
+JOBS = dict(job for package in _PACKAGES for job in _jobs_of(f"{__package__}.{package}"))
+__all__ = list(JOBS)
+
+
+def __getattr__(name: str) -> Job:
+    if name not in JOBS:
+        raise AttributeError(f"there is no job {name}")
+    return JOBS[name]

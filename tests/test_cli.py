@@ -9,44 +9,47 @@ import pytest
 
 from scoremill import reports
 from scoremill.cli import main
+from scoremill.marts.comparison import REPORT
 from scoremill.schemas import FACT
+from scoremill.sources.exports import read_exported_csv
 from scoremill.warehouse.store import Warehouse
-from tests.building import DAY, DAY_AFTER
+from tests.building import DAY, DAY_AFTER, SOUND_DAY, SOUND_REPORT, write_drop
 from tests.comparing import assert_matches_definition, assert_rows
 
 
-def test_generate_run_refresh_backfill_and_report(spark, tmp_path, odd_book, capsys):
-    drops, warehouse, saved = (str(tmp_path / name) for name in ("drops", "warehouse", "saved"))
-    for day in (DAY, DAY_AFTER):
-        main(["generate", drops, "--run-date", str(day), "--applications", "40"])
-    daily = ["daily", f"{drops}/{DAY}", "--warehouse", warehouse, "--batch-id", "first"]
-    main([*daily, "--lookups", odd_book])
-    main([*daily, "--resume"])
-    main(["refresh", f"{drops}/{DAY_AFTER}", "--warehouse", warehouse, "--restate-reports"])
-    main(["backfill", "--warehouse", warehouse])
-    main(["report", "enriched_performance", "--data", warehouse, "--save", saved])
+def test_run_refresh_backfill_report_and_roll_back(spark, tmp_path, odd_book, capsys):
+    warehouse, saved = Warehouse(spark, str(tmp_path / "warehouse")), str(tmp_path / "saved")
+    at = ["--warehouse", warehouse.root]
+    first = write_drop(tmp_path / "drops", **SOUND_DAY)
+    late = write_drop(tmp_path / "drops", DAY_AFTER, applications=["A7"], payments=["P3,C4,,9"])
+    main(["daily", first.path, *at, "--batch-id", "first", "--lookups", odd_book])
+    main(["daily", first.path, *at, "--batch-id", "first", "--resume"])
+    main(["refresh", late.path, *at, "--batch-id", "late", "--restate-reports"])
+    main(["backfill", *at])
+    main(["fact", str(DAY), *at, "--table", "january"])
+    day = ["--data", warehouse.root, "--run-date", str(DAY)]
+    main(["report", "enriched_performance", *day, "--save", saved])
 
     printed = capsys.readouterr().out
-    assert "quality checks passed" in printed and "added 2 run dates" in printed
+    assert all(text in printed for text in ("checks passed", "built 2 run dates", "saved 6 rows"))
     for day in (DAY, DAY_AFTER):
         assert (tmp_path / f"warehouse/reports/scorecard_metrics_{day}.csv").is_file()
-    stored = Warehouse(spark, warehouse).fact().read().collect()
-    assert len(stored) == Warehouse(spark, warehouse).read("stg_applications").count() == 80
+    assert warehouse.read(FACT.name).count() == warehouse.read("stg_applications").count() == 7
+    stored = warehouse.fact().read_dates([DAY]).collect()
     assert_rows(spark.read.parquet(saved).select(*FACT.columns), stored)
+    assert_rows(warehouse.read("january"), stored)
 
+    main(["rollback", "late", *at, "--restate-reports"])
+    restated = capsys.readouterr().out.splitlines()
+    assert_rows(read_exported_csv(spark, restated, REPORT.schema), SOUND_REPORT)
 
-def test_a_generated_mix_is_enriched_from_the_shipped_lookups(spark, tmp_path):
-    drops, warehouse, weights = (tmp_path / name for name in ("drops", "warehouse", "mix.yaml"))
-    generate = ["generate", str(drops), "--run-date", str(DAY), "--weights", str(weights)]
-    weights.write_text("colour: {red: 1}")
-    with pytest.raises(ValueError, match="not drawn by weight"):
-        main(generate)
 
-    weights.write_text("product: {gold: 1, unlisted: 1}")
-    main(generate)
-    main(["daily", f"{drops}/{DAY}", "--warehouse", str(warehouse)])
-    fees = reports.enriched_performance(spark, str(warehouse)).select("product", "annual_fee")
-    assert_rows(fees.distinct(), [("gold", 95), ("unlisted", None)])
+def test_a_new_warehouse_gets_the_shipped_lookups_with_a_warning(spark, tmp_path, caplog):
+    drop = write_drop(tmp_path / "drops", applications=["A1,,,,gold", "A2,,,,unlisted"])
+    main(["daily", drop.path, "--warehouse", warehouse := str(tmp_path / "warehouse")])
+    fees = reports.enriched_performance(spark, warehouse).select("product", "annual_fee")
+    assert_rows(fees, [("gold", 95), ("unlisted", None)])
+    assert "example values" in caplog.text
 
 
 def test_a_stream_picks_up_files_that_arrive_between_runs(spark, odd_book, tmp_path):
