@@ -95,6 +95,7 @@ def test_spans_point_into_the_original_text_and_empty_tables_have_none(spark):
 
 def test_the_sample_corpus_leaks_exactly_where_it_holds_an_item(spark, sample_book):
     items = sample_table(sample_book, "benchmark")["text"]
-    holds = {i: any(item in text for item in items) for i, text in sample_texts(sample_book).items()}
+    texts = sample_texts(sample_book)
+    holds = {doc_id: any(item in text for item in items) for doc_id, text in texts.items()}
     assert any(holds.values())
     assert_rows(benchmark_leaks(spark, sample_book).select("doc_id", "contaminated"), holds.items())

@@ -55,10 +55,8 @@ def test_code_lengths_are_exact(spark, lessons, order):
     model = train_languages(documents(spark, lessons, "lang string"), order)
     draw = random.Random(7)
     texts = ["", "a", *(prose(draw, 9, lang) for lang in SYLLABLES), "", "Zq\x00\U0001f600", ""]
-    expected = [
-        [coded_bits([t for _, t, own in lessons if own == lang], text, order) for lang in model.trees]
-        for text in texts
-    ]
+    taught = [[text for _, text, own in lessons if own == lang] for lang in model.trees]
+    expected = [[coded_bits(training, text, order) for training in taught] for text in texts]
     np.testing.assert_allclose(model.code_lengths(pa.array(texts)), expected)
 
 

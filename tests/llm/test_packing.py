@@ -37,7 +37,8 @@ def sequences_of(pieces: pd.DataFrame) -> pd.DataFrame:
     grouped = pieces.groupby(["sequence_id", "context", "step_id", "device"])
     assert (grouped["length"].cumsum() - pieces["length"] == pieces["offset"]).all()
     sequences = grouped[["length", "cost"]].sum().reset_index()
-    assert sequences["sequence_id"].is_unique and (sequences["length"] <= sequences["context"]).all()
+    assert sequences["sequence_id"].is_unique
+    assert (sequences["length"] <= sequences["context"]).all()
     return sequences
 
 

@@ -56,7 +56,8 @@ def test_sites_that_differ_only_by_chance_move_nothing(spark):
 
 def test_odd_rows_get_a_score_even_without_labels(spark):
     url = "https://News.example.org/a/b?c"
-    rows = [(1, None, None), (2, "", "not a url"), (None, "é " * 200_000, url), *[(3, "x", url)] * 2]
+    rows = [(1, None, None), (2, "", "not a url"), (None, "é " * 200_000, url)]
+    rows += [(3, "x", url)] * 2
     docs = documents(spark, rows, "url string")
     signals = text_signals(docs, *url_site(F.col("url")))
     sites = [(None, None), ("news.example.org", "/a")]

@@ -84,7 +84,8 @@ def test_the_sample_corpus_loses_exactly_its_repeats(spark, sample_book):
 def test_overlaps_hot_passages_and_odd_rows(spark, size, sharding):
     draw = random.Random(13)
     passage, long = prose(draw, 40, "east"), prose(draw, 70_000)
-    texts = [prose(draw, 5) + passage[: draw.randrange(40, 200)] + prose(draw, 5) for _ in range(60)]
+    quotes = [passage[: draw.randrange(40, 200)] for _ in range(60)]
+    texts = [prose(draw, 5) + quote + prose(draw, 5) for quote in quotes]
     texts += [None, "", "\0" * size, "b" * (size + 1), "na " * 500, "na " * 40, *[passage] * 30]
     texts += [long[: size - 1], long[size - 1 : 2 * size - 2], long + long[262_000:262_300]]
     texts = dict(zip(draw.sample(range(-50, 500), len(texts)), texts))

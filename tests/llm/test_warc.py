@@ -46,7 +46,8 @@ def test_odd_pages_come_back_exactly(spark, tmp_path):
 
 def test_small_payloads_are_never_revisits_and_files_are_plain_gzip(spark, tmp_path):
     rows = [(1, "u", "abc"), (2, "v", "abc"), (3, "w", "ab"), (4, "x", "ab"), (None, "y", "ab")]
-    assert write_warc(table(spark, PAGES, rows), str(tmp_path), 3, datetime(2025, 1, 2, tzinfo=UTC)) == 4
+    captured = datetime(2025, 1, 2, tzinfo=UTC)
+    assert write_warc(table(spark, PAGES, rows), str(tmp_path), 3, captured) == 4
     text = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.iterdir()).decode()
     assert text.count("WARC-Type: response\r\n") == 3
     assert text.count("WARC-Refers-To-Target-URI: v\r\n") == 1
