@@ -54,10 +54,12 @@ class ToxicityModel:
     """Hashes of words, stems and word pairs, the most telling first, and their weights.
 
     Two more weights follow theirs: that of the logarithm of a text's length, and the intercept.
+    A text counts as no longer than the ``longest`` that the model has seen.
     """
 
     lexicon: np.ndarray
     weights: np.ndarray
+    longest: float
 
 
 def train_toxicity(
@@ -87,9 +89,11 @@ def train_toxicity(
         reader = _Reader(lexicon)
         return ((part["label"], *reader.read(part["text"])) for part in text_slices(batches))
 
-    examples = map_batches(sample, describe, "label boolean, uses array<int>, length double")
+    layout = "label boolean, uses array<int>, length double"
+    examples = map_batches(sample, describe, layout).toArrow()
     swaps = _counterfactuals(sample, lexicon, identity_terms).toArrow()
-    return ToxicityModel(lexicon, _fit(examples.toArrow(), swaps, lexicon, share, fairness))
+    weights = _fit(examples, swaps, lexicon, share, fairness)
+    return ToxicityModel(lexicon, weights, examples["length"].to_numpy().max(initial=0))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -101,7 +105,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     reader = _Reader(model.lexicon)
 
     def score(texts: pa.Array) -> Columns:
-        return [_chances(*reader.read(texts), model.weights)]
+        uses, lengths = reader.read(texts)
+        return [_chances(uses, lengths.clip(max=model.longest), model.weights)]
 
     scores = text_column(docs.sparkSession, whole_text(), score, "score double")
     return docs.select("doc_id", scores["score"].alias("score"))
