@@ -77,7 +77,7 @@ class BucketQueue:
         places = ranges(self._tails[used], sizes)
         self._tails[used] += sizes
         for store, values in zip(self._fields, fields, strict=True):
-            store[places] = values
+            store[places] = np.asarray(values, store.dtype)
 
     def waiting(self, bucket: int) -> int:
         return self._tails[bucket] - self._heads[bucket]

@@ -48,6 +48,8 @@ _RARE, _COMMON, _CROWDED = range(3)
 # A shard's symbols are its bytes, moved up to make room for these two.
 _END, _SEPARATOR, _FIRST_BYTE = range(3)
 _ANCHOR_SLICE_BYTES = 2**16
+# A run of one byte is induced a step at a time, and cutting pieces bounds the length of runs.
+_PIECE_WINDOWS = 2**13
 _REMEMBERED_BYTES = 2**24
 
 
@@ -209,12 +211,10 @@ def _pieces(part: pa.RecordBatch, min_bytes: int) -> Iterator[tuple]:
     columns = row[apart], first[apart], last[np.roll(apart, -1)], route[apart], kind[apart]
     ids, texts = part["doc_id"].to_pylist(), part["text"].to_pylist()
     for row, first, last, route, kind in zip(*(column.tolist() for column in columns)):
-        if kind != _CROWDED:
-            yield route, kind, ids[row], first, texts[row][first : last + min_bytes]
-            continue
-        for start in range(first, last + 1):
-            window = texts[row][start : start + min_bytes]
-            yield zlib.crc32(window), kind, ids[row], start, window
+        windows = 1 if kind == _CROWDED else _PIECE_WINDOWS
+        for start in range(first, last + 1, windows):
+            text = texts[row][start : min(start + windows - 1, last) + min_bytes]
+            yield zlib.crc32(text) if kind == _CROWDED else route, kind, ids[row], start, text
 
 
 def _details(part: pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray]]:

@@ -13,14 +13,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-from scoremill.llm.arrays import run_starts
+from scoremill.llm.arrays import ranges, run_starts
 from scoremill.llm.external import BucketQueue, Tape, Workspace
 
 # Suffix positions in order, each with its common prefix with the suffix before.
 Suffixes = tuple[np.ndarray, np.ndarray]
 
 # How a suffix enters a sweep, in the order in which those with one first symbol are sorted.
-_QUEUED, _CHAINED, _SEEDED = range(3)
+_QUEUED, _CHAINED, _SEEDED = np.arange(3, dtype=np.int8)
 
 
 def sort_suffixes(text: np.ndarray, cap: int, space: Workspace) -> Suffixes:
@@ -35,7 +35,11 @@ class _Level:
     """One text of the recursion."""
 
     def __init__(self, text: np.ndarray, cap: int, space: Workspace):
-        self.text, self.cap, self.space = text, cap, space
+        # Symbols are read at random, so the narrowest type that holds them is the fastest.
+        narrow = space.zeros(len(text), np.min_scalar_type(text.max()))
+        narrow[:] = text
+        self.text = text = narrow
+        self.cap, self.space = cap, space
         self.index_type = np.int32 if len(text) < 2**31 else np.int64
         self.prefix_type = np.min_scalar_type(cap + 1)
         # The sweep down the alphabet is the sweep up the mirrored alphabet.
@@ -126,8 +130,8 @@ class _Level:
         at, lengths, ranks = np.zeros(1, int), np.zeros(1, int), np.array([-1])
         for positions, _, rising in self._both_sweeps(seeds, with_prefixes=False):
             positions = positions[rising]
-            positions = positions[np.flatnonzero(text[positions - 1] > text[positions])]
-            numbers = number_at[positions >> 1].astype(np.intp)
+            positions = positions.compress(text.take(positions - 1) > text.take(positions))
+            numbers = number_at.take(positions >> 1).astype(np.intp)
             at = np.append(at[-1], positions)
             lengths = np.append(lengths[-1], valleys.take(numbers + 1, mode="clip") - positions + 1)
             alike = np.flatnonzero(lengths[1:] == lengths[:-1])
@@ -205,31 +209,36 @@ class _Sweep:
         positions = np.append(queued[0], seeded[0]).astype(np.intp)
         kinds = np.repeat([_QUEUED, _SEEDED], [len(queued[0]), len(seeded[0])])
         low, high = self._alphabet.edges[bucket : bucket + 2].tolist()
-        chained, successors = self._chains(positions, kinds == _SEEDED, high)
+        symbols = self._text.take(positions).astype(np.int32 if high < 2**31 else np.int64)
+        chained, successors = self._chains(positions, symbols + (kinds == _SEEDED), high)
 
-        positions = np.append(positions, chained)
+        positions, symbols = np.append(positions, chained), np.append(symbols, self._text[chained])
         kinds = np.append(kinds, np.full(len(chained), _CHAINED))
         prefixes = np.concatenate([queued[1], seeded[1], np.zeros(len(chained), queued[1].dtype)])
-        order = _order_chains((self._text[positions].astype(int) - low) * 3 + kinds, successors)
-        positions, kinds, prefixes = positions[order], kinds[order], prefixes[order]
+        order = _order_chains((symbols - low) * 3 + kinds, successors)
+        positions, kinds, prefixes = positions.take(order), kinds.take(order), prefixes.take(order)
         if self._with_prefixes:
             seams = np.flatnonzero((kinds[1:] > kinds[:-1]) | (kinds[1:] == _CHAINED))
             prefixes[seams + 1] = self._compare(positions[seams], positions[seams + 1], self._cap)
         self._queue_predecessors(positions, prefixes, high)
         yield positions, prefixes, np.flatnonzero(kinds != _SEEDED)
 
-    def _chains(self, positions: np.ndarray, seeded: np.ndarray, high: int) -> Suffixes:
+    def _chains(self, positions: np.ndarray, least: np.ndarray, high: int) -> Suffixes:
         """The suffixes that these induce below the symbol ``high``, and their inducers' indices."""
-        chained, successors = [positions[:0]], [positions[:0]]
-        least, first = self._text[positions].astype(int) + seeded, 0
-        while len(positions):
-            symbols = self._text[positions - 1]
-            going_on = np.flatnonzero((symbols >= least) & (symbols < high))
-            successors.append(first + going_on)
-            first += len(positions)
-            positions, least = (positions[going_on] - 1) % len(self._text), symbols[going_on]
-            chained.append(positions)
-        return np.concatenate(chained), np.concatenate(successors)
+        before = self._text.take(positions - 1)
+        heads = np.flatnonzero((before >= least) & (before < high))
+        ends, lengths = positions[heads], np.ones(len(heads), int)
+        growing, stride = np.arange(len(heads)), 1
+        while len(growing):
+            back = ends[growing] - lengths[growing] - np.arange(stride + 1)[:, None]
+            symbols = self._text.take(back, mode="wrap")
+            follows = (symbols[1:] >= symbols[:-1]) & (symbols[1:] < high)
+            steps = np.logical_and.accumulate(follows).sum(axis=0)
+            lengths[growing] += steps
+            growing, stride = growing[steps == stride], 4 * stride
+        successors = len(positions) - 1 + np.arange(lengths.sum())
+        successors[np.cumsum(lengths) - lengths] = heads
+        return -ranges(1 - ends, lengths) % len(self._text), successors
 
     def _queue_predecessors(self, positions: np.ndarray, prefixes: np.ndarray, least: int) -> None:
         """Queue the predecessors that start with the symbol ``least`` or a later one."""
@@ -237,10 +246,10 @@ class _Sweep:
         before[before < 0] += len(self._text)
         symbols = self._text.take(before)
         inducers = np.flatnonzero(symbols >= least)
-        symbols, order = _stable_sort(symbols[inducers])
-        inducers = inducers[order]
+        symbols, order = _stable_sort(symbols.take(inducers))
+        inducers = inducers.take(order)
         induced = self._induce_prefixes(prefixes, inducers, symbols) if self._with_prefixes else 0
-        self._queue.push(self._alphabet.buckets(symbols), before[inducers], induced)
+        self._queue.push(self._alphabet.buckets(symbols), before.take(inducers), induced)
 
     def _induce_prefixes(
         self, prefixes: np.ndarray, inducers: np.ndarray, symbols: np.ndarray
@@ -283,19 +292,18 @@ def _order_chains(keys: np.ndarray, successors: np.ndarray) -> np.ndarray:
     The others break ties by their index. Doubling the reach of every link settles long chains.
     """
     known = len(keys) - len(successors)
-    ranks = keys * len(keys)
-    ranks[:known] += np.arange(known)
-    links = np.append(np.arange(known), successors)
-    while True:
-        own, later = ranks[known:], ranks[links[known:]]
-        order = np.lexsort((later, own))
-        new = run_starts(own[order]) | run_starts(later[order])
-        if new.all():
-            break
-        own[order] = keys[known:][order] * len(keys) + np.cumsum(new) - 1
-        links[known:] = links[links[known:]]
-    arranged = np.append(np.arange(known), known + order)
-    return arranged[_stable_sort(keys[arranged])[1]]
+    # Only the chained items and their successors take part in the doubling, in that order.
+    items = np.append(np.arange(known, len(keys)), successors[successors < known])
+    links = np.append(successors - known, np.arange(len(successors), len(items)))
+    links[links < 0] = np.arange(len(successors), len(items))
+    ranks = keys[items].astype(int) * len(keys) + np.where(items < known, items, 0)
+    order = np.argsort(ranks)
+    while not (new := run_starts(ranks[order])).all():
+        ranks[order] = np.cumsum(new)
+        ranks, links = ranks * (len(items) + 1) + ranks[links], links[links]
+        order = order[np.argsort(ranks[order], kind="stable")]
+    arranged = np.append(np.arange(known), known + order[order < len(successors)])
+    return arranged.take(_stable_sort(keys.take(arranged))[1])
 
 
 def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

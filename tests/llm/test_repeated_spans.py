@@ -94,5 +94,10 @@ def test_overlaps_hot_passages_and_odd_rows(spark, size, sharding):
     assert_rows(result, brute_force(texts, size))
 
 
+def test_very_long_runs_keep_only_their_first_period(spark):
+    docs = documents(spark, [(1, "a" * 1_000_000), (2, "word " * 200_000)])
+    assert_rows(remove_repeats(docs).select("doc_id", "kept"), [(1, b"a"), (2, b"word ")])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
