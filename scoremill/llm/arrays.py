@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -112,10 +112,15 @@ class Words:
         self._starts = edges[::2].copy()
         self.lengths = edges[1::2] - self._starts
         self.offsets = np.searchsorted(self._starts, text_offsets)
-        powers, inverses = _powers(len(data).bit_length())
+        # A polynomial hash of every prefix, from which that of any stretch follows.
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(data * powers[: len(data)], out=self._sums[1:])
-        self._scales = inverses[self._starts]
+        low, high = _powers(BASE)
+        for number, start in enumerate(range(0, len(data), len(low))):
+            terms = self._sums[start + 1 : start + 1 + len(low)]
+            np.multiply(data[start : start + len(low)], low[: len(terms)] * high[number], out=terms)
+        np.cumsum(self._sums, out=self._sums)
+        low, high = _powers(pow(BASE, -1, 2**64))
+        self._scales = low[self._starts & 0xFFFF] * high[self._starts >> 16]
 
     def hashes(self, first_bytes: int | None = None) -> np.ndarray:
         """A 64-bit hash of each word, or of its first bytes."""
@@ -123,8 +128,8 @@ class Words:
         return mix((self._sums[self._starts + lengths] - self._sums[self._starts]) * self._scales)
 
 
-@lru_cache(maxsize=3)
-def _powers(bits: int) -> tuple[np.ndarray, ...]:
-    """The first ``2**bits`` powers of the hash base and of its inverse, modulo ``2**64``."""
-    bases = (BASE, pow(BASE, -1, 2**64))
-    return tuple(np.cumprod(np.full(2**bits, base, np.uint64)) for base in bases)
+@cache
+def _powers(base: int) -> tuple[np.ndarray, np.ndarray]:
+    """Modulo ``2**64``, the factor that the low and the high 16 bits of an exponent each give."""
+    exponents = np.arange(2**16, dtype=np.uint64)
+    return np.uint64(base) ** exponents, np.uint64(base) ** (exponents << 16)

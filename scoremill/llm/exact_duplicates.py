@@ -20,17 +20,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.llm.cuckoo import CuckooFilter
-from scoremill.llm.tasks import Batches, Columns, document_id, map_batches, text_bytes, text_slices
+from scoremill.llm.tasks import (
+    ROW_BYTES,
+    Batches,
+    Columns,
+    document_id,
+    map_batches,
+    portions,
+    text_bytes,
+    text_slices,
+)
 from scoremill.operators.frames import join_null_safe, union_all
 from scoremill.operators.skew import spread_join
-from scoremill.session import materialize, shuffle_width
+from scoremill.session import materialize
 from scoremill.sources.files import FileStore
 
 _LAYOUT = "bucket int, kind int, digest binary, text binary, keep_id long, group_size long"
-# A task holds one bucket's content at a time, which is this part of a shuffle partition.
-_BUCKETS_PER_TASK = 16
+# A task holds one bucket's content at a time, so this size lets an index grow a hundredfold.
+_BUCKET_BYTES = 2**21
 _COMBINER_BYTES = 2**26
-_ENTRY_BYTES = 300
 
 
 class _Kind(IntEnum):
@@ -66,11 +74,14 @@ class TextIndex:
     buckets: int
 
     @classmethod
-    def empty(cls, spark: SparkSession, buckets: int | None = None) -> TextIndex:
-        """An index with room for about as much text as the session's shuffles are sized for."""
-        buckets = buckets or _BUCKETS_PER_TASK * shuffle_width(spark)
+    def empty(cls, spark: SparkSession, buckets: int) -> TextIndex:
         return cls(spark.createDataFrame([], _LAYOUT).limit(0), buckets)
 
+    @classmethod
+    def of(cls, docs: DataFrame) -> TextIndex:
+        """An index of these documents, with as many buckets as their size calls for."""
+        return cls.empty(docs.sparkSession, portions(docs, _BUCKET_BYTES)).insert(docs)
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TextIndex:
         buckets = int(FileStore(spark, folder).read_text(f"{folder}/_buckets"))
@@ -122,12 +133,12 @@ class TextIndex:
         )
 
 
-def exact_duplicates(docs: DataFrame, buckets: int | None = None) -> DataFrame:
+def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Every row's ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and binary ``digest``.
 
     Of equal texts the largest id stays, in every row that has it. A null id is below all others.
     """
-    groups = _groups(docs, buckets)
+    groups = _groups(docs)
     members = docs.select(document_id(), _digest())
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
     return spread_join(members, groups, "digest", groups, "group_size").select(
@@ -135,16 +146,15 @@ def exact_duplicates(docs: DataFrame, buckets: int | None = None) -> DataFrame:
     )
 
 
-def drop_exact_duplicates(docs: DataFrame, buckets: int | None = None) -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows, with all their columns, that ``exact_duplicates`` keeps."""
-    keepers = _groups(docs, buckets)
+    keepers = _groups(docs)
     own = docs.select(F.struct("*").alias("row"), document_id().alias("keep_id"), _digest())
     return join_null_safe(own, keepers, ["keep_id", "digest"], "semi").select("row.*")
 
 
-def _groups(docs: DataFrame, buckets: int | None) -> DataFrame:
-    index = TextIndex.empty(docs.sparkSession, buckets).insert(docs)
-    return materialize(index.entries.drop("text"))
+def _groups(docs: DataFrame) -> DataFrame:
+    return materialize(TextIndex.of(docs).entries.drop("text"))
 
 
 def _digest() -> Column:
@@ -168,7 +178,7 @@ def _combine(batches: Batches) -> Iterator[Columns]:
             entries[digest].absorb(_Entry(text, doc_id, 1))
             continue
         entries[digest] = _Entry(text, doc_id, 1)
-        held += len(text) + _ENTRY_BYTES
+        held += len(text) + ROW_BYTES
         if held > _COMBINER_BYTES:
             yield _entry_columns(entries)
             entries, held = {}, 0

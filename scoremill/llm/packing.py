@@ -1,12 +1,11 @@
 """Hierarchical packing of documents into sequences of several lengths (after Yao et al., 2025).
 
-Documents are dealt at random into pools of bounded size, and a task tokenizes and packs each pool,
-so the corpus is shuffled once and as text.
+Documents are dealt at random into pools of bounded size, and each pool is tokenized and packed in
+one go, so the corpus is shuffled once and as text.
 """
 
 from __future__ import annotations
 
-import math
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -19,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoremill.llm.tasks import Batches, Columns, document_id, map_batches, whole_text
+from scoremill.llm.tasks import Columns, document_id, map_groups, portions, whole_text
 from scoremill.llm.tokens import tokenize
+from scoremill.session import shuffle_width
 from scoremill.sources.files import FileStore
 
 PIECE_LAYOUT = (
@@ -28,8 +28,6 @@ PIECE_LAYOUT = (
     "offset long, context int, step_id long, device int"
 )
 
-# What a document weighs in a pool beyond its text, so that empty ones fill it too.
-_DOCUMENT_BYTES = 100
 _IDS_PER_POOL = 2**32
 
 
@@ -70,13 +68,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
         FileStore(spark, tokenizer_file).read_text(tokenizer_file)
     )
     texts = docs.select(document_id(), whole_text())
-    size = texts.agg(F.sum(F.octet_length("text") + F.lit(_DOCUMENT_BYTES).cast("long"))).first()[0]
-    pools = math.ceil((size or 1) / packing.pool_bytes)
+    pools = portions(docs, packing.pool_bytes)
 
-    def pack_pool(batches: Batches) -> Iterator[Columns]:
-        if not (batches := list(batches)):
-            return
-        pool = pa.concat_batches(batches)
+    def pack_pool(rows: pa.Table) -> Columns:
+        in_order = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        (pool,) = in_order.combine_chunks().to_batches()
         ids, offsets = tokenize(pool["text"], tokenizer.value)
         ids = np.insert(ids, offsets[1:], packing.end_id).astype("<u4", copy=False)
         offsets += np.arange(len(offsets))
@@ -85,14 +81,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
         length, row, start, sequence, offset, context, step, device = np.array(list(places)).T
         pieces = [ids[at : at + n].tobytes() for at, n in zip(offsets[row] + start, length)]
         place = base + sequence, offset, context, base + step, device
-        yield pool["doc_id"].take(row), sizes[row], pieces, start, length, *place
+        return pool["doc_id"].take(row), sizes[row], pieces, start, length, *place
 
-    pooled = (
-        texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)).cast("int"))
-        .repartitionById(pools, "pool")
-        .sortWithinPartitions("doc_id", "text")
-    )
-    return map_batches(pooled, pack_pool, PIECE_LAYOUT)
+    drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)).cast("int")
+    dealt = texts.withColumn("pool", drawn).repartitionById(shuffle_width(spark), "pool")
+    return map_groups(dealt, ["pool"], pack_pool, PIECE_LAYOUT)
 
 
 def _fill_windows(sizes: Sequence[int], tiers: Sequence[int]) -> list[_Window]:

@@ -113,7 +113,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _fold(3) == 1
     signals = text_signals(docs, host=F.col("source"), path=F.col("lang"))
     scores = score_quality(signals, train_quality(signals, labels.where(~held_out)))
-    return scores.withColumns({"keep": F.col("score") >= 0.5, "held_out": held_out})
+    keep, parts = F.col("score") >= 0.5, ["text_score", "host_prior", "path_prior"]
+    return scores.select("doc_id", "score", keep.alias("keep"), *parts, held_out.alias("held_out"))
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import io
+import math
 import re
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +28,12 @@ Columns = Sequence
 
 # Working arrays take some tens of bytes per byte of text, and should stay near the CPU's cache.
 SLICE_BYTES = 2**18
+# What a row that is held in Python takes beyond its text.
+ROW_BYTES = 300
 
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = "scoremill-tasks.zip"
+_SHIPPING = Lock()
 
 
 def whole_text(column: str = "text") -> Column:
@@ -45,6 +50,12 @@ def document_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
 
+def portions(docs: DataFrame, portion_bytes: int) -> int:
+    """Into how many parts the documents must be dealt for a task to hold one, 1 at least."""
+    size = F.sum(F.octet_length(text_bytes()).cast("long") + ROW_BYTES)
+    return math.ceil((docs.agg(size).first()[0] or 1) / portion_bytes)
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], layout: str
 ) -> DataFrame:
@@ -113,7 +124,8 @@ def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _prepare(spark: SparkSession, layout: str) -> tuple[StructType, pa.Schema]:
-    _ship_library(spark)
+    with _SHIPPING:
+        _ship_library(spark)
     schema = StructType.fromDDL(layout)
     return schema, to_arrow_schema(schema)
 
