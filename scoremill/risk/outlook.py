@@ -111,6 +111,6 @@ def expected_credit_loss(
 ) -> DataFrame:
     """The loss to expect on today's balances within twelve months, per scorecard and state.
 
-    The feeds hold no recoveries, so the share of a defaulted balance that is lost is an assumption.
+    The share of a defaulted balance that is lost is an assumption; ``realised_losses`` measures it.
     """
     return expected_loss(StagingTables(spark, data_dir), loss_given_default)

@@ -216,6 +216,16 @@ RUN_EVENTS = Layout(
         "message": TEXT,
     },
 )
+COLLECTION_ENTRIES = Layout(
+    "collection_entries",
+    {
+        "entry_id": INTEGER,
+        "account_id": TEXT,
+        "entry_date": DATE,
+        "entry_type": TEXT,
+        "amount_cents": INTEGER,
+    },
+)
 LOAD_LOG = Layout(
     "load_log",
     {

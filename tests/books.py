@@ -20,6 +20,7 @@ from scoremill.schemas import (
     ACCOUNTS,
     APPLICATIONS,
     CHANNEL_LOOKUP,
+    COLLECTION_ENTRIES,
     DELINQUENCY,
     DROP_LINES,
     FEEDS,
@@ -49,7 +50,8 @@ _BAD_INTEGERS = ["30.0", "90+", " 1", "-30", "1e0", "Y", "9223372036854775807",
 
 def write_book(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write all eleven input tables as Parquet; those not given are empty."""
-    schemas = {layout.name: layout.schema for layout in (*LOOKUPS, DROP_LINES, RUN_EVENTS)}
+    layouts = (*LOOKUPS, DROP_LINES, RUN_EVENTS, COLLECTION_ENTRIES)
+    schemas = {layout.name: layout.schema for layout in layouts}
     for feed in FEEDS:
         added = schema_of(dict.fromkeys(ADDED_COLUMNS.get(feed, []), TEXT))
         schemas[feed.staging_name] = StructType([*feed.staging_schema, *added])
@@ -69,6 +71,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         **{feed.staging_name: rows for feed, rows in staged.items()},
         DROP_LINES.name: [{"line_id": 7 * i - 99, **line} for i, line in enumerate(_lines(draw))],
         RUN_EVENTS.name: [_run_event(draw, event_id) for event_id in range(40)],
+        COLLECTION_ENTRIES.name: [_collection_entry(draw, entry_id) for entry_id in range(80)],
         PRODUCT_LOOKUP.name: [
             {"product_code": "gold", "product_name": "G", "annual_fee": 9.5, "rewards_rate": 1.5},
             {"product_code": "standard"},
@@ -135,6 +138,15 @@ def _run_event(draw: random.Random, event_id: int) -> dict:
     }
 
 
+def _collection_entry(draw: random.Random, entry_id: int) -> dict:
+    return {
+        "entry_id": entry_id,
+        "account_id": _value(draw, "account_id"),
+        "entry_type": draw.choice(["recovery", "recovery", "write_off", "Recovery ", None]),
+        "amount_cents": draw.choice([1250, 99_999, -1250, 0, 2**63 - 1, None]),
+    }
+
+
 def csv_line(values: list[str | None], quote_all: bool) -> str:
     def field(text: str) -> str:
         needs_quotes = quote_all or "," in text or '"' in text

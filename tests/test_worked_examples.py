@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 from datetime import date, timedelta
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from scoremill import reports
 from scoremill.quality.rules import load_rules
+from scoremill.risk.recoveries import losses
 from scoremill.warehouse.lookups import seed_lookups
 from tests.building import DAY, DAY_AFTER, SOUND_DAY, delivery, staged_warehouse, table
 from tests.comparing import assert_rows
@@ -33,6 +35,19 @@ def test_exposure_is_all_that_booked_accounts_owe(spark, warehouse):
     )
 
 
+def test_the_loss_given_default_nets_bounced_recoveries(spark):
+    entries = [("C1", "recovery", cents) for cents in (2500, 2500, -2500)]
+    entries += [("C1", "write_off", 7500), ("C1", "fee", 199), ("C9", "write_off", 100)]
+    accounts = table(
+        spark, "account_id string, scorecard_version string, product string", [("C1", "v", "p")]
+    )
+    layout = "account_id string, entry_type string, amount_cents long"
+    assert_rows(
+        losses(table(spark, layout, entries), accounts),
+        [("v", "p", 1, 25, 75, Decimal("1.99"), 0.75), (None, None, 1, 0, 1, 0, 1)],
+    )
+
+
 def test_every_booked_account_has_statements_and_every_amount_a_place(spark, warehouse):
     idle = delivery(accounts=["C6,A2,"], payments=["P3,C5,,7", "P4,C5,2099-12-31,1"], hour=21)
     folder = staged_warehouse(
