@@ -1,7 +1,7 @@
 WITH snapshots AS (
     SELECT account_id, _run_date, days_past_due, default_flag,
            (default_flag = 1 OR days_past_due >= 30) IS TRUE AS behind
-    FROM {{clean_delinquency}}
+    FROM {{clean_delinquency}} WHERE account_id IS NOT NULL
 ), lapses AS (
     SELECT *, (SELECT min(later._run_date) FROM snapshots later
                WHERE later.account_id = own.account_id AND later._run_date > own._run_date
