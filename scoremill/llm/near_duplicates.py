@@ -98,10 +98,13 @@ def _sign(texts: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _shared_branches(sets: DataFrame) -> DataFrame:
-    """Each ``node`` with every ``branch`` that it shares, and that branch's number of sets."""
+    """Each ``node`` with every ``branch`` that it shares, and that branch's number of sets.
+
+    With the counts stored, adaptive execution can split the join's hot branches.
+    """
     entries = sets.select("node", F.explode("branches").alias("branch"))
     counts = materialize(entries.groupBy("branch").count().where(F.col("count") > 1))
-    return spread_join(entries, counts, "branch", counts, "count")
+    return entries.join(counts, "branch")
 
 
 def _blocks(shared: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
