@@ -70,23 +70,22 @@ class Forest:
             keys = mix(keys * BASE + level)
         return keys.view(np.int64)
 
-    def search(
-        self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray, possible: np.ndarray
-    ) -> np.ndarray:
-        """Which of the ``possible`` pairs of ``left`` and ``right`` sets meet in some trie.
+    def search(self, left: np.ndarray, right: np.ndarray, possible: np.ndarray) -> np.ndarray:
+        """Which of the ``possible`` pairs of ``left`` and ``right`` signatures meet in some trie.
 
         A trie is its signatures in sorted order, where a node is a run with a common prefix. The
         search starts at the leaves and shortens the prefix until no possible pair is left to find
         or the target recall is reached.
         """
-        tries = signatures.transpose(1, 0, 2)
+        tries = np.concatenate([left, right]).transpose(1, 0, 2)
         order = np.lexsort(tries.transpose(2, 0, 1)[::-1])
         leaves = np.take_along_axis(tries, order[:, :, None], axis=1)
         common = (leaves[:, 1:] == leaves[:, :-1]).cumprod(axis=2).sum(axis=2)
         node = np.zeros(order.shape, np.int32)
         for prefix in range(self.depth, 0, -1):
             np.put_along_axis(node, order[:, 1:], (common < prefix).cumsum(axis=1), axis=1)
-            met = possible & (node[:, left, None] == node[:, None, right]).any(axis=0)
+            together = node[:, : len(left), None] == node[:, None, len(left) :]
+            met = possible & together.any(axis=0)
             if np.array_equal(met, possible) or self.recall(prefix) >= self.target_recall:
                 break
         return met

@@ -12,34 +12,39 @@ from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from hashlib import blake2b
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoremill.llm.arrays import binary_array, offsets_of, owners_of, run_starts
+from scoremill.llm.arrays import binary_array, flat_bytes, offsets_of, owners_of, run_starts
 from scoremill.llm.forest import Forest
 from scoremill.llm.tasks import (
     Batches,
     Columns,
     document_id,
+    even_ranges,
     map_batches,
     map_groups,
     text_slices,
     whole_text,
 )
 from scoremill.operators.components import connected_components
+from scoremill.operators.sieve import sieve
 from scoremill.operators.skew import spread_join
 from scoremill.session import materialize
 
 # A set counts as this many shingles more than it has, which also bounds the sets in a block.
 _SET_COST = 1000
+# A task compares blocks in parts of this many shingles, through matrices of this many columns.
+_PART_SHINGLES = 500_000
 _MATRIX_COLUMNS = 4096
 
 
 def jaccard_join(
-    docs: DataFrame, forest: Forest = Forest(), block_shingles: int = 500_000
+    docs: DataFrame, forest: Forest = Forest(), block_shingles: int = 2_000_000
 ) -> DataFrame:
     """Every document's ``doc_id``, ``class_id`` and ``n_links``.
 
@@ -108,10 +113,17 @@ def _shared_branches(sets: DataFrame) -> DataFrame:
 
 
 def _blocks(shared: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
-    """Put each set with the others of its fullest branch, splitting those that are too many."""
-    placed = (
-        shared.groupBy("node")
-        .agg(F.max(F.struct("count", "branch"))["branch"].alias("home"))
+    """Gather alike sets at one home, and split the homes that have too many for a block.
+
+    A set's home is the fullest branch of any set that it shares a branch with. Its own fullest
+    branch would scatter a large group over one home per tree, and every pair of those is a tile.
+    """
+    fullest = shared.groupBy("node").agg(F.max(F.struct("count", "branch")).alias("home"))
+    homes = shared.join(fullest, "node").groupBy("branch").agg(F.max("home").alias("home"))
+    placed = materialize(
+        shared.join(materialize(homes), "branch")
+        .groupBy("node")
+        .agg(F.max("home")["branch"].alias("home"))
         .join(sets.drop("branches"), "node")
     )
     parts = placed.groupBy("home").agg(
@@ -154,39 +166,57 @@ def _contents(texts: DataFrame, blocks: DataFrame, forest: Forest) -> DataFrame:
             )
 
     layout = "block long, node long, copies long, chosen boolean, signature binary, shingles binary"
-    rows = texts.withColumnRenamed("doc_id", "node").join(blocks, "node")
-    return map_batches(rows, expand, layout).where("chosen").drop("chosen")
+    likely, _ = sieve(texts.withColumnRenamed("doc_id", "node"), blocks.select("node"))
+    return map_batches(likely.join(blocks, "node"), expand, layout).where("chosen").drop("chosen")
 
 
 def _search_tile(tile: pa.Table, forest: Forest) -> Columns:
     """Each linked set of a tile, the least set it is connected to there, and its links there."""
     nodes, rows = np.unique(tile["node"].to_numpy(), return_index=True)
-    tile = tile.take(rows)
-    sets = [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"].to_pylist()]
-    signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint16)
+    (tile,) = tile.take(rows).combine_chunks().to_batches()
+    sets = [np.frombuffer(shingles.as_buffer(), np.uint64) for shingles in tile["shingles"]]
+    signatures = flat_bytes(tile["signature"])[0].view(np.uint16)
     signatures = signatures.reshape(len(sets), forest.trees, forest.depth)
-    sizes = np.array([len(shingles) for shingles in sets])
-    block = tile["block"].to_numpy()
-    left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
-    top, bottom = Fraction(forest.threshold).limit_denominator().as_integer_ratio()
+    sizes = np.array(list(map(len, sets)))
+    block, copies = tile["block"].to_numpy(), tile["copies"].to_numpy()
+
+    sides = [
+        [own[a:b] for a, b in even_ranges(sizes[own] + _SET_COST, _PART_SHINGLES)]
+        for own in (np.flatnonzero(block == side) for side in np.unique(block))
+    ]
+    links, leaders = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for left, right in product(*sides) if sides[1:] else combinations_with_replacement(*sides, 2):
+        a, b = _links(forest, sets, sizes, signatures, left, right)
+        ends, partners = np.append(a, b), np.append(b, a)
+        np.add.at(links, ends, copies[partners])
+        while (leaders[a] != leaders[b]).any():
+            np.minimum.at(leaders, leaders[ends], leaders[partners])
+            while (leaders != leaders[leaders]).any():
+                leaders = leaders[leaders]
+    return nodes[links > 0], nodes[leaders[links > 0]], links[links > 0]
 
+
+def _links(
+    forest: Forest,
+    sets: list[np.ndarray],
+    sizes: np.ndarray,
+    signatures: np.ndarray,
+    left: np.ndarray,
+    right: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The verified pairs of sets from two parts, which are the same or have no set in common."""
+    top, bottom = Fraction(str(forest.threshold)).limit_denominator().as_integer_ratio()
     smaller, larger = (f.outer(sizes[left], sizes[right]) for f in (np.minimum, np.maximum))
     possible = smaller * bottom >= larger * top
-    if len(left) == len(nodes):
+    if left is right:
         possible = np.triu(possible, 1)
-    at_left, at_right = np.nonzero(forest.search(signatures, left, right, possible))
+    if not possible.any():
+        return left[:0], right[:0]
+    at_left, at_right = np.nonzero(forest.search(signatures[left], signatures[right], possible))
     a, b = left[at_left], right[at_right]
     common = _intersections(sets, a, b)
     linked = common * bottom >= (sizes[a] + sizes[b] - common) * top
-
-    ends, partners = np.append(a[linked], b[linked]), np.append(b[linked], a[linked])
-    links = np.zeros(len(nodes), np.int64)
-    np.add.at(links, ends, tile["copies"].to_numpy()[partners])
-    leaders = np.arange(len(nodes))
-    while (leaders[ends] != leaders[partners]).any():
-        np.minimum.at(leaders, ends, leaders[partners])
-        leaders = leaders[leaders]
-    return nodes[links > 0], nodes[leaders[links > 0]], links[links > 0]
+    return a[linked], b[linked]
 
 
 def _intersections(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -74,7 +74,6 @@ def test_prefixes_are_shortened_until_the_target_recall(target, prefix):
     forest, pairs = Forest(trees=4, target_recall=target), 1000
     shingles = np.random.default_rng(2).integers(0, 2**64, (pairs, 100), np.uint64)
     signatures = forest.signatures([*shingles[:, :90], *shingles[:, 10:]], forest.depth)
-    sides = np.arange(pairs), pairs + np.arange(pairs)
-    found = forest.search(signatures, *sides, np.eye(pairs, dtype=bool)).sum() / pairs
+    found = forest.search(*np.split(signatures, 2), np.eye(pairs, dtype=bool)).sum() / pairs
     assert forest.shortest_prefix == prefix
     assert found == pytest.approx(forest.recall(prefix), abs=0.04)
