@@ -42,7 +42,7 @@ class KeyedTable:
         self._time_keys = [name for name, kind in keys.items() if kind in (DATE, INSTANT)]
         self._values = schema_of(values)
         entry = schema_of({_HASH: INTEGER, **keys, "before": self._values, "after": self._values})
-        self._entries = BucketedTable(spark, path, entry, _HASH, buckets)
+        self._entries = BucketedTable(spark, path, entry, _HASH, buckets, self._time_keys)
         # Buckets go by a hash because a join in which null matches null cannot use them.
         self._hash = F.xxhash64(F.col(self.keys[0]).cast(keys[self.keys[0]])).alias(_HASH)
 
@@ -63,7 +63,8 @@ class KeyedTable:
         """The rows whose first key is in ``wanted``, which has a column of that name."""
         first = self.keys[:1]
         asked = self._entries.aligned(wanted.select(*first).distinct().select(self._hash, *first))
-        found = self._unpacked(self._last_entries(self._candidates(asked)))
+        entries = _with_hashes(self._entries.read_versioned(), asked)
+        found = self._unpacked(self._last_entries(entries))
         return join_null_safe(found, asked.select(*first), first, "semi")
 
     def merge(self, incoming: DataFrame, batch: int | None = None) -> DataFrame:
@@ -78,10 +79,11 @@ class KeyedTable:
             self.compact()
 
         before, new = F.col("before"), F.col("incoming")
-        offered = self._offered(incoming, "incoming")
+        offered = self._entries.aligned(self._packed(incoming, "incoming"))
         if commit.folders:
+            stored = _with_hashes(self._no_older_than(incoming), offered)
             paired = (
-                union_all([offered, self._candidates(offered).drop("before")])
+                union_all([offered, stored.drop("before")])
                 .groupBy(_HASH, *self.keys)
                 .agg(
                     F.max_by("after", VERSION).alias("before"),
@@ -100,10 +102,10 @@ class KeyedTable:
         return self._signed(self._entries.append(changed, batch))
 
     def put(self, rows: DataFrame) -> None:
-        """Store ``rows``, one per key, in place of what the table holds, without reading it."""
+        """Store a few ``rows``, one per key, in place of what the table holds, unread."""
         if len(self._entries.versions()) >= self.compact_after:
             self.compact()
-        self._entries.append(self._without_past(self._offered(rows, "after")))
+        self._entries.append(self._without_past(self._packed(rows, "after")))
 
     def compact(self) -> None:
         """Fold the merges into one. The oldest copy is rewritten only once they outweigh it."""
@@ -114,22 +116,21 @@ class KeyedTable:
             folded = folded.where(F.col("after").isNotNull())
         self._entries.replace(self._without_past(folded), keep)
 
-    def _offered(self, rows: DataFrame, name: str) -> DataFrame:
+    def _packed(self, rows: DataFrame, name: str) -> DataFrame:
         values = F.struct(*self._values.names).cast(self._values).alias(name)
-        return self._entries.aligned(rows.select(self._hash, *self.keys, values))
+        return rows.select(self._hash, *self.keys, values)
 
     def _without_past(self, rows: DataFrame) -> DataFrame:
         nothing = F.lit(None).cast(self._values).alias("before")
         return rows.select(_HASH, *self.keys, nothing, "after")
 
-    def _candidates(self, wanted: DataFrame) -> DataFrame:
-        """At least the entries of the ``wanted`` keys, which are aligned with the buckets."""
+    def _no_older_than(self, rows: DataFrame) -> DataFrame:
+        """The entries from the rows' earliest time on. Parquet's statistics skip the others."""
         entries = self._entries.read_versioned()
-        for name in set(self._time_keys).intersection(wanted.columns):
-            # Increments are mostly recent, and this bound reaches the Parquet statistics.
-            earliest = wanted.agg(F.min(name)).scalar()
+        for name in self._time_keys:
+            earliest = rows.agg(F.min(name)).scalar()
             entries = entries.where(F.col(name).isNull() | (F.col(name) >= earliest))
-        return entries.join(wanted.select(_HASH).hint("shuffle_hash"), _HASH, "semi")
+        return entries
 
     def _last_entries(self, entries: DataFrame) -> DataFrame:
         return entries.groupBy(_HASH, *self.keys).agg(F.max_by("after", VERSION).alias("after"))
@@ -165,3 +166,8 @@ class TotalsTable(KeyedTable):
             for value in self._values
         ]
         return self.merge(changes.groupBy(*self.keys).agg(*sums), batch)
+
+
+def _with_hashes(entries: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The entries with a hash of the aligned ``wanted``, found without moving or sorting them."""
+    return entries.join(wanted.select(_HASH).hint("shuffle_hash"), _HASH, "semi")

@@ -200,10 +200,16 @@ class BucketedTable(StoredTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, column: str, buckets: int | None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        column: str,
+        buckets: int | None = None,
+        sorted_by: Sequence[str] = (),
     ):
         super().__init__(spark, path, schema, compact_after=float("inf"))
-        self._column, self._first_buckets = column, buckets
+        self._column, self._first_buckets, self._sorted_by = column, buckets, sorted_by
         self._opened: dict[str, DataFrame] = {}
 
     def aligned(self, rows: DataFrame) -> DataFrame:
@@ -235,7 +241,7 @@ class BucketedTable(StoredTable):
     def _write(self, before: Commit, rows: DataFrame) -> list[str]:
         folder, buckets = _next_folder(before), self._buckets(before)
         stored = rows.withColumnRenamed(self._column, _BUCKET_KEY)
-        writer = stored.write.bucketBy(buckets, _BUCKET_KEY)
+        writer = stored.write.bucketBy(buckets, _BUCKET_KEY).sortBy(*self._sorted_by, _BUCKET_KEY)
         with self._catalog_name() as name:
             writer.saveAsTable(name, "parquet", path=self._files.qualified(f"{self.path}/{folder}"))
         return [folder]
