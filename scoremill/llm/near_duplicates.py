@@ -38,8 +38,8 @@ from scoremill.session import materialize
 
 # A set counts as this many shingles more than it has, which also bounds the sets in a block.
 _SET_COST = 1000
-# A task compares blocks in parts of this many shingles, through matrices of this many columns.
-_PART_SHINGLES = 500_000
+# A task compares blocks part by part, through matrices of this many columns.
+_PARTS_PER_BLOCK = 4
 _MATRIX_COLUMNS = 4096
 
 
@@ -64,16 +64,15 @@ def jaccard_join(
     shared = materialize(_shared_branches(sets))
     blocks = materialize(_blocks(shared, sets, block_shingles))
     tiles = _tiles(shared, blocks).join(_contents(texts, blocks, forest), "block")
-    search = partial(_search_tile, forest=forest)
+    search = partial(_search_tile, forest=forest, part_shingles=block_shingles // _PARTS_PER_BLOCK)
     found = materialize(map_groups(tiles, ["tile"], search, "node long, leader long, links long"))
     outcome = sets.join(_classes(found), "node", "left").select(
         "digest",
         F.coalesce("class_id", "node").alias("class_id"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
     )
-    return spread_join(members.select("doc_id", "digest"), outcome, "digest", sets, "copies").drop(
-        "digest"
-    )
+    documents = members.select("doc_id", "digest")
+    return spread_join(documents, outcome, "digest", sets, "copies").drop("digest")
 
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -170,7 +169,7 @@ def _contents(texts: DataFrame, blocks: DataFrame, forest: Forest) -> DataFrame:
     return map_batches(likely.join(blocks, "node"), expand, layout).where("chosen").drop("chosen")
 
 
-def _search_tile(tile: pa.Table, forest: Forest) -> Columns:
+def _search_tile(tile: pa.Table, forest: Forest, part_shingles: int) -> Columns:
     """Each linked set of a tile, the least set it is connected to there, and its links there."""
     nodes, rows = np.unique(tile["node"].to_numpy(), return_index=True)
     (tile,) = tile.take(rows).combine_chunks().to_batches()
@@ -181,7 +180,7 @@ def _search_tile(tile: pa.Table, forest: Forest) -> Columns:
     block, copies = tile["block"].to_numpy(), tile["copies"].to_numpy()
 
     sides = [
-        [own[a:b] for a, b in even_ranges(sizes[own] + _SET_COST, _PART_SHINGLES)]
+        [own[a:b] for a, b in even_ranges(sizes[own] + _SET_COST, part_shingles)]
         for own in (np.flatnonzero(block == side) for side in np.unique(block))
     ]
     links, leaders = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
