@@ -9,7 +9,7 @@ from scoremill.functions.ratios import money_total
 from scoremill.operators.frames import add_up, evaluated_once, union_all
 from scoremill.operators.running import cover_in_order
 from scoremill.schemas import MONEY, PAYMENTS, TRANSACTIONS, Feed, FeedTables
-from scoremill.sources.inputs import StagingTables
+from scoremill.warehouse.clean import open_records
 from scoremill.warehouse.current import current
 
 
@@ -90,7 +90,7 @@ def allocate_repayments(purchases: DataFrame, payments: DataFrame) -> DataFrame:
 
 def purchases_and_payments(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The current version of every purchase and of every payment in a data folder."""
-    staged = StagingTables(spark, data_dir)
+    staged = open_records(spark, data_dir)
     return current(staged[TRANSACTIONS], TRANSACTIONS), current(staged[PAYMENTS], PAYMENTS)
 
 

@@ -12,7 +12,7 @@ from scoremill.operators.frames import evaluated_once, join_null_safe
 from scoremill.operators.temporal import asof_join
 from scoremill.schemas import INTEGER, RUN_DATE, TRANSACTIONS, FeedTables
 from scoremill.session import materialize
-from scoremill.sources.inputs import StagingTables
+from scoremill.warehouse.clean import open_records
 from scoremill.warehouse.current import current
 from scoremill.warehouse.history import account_snapshots
 from scoremill.warehouse.outcomes import booked
@@ -61,9 +61,9 @@ def purchases_in_arrears(staged: FeedTables, overdue_days: int = 30) -> DataFram
 
 def top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten accounts with the highest spend per scorecard and product."""
-    return biggest_spenders(StagingTables(spark, data_dir))
+    return biggest_spenders(open_records(spark, data_dir))
 
 
 def spend_while_delinquent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases made while the account was last known to be overdue or in default."""
-    return purchases_in_arrears(StagingTables(spark, data_dir))
+    return purchases_in_arrears(open_records(spark, data_dir))

@@ -13,7 +13,8 @@ from scoremill.functions.ratios import fraction, money_total
 from scoremill.operators.frames import union_all
 from scoremill.schemas import ACCOUNTS, PAYMENTS, PRODUCT_LOOKUP, REAL, RUN_DATE, TRANSACTIONS
 from scoremill.session import materialize
-from scoremill.sources.inputs import StagingTables, read_lookup
+from scoremill.sources.inputs import read_lookup
+from scoremill.warehouse.clean import open_records
 from scoremill.warehouse.lookups import look_up
 from scoremill.warehouse.outcomes import booked_accounts
 
@@ -87,7 +88,7 @@ def priced(balances: DataFrame, products: DataFrame) -> DataFrame:
 
 def monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booked account's balances, interest and limit breaches per month since it opened."""
-    staged, owner = StagingTables(spark, data_dir), ["scorecard_version", "product"]
+    staged, owner = open_records(spark, data_dir), ["scorecard_version", "product"]
     feeds = (ACCOUNTS, TRANSACTIONS, PAYMENTS)
     run_dates = union_all(staged[feed].select(RUN_DATE) for feed in feeds)
     span = run_dates.agg(F.min(RUN_DATE), F.max(RUN_DATE)).first()

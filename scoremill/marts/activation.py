@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from scoremill.operators.frames import union_all
 from scoremill.quality.integrity import arrival_dates, arrival_timing
 from scoremill.schemas import ACCOUNTS, APPLICATIONS, PAYMENTS, RUN_DATE, TRANSACTIONS, FeedTables
-from scoremill.sources.inputs import StagingTables
-from scoremill.warehouse.clean import clean
+from scoremill.warehouse.clean import clean, open_records
 from scoremill.warehouse.current import current, identified
 from scoremill.warehouse.fact import is_approved
 from scoremill.warehouse.outcomes import account_owners, applicants
@@ -79,9 +78,9 @@ def funnel(staged: FeedTables) -> DataFrame:
 
 def missed_activations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the daily report understates activation because accounts come on other days."""
-    return activation_timing(StagingTables(spark, data_dir))
+    return activation_timing(open_records(spark, data_dir))
 
 
 def activation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications through approval, activation, first purchase and first repayment."""
-    return funnel(StagingTables(spark, data_dir))
+    return funnel(open_records(spark, data_dir))

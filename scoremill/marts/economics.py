@@ -16,7 +16,8 @@ from scoremill.schemas import (
     SEGMENT_LOOKUP,
     FeedTables,
 )
-from scoremill.sources.inputs import StagingTables, read_lookup
+from scoremill.sources.inputs import read_lookup
+from scoremill.warehouse.clean import open_records
 from scoremill.warehouse.lookups import look_up
 from scoremill.warehouse.outcomes import outcomes
 
@@ -74,7 +75,7 @@ def economics(staged: FeedTables, products: DataFrame, channels: DataFrame) -> D
 def target_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly approval and default rates against the targets of each scorecard and segment."""
     return attainment(
-        outcomes(StagingTables(spark, data_dir)),
+        outcomes(open_records(spark, data_dir)),
         read_lookup(spark, data_dir, SCORECARD_LOOKUP),
         read_lookup(spark, data_dir, SEGMENT_LOOKUP),
     )
@@ -83,7 +84,7 @@ def target_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
 def acquisition_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Acquisition cost, fees, rewards and balances in default per version, product and channel."""
     return economics(
-        StagingTables(spark, data_dir),
+        open_records(spark, data_dir),
         read_lookup(spark, data_dir, PRODUCT_LOOKUP),
         read_lookup(spark, data_dir, CHANNEL_LOOKUP),
     )

@@ -17,7 +17,7 @@ from scoremill.models.training import (
 )
 from scoremill.risk.discrimination import compare_predictors
 from scoremill.session import run_together
-from scoremill.sources.inputs import StagingTables
+from scoremill.warehouse.clean import open_records
 from scoremill.warehouse.outcomes import outcomes
 from scoremill.warehouse.store import Warehouse
 
@@ -76,7 +76,7 @@ def default_model_logistic(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Fit a logistic default model on booked applications and score all, declined ones too."""
-    applications = outcomes(StagingTables(spark, data_dir))
+    applications = outcomes(open_records(spark, data_dir))
     warehouse = Warehouse(spark, out_dir)
     scored = train_and_score(warehouse, "default_logistic", applications, logistic_classifier())
     return scored.select(*_SCORED)
@@ -86,7 +86,7 @@ def default_model_boosted(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42
 ) -> DataFrame:
     """Train a boosted-tree challenger to the bureau score, and score the booked applications."""
-    applications = outcomes(StagingTables(spark, data_dir))
+    applications = outcomes(open_records(spark, data_dir))
     warehouse = Warehouse(spark, out_dir)
     scored = train_and_score(warehouse, "default_boosted", applications, boosted_classifier(seed))
     return scored.where("activated").select(*_SCORED)

@@ -22,7 +22,7 @@ from scoremill.risk.calibration import falling_fit
 from scoremill.risk.characteristics import binned, evidence
 from scoremill.schemas import CODES, INTEGER
 from scoremill.sources.files import FileStore
-from scoremill.sources.inputs import StagingTables
+from scoremill.warehouse.clean import open_records
 from scoremill.warehouse.outcomes import outcomes
 from scoremill.warehouse.store import Warehouse
 
@@ -238,7 +238,7 @@ def points_scorecard_fit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Fit and save a points scorecard; give every application its points, verdict and reasons."""
-    applications = with_splits(outcomes(StagingTables(spark, data_dir)))
+    applications = with_splits(outcomes(open_records(spark, data_dir)))
     scorecard = fit_scorecard(applications.where(F.col("split") == "train"))
     scorecard = with_cutoff(scorecard, applications)
     scorecard.save(Warehouse(spark, out_dir))

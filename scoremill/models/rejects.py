@@ -19,7 +19,7 @@ from scoremill.models.training import FEATURES, fit_default_model, with_default_
 from scoremill.risk.histograms import compared_versions
 from scoremill.schemas import REAL
 from scoremill.session import materialize
-from scoremill.sources.inputs import StagingTables
+from scoremill.warehouse.clean import open_records
 from scoremill.warehouse.outcomes import outcomes
 
 
@@ -75,4 +75,4 @@ def infer_rejects(
 
 def reject_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """How declined applicants would have performed, to compare the scorecards on all applicants."""
-    return infer_rejects(outcomes(StagingTables(spark, data_dir)))
+    return infer_rejects(outcomes(open_records(spark, data_dir)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scoremill.functions.calendar import month_start
 from scoremill.functions.ratios import fraction, or_zero
 from scoremill.schemas import DELINQUENCY, INTEGER, RUN_DATE, FeedTables
-from scoremill.sources.inputs import StagingTables
+from scoremill.warehouse.clean import open_records
 from scoremill.warehouse.current import last_run_date
 from scoremill.warehouse.history import account_snapshots
 from scoremill.warehouse.outcomes import account_owners, booked, with_application
@@ -129,14 +129,14 @@ def roll_rates(moves: DataFrame) -> DataFrame:
 
 def vintage_default_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative default by account age for each scorecard and monthly cohort."""
-    return vintage_curves(account_lives(StagingTables(spark, data_dir)))
+    return vintage_curves(account_lives(open_records(spark, data_dir)))
 
 
 def default_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorecard's time to default, in one curve that also uses its youngest accounts."""
-    return survival_curves(account_lives(StagingTables(spark, data_dir)))
+    return survival_curves(account_lives(open_records(spark, data_dir)))
 
 
 def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each scorecard's accounts move between arrears states from month end to month end."""
-    return roll_rates(monthly_moves(StagingTables(spark, data_dir)))
+    return roll_rates(monthly_moves(open_records(spark, data_dir)))

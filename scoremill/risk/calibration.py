@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from scoremill.risk.histograms import booked_histogram, compared_versions
 from scoremill.schemas import REAL
-from scoremill.sources.inputs import StagingTables
+from scoremill.warehouse.clean import open_records
 from scoremill.warehouse.outcomes import outcomes
 
 
@@ -44,5 +44,5 @@ def falling_fit(histogram: DataFrame, by: str) -> DataFrame:
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each scorecard, a default probability that never rises with the bureau score."""
-    applications = compared_versions(outcomes(StagingTables(spark, data_dir)))
+    applications = compared_versions(outcomes(open_records(spark, data_dir)))
     return falling_fit(booked_histogram(applications, ["scorecard_version"]), "scorecard_version")

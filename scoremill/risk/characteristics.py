@@ -13,7 +13,7 @@ from scoremill.functions.ratios import smoothed_share
 from scoremill.functions.scores import BANDS, score_band
 from scoremill.risk.histograms import goods_and_bads
 from scoremill.schemas import APPLICATIONS, CODES, RUN_DATE, TEXT
-from scoremill.sources.inputs import StagingTables
+from scoremill.warehouse.clean import open_records
 from scoremill.warehouse.current import identified
 from scoremill.warehouse.outcomes import applicants, outcomes
 
@@ -84,13 +84,13 @@ def stability(applications: DataFrame, first_day: Column, baseline_days: int = 2
 
 def weight_of_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight of evidence per bin and information value per characteristic, on booked accounts."""
-    booked = outcomes(StagingTables(spark, data_dir)).where("activated")
+    booked = outcomes(open_records(spark, data_dir)).where("activated")
     bins = binned(booked, standard_bins()).groupBy("characteristic", "bin")
     return evidence(bins.agg(*goods_and_bads()))
 
 
 def score_stability_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly drift of each scorecard's applicant scores away from the first four weeks."""
-    staged = StagingTables(spark, data_dir)
+    staged = open_records(spark, data_dir)
     first_day = identified(staged[APPLICATIONS], APPLICATIONS).agg(F.min(RUN_DATE)).scalar()
     return stability(applicants(staged), first_day)

@@ -10,7 +10,8 @@ from scoremill.functions.scores import MAX_SCORE, MIN_SCORE
 from scoremill.risk.histograms import STAGES, stage_counts
 from scoremill.schemas import INTEGER, SCORECARD_LOOKUP, SCORECARDS
 from scoremill.session import materialize
-from scoremill.sources.inputs import StagingTables, read_lookup
+from scoremill.sources.inputs import read_lookup
+from scoremill.warehouse.clean import open_records
 from scoremill.warehouse.lookups import look_up
 from scoremill.warehouse.outcomes import outcomes
 
@@ -100,15 +101,15 @@ def swap_sets(applications: DataFrame, scorecards: DataFrame) -> DataFrame:
 
 def score_band_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approval and default rates of each scorecard across bureau score deciles."""
-    return decile_performance(outcomes(StagingTables(spark, data_dir)))
+    return decile_performance(outcomes(open_records(spark, data_dir)))
 
 
 def cutoff_tradeoff_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every candidate cutoff, how many applicants pass and how many defaults remain."""
-    return cutoff_curve(outcomes(StagingTables(spark, data_dir)))
+    return cutoff_curve(outcomes(open_records(spark, data_dir)))
 
 
 def threshold_swap_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applicants that only one scorecard's threshold admits, and overrides of the thresholds."""
     scorecards = read_lookup(spark, data_dir, SCORECARD_LOOKUP)
-    return swap_sets(outcomes(StagingTables(spark, data_dir)), scorecards)
+    return swap_sets(outcomes(open_records(spark, data_dir)), scorecards)

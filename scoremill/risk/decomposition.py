@@ -10,7 +10,7 @@ from scoremill.functions.ratios import fraction
 from scoremill.risk.characteristics import binned, standard_bins
 from scoremill.risk.histograms import compared_versions
 from scoremill.schemas import FLAG, SCORECARDS
-from scoremill.sources.inputs import StagingTables
+from scoremill.warehouse.clean import open_records
 from scoremill.warehouse.outcomes import outcomes
 
 
@@ -51,4 +51,4 @@ def decompose_gaps(applications: DataFrame) -> DataFrame:
 
 def pilot_gap_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the pilot's gap in approvals and defaults is applicant mix, bin by bin."""
-    return decompose_gaps(outcomes(StagingTables(spark, data_dir)))
+    return decompose_gaps(outcomes(open_records(spark, data_dir)))

@@ -14,7 +14,7 @@ from scoremill.functions.ratios import fraction
 from scoremill.operators.running import with_running_sums
 from scoremill.risk.histograms import booked_histogram, compared_versions, goods_and_bads
 from scoremill.schemas import REAL
-from scoremill.sources.inputs import StagingTables
+from scoremill.warehouse.clean import open_records
 from scoremill.warehouse.outcomes import outcomes
 
 Z_95 = 1.96
@@ -108,9 +108,9 @@ def gini_interval(applications: DataFrame, resamples: int = 200, seed: int = 42)
 def score_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC, Gini and KS of the bureau score among booked applications, per version and product."""
     by = ["scorecard_version", "product"]
-    return discrimination(booked_histogram(outcomes(StagingTables(spark, data_dir)), by), by)
+    return discrimination(booked_histogram(outcomes(open_records(spark, data_dir)), by), by)
 
 
 def bootstrap_gini_interval(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """A confidence interval on each scorecard's Gini, to judge whether the two really differ."""
-    return gini_interval(outcomes(StagingTables(spark, data_dir)), seed=seed)
+    return gini_interval(outcomes(open_records(spark, data_dir)), seed=seed)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scoremill.risk.arrears import STATES, arrears_state
 from scoremill.schemas import DELINQUENCY, INTEGER, RUN_DATE
-from scoremill.sources.inputs import StagingTables
+from scoremill.warehouse.clean import open_records
 from scoremill.warehouse.current import last_run_date
 from scoremill.warehouse.history import account_snapshots
 from scoremill.warehouse.outcomes import booked_accounts
@@ -45,7 +45,7 @@ def arrears_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The scorecard version is null for an account that cannot be traced to an application.
     """
-    staged = StagingTables(spark, data_dir)
+    staged = open_records(spark, data_dir)
     end = F.coalesce("cured_on", last_run_date(staged[DELINQUENCY]))
     rows = episodes(account_snapshots(staged)).withColumn(
         "days_in_arrears", F.datediff(end, "started_on").cast(INTEGER)

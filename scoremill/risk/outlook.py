@@ -11,7 +11,7 @@ from scoremill.functions.ratios import money_total, or_zero
 from scoremill.operators.frames import join_null_safe
 from scoremill.risk.arrears import STATES, arrears_state, monthly_moves
 from scoremill.schemas import DELINQUENCY, INTEGER, REAL, FeedTables
-from scoremill.sources.inputs import StagingTables
+from scoremill.warehouse.clean import open_records
 from scoremill.warehouse.current import current
 from scoremill.warehouse.outcomes import booked_accounts
 
@@ -103,7 +103,7 @@ def _by_state(values: Column, name: str) -> Column:
 
 def delinquency_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorecard's expected accounts per arrears state for the next twelve months."""
-    return project_book(markov_chains(monthly_moves(StagingTables(spark, data_dir))))
+    return project_book(markov_chains(monthly_moves(open_records(spark, data_dir))))
 
 
 def expected_credit_loss(
@@ -113,4 +113,4 @@ def expected_credit_loss(
 
     The share of a defaulted balance that is lost is an assumption; ``realised_losses`` measures it.
     """
-    return expected_loss(StagingTables(spark, data_dir), loss_given_default)
+    return expected_loss(open_records(spark, data_dir), loss_given_default)

@@ -11,7 +11,7 @@ from scoremill.functions.ratios import fraction
 from scoremill.functions.scores import score_band
 from scoremill.risk.characteristics import binned
 from scoremill.risk.histograms import compared_versions
-from scoremill.sources.inputs import StagingTables
+from scoremill.warehouse.clean import open_records
 from scoremill.warehouse.outcomes import applicants
 
 
@@ -57,4 +57,4 @@ def parity(
 
 def approval_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A four-fifths screen of approval rates by segment and channel, next to what scores imply."""
-    return parity(applicants(StagingTables(spark, data_dir)))
+    return parity(applicants(open_records(spark, data_dir)))

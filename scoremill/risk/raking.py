@@ -16,7 +16,7 @@ from scoremill.operators.frames import join_null_safe
 from scoremill.risk.histograms import compared_versions
 from scoremill.schemas import CODES, SCORECARDS, TEXT
 from scoremill.session import materialize
-from scoremill.sources.inputs import StagingTables
+from scoremill.warehouse.clean import open_records
 from scoremill.warehouse.outcomes import outcomes
 from scoremill.warehouse.store import Warehouse
 
@@ -97,7 +97,7 @@ def raked_pilot_comparison(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The pilot's rates as they would be on the existing applicant mix; stores the weights."""
-    weighted = raked(outcomes(StagingTables(spark, data_dir)))
+    weighted = raked(outcomes(open_records(spark, data_dir)))
     pilot = weighted.where(F.col("scorecard_version") == "pilot")
     Warehouse(spark, out_dir).save("pilot_weights", pilot.select("application_id", "weight"))
     return cohort_rates(weighted)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from scoremill.functions.ratios import fraction, money_total
 from scoremill.schemas import COLLECTION_ENTRIES, INTEGER_TOTAL
-from scoremill.sources.inputs import StagingTables, read_table
+from scoremill.sources.inputs import read_table
+from scoremill.warehouse.clean import open_records
 from scoremill.warehouse.outcomes import booked_accounts
 
 _OWNER = ["scorecard_version", "product"]
@@ -42,5 +43,5 @@ def losses(entries: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def realised_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recoveries, write-offs and the share of defaulted balances lost, per version and product."""
-    accounts = booked_accounts(StagingTables(spark, data_dir), _OWNER)
+    accounts = booked_accounts(open_records(spark, data_dir), _OWNER)
     return losses(read_table(spark, data_dir, COLLECTION_ENTRIES), accounts)

@@ -11,7 +11,7 @@ from scoremill.functions.ratios import fraction
 from scoremill.risk.discrimination import Z_95
 from scoremill.risk.histograms import compared_versions
 from scoremill.schemas import CODES, SCORECARDS
-from scoremill.sources.inputs import StagingTables
+from scoremill.warehouse.clean import open_records
 from scoremill.warehouse.outcomes import outcomes
 
 _TRIALS = [f"{version}_trials" for version in SCORECARDS]
@@ -90,9 +90,9 @@ def _gap_variance() -> Column:
 
 def pilot_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tests of the pilot's approval, activation and default rates against the existing ones."""
-    return rate_tests(outcomes(StagingTables(spark, data_dir)))
+    return rate_tests(outcomes(open_records(spark, data_dir)))
 
 
 def pilot_sequential_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pilot's cumulative gaps day by day, with p-values that stay valid when checked daily."""
-    return sequential_tests(outcomes(StagingTables(spark, data_dir)))
+    return sequential_tests(outcomes(open_records(spark, data_dir)))

@@ -31,14 +31,22 @@ from scoremill.sources.inputs import StagingTables, is_export
 from scoremill.warehouse.store import Warehouse
 
 
+def is_clean(rows: DataFrame, feed: Feed) -> bool:
+    """Whether rows have the columns and types of the feed's clean table."""
+    return rows.schema.simpleString() == feed.clean_schema.simpleString()
+
+
 def clean(
     staged: DataFrame, feed: Feed, extras: Sequence[str] = (), null_malformed: bool = False
 ) -> DataFrame:
     """One typed row per key and run date.
 
     ``extras`` are added columns to carry along as text. ``null_malformed`` makes text such as
-    ``12,50`` null, where it would otherwise be read as far as it is a number.
+    ``12,50`` null, where it would otherwise be read as far as it is a number. Rows that are
+    clean already are returned as they are.
     """
+    if is_clean(staged, feed):
+        return staged
     return latest_deliveries(staged, feed, [feed.key, RUN_DATE], extras).select(
         feed.key,
         *typed_attributes(feed, null_malformed),
@@ -72,6 +80,15 @@ def open_clean_tables(spark: SparkSession, data_dir: str) -> FeedTables:
     return {feed: open_clean(spark, data_dir, feed) for feed in FEEDS}
 
 
+def open_records(spark: SparkSession, data_dir: str) -> FeedTables:
+    """The cheapest input for ``current``: a warehouse's clean layer, or else the staging tables.
+
+    Those are not cleaned here, since ``current`` does that in the shuffle that it needs anyway.
+    """
+    has_clean_layer = Warehouse(spark, data_dir).clean(APPLICATIONS).versions()
+    return (open_clean_tables if has_clean_layer else StagingTables)(spark, data_dir)
+
+
 def rebuild_clean_table(
     warehouse: Warehouse, feed: Feed, dates: Collection[date] | None, staged: DataFrame | None
 ) -> None:

@@ -12,6 +12,7 @@ from scoremill.operators.frames import local_table
 from scoremill.schemas import RUN_DATE, TRANSACTIONS, Feed
 from scoremill.sources.inputs import StagingTables
 from scoremill.sources.keyed import KeyedTable
+from scoremill.warehouse.clean import is_clean
 from scoremill.warehouse.store import Warehouse
 
 
@@ -24,8 +25,18 @@ def current(staged: DataFrame, feed: Feed) -> DataFrame:
     """Per non-null id, its clean row of the latest run date, with its first and last run date.
 
     The run date leads the ranking of deliveries, so this takes one shuffle, not one to clean and
-    another to pick the latest day.
+    another to pick the latest day. The rows may also be clean already.
     """
+    if is_clean(staged, feed):
+        return (
+            identified(staged, feed)
+            .groupBy(feed.key)
+            .agg(
+                *[F.max_by(name, RUN_DATE).alias(name) for name in feed.attributes],
+                F.min(RUN_DATE).alias("first_run_date"),
+                F.max(RUN_DATE).alias("last_run_date"),
+            )
+        )
     return latest_deliveries(identified(staged, feed), feed, [feed.key]).select(
         feed.key, *typed_attributes(feed), "first_run_date", _last_run_date()
     )

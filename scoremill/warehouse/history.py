@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoremill.schemas import DELINQUENCY, INTEGER, RUN_DATE, FeedTables
-from scoremill.sources.inputs import StagingTables
-from scoremill.warehouse.clean import clean
+from scoremill.warehouse.clean import clean, open_records
 from scoremill.warehouse.current import identified
 from scoremill.warehouse.store import Warehouse
 
@@ -45,5 +44,5 @@ def delinquency_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store each account's arrears as gapless periods, the last of which is current."""
-    periods = arrears_periods(account_snapshots(StagingTables(spark, data_dir)))
+    periods = arrears_periods(account_snapshots(open_records(spark, data_dir)))
     return Warehouse(spark, out_dir).save("delinquency_history", periods)

@@ -11,7 +11,7 @@ from scoremill.functions.ratios import or_zero
 from scoremill.functions.scores import valid_score
 from scoremill.operators.skew import spread_join
 from scoremill.schemas import ACCOUNTS, APPLICATIONS, DELINQUENCY, DIMENSIONS, FeedTables
-from scoremill.sources.inputs import StagingTables
+from scoremill.warehouse.clean import open_records
 from scoremill.warehouse.current import current
 from scoremill.warehouse.fact import is_approved
 
@@ -80,4 +80,4 @@ def outcomes(staged: FeedTables, account_totals: DataFrame | None = None) -> Dat
 
 def application_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every application once, with its latest decision, activation and default."""
-    return outcomes(StagingTables(spark, data_dir))
+    return outcomes(open_records(spark, data_dir))

@@ -28,7 +28,7 @@ from tests.building import (
     staged_warehouse,
     staging,
 )
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_definition, assert_rows
 
 
 @pytest.fixture(autouse=True)
@@ -81,6 +81,16 @@ def test_a_one_day_report_reads_one_date_of_applications(spark, warehouse):
         assert rows.count() == size
 
 
+def test_risk_and_account_reports_read_a_warehouses_clean_layer(spark, warehouse, odd_book):
+    for feed, rows in StagingTables(spark, odd_book).items():
+        warehouse.staging(feed).append(rows)
+    rebuild_clean_layer(warehouse)
+    for name in ("application_outcomes", "account_daily_balance", "spend_while_delinquent"):
+        rows = getattr(reports, name)(spark, warehouse.root)
+        assert all("/clean_" in path for path in rows.inputFiles())
+        assert_matches_definition(rows, name, odd_book)
+
+
 def test_only_lookups_of_checked_size_are_broadcast(spark, odd_book, monkeypatch):
     assert physical_plan(reports.enriched_performance(spark, odd_book)).count("BroadcastHash") == 4
     monkeypatch.setattr("scoremill.sources.files.BROADCAST_BYTES", 0)
