@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
 from urllib.parse import unquote
 
 import pytest
@@ -134,8 +135,8 @@ def test_a_rollback_is_completed_after_a_stop_and_can_be_repeated(spark, warehou
     rebuild_clean_layer(warehouse)
     rebuild_fact(warehouse)
 
-    with monkeypatch.context() as outage, pytest.raises(AttributeError):
-        outage.delattr(StagingChange, "refresh_fact")
+    with monkeypatch.context() as outage, pytest.raises(OSError):
+        outage.setattr(warehouse, "fact", Mock(side_effect=OSError("made-up outage")))
         roll_back(warehouse, [f"{DAY}/22"])
     expected = build_fact(clean_tables(staging(spark, delivery(**SOUND_DAY)))).collect()
     for _ in range(2):

@@ -42,7 +42,8 @@ def test_crashes_around_a_batchs_last_write_lose_and_double_nothing(
     append, crashes = StoredTable.append, ["after the write", "before the write"]
 
     def crashing(stored, rows, batch=None):
-        if batch != 1 or not stored.path.endswith(last_table) or not crashes:
+        is_last = stored.path.startswith(warehouse.root) and stored.path.endswith(last_table)
+        if batch != 1 or not is_last or not crashes:
             return append(stored, rows, batch)
         if crashes.pop() == "after the write":
             append(stored, rows, batch)

@@ -121,7 +121,8 @@ def test_merges_and_compaction_never_shuffle_stored_rows(spark, warehouse, monke
     stored, plans, write = transaction_table(warehouse), [], BucketedTable._write
 
     def recording(entries, before, rows):
-        plans.append(physical_plan(rows))
+        if entries.path.startswith(warehouse.root):
+            plans.append(physical_plan(rows))
         return write(entries, before, rows)
 
     monkeypatch.setattr(BucketedTable, "_write", recording)
