@@ -6,8 +6,10 @@ import os
 import random
 import re
 import tracemalloc
+from concurrent.futures import ProcessPoolExecutor
 from hashlib import sha256
 from itertools import pairwise
+from multiprocessing import get_context
 
 import numpy as np
 import pytest
@@ -51,17 +53,23 @@ def test_suffixes_and_common_prefixes_are_right_on_disk(tmp_path, block):
     assert not list(tmp_path.iterdir())
 
 
-def test_sorting_needs_far_less_memory_than_its_result(tmp_path):
+def peak_memory_per_result_byte(folder: str) -> float:
     half = np.frombuffer(prose(random.Random(12), 20_000).encode(), np.uint8)
     text = np.concatenate([half, half, np.zeros(1, np.uint8)])
-    space = Workspace(str(tmp_path), memory_bytes=2**12, block=2**10)
+    space = Workspace(folder, memory_bytes=2**12, block=2**10)
     sort_suffixes(text[-50:], 100, space)
     tracemalloc.start()
     suffixes, common = sort_suffixes(text, 100, space)
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert np.count_nonzero(common == 100) == len(half) - 99
-    assert peak < suffixes.nbytes / 2
+    return peak / suffixes.nbytes
+
+
+def test_sorting_needs_far_less_memory_than_its_result(tmp_path):
+    # In a process of its own, since allocations are traced for all threads together.
+    with ProcessPoolExecutor(1, get_context("spawn")) as pool:
+        assert pool.submit(peak_memory_per_result_byte, str(tmp_path)).result() < 0.5
 
 
 def test_the_sample_corpus_loses_exactly_its_repeats(spark, sample_book):
