@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import date
 from uuid import uuid4
 
@@ -24,6 +25,7 @@ from scoremill.schemas import FACT, Layout
 from scoremill.session import build_session
 from scoremill.sources.drops import DropFolder, read_drops
 from scoremill.sources.exports import EXACT_CSV
+from scoremill.sources.files import temporary_steps
 from scoremill.sources.inputs import StagingTables, read_lookup_sources
 from scoremill.streaming.watch import WATCHES
 from scoremill.warehouse.activity import History
@@ -46,7 +48,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("scoremill").setLevel(logging.INFO)
     arguments = _parser().parse_args(argv)
-    arguments.run(arguments)
+    with nullcontext() if arguments.run is _list else temporary_steps(build_session()):
+        arguments.run(arguments)
 
 
 def _daily(arguments: argparse.Namespace) -> None:

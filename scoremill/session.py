@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 from uuid import uuid4
 
@@ -15,6 +17,7 @@ Result = TypeVar("Result")
 
 _SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 _LISTING_JOB_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+_STEPS_FOLDER: ContextVar[str | None] = ContextVar("steps_folder", default=None)
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -47,8 +50,8 @@ def build_session(
     return spark
 
 
-def work_folder(spark: SparkSession, label: str) -> str:
-    """The path of a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
+def work_root(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -56,20 +59,36 @@ def work_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that the cluster shares")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="scoremill-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/scoremill-{context.applicationId}/{label}-{uuid4().hex[:12]}"
+    return f"{root.rstrip('/')}/scoremill-{context.applicationId}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def work_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """The path of a new folder in ``parent``, by default in the ``work_root``."""
+    return f"{parent or work_root(spark)}/{label}-{uuid4().hex[:12]}"
+
+
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once into shared storage, for several consumers or to cut lineage.
 
-    The copy outlives any executor, and its real size lets Spark choose joins on it.
+    The copy outlives any executor, and its real size lets Spark choose joins on it. It goes to
+    ``folder``, which must not exist yet, or else with the other intermediate steps.
     """
     spark = rows.sparkSession
-    folder = work_folder(spark, "step")
+    folder = folder or work_folder(spark, "step", _STEPS_FOLDER.get())
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def steps_in(folder: str) -> Iterator[None]:
+    """Store in ``folder`` the steps of this thread, and of the jobs that it has run together."""
+    outer = _STEPS_FOLDER.set(folder)
+    try:
+        yield
+    finally:
+        _STEPS_FOLDER.reset(outer)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
     return int(spark.conf.get(_SHUFFLE_WIDTH))
@@ -81,7 +100,7 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
     Small tables then use the cores that a large one leaves idle. All jobs have ended by the time
     the first error is raised, so none is still writing when the caller handles it.
     """
-    jobs = list(jobs)
+    jobs = [inheritable_thread_target(spark)(job) for job in jobs]
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, job) for job in jobs]
     return [future.result() for future in futures]

@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoremill.session import work_folder
+from scoremill.session import steps_in, work_root
 
 BROADCAST_BYTES = 8 * 2**20
 
@@ -114,10 +114,20 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
 def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
     """A new folder in the shared working space that is removed again on leaving the block."""
-    parent = work_folder(spark, label)
+    parent = f"{work_root(spark)}/{label}"
     return FileStore(spark, parent).scratch(parent)
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the steps that the block materializes on leaving it, whether or not it fails.
+
+    Results that are needed afterwards must be stored within the block.
+    """
+    with temporary_folder(spark, "steps") as folder, steps_in(folder):
+        yield
+
+
 def _is_blank(line: str) -> bool:
     """Whether Spark's CSV reader would skip this line at the start of a file."""
     return all(character <= " " for character in line.removeprefix("\ufeff"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from scoremill.session import run_together
-from scoremill.sources.files import FileStore
+from scoremill.sources.files import FileStore, temporary_steps
 from scoremill.warehouse.store import Warehouse
 
 REPLAY_BATCHES = 3
@@ -44,9 +44,14 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start, or carry on from saved progress. By default, stop once the input is used up."""
+
+        def absorb(rows: DataFrame, batch: int) -> None:
+            with temporary_steps(self.spark):
+                self.absorb(rows, batch)
+
         return (
             self.prepare(*streams)
-            .writeStream.foreachBatch(self.absorb)
+            .writeStream.foreachBatch(absorb)
             .option("checkpointLocation", self.path("progress"))
             .trigger(**(trigger or {"availableNow": True}))
             .start()
