@@ -15,7 +15,8 @@ from scoremill.llm.language import keep_identified, train_languages
 from scoremill.llm.near_duplicates import drop_near_duplicates
 from scoremill.llm.packing import pack_documents
 from scoremill.llm.queries import default_tokenizer, read_corpus_table
-from scoremill.session import materialize
+from scoremill.session import materialize, work_folder
+from scoremill.sources.files import temporary_steps
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +57,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
+    """Apply the stages to the folder's documents, storing each result as Parquet for the next.
+
+    A stage's working tables are removed as soon as its result is stored.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with temporary_steps(spark):
+            docs = materialize(stage(spark, docs, sf_dir), work_folder(spark, name))
     return docs
