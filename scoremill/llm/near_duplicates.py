@@ -4,11 +4,15 @@ Equal shingle sets are joined once. Sets that share no trie branch with another
 are dealt into blocks of bounded size, alike ones together, and each pair of blocks with a branch
 in common is searched in one task. A pair of sets lies in exactly one such tile, so links are
 counted where they are found and never become rows, however large a group of near copies is.
+
+Counting links takes every tile, but finding classes does not. For those, a large group is first
+connected along a tree of its blocks, and tiles that could only confirm that are never formed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from hashlib import blake2b
@@ -16,7 +20,7 @@ from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoremill.llm.arrays import binary_array, flat_bytes, offsets_of, owners_of, run_starts
@@ -36,6 +40,7 @@ from scoremill.operators.sieve import sieve
 from scoremill.operators.skew import spread_join
 from scoremill.session import materialize
 
+BLOCK_SHINGLES = 2_000_000
 # A set counts as this many shingles more than it has, which also bounds the sets in a block.
 _SET_COST = 1000
 # A task compares blocks part by part, through matrices of this many columns.
@@ -44,7 +49,7 @@ _MATRIX_COLUMNS = 4096
 
 
 def jaccard_join(
-    docs: DataFrame, forest: Forest = Forest(), block_shingles: int = 2_000_000
+    docs: DataFrame, forest: Forest = Forest(), block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
     """Every document's ``doc_id``, ``class_id`` and ``n_links``.
 
@@ -54,33 +59,109 @@ def jaccard_join(
     an id are left out, and rows that share one count once, with one of their texts that does not
     depend on row order. Other columns are ignored, and an empty table gives an empty result.
     """
-    texts = docs.select(document_id(), whole_text()).where(F.col("doc_id").isNotNull())
-    members = materialize(_sign(texts, forest))
-    sets = materialize(
-        members.groupBy("digest", "size", "branches").agg(
-            F.min("doc_id").alias("node"), F.count("*").alias("copies")
-        )
-    )
-    shared = materialize(_shared_branches(sets))
-    blocks = materialize(_blocks(shared, sets, block_shingles))
-    tiles = _tiles(shared, blocks).join(_contents(texts, blocks, forest), "block")
-    search = partial(_search_tile, forest=forest, part_shingles=block_shingles // _PARTS_PER_BLOCK)
-    found = materialize(map_groups(tiles, ["tile"], search, "node long, leader long, links long"))
-    outcome = sets.join(_classes(found), "node", "left").select(
-        "digest",
-        F.coalesce("class_id", "node").alias("class_id"),
-        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-    )
-    documents = members.select("doc_id", "digest")
-    return spread_join(documents, outcome, "digest", sets, "copies").drop("digest")
+    corpus = _Corpus.of(docs, forest, block_shingles)
+    blocks = corpus.deal(_homes(corpus.shared, corpus.sets))
+    present = corpus.branches_of(blocks).withColumn("settled", F.lit(False))
+    return corpus.per_document(_classes(corpus.search(_meeting_pairs(present), blocks)))
+
+
+def near_duplicate_classes(
+    docs: DataFrame, forest: Forest = Forest(), block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
+    """The ``doc_id`` and ``class_id`` that ``jaccard_join`` gives, with its rules for odd rows.
+
+    Links are not counted, so a large group of near copies costs its size and not the square of
+    it. A set that shares a branch with the group, but was not connected to it in the first pass,
+    is still compared with all of it.
+    """
+    corpus = _Corpus.of(docs, forest, block_shingles)
+    blocks = corpus.deal(_homes(corpus.shared, corpus.sets))
+    crowded = blocks.where(F.col("parts") > 1)
+    spanning = corpus.search(_tree_pairs(crowded), crowded)
+    placed, connected = corpus.rehouse(blocks, _classes(spanning))
+    blocks = corpus.deal(placed)
+    present = _settle(corpus.branches_of(blocks), connected)
+    found = spanning.unionByName(corpus.search(_meeting_pairs(present), blocks))
+    return corpus.per_document(_classes(found)).drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """The rows, with all their columns, whose id is the least of its class."""
-    firsts = jaccard_join(docs, forest).where(F.col("doc_id") == F.col("class_id"))
+    firsts = near_duplicate_classes(docs, forest).where(F.col("doc_id") == F.col("class_id"))
     return docs.join(firsts.select("doc_id"), "doc_id", "semi").select(docs["*"])
 
 
+@dataclass(frozen=True)
+class _Corpus:
+    """Texts, each id's set (``members``), the distinct ``sets`` and their ``shared`` branches."""
+
+    forest: Forest
+    block_shingles: int
+    texts: DataFrame
+    members: DataFrame
+    sets: DataFrame
+    shared: DataFrame
+
+    @classmethod
+    def of(cls, docs: DataFrame, forest: Forest, block_shingles: int) -> _Corpus:
+        texts = docs.select(document_id(), whole_text()).where(F.col("doc_id").isNotNull())
+        members = materialize(_sign(texts, forest))
+        sets = materialize(
+            members.groupBy("digest", "size", "branches").agg(
+                F.min("doc_id").alias("node"), F.count("*").alias("copies")
+            )
+        )
+        shared = materialize(_shared_branches(sets))
+        return cls(forest, block_shingles, texts, members, sets, shared)
+
+    def parts(self) -> Column:
+        """The number of blocks that a group of sets needs."""
+        return F.ceil(F.sum(F.col("size") + _SET_COST) / self.block_shingles).alias("parts")
+
+    def deal(self, placed: DataFrame) -> DataFrame:
+        """Each set's ``block``, which is one ``part`` of the ``parts`` that its home needs."""
+        placed = placed.select("node", "digest", "size", "copies", "home")
+        return materialize(
+            spread_join(placed, placed.groupBy("home").agg(self.parts()), "home")
+            .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
+            .withColumn("block", F.xxhash64("home", "part"))
+        )
+
+    def rehouse(self, blocks: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The sets with each class of several blocks moved to its own home, and those homes."""
+        classed = materialize(
+            blocks.drop("parts")
+            .join(classes, "node", "left")
+            .withColumn("own_home", F.xxhash64(F.coalesce("class_id", "node")))
+        )
+        sizes = materialize(classed.groupBy("own_home").agg(self.parts()))
+        large = F.col("parts") > 1
+        home = F.when(large, F.col("own_home")).otherwise(F.col("home"))
+        placed = materialize(spread_join(classed, sizes, "own_home").withColumn("home", home))
+        return placed, sizes.where(large).withColumnRenamed("own_home", "home")
+
+    def branches_of(self, blocks: DataFrame) -> DataFrame:
+        return self.shared.join(blocks, "node").select("branch", "home", "block").distinct()
+
+    def search(self, pairs: DataFrame, blocks: DataFrame) -> DataFrame:
+        """The stored rows of ``_search_tile`` for the given pairs of blocks."""
+        tiles = _tiles(pairs).join(_contents(self.texts, blocks, self.forest), "block")
+        part_shingles = self.block_shingles // _PARTS_PER_BLOCK
+        search = partial(_search_tile, forest=self.forest, part_shingles=part_shingles)
+        layout = "node long, leader long, links long"
+        return materialize(map_groups(tiles, ["tile"], search, layout))
+
+    def per_document(self, classes: DataFrame) -> DataFrame:
+        """Hand each set's class and links to the documents that have that set."""
+        outcome = self.sets.join(classes, "node", "left").select(
+            "digest",
+            F.coalesce("class_id", "node").alias("class_id"),
+            (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+        )
+        documents = self.members.select("doc_id", "digest")
+        return spread_join(documents, outcome, "digest", self.sets, "copies").drop("digest")
+
+
 def _digests(sets: list[np.ndarray]) -> list[bytes]:
     return [blake2b(shingles, digest_size=16).digest() for shingles in sets]
 
@@ -111,37 +192,51 @@ def _shared_branches(sets: DataFrame) -> DataFrame:
     return entries.join(counts, "branch")
 
 
-def _blocks(shared: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
-    """Gather alike sets at one home, and split the homes that have too many for a block.
+def _homes(shared: DataFrame, sets: DataFrame) -> DataFrame:
+    """Gather alike sets at one ``home``.
 
     A set's home is the fullest branch of any set that it shares a branch with. Its own fullest
     branch would scatter a large group over one home per tree, and every pair of those is a tile.
     """
     fullest = shared.groupBy("node").agg(F.max(F.struct("count", "branch")).alias("home"))
     homes = shared.join(fullest, "node").groupBy("branch").agg(F.max("home").alias("home"))
-    placed = materialize(
+    return materialize(
         shared.join(materialize(homes), "branch")
         .groupBy("node")
         .agg(F.max("home")["branch"].alias("home"))
         .join(sets.drop("branches"), "node")
     )
-    parts = placed.groupBy("home").agg(
-        F.ceil(F.sum(F.col("size") + _SET_COST) / block_shingles).alias("parts")
-    )
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("parts")))
-    return spread_join(placed, parts, "home").select(
-        "node", "digest", "copies", block.alias("block")
+
+
+def _tree_pairs(blocks: DataFrame) -> DataFrame:
+    """Each block with its parent in a binary tree of its home's blocks, the root with itself."""
+    return blocks.select("block", F.xxhash64("home", F.shiftright("part", 1)))
+
+
+def _settle(present: DataFrame, connected: DataFrame) -> DataFrame:
+    """Mark as ``settled``, in each branch, the blocks of its largest ``connected`` home."""
+    present = materialize(present)
+    largest = F.max(F.struct("parts", "home"))["home"].alias("largest")
+    homes = materialize(present.join(connected, "home").groupBy("branch").agg(largest))
+    settled = F.col("home").eqNullSafe(F.col("largest"))
+    return present.join(homes, "branch", "left").withColumn("settled", settled)
+
+
+def _meeting_pairs(present: DataFrame) -> DataFrame:
+    """The pairs of blocks with a common branch in which they are not both ``settled``."""
+    seeking = present.where(~F.col("settled")).select("branch", F.col("block").alias("seeker"))
+    return (
+        seeking.join(present, "branch")
+        .where(F.col("settled") | (F.col("seeker") <= F.col("block")))
+        .select("seeker", "block")
     )
 
 
-def _tiles(shared: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The one or two ``block`` rows of every ``tile``, a pair of blocks with a common branch."""
-    present = shared.join(blocks, "node").select("branch", "block").distinct()
+def _tiles(pairs: DataFrame) -> DataFrame:
+    """The one or two ``block`` rows of every ``tile``, which is an unordered pair of blocks."""
     return (
-        present.toDF("branch", "low")
-        .join(present.toDF("branch", "high"), "branch")
-        .where(F.col("low") <= F.col("high"))
-        .select("low", "high")
+        pairs.toDF("a", "b")
+        .select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
         .distinct()
         .select(
             F.struct("low", "high").alias("tile"),
@@ -166,7 +261,8 @@ def _contents(texts: DataFrame, blocks: DataFrame, forest: Forest) -> DataFrame:
 
     layout = "block long, node long, copies long, chosen boolean, signature binary, shingles binary"
     likely, _ = sieve(texts.withColumnRenamed("doc_id", "node"), blocks.select("node"))
-    return map_batches(likely.join(blocks, "node"), expand, layout).where("chosen").drop("chosen")
+    wanted = likely.join(blocks.select("node", "digest", "copies", "block"), "node")
+    return map_batches(wanted, expand, layout).where("chosen").drop("chosen")
 
 
 def _search_tile(tile: pa.Table, forest: Forest, part_shingles: int) -> Columns:

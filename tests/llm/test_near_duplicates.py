@@ -9,9 +9,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from scoremill.llm import near_duplicates
 from scoremill.llm.forest import Forest
-from scoremill.llm.near_duplicates import jaccard_join
+from scoremill.llm.near_duplicates import jaccard_join, near_duplicate_classes
 from scoremill.llm.queries import near_copy_classes
+from scoremill.session import materialize
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents, prose, sample_texts
 
@@ -56,8 +58,28 @@ def test_large_groups_chains_and_odd_rows_survive_small_blocks(spark):
         )
     )
     rows = [*texts.items(), (3, texts[3]), (None, texts[4])]
-    result = jaccard_join(documents(spark, rows), block_shingles=12_000)
-    assert_rows(result, brute_force(texts))
+    docs, expected = documents(spark, rows), brute_force(texts)
+    assert_rows(jaccard_join(docs, block_shingles=12_000), expected)
+    assert_rows(near_duplicate_classes(docs, block_shingles=12_000), [row[:2] for row in expected])
+
+
+def test_the_classes_of_a_large_group_take_a_few_tiles_a_block(spark, monkeypatch):
+    draw, blocks = random.Random(3), 40
+    base, tail = prose(draw, 100), prose(draw, 20)
+    group = [f"{base} copy{n}" for n in range(10 * blocks)]
+    # The second hangs on the group by the first alone, and the third resembles it too little.
+    fringe = [f"{base} {tail}", f"{base} {tail} {prose(draw, 20)}", f"{base} {prose(draw, 30)}"]
+    texts = dict(enumerate(group + fringe))
+    make_tiles, searched = near_duplicates._tiles, []
+
+    def recorded(pairs):
+        searched.append(materialize(make_tiles(pairs)))
+        return searched[-1]
+
+    monkeypatch.setattr(near_duplicates, "_tiles", recorded)
+    result = near_duplicate_classes(documents(spark, texts.items()), block_shingles=11_100)
+    assert_rows(result, [row[:2] for row in brute_force(texts)])
+    assert sum(tiles.select("tile").distinct().count() for tiles in searched) <= 4 * blocks
 
 
 def test_an_empty_table_and_an_id_with_two_texts(spark):
