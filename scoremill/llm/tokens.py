@@ -3,86 +3,159 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from scoremill.llm.arrays import binary_array, distinct, flat_bytes, offsets_of, ranges
+from scoremill.llm.arrays import binary_array, flat_bytes, offsets_of, ranges
 from scoremill.llm.tasks import SLICE_BYTES, even_ranges
 
+# What a worker may keep of the words that it has encoded and their ids.
+MEMO_BYTES = 2**25
+
 # The last byte but one of every white-space character beyond ASCII.
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0x80, 0x81, 0x9A, 0xA0])
+_ASCII_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
 _WORDS_PER_CALL = 128
 
 
-def tokenize(texts: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]:
+def tokenize(
+    texts: pa.Array, definition: str, memo_bytes: int = MEMO_BYTES
+) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts end to end, without added special tokens, and each text's offset.
 
     ``definition`` is a tokenizer's JSON. A plain byte-level one never lets a token cross from a
-    word into the white space after it, so each distinct word is encoded only once.
+    word into the white space or the stop after it, so each distinct word is encoded only once. A
+    process remembers its first ``memo_bytes`` of words for later calls, which changes no id.
     """
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    if not _splits_at_spaces(tokenizer):
-        return _encode(tokenizer, texts)
-
-    data, offsets = flat_bytes(texts)
-    spaces = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
-    cuts = distinct(np.append(spaces[_follows_word(data, spaces)], offsets))
-    words = binary_array(data, cuts).dictionary_encode()
-    word_ids, word_offsets = _encode_words(tokenizer, words.dictionary)
-    uses = words.indices.to_numpy()
-    sizes = np.diff(word_offsets)[uses]
-    parts = [
-        word_ids[ranges(word_offsets[uses[a:b]], sizes[a:b])]
-        for a, b in even_ranges(sizes, SLICE_BYTES)
-    ]
-    return np.concatenate([word_ids[:0], *parts]), offsets_of(sizes)[np.searchsorted(cuts, offsets)]
-
-
-def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
+    return _encoder(definition, memo_bytes).encode(texts)
+
+
+class _Memo(NamedTuple):
+    """Distinct words, and their ids end to end with each word's offset."""
+
+    words: pa.Array
+    ids: np.ndarray
+    offsets: np.ndarray
+
+    def extended(self, words: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> _Memo:
+        return _Memo(
+            pa.concat_arrays([self.words, words]),
+            np.append(self.ids, ids),
+            np.append(self.offsets, len(self.ids) + offsets[1:]),
+        )
+
+    def within(self, size: int) -> _Memo:
+        """A copy of as many leading words as fit into ``size`` bytes with their two offsets."""
+        spelled = flat_bytes(self.words)[1]
+        used = spelled + self.ids.itemsize * self.offsets + 16 * np.arange(len(spelled))
+        count = np.searchsorted(used, size, "right") - 1
+        ids, offsets = self.ids[: self.offsets[count]], self.offsets[: count + 1]
+        return _NO_WORDS.extended(self.words[:count], ids, offsets)
+
+
+_NO_WORDS = _Memo(pa.array([], pa.large_binary()), np.zeros(0, np.uint32), np.zeros(1, np.int64))
+
+
+class _Encoder:
+    """A parsed tokenizer with the words that it has met."""
+
+    def __init__(self, definition: str, memo_bytes: int):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._by_word = _parts_words(self._tokenizer)
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, int)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._memo, self._memo_bytes = _NO_WORDS, memo_bytes
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if not self._by_word:
+            return self._encode_whole(texts)
+        data, offsets = flat_bytes(texts)
+        cuts = _word_cuts(data, offsets)
+        words = binary_array(data, cuts).dictionary_encode()
+        memo, places = self._look_up(words.dictionary)
+        starts, lengths = memo.offsets[places], np.diff(memo.offsets)[places]
+        uses = words.indices.to_numpy()
+        sizes = lengths[uses]
+        parts = [
+            memo.ids[ranges(starts[uses[a:b]], sizes[a:b])]
+            for a, b in even_ranges(sizes, SLICE_BYTES)
+        ]
+        ids = np.concatenate([_NO_WORDS.ids, *parts])
+        return ids, offsets_of(sizes)[np.searchsorted(cuts, offsets)]
+
+    def _look_up(self, words: pa.Array) -> tuple[_Memo, np.ndarray]:
+        """A memo with all of these distinct words, and each one's place in it."""
+        memo = self._memo
+        places = pc.index_in(words, memo.words).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(memo.words) + np.arange(len(new))
+        unknown = words.take(new)
+        memo = memo.extended(unknown, *self._encode_words(unknown))
+        self._memo = memo.within(self._memo_bytes)
+        return memo, places
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_encode_whole``, but words share a call where the tokenizer would part them."""
+        data, offsets = flat_bytes(words)
+        starts = offsets[:-1]
+        joined = np.isin(data[starts], list(b" \n")) & _follows_word(data, starts)
+        joined[::_WORDS_PER_CALL] = False
+        ids, _ = self._encode_whole(binary_array(data, np.append(starts[~joined], len(data))))
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        parts, sizes = [_NO_WORDS.ids], []
+        for a, b in even_ranges(np.diff(flat_bytes(texts)[1]), SLICE_BYTES):
+            strings = texts[a:b].cast(pa.large_string()).to_pylist()
+            encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+            ids = [text.ids for text in encoded]
+            parts.append(np.fromiter(chain.from_iterable(ids), np.uint32))
+            sizes.extend(map(len, ids))
+        return np.concatenate(parts), offsets_of(sizes)
+
+
+_encoder = lru_cache(maxsize=1)(_Encoder)
+
+
+def _parts_words(tokenizer: Tokenizer) -> bool:
+    """Whether no token of this tokenizer can span any of the ``_word_cuts``."""
     splitter = tokenizer.pre_tokenizer
     added = tokenizer.get_added_tokens_decoder().values()
+    added_characters = {character for token in added for character in token.content}
     return (
         isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
         and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
-        and all("!" <= character <= "~" for token in added for character in token.content)
+        and all("!" <= character <= "~" and character not in ".," for character in added_characters)
         and not any(token.lstrip or token.rstrip for token in added)
     )
 
 
+def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The bounds of the texts, and where white space follows a word or a stop follows a letter."""
+    spaces = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    cut = np.zeros(len(data) + 1, bool)
+    cut[spaces] = _follows_word(data, spaces)
+    cut[stops] = _ASCII_LETTER[data[stops - 1]]
+    cut[offsets] = True
+    return np.flatnonzero(cut)
+
+
 def _follows_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Whether the character that ends at each place is surely not white space."""
     last = data[places - 1]
     return (last > ord(" ")) & ((last < 0x7F) | ~_IN_WIDE_SPACE[data.take(places - 2, mode="clip")])
-
-
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Like ``_encode``, but words share a call wherever the tokenizer would part them anyway."""
-    data, offsets = flat_bytes(words)
-    starts = offsets[:-1]
-    joined = np.isin(data[starts], list(b" \n")) & _follows_word(data, starts)
-    joined[::_WORDS_PER_CALL] = False
-    ids, _ = _encode(tokenizer, binary_array(data, np.append(starts[~joined], len(data))))
-    vocabulary = tokenizer.get_vocab()
-    token_bytes = np.zeros(max(vocabulary.values()) + 1, int)
-    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-    return ids, np.searchsorted(offsets_of(token_bytes[ids]), offsets)
-
-
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    parts, sizes = [np.zeros(0, np.uint32)], []
-    for a, b in even_ranges(np.diff(flat_bytes(texts)[1]), SLICE_BYTES):
-        strings = texts[a:b].cast(pa.large_string()).to_pylist()
-        ids = [text.ids for text in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        parts.append(np.fromiter(chain.from_iterable(ids), np.uint32))
-        sizes.extend(map(len, ids))
-    return np.concatenate(parts), offsets_of(sizes)

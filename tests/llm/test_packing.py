@@ -52,6 +52,25 @@ def test_encoding_words_once_changes_no_id(name):
     assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == whole_ids(texts, name)
 
 
+@pytest.mark.parametrize("memo_bytes", [0, 2_000, 2**20])
+def test_remembering_words_between_calls_changes_no_id(memo_bytes):
+    draw = random.Random(18)
+    parts = [*"ab'sT1é.,.,!  \n", "the", "...", "'ll", "<|endoftext|>"]
+    texts = ["".join(draw.choices(parts, k=n % 25)) for n in range(1500)]
+    expected = whole_ids(texts)
+    for first, last in [(0, 600), (0, 0), (0, 1), (400, 1500), (0, 600)]:
+        ids, offsets = tokenize(pa.array(texts)[first:last], definition(), memo_bytes)
+        assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == expected[first:last]
+
+
+def test_an_added_token_with_a_stop_stays_whole():
+    tokenizer = Tokenizer.from_str(definition())
+    tokenizer.add_tokens(["e.g."])
+    ids, _ = tokenize(pa.array(["so, e.g. this"]), tokenizer.to_str())
+    assert ids.tolist() == tokenizer.encode("so, e.g. this").ids
+    assert tokenizer.token_to_id("e.g.") in ids
+
+
 def test_the_sample_corpus_is_packed_whole_tight_and_balanced(spark, sample_book):
     texts, pieces = sample_texts(sample_book), packed_pieces(spark, sample_book).toPandas()
     ids = {i: np.array([*own, 1], "<u4") for i, own in zip(texts, whole_ids(list(texts.values())))}
