@@ -25,6 +25,8 @@ UNDETERMINED = "und"
 _START = 0xFF
 # Each distinct context of a slice is looked up once, so larger slices share more of that work.
 _SLICE_BYTES = 2**22
+# Pruning compares counts in steps of about 4%, so a language has at most 1,009 of them.
+_STEPS_PER_DOUBLING = 16
 
 
 class ContextTree:
@@ -168,15 +170,16 @@ def _verdict(spark: SparkSession, model: LanguageModel) -> Column:
 
 
 def _most_frequent(nodes: DataFrame, max_nodes: int) -> DataFrame:
-    """Each language's nodes above the least count that keeps it within its share.
+    """Each language's nodes from the lowest step of counts that keeps it within its share.
 
     A node is never more frequent than its shorter contexts, so what remains is still a tree.
     """
     share = max_nodes // max(nodes.select("lang").distinct().count(), 1)
-    at_least = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("n")))
+    step = F.floor(F.log2("n") * _STEPS_PER_DOUBLING).alias("step")
+    at_least = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("step")))
     floors = (
-        nodes.groupBy("lang", "n")
-        .count()
+        nodes.groupBy("lang", step)
+        .agg(F.count("*").alias("count"), F.min("n").alias("n"))
         .withColumn("kept", at_least)
         .where(F.col("kept") <= share)
         .groupBy("lang")
