@@ -69,6 +69,14 @@ def test_a_pruned_tree_is_small_and_still_a_code(spark, lessons):
             assert 0.9 < np.exp2(-tree.code_lengths(grams, 3)).sum() <= 1 + 1e-12
 
 
+@pytest.mark.parametrize(("max_nodes", "kept"), [(1, "a"), (2, "a"), (3, "abc"), (4, "abcd")])
+def test_pruning_keeps_or_drops_nearly_equal_counts_together(spark, max_nodes, kept):
+    text = "a" * 5000 + "b" * 1001 + "c" * 1000 + "d" * 10
+    model = train_languages(documents(spark, [(1, text, "north")], "lang string"), 0, max_nodes)
+    *bits, unseen = model.trees["north"].code_lengths(np.array(list(b"abcdz")), 0)
+    assert "".join(letter for letter, own in zip("abcd", bits) if own < unseen) == kept
+
+
 def test_odd_rows_and_ties(spark, lessons):
     twins = [(n, text, "zouth") for n, text, lang in lessons if lang == "south"]
     untaught = [(1, None, "void"), (2, "", "void"), (3, "zzz", None)]
