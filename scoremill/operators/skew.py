@@ -6,9 +6,12 @@ joins here mostly have an aggregate on one side, and windows are never split, so
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoremill.operators.frames import join_null_safe
 from scoremill.session import shuffle_width
 
 # A key is split until no piece is larger than this part of one task's fair share of the rows.
@@ -73,5 +76,15 @@ def spread_join(
     return many.join(few, [key, "_salt"]).drop("_salt")
 
 
+def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """Each row with the aggregates ``totals`` of its group, null being a key like any other.
+
+    A window would bring a whole group into one task. Here the rows stay where they are and one row
+    per group is broadcast, so ``keys`` must have a fixed set of values. ``rows`` is read twice.
+    """
+    groups = rows.groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items()])
+    return join_null_safe(rows, F.broadcast(groups), keys, "inner")
+
+
 def _with_key_hash(rows: DataFrame, key: str) -> DataFrame:
     return rows.where(F.col(key).isNotNull()).withColumn("_key_hash", F.xxhash64(key))

@@ -11,8 +11,10 @@ from scoremill.functions.calendar import week_start
 from scoremill.functions.collections import array_total, named_values
 from scoremill.functions.ratios import smoothed_share
 from scoremill.functions.scores import BANDS, score_band
+from scoremill.operators.skew import with_group_totals
 from scoremill.risk.histograms import goods_and_bads
 from scoremill.schemas import APPLICATIONS, CODES, RUN_DATE, TEXT
+from scoremill.session import materialize
 from scoremill.warehouse.clean import open_records
 from scoremill.warehouse.current import identified
 from scoremill.warehouse.outcomes import applicants, outcomes
@@ -30,16 +32,17 @@ def binned(rows: DataFrame, bins: Mapping[str, Column]) -> DataFrame:
 
 def evidence(counts: DataFrame) -> DataFrame:
     """Add ``woe`` and ``information_value`` to the goods and bads per characteristic and bin."""
-    characteristic = Window.partitionBy("characteristic")
-    bins = F.count("*").over(characteristic)
+    totals = {"all_goods": F.sum("goods"), "all_bads": F.sum("bads"), "bins": F.count("*")}
     good, bad = (
-        smoothed_share(F.col(name), F.sum(name).over(characteristic), bins)
+        smoothed_share(F.col(name), F.col(f"all_{name}"), F.col("bins"))
         for name in ("goods", "bads")
     )
+    information = F.sum((good - bad) * F.col("woe"))
     return (
-        counts.withColumns({"woe": F.log(good / bad), "difference": good - bad})
-        .withColumn("information_value", F.expr("sum(difference * woe)").over(characteristic))
-        .drop("difference")
+        with_group_totals(materialize(counts), ["characteristic"], **totals)
+        .withColumn("woe", F.log(good / bad))
+        .transform(with_group_totals, ["characteristic"], information_value=information)
+        .drop(*totals)
     )
 
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.functions.collections import named_values
 from scoremill.functions.ratios import fraction
+from scoremill.operators.skew import with_group_totals
 from scoremill.risk.characteristics import binned, standard_bins
 from scoremill.risk.histograms import compared_versions
 from scoremill.schemas import FLAG, SCORECARDS
+from scoremill.session import materialize
 from scoremill.warehouse.clean import open_records
 from scoremill.warehouse.outcomes import outcomes
 
@@ -27,25 +29,25 @@ def decompose_gaps(applications: DataFrame) -> DataFrame:
         hit = F.when(F.col("scorecard_version") == version, F.col("hit"))
         aggregates.append(F.count(hit).alias(f"{version}_applications"))
         aggregates.append(fraction(F.count_if(hit), F.count(hit)).alias(f"{version}_rate"))
-    cells = (
+    cells = materialize(
         binned(compared_versions(applications), standard_bins())
         .select("*", F.explode(hits).alias("metric_name", "hit"))
         .groupBy("metric_name", "characteristic", "bin")
         .agg(*aggregates)
     )
 
-    everyone = Window.partitionBy("metric_name", "characteristic")
+    totals = {f"{version}_total": F.sum(f"{version}_applications") for version in SCORECARDS}
     old_share, new_share = (
-        fraction(F.col(name), F.sum(name).over(everyone))
-        for name in ("existing_applications", "pilot_applications")
+        fraction(F.col(f"{version}_applications"), F.col(f"{version}_total"))
+        for version in ("existing", "pilot")
     )
     old_rate = F.coalesce("existing_rate", "pilot_rate")
     new_rate = F.coalesce("pilot_rate", "existing_rate")
-    return cells.withColumns(
-        {
-            "mix_effect": (new_share - old_share) * (new_rate + old_rate) / 2,
-            "rate_effect": (new_rate - old_rate) * (new_share + old_share) / 2,
-        }
+    return (
+        with_group_totals(cells, ["metric_name", "characteristic"], **totals)
+        .withColumn("mix_effect", (new_share - old_share) * (new_rate + old_rate) / 2)
+        .withColumn("rate_effect", (new_rate - old_rate) * (new_share + old_share) / 2)
+        .drop(*totals)
     )
 
 

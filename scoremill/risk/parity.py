@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.functions.ratios import fraction
 from scoremill.functions.scores import score_band
+from scoremill.operators.skew import with_group_totals
 from scoremill.risk.characteristics import binned
 from scoremill.risk.histograms import compared_versions
+from scoremill.session import materialize
 from scoremill.warehouse.clean import open_records
 from scoremill.warehouse.outcomes import applicants
 
@@ -29,15 +31,15 @@ def parity(
     get if only its score bands mattered, which shows how much of a gap the scores explain.
     """
     version = ["scorecard_version", "characteristic"]
-    banded = (
+    banded = materialize(
         binned(compared_versions(applications), {name: F.col(name) for name in characteristics})
         .groupBy(*version, "bin", score_band(F.col("score")).alias("band"))
         .agg(F.count("*").alias("applications"), F.count_if("approved").alias("approved"))
     )
-    band = Window.partitionBy(*version, "band")
-    band_rate = F.sum("approved").over(band) / F.sum("applications").over(band)
-    groups = (
-        banded.withColumn("expected", F.col("applications") * band_rate)
+    band_rate = F.sum("approved") / F.sum("applications")
+    groups = materialize(
+        with_group_totals(banded, [*version, "band"], band_rate=band_rate)
+        .withColumn("expected", F.col("applications") * F.col("band_rate"))
         .groupBy(*version, "bin")
         .agg(
             F.sum("applications").alias("applications"),
@@ -46,12 +48,14 @@ def parity(
         )
     )
     rate, is_large = F.col("approval_rate"), F.col("applications") >= min_applications
-    peers = Window.partitionBy(*version)
     is_reference = is_large & (F.col("share") >= min_reference_share)
     return (
-        groups.withColumn("share", F.col("applications") / F.sum("applications").over(peers))
-        .withColumn("impact_ratio", fraction(rate, F.max(F.when(is_reference, rate)).over(peers)))
+        with_group_totals(groups, version, total=F.sum("applications"))
+        .withColumn("share", F.col("applications") / F.col("total"))
+        .transform(with_group_totals, version, best_rate=F.max(F.when(is_reference, rate)))
+        .withColumn("impact_ratio", fraction(rate, F.col("best_rate")))
         .withColumn("flagged", (is_large & (F.col("impact_ratio") < 0.8)).eqNullSafe(True))
+        .drop("total", "best_rate")
     )
 
 

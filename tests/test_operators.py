@@ -15,7 +15,7 @@ from scoremill.operators.components import connected_components
 from scoremill.operators.frames import evaluated_once, repeat_rows
 from scoremill.operators.running import cover_in_order
 from scoremill.operators.sieve import sieve
-from scoremill.operators.skew import salted, spread_join
+from scoremill.operators.skew import salted, spread_join, with_group_totals
 from scoremill.operators.temporal import asof_join, trailing_totals
 from scoremill.quality.redeliveries import correction_log
 from scoremill.schemas import APPLICATIONS
@@ -142,3 +142,16 @@ def test_a_sieve_keeps_every_match_and_hardly_anything_else(spark):
     likely, others = sieve(rows, keys)
     assert others.intersect(keys).isEmpty()
     assert 10_001 <= likely.count() == 100_000 - others.count() < 10_020
+
+
+def test_group_totals_reach_every_row_also_under_a_null_key(spark):
+    rows = [(key, number) for number, key in enumerate(skewed_keys(random.Random(21), 500))]
+    totals = Counter()
+    for key, number in rows:
+        totals[key] += number
+    numbers = table(spark, "key string, number long", rows)
+    assert None in totals
+    assert_rows(
+        with_group_totals(numbers, ["key"], total=F.sum("number")),
+        [(key, number, totals[key]) for key, number in rows],
+    )

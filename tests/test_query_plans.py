@@ -115,6 +115,13 @@ def test_rankings_are_cut_before_the_shuffle(spark, odd_book, name):
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
+@pytest.mark.parametrize(
+    "name", ["weight_of_evidence", "approval_parity", "pilot_gap_decomposition"]
+)
+def test_the_codes_of_a_characteristic_never_meet_in_one_task(spark, odd_book, name):
+    assert "Window" not in physical_plan(getattr(reports, name)(spark, odd_book))
+
+
 def test_sketches_read_only_the_columns_they_need(spark, odd_book):
     transactions = StagingTables(spark, odd_book)[TRANSACTIONS]
     for rows in (heavy_accounts(transactions), daily_account_sketches(transactions)):
