@@ -1,6 +1,6 @@
 """Finding documents that quote benchmark items, verbatim or lightly edited.
 
-Case, punctuation and spacing are ignored. Items are cut into overlapping passages, so that a
+Case, punctuation and spacing are ignored. A passage starts at every character of an item, so that a
 partial quotation is found too. Null and empty texts match nothing, and neither does an empty
 benchmark. Repeated items count once, ids pass through as they are, and other columns are ignored.
 """
@@ -26,9 +26,10 @@ from scoremill.session import materialize
 class LeakSearch:
     """What counts as a leak, and how it is searched for.
 
-    A leak is a passage of ``passage_chars``, or a whole shorter item, with at most ``error_rate``
-    edits per character. Items under ``min_chars`` occur by chance, so they prove no leak. The
-    corpus is read once for every ``passages_per_pass``, which bounds what is broadcast.
+    A leak is any passage of ``passage_chars``, or a whole shorter item, with at most ``error_rate``
+    edits per character. Items under ``min_chars`` occur by chance, so they prove no leak. Passages
+    that start within half their length are indexed as one stretch. The corpus is read once for
+    every ``passages_per_pass`` of those, which bounds what is broadcast.
     """
 
     passage_chars: int = 80
@@ -41,18 +42,18 @@ class LeakSearch:
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
-    """The best match of each passage of ``benchmark`` (``item_id``, ``text``) in each document.
+    """The best match from each stretch of ``benchmark`` (``item_id``, ``text``) in each document.
 
     Rows have ``doc_id``, ``item_id``, the passage's ``item_start``, the match's ``start`` and
     ``end`` (characters from 0, the end exclusive) and its ``edits``. Of equally good matches the
-    first is given. No document is shuffled.
+    first in the item, and then in the document, is given. No document is shuffled.
     """
-    passages = materialize(_passages(benchmark, search))
-    passes = max(math.ceil(passages.count() / search.passages_per_pass), 1)
-    turn = F.pmod(F.xxhash64(*passages.columns), F.lit(passes))
+    stretches = materialize(_stretches(benchmark, search))
+    passes = max(math.ceil(stretches.count() / search.passages_per_pass), 1)
+    turn = F.pmod(F.xxhash64(*stretches.columns), F.lit(passes))
     texts = docs.select(document_id(), whole_text())
     return union_all(
-        materialize(_scan(texts, passages.where(turn == number).toArrow(), search))
+        materialize(_scan(texts, stretches.where(turn == number).toArrow(), search))
         for number in range(passes)
     )
 
@@ -82,35 +83,37 @@ def drop_contaminated(
     return join_null_safe(docs, leaking, ["doc_id"], "anti")
 
 
-def _passages(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    """The folded items in passages that overlap by half, the last ending with its item."""
+def _stretches(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+    """The folded items in stretches that overlap so that each passage lies in exactly one."""
 
     def cut(batches: Batches) -> Iterator[Columns]:
-        size = search.passage_chars
+        size, step = search.passage_chars, search.passage_chars // 2
         for part in text_slices(batches):
             rows = []
             for item_id, text in zip(*part.to_pydict().values()):
                 codes, origins = fold(text)
                 if len(codes) >= search.min_chars:
-                    last = max(len(codes) - size, 0)
-                    for at in [*range(0, last, size // 2), last]:
-                        rows.append((item_id, origins[at], codes[at : at + size].tobytes()))
+                    starts = origins[: max(len(codes) - size, 0) + 1]
+                    for at in range(0, len(starts), step):
+                        stretch = codes[at : at + step + size - 1]
+                        rows.append((item_id, starts[at : at + step], stretch.tobytes()))
             if rows:
                 yield list(zip(*rows))
 
     items = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()
-    return map_batches(items, cut, "item_id long, item_start long, codes binary")
+    return map_batches(items, cut, "item_id long, item_starts array<long>, codes binary")
 
 
-def _scan(texts: DataFrame, passages: pa.Table, search: LeakSearch) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(passages)
+def _scan(texts: DataFrame, stretches: pa.Table, search: LeakSearch) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(stretches)
 
     def scan(batches: Batches) -> Iterator[Columns]:
-        item_ids, item_starts, codes = (column.combine_chunks() for column in shared.value.columns)
+        items, starts, codes = (column.combine_chunks() for column in shared.value.columns)
         if not len(codes):
             return
-        folded = [np.frombuffer(passage, np.uint32) for passage in codes.to_pylist()]
-        index = PassageIndex(folded, search.q, search.error_rate)
+        item_ids, item_starts = items.take(starts.value_parent_indices()), starts.flatten()
+        folded = [np.frombuffer(stretch, np.uint32) for stretch in codes.to_pylist()]
+        index = PassageIndex(folded, search.q, search.error_rate, search.passage_chars)
         for part in text_slices(batches):
             text, passage, *place = index.search(part["text"].to_pylist())
             item = item_ids.take(passage), item_starts.take(passage)

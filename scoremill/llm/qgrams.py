@@ -2,7 +2,8 @@
 
 If a passage of m characters occurs with at most k edits, then m + 1 - q(k + 1) of its q-grams
 occur unchanged, all within k + 1 neighbouring diagonals of the alignment matrix. Bands of diagonals
-with fewer are discarded, which loses no match, and the others are aligned.
+with fewer are discarded, which loses no match, and the others are aligned. Overlapping passages are
+indexed and filtered together, as the stretch of text that they cover.
 """
 
 from __future__ import annotations
@@ -52,33 +53,44 @@ def fold(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 class PassageIndex:
-    """The q-grams of some folded passages, each at least ``q`` characters long."""
+    """The q-grams of some folded stretches of text, each at least ``q`` characters long.
 
-    def __init__(self, passages: Sequence[np.ndarray], q: int, error_rate: float):
+    Any ``size`` characters in a row are a passage. A shorter stretch, or any stretch without a
+    ``size``, is one passage. Passages are numbered in order, through all the stretches.
+    """
+
+    def __init__(
+        self, stretches: Sequence[np.ndarray], q: int, error_rate: float, size: int | None = None
+    ):
         self._q = q
-        self._lengths = np.array([len(passage) for passage in passages])
-        self._edits = (self._lengths * error_rate + 1e-9).astype(int)
-        self._needed = self._lengths + 1 - q * (self._edits + 1)
+        lengths = np.array([len(stretch) for stretch in stretches])
+        self._sizes = lengths if size is None else np.minimum(lengths, size)
+        self._first_passages = offsets_of(lengths - self._sizes + 1)
+        self._edits = (self._sizes * error_rate + 1e-9).astype(int)
+        self._needed = self._sizes + 1 - q * (self._edits + 1)
         if self._needed.min() < 1:
             raise ValueError("so many edits may leave no q-gram intact; lower q or the error rate")
         # Bands are two strips wide and start at every strip, so any alignment lies within one.
         self._strip = int(self._edits.max()) + 1
-        self._longest = int(self._lengths.max())
-        self._starts = offsets_of(self._lengths)[:-1]
-        self._codes = np.concatenate(passages)
+        self._longest = int(lengths.max())
+        self._starts = offsets_of(lengths)[:-1]
+        self._codes = np.concatenate(stretches)
 
-        counts = self._lengths - q + 1
+        counts = lengths - q + 1
         places = ranges(self._starts, counts)
         grams = _gram_hashes(self._codes, q)[places]
         order = np.argsort(grams)
         firsts = np.flatnonzero(run_starts(grams[order]))
         self._grams = HashLookup(grams[order][firsts])
         self._postings = np.append(firsts, len(order))
-        self._passage_of = owners_of(offsets_of(counts))[order]
-        self._row_of = places[order] - self._starts[self._passage_of]
+        self._stretch_of = owners_of(offsets_of(counts))[order]
+        self._row_of = places[order] - self._starts[self._stretch_of]
 
     def search(self, texts: Sequence[str]) -> Matches:
-        """The best occurrence of every passage in every text that has one within its edits."""
+        """For every text and stretch, the best occurrence of a passage within its edits.
+
+        Of equally good ones, that is the first occurrence of the first passage.
+        """
         # More filler than any edit budget stands between texts, so no match spans two.
         filler = np.zeros(self._strip, np.uint32)
         folded = [fold(text) for text in texts]
@@ -86,24 +98,19 @@ class PassageIndex:
         origins = np.concatenate([part for _, own in folded for part in (filler, own)])
         ends = np.cumsum([len(own) + len(filler) for own, _ in folded])
 
-        found = [np.empty((4, 0), int)]
-        for passages, diagonals in self._bands(codes):
-            for at in range(0, len(passages), _BANDS_AT_ONCE):
+        found = [np.empty((6, 0), int)]
+        for stretches, diagonals in self._bands(codes):
+            for at in range(0, len(stretches), _BANDS_AT_ONCE):
                 part = slice(at, at + _BANDS_AT_ONCE)
-                found.append(self._align(codes, passages[part], diagonals[part]))
-        passage, start, end, edits = np.concatenate(found, axis=1)
-
-        text = np.searchsorted(ends, (start + end) // 2, side="right")
-        start = np.maximum(start, np.append(0, ends)[text] + len(filler))
-        end = np.minimum(end, ends[text])
-        order = np.lexsort((end, start, edits, passage, text))
-        best = order[run_starts(text[order]) | run_starts(passage[order])]
-        return Matches(
-            text[best], passage[best], origins[start[best]], origins[end[best] - 1] + 1, edits[best]
-        )
+                *match, start, end = self._verify(codes, stretches[part], diagonals[part])
+                text = np.searchsorted(ends, (start + end) // 2, side="right")
+                start = np.maximum(start, np.append(0, ends)[text] + len(filler))
+                found.append(_best(np.stack([text, *match, start, np.minimum(end, ends[text])])))
+        text, _, edits, passage, start, end = _best(np.concatenate(found, axis=1))
+        return Matches(text, passage, origins[start], origins[end - 1] + 1, edits)
 
     def _bands(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and lowest diagonal of each band with as many q-grams as the lemma asks."""
+        """The stretch and lowest diagonal of each band with as many q-grams as the lemma asks."""
         places, grams = self._grams.hits(_gram_hashes(codes, self._q))
         firsts, sizes = self._postings[grams], self._postings[grams + 1] - self._postings[grams]
         reach = self._longest + 2 * self._strip
@@ -114,7 +121,7 @@ class PassageIndex:
             rows = self._row_of[postings]
             strip = (np.repeat(places[part] + reach, sizes[part]) - rows) // self._strip
             # A q-gram that a repetitive text shows many times counts once in a strip.
-            hits = distinct((self._passage_of[postings] * strips + strip) * self._longest + rows)
+            hits = distinct((self._stretch_of[postings] * strips + strip) * self._longest + rows)
             cells = hits // self._longest
             edges = np.flatnonzero(run_starts(cells))
             cells, counts = cells[edges], np.diff(edges, append=len(hits))
@@ -123,26 +130,61 @@ class PassageIndex:
             bands = np.union1d(cells[counts + above >= needed], cells[counts >= needed] - 1)
             yield bands // strips, bands % strips * self._strip - reach
 
-    def _align(self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Passage, start, end and edits of the bands in which a whole passage fits its budget.
+    def _verify(
+        self, codes: np.ndarray, stretches: np.ndarray, diagonals: np.ndarray
+    ) -> np.ndarray:
+        """Stretch, edits, passage, start and end of matches, among them the best of each band.
+
+        No passage takes fewer edits than the middle that all of its stretch share. So a band is
+        settled if that middle is over the budget, or if the first passage takes no more edits.
+        """
+        firsts = self._first_passages[stretches]
+        last_shifts = self._first_passages[stretches + 1] - firsts - 1
+        sizes, budgets = self._sizes[stretches], self._edits[stretches]
+
+        def align(bands: np.ndarray, shifts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+            cases = self._starts[stretches[bands]] + shifts, lengths, diagonals[bands] + shifts
+            aligned = np.empty((3, len(bands)), int)
+            for at in range(0, len(bands), _BANDS_AT_ONCE):
+                part = slice(at, at + _BANDS_AT_ONCE)
+                aligned[:, part] = self._align(codes, *(column[part] for column in cases))
+            return aligned
+
+        least = align(np.arange(len(stretches)), last_shifts, (sizes - last_shifts).clip(0))[0]
+        bands = np.flatnonzero(least <= budgets)
+        settled = align(bands, 0, sizes[bands])[0] == least[bands]
+        counts = np.where(settled, 1, last_shifts[bands] + 1)
+        bands, shifts = np.repeat(bands, counts), ranges(np.zeros_like(counts), counts)
+        edits, start, end = align(bands, shifts, sizes[bands])
+        matches = np.stack([stretches[bands], edits, firsts[bands] + shifts, start, end])
+        return matches[:, edits <= budgets[bands]]
+
+    def _align(
+        self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, diagonals: np.ndarray
+    ) -> np.ndarray:
+        """Edits, start and end of the best alignment of each run of indexed text in its band.
 
         A cell holds its edits times the band's width plus the diagonal its alignment began on.
         """
-        width, lengths = 2 * self._strip, self._lengths[passages]
+        width = 2 * self._strip
         rows = np.arange(lengths.max() + width)[:, None]
         text = codes.take(diagonals + rows, mode="clip")
-        pattern = self._codes.take(self._starts[passages] + rows, mode="clip")
+        pattern = self._codes.take(starts + rows, mode="clip")
         lanes = np.arange(width, dtype=np.int32)[:, None]
-        cells = last = np.repeat(lanes, len(passages), axis=1)
+        cells = last = np.repeat(lanes, len(starts), axis=1)
         for row in range(lengths.max()):
             step = cells + np.int32(width) * (text[row : row + width] != pattern[row])
             np.minimum(step[:-1], cells[1:] + width, out=step[:-1])
             cells = np.minimum.accumulate(step - lanes * width) + lanes * width
             last = np.where(lengths == row + 1, cells, last)
         edits, first_lane = np.divmod(last.min(axis=0), width)
-        ends = diagonals + last.argmin(axis=0) + lengths
-        within = edits <= self._edits[passages]
-        return np.stack([passages, diagonals + first_lane, ends, edits])[:, within]
+        return np.stack([edits, diagonals + first_lane, diagonals + last.argmin(axis=0) + lengths])
+
+
+def _best(matches: np.ndarray) -> np.ndarray:
+    """Of the columns that agree in the first two rows, the least by the other rows in turn."""
+    matches = matches[:, np.lexsort(matches[::-1])]
+    return matches[:, run_starts(matches[0]) | run_starts(matches[1])]
 
 
 def _gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:

@@ -55,6 +55,48 @@ def test_the_filter_loses_no_match_and_the_band_no_edit(monkeypatch, letters, hi
         assert least_edits(passages[p], texts[t][start:end], anywhere=False) == edits
 
 
+@pytest.mark.parametrize(("letters", "at_once"), [("ab", 200), ("abcdéж", 2**12)])
+def test_the_best_passage_of_a_stretch_is_that_of_a_full_alignment(monkeypatch, letters, at_once):
+    monkeypatch.setattr("scoremill.llm.qgrams._HITS_AT_ONCE", at_once)
+    monkeypatch.setattr("scoremill.llm.qgrams._BANDS_AT_ONCE", at_once)
+    draw = random.Random(5)
+    stretches = ["".join(draw.choices(letters, k=size)) for size in (20, 30, 31, 44, 70)]
+    passages = [
+        (s, stretch[at : at + 30])
+        for s, stretch in enumerate(stretches)
+        for at in range(max(len(stretch) - 29, 1))
+    ]
+    quotes = [passage for _, passage in passages] + stretches * 3
+    texts = [garbled(draw, quote, draw.randrange(7), letters) for quote in quotes]
+    found = PassageIndex([fold(stretch)[0] for stretch in stretches], 4, 0.1, 30).search(texts)
+
+    expected = {}
+    for t, text in enumerate(texts):
+        for edits, p in sorted((least_edits(own, text), p) for p, (_, own) in enumerate(passages)):
+            if edits <= len(passages[p][1]) // 10:
+                expected.setdefault((t, passages[p][0]), (t, p, edits))
+    assert sorted(zip(found.text, found.passage, found.edits)) == sorted(expected.values())
+    for t, p, start, end, edits in zip(*found):
+        assert least_edits(passages[p][1], texts[t][start:end], anywhere=False) == edits
+
+
+def test_excerpts_are_found_at_every_offset_up_to_the_edit_budget(spark):
+    # The item and its corrupted excerpts are made up for the test.
+    item = "".join(random.Random(9).choices("abcdefghijklmnopqrstuvwxyz", k=200))
+    texts, expected = [], []
+    for at in range(len(item) - 79):
+        for edits in (0, 8, 9):
+            excerpt = list(item[at : at + 80])
+            excerpt[7 : 8 * edits : 8] = "0" * edits
+            verdict = (True, [1], edits) if edits <= 8 else (False, [], None)
+            expected.append((len(texts), *verdict))
+            texts.append("".join(excerpt))
+    benchmark = table(spark, "item_id long, text string", [(1, f"... {item}")])
+    assert_rows(flag_contaminated(documents(spark, list(enumerate(texts))), benchmark), expected)
+    quoting = documents(spark, [(1, f"12 {item[20:100]} 34")])
+    assert_rows(find_leaks(quoting, benchmark), [(1, 1, 24, 3, 83, 0)])
+
+
 def test_an_edit_budget_that_the_lemma_cannot_cover_is_refused():
     with pytest.raises(ValueError, match="lower q"):
         PassageIndex([fold("x" * 40)[0]], 8, 0.25)
