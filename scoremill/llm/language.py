@@ -6,17 +6,20 @@ belongs to the language whose frozen tree would compress it into the fewest bits
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoremill.llm.arrays import find, flat_bytes, run_starts, sum_lists
+from scoremill.llm.arrays import find, flat_bytes, offsets_of, run_starts, sum_lists
 from scoremill.llm.tasks import Batches, Columns, map_batches, text_bytes, text_column, text_slices
+from scoremill.operators.frames import union_all
 from scoremill.session import materialize
 
 UNDETERMINED = "und"
@@ -27,23 +30,37 @@ _START = 0xFF
 _SLICE_BYTES = 2**22
 # Pruning compares counts in steps of about 4%, so a language has at most 1,009 of them.
 _STEPS_PER_DOUBLING = 16
+# A branch is the contexts that end in the same byte. Coding a byte takes one branch and the root.
+_ALL_BRANCHES = range(256)
+_VERDICT = "lang_pred string, score double, bits_per_byte double"
 
 
 class ContextTree:
-    """One language's counts. A node is a context and a next byte, packed behind a leading 1 bit."""
+    """One language's counts. A node is a context and a next byte, packed behind a leading 1 bit.
 
-    def __init__(self, nodes: np.ndarray, counts: np.ndarray, depths: np.ndarray):
-        order = np.argsort(nodes)
-        self._nodes, counts, depths = nodes[order], counts[order], depths[order]
+    ``table`` has ``node``, ``n`` and ``depth`` for the root and the given ``branches``. If it was
+    pruned, it also has the ``total`` and the ``kinds`` that each node's context had before.
+    """
+
+    def __init__(self, table: pa.Table, branches: range = _ALL_BRANCHES):
+        table = table.sort_by("node")
+        self._branches = branches
+        self._nodes, counts = table["node"].to_numpy(), table["n"].to_numpy()
+        depths = table["depth"].to_numpy().astype(int)
         firsts = np.flatnonzero(run_starts(self._nodes >> 8))
         self._contexts = self._nodes[firsts] >> 8
         # Every table ends in a 0, which the index -1 of a failed search selects.
         self._counts = np.append(counts, 0)
         in_shorter = self._counts[find(self._nodes, _node(self._nodes, depths - 1))]
-        self._totals, self._kinds, self._excluded = (
+        self._kept_totals, self._kept_kinds, self._excluded = (
             np.append(np.add.reduceat(values, firsts), 0)
             for values in (counts, np.ones_like(counts), in_shorter)
         )
+        self._totals, self._kinds = self._kept_totals, self._kept_kinds
+        if "total" in table.column_names:
+            self._totals, self._kinds = (
+                np.append(table[name].to_numpy()[firsts], 0) for name in ("total", "kinds")
+            )
 
     def __len__(self) -> int:
         return len(self._nodes)
@@ -53,20 +70,23 @@ class ContextTree:
 
         A byte that a context has not seen costs an escape to the next shorter context, in which
         the bytes already ruled out no longer count. Past the empty context all are equally likely.
+        The counts of pruned nodes go to the escape. Grams of other branches cost nothing here.
         """
         bits = np.zeros(len(grams))
-        pending = np.arange(len(grams))
-        excluded = excluded_kinds = np.zeros(len(grams), np.int64)
+        branch = (grams >> 8) & 0xFF
+        pending = np.flatnonzero((branch >= self._branches.start) & (branch < self._branches.stop))
+        excluded = excluded_kinds = np.zeros(len(pending), np.int64)
         for depth in range(order, -1, -1):
             nodes = _node(grams[pending], depth)
             context = find(self._contexts, nodes >> 8)
             count = self._counts[find(self._nodes, nodes)]
             escapes = self._kinds[context] - excluded_kinds
             weight = self._totals[context] - excluded + escapes
+            escapes += self._totals[context] - self._kept_totals[context]
             unseen = count == 0
             bits[pending] += np.log2(weight.clip(1) / np.where(unseen, escapes.clip(1), count))
             pending, context = pending[unseen], context[unseen]
-            excluded, excluded_kinds = self._excluded[context], self._kinds[context]
+            excluded, excluded_kinds = self._excluded[context], self._kept_kinds[context]
         bits[pending] += np.log2(256 - excluded_kinds)
         return bits
 
@@ -93,12 +113,38 @@ class LanguageModel:
         return bits
 
 
-def train_languages(docs: DataFrame, order: int = 3, max_nodes: int = 2_000_000) -> LanguageModel:
+@dataclass(frozen=True)
+class SplitModel:
+    """A model too large to broadcast at once: its nodes, and each pass's languages and branches."""
+
+    order: int
+    nodes: DataFrame
+    passes: list[dict[str, range]]
+
+    def parts(self) -> Iterator[LanguageModel]:
+        """One model per pass. Their code lengths add up to those of the whole."""
+        for branches in self.passes:
+            rows = [{"lang": lang, "low": r[0], "high": r[-1]} for lang, r in branches.items()]
+            wanted = self.nodes.sparkSession.createDataFrame(pa.Table.from_pylist(rows))
+            needed = (F.col("depth") == 0) | _branch().between(F.col("low"), F.col("high"))
+            nodes = self.nodes.join(F.broadcast(wanted), "lang").where(needed).drop("low", "high")
+            yield LanguageModel(self.order, _trees(nodes, branches))
+
+
+Model = LanguageModel | SplitModel
+
+
+def train_languages(
+    docs: DataFrame, order: int = 3, max_nodes: int | None = None, nodes_per_pass: int = 2_000_000
+) -> Model:
     """Count every byte of every ``text`` in its contexts of up to ``order`` bytes, per ``lang``.
 
     Rows with a null language or without text teach nothing, and repeated rows count each time.
-    The model is broadcast, so it holds at most ``max_nodes`` nodes, shared equally among the
-    languages. A language with more keeps its most frequent ones and codes the rest by escaping.
+    A model of over ``nodes_per_pass`` nodes is broadcast in parts of that size, or of one branch
+    if that is larger. The results are the same, but documents are read once for each part.
+
+    All nodes are kept unless ``max_nodes`` asks for a smaller, approximate model. The largest
+    languages then keep their most frequent ones and code the rest by escaping.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be from 0 to 6")
@@ -121,15 +167,14 @@ def train_languages(docs: DataFrame, order: int = 3, max_nodes: int = 2_000_000)
         .groupBy("lang", "depth", (marker + F.col("gram") % marker).alias("node"))
         .agg(F.sum("n").alias("n"))
     )
-    table = _most_frequent(nodes, max_nodes).toArrow()
-    trees = {}
-    for lang in sorted(table["lang"].unique().to_pylist()):
-        own = table.filter(pc.equal(table["lang"], lang))
-        trees[lang] = ContextTree(*(own[c].to_numpy().astype(int) for c in ("node", "n", "depth")))
-    return LanguageModel(order, trees)
+    if max_nodes is not None and nodes.count() > max_nodes:
+        nodes = materialize(_most_frequent(nodes, max_nodes))
+    if nodes.count() > nodes_per_pass:
+        return SplitModel(order, nodes, _passes(nodes, nodes_per_pass))
+    return LanguageModel(order, _trees(nodes, {}))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``bits_per_byte`` for every row of ``docs``.
 
     The score is the language's posterior under equal priors, and a tie goes to the first language
@@ -137,15 +182,29 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     are ``und`` with score 0 and null bits. Other columns are ignored, and ids pass through as
     they are, null or repeated.
     """
-    return docs.select("doc_id", _verdict(docs.sparkSession, model)).select("doc_id", "verdict.*")
+    return _with_verdict(docs, model).select("doc_id", "_verdict.*")
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.9, max_bits_per_byte: float = 8.0
+    docs: DataFrame, model: Model, min_score: float = 0.9, max_bits_per_byte: float = 8.0
 ) -> DataFrame:
     """The rows, with all their columns, whose language is clear and compresses their text."""
-    verdict = _verdict(docs.sparkSession, model)
-    return docs.where((verdict.score >= min_score) & (verdict.bits_per_byte <= max_bits_per_byte))
+    verdict = F.col("_verdict")
+    clear = (verdict.score >= min_score) & (verdict.bits_per_byte <= max_bits_per_byte)
+    return _with_verdict(docs, model).where(clear).drop("_verdict")
+
+
+def _with_verdict(docs: DataFrame, model: Model) -> DataFrame:
+    if isinstance(model, LanguageModel):
+        return docs.withColumn("_verdict", _verdict(docs.sparkSession, model))
+    keyed = docs.withColumn("_digest", F.unhex(F.sha2(text_bytes(), 256)))
+    texts = keyed.select("_digest", _lettered().alias("text")).where(F.length("text") > 0)
+    undetermined = _as_verdict(F.lit(UNDETERMINED), F.lit(0), F.lit(None))
+    return (
+        keyed.join(_verdicts_in_passes(texts, model), "_digest", "left")
+        .withColumn("_verdict", F.coalesce("_verdict", undetermined))
+        .drop("_digest")
+    )
 
 
 def _verdict(spark: SparkSession, model: LanguageModel) -> Column:
@@ -164,17 +223,104 @@ def _verdict(spark: SparkSession, model: LanguageModel) -> Column:
             pa.array(least / sizes.clip(1), mask=empty),
         )
 
-    lettered = F.when(F.col("text").rlike(r"\p{L}"), text_bytes()).otherwise(F.lit(b""))
-    layout = "lang_pred string, score double, bits_per_byte double"
-    return text_column(spark, lettered, judge, layout, _SLICE_BYTES).alias("verdict")
+    return text_column(spark, _lettered(), judge, _VERDICT, _SLICE_BYTES)
+
+
+def _verdicts_in_passes(texts: DataFrame, model: SplitModel) -> DataFrame:
+    """The ``_verdict`` for each ``_digest``, with one part of the model in memory at a time."""
+    passes = []
+    for part in model.parts():
+        shared = texts.sparkSession.sparkContext.broadcast(part)
+        passes.append(materialize(_partial_bits(texts, shared)))
+        shared.destroy()
+
+    # Adding in a fixed order keeps languages with equal counts exactly tied.
+    bits = F.aggregate(F.sort_array(F.collect_list("bits")), F.lit(0.0), lambda a, b: a + b)
+    best = F.col("ranked")[0]
+    odds = F.aggregate("ranked", F.lit(0.0), lambda a, own: a + F.pow(2.0, best.bits - own.bits))
+    verdict = _as_verdict(best.lang, 1 / odds, best.bits / F.col("size"))
+    return (
+        union_all(passes)
+        .groupBy("_digest", "size", "lang")
+        .agg(bits.alias("bits"))
+        .groupBy("_digest", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("bits", "lang"))).alias("ranked"))
+        .select("_digest", verdict.alias("_verdict"))
+        .transform(materialize)
+    )
+
+
+def _partial_bits(texts: DataFrame, shared: Broadcast[LanguageModel]) -> DataFrame:
+    """What one part of a model adds to the bits of each distinct text, per language."""
+
+    def code(batches: Batches) -> Iterator[Columns]:
+        for part in text_slices(batches, _SLICE_BYTES):
+            sizes = pc.binary_length(part["text"])
+            for lang, bits in zip(shared.value.trees, shared.value.code_lengths(part["text"]).T):
+                yield part["_digest"], sizes, pa.repeat(lang, len(part)), bits
+
+    rows = map_batches(texts, code, "_digest binary, size long, lang string, bits double")
+    return rows.groupBy("_digest", "size", "lang").agg(F.min("bits").alias("bits"))
+
+
+def _as_verdict(lang: Column, score: Column, bits_per_byte: Column) -> Column:
+    return F.struct(lang, score, bits_per_byte).cast(f"struct<{_VERDICT}>")
+
+
+def _lettered() -> Column:
+    return F.when(F.col("text").rlike(r"\p{L}"), text_bytes()).otherwise(F.lit(b""))
+
+
+def _branch() -> Column:
+    """The last byte of a node's context, and null at the root."""
+    return F.when(F.col("depth") > 0, F.shiftright("node", 8) % 256)
+
+
+def _trees(nodes: DataFrame, branches: Mapping[str, range]) -> dict[str, ContextTree]:
+    table = nodes.toArrow()
+    trees = {}
+    for lang in sorted(table["lang"].unique().to_pylist()):
+        own = table.filter(pc.equal(table["lang"], lang))
+        trees[lang] = ContextTree(own.drop_columns("lang"), branches.get(lang, _ALL_BRANCHES))
+    return trees
+
+
+def _passes(nodes: DataFrame, nodes_per_pass: int) -> list[dict[str, range]]:
+    """All branches of all languages, dealt out. Only a language that fits no pass is divided."""
+    roots, sizes = {}, defaultdict(lambda: np.zeros(len(_ALL_BRANCHES), int))
+    for lang, branch, size in nodes.groupBy("lang", _branch()).count().collect():
+        if branch is None:
+            roots[lang] = size
+        else:
+            sizes[lang][branch] = size
+    pieces = [
+        (lang, branches)
+        for lang in sorted(roots)
+        for branches in _fitting(sizes[lang], nodes_per_pass - roots[lang])
+    ]
+    weights = [roots[lang] + sizes[lang][branches].sum() for lang, branches in pieces]
+    return [dict(pieces[at] for at in run) for run in _fitting(weights, nodes_per_pass)]
+
+
+def _fitting(sizes: Sequence[int], room: int) -> Iterator[range]:
+    """The longest consecutive index ranges that fit ``room``. A larger size stands alone."""
+    start = used = 0
+    for at, size in enumerate(sizes):
+        if used and size and used + size > room:
+            yield range(start, at)
+            start, used = at, 0
+        used += size
+    yield range(start, len(sizes))
 
 
 def _most_frequent(nodes: DataFrame, max_nodes: int) -> DataFrame:
     """Each language's nodes from the lowest step of counts that keeps it within its share.
 
-    A node is never more frequent than its shorter contexts, so what remains is still a tree.
+    What small languages leave is shared equally among the others. A node is never more frequent
+    than its shorter contexts, so what remains is still a tree.
     """
-    share = max_nodes // max(nodes.select("lang").distinct().count(), 1)
+    sizes = np.sort(nodes.groupBy("lang").count().toArrow()["count"].to_numpy())
+    share = int(((max_nodes - offsets_of(sizes)[:-1]) // np.arange(len(sizes), 0, -1)).max())
     step = F.floor(F.log2("n") * _STEPS_PER_DOUBLING).alias("step")
     at_least = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("step")))
     floors = (
@@ -185,7 +331,12 @@ def _most_frequent(nodes: DataFrame, max_nodes: int) -> DataFrame:
         .groupBy("lang")
         .agg(F.min("n").alias("floor"))
     )
-    return nodes.join(F.broadcast(floors), "lang").where(F.col("n") >= F.col("floor")).drop("floor")
+    nodes = nodes.withColumn("context", F.shiftright("node", 8))
+    contexts = nodes.groupBy("lang", "context").agg(
+        F.sum("n").alias("total"), F.count("*").alias("kinds")
+    )
+    kept = nodes.join(F.broadcast(floors), "lang").where(F.col("n") >= F.col("floor"))
+    return kept.join(contexts, ["lang", "context"]).drop("floor", "context")
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:

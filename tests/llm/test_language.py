@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from scoremill.llm.language import identify_languages, train_languages
+from scoremill.llm.language import identify_languages, keep_identified, train_languages
 from scoremill.llm.queries import predicted_languages
 from tests.comparing import assert_rows
 from tests.llm.corpus import SYLLABLES, documents, prose, sample_table
@@ -60,6 +60,43 @@ def test_code_lengths_are_exact(spark, lessons, order):
     np.testing.assert_allclose(model.code_lengths(pa.array(texts)), expected)
 
 
+def test_stray_labels_do_not_change_the_code_lengths_of_a_language(spark):
+    # The text and the stray labels are made up for the test.
+    text = "".join(random.Random(9).choices("abcdefghijklmnopqrstuvwxyz", k=8000))
+    rows = [(0, text, "north"), *((n, "x", f"stray {n}") for n in range(200))]
+    model = train_languages(documents(spark, rows, "lang string"))
+    bits = model.code_lengths(pa.array([text[:300]]))[0, 0]
+    assert bits == pytest.approx(coded_bits([text], text[:300], 3))
+
+
+@pytest.mark.parametrize(("order", "nodes_per_pass"), [(0, 45), (3, 400)])
+def test_a_model_in_several_passes_judges_like_a_whole_one(spark, lessons, order, nodes_per_pass):
+    twins = [(n, text, "zouth") for n, text, lang in lessons if lang == "south"]
+    taught = documents(spark, lessons + twins, "lang string")
+    whole = train_languages(taught, order)
+    split = train_languages(taught, order, nodes_per_pass=nodes_per_pass)
+    sizes = [sum(map(len, part.trees.values())) for part in split.parts()]
+    assert len(sizes) > 1 and max(sizes) <= nodes_per_pass
+
+    draw = random.Random(7)
+    texts = [None, "", "12", "Zq\x00\U0001f600", *(prose(draw, 9, lang) for lang in SYLLABLES)]
+    docs = documents(spark, [*enumerate(texts), *[(None, texts[-1])] * 2])
+    for operator in (identify_languages, keep_identified):
+        actual, expected = operator(docs, split), operator(docs, whole)
+        assert actual.dtypes == expected.dtypes
+        assert_rows(actual, expected.collect())
+
+
+def test_pruning_hands_on_unused_shares_and_leaves_kept_nodes_their_bits(spark):
+    text = "a" * 800 + "b" * 400 + "c" * 200 + "d" * 100 + "e" * 50
+    docs = documents(spark, [(1, text, "north"), (2, "x", "south")], "lang string")
+    for max_nodes, kept in [(6, "abcde"), (5, "abcd")]:
+        tree = train_languages(docs, 0, max_nodes).trees["north"]
+        assert len(tree) == len(kept)
+        bits = tree.code_lengths(np.array(list(kept.encode())), 0)
+        np.testing.assert_allclose(bits, [coded_bits([text], letter, 0) for letter in kept])
+
+
 def test_a_pruned_tree_is_small_and_still_a_code(spark, lessons):
     model = train_languages(documents(spark, lessons, "lang string"), max_nodes=300)
     for tree in model.trees.values():
