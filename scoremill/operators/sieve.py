@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,5 +30,16 @@ def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tuple(probed.where(side).drop("_word", "_bits") for side in (passes, ~passes))
 
 
+def sieve_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that may share their ``keys`` with another, and those that do not.
+
+    Only 8-byte hashes are shuffled, and a collision only moves a row to the first part. Each part
+    reads ``rows`` again.
+    """
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
+    repeated = hashed.groupBy("_key_hash").count().where("count > 1").select("_key_hash")
+    return tuple(part.drop("_key_hash") for part in sieve(hashed, repeated))
+
+
 def _bit(number: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.operators.frames import labelled, union_all
+from scoremill.operators.layout import by_date
 from scoremill.plans.late_drops import StagingChange, run_dates_of
 from scoremill.schemas import APPLICATIONS, FACT, FEEDS, REAL, RUN_DATE, RUN_EVENTS, Feed
 from scoremill.session import run_together
@@ -50,15 +51,24 @@ def roll_back(warehouse: Warehouse, batch_ids: Collection[str]) -> set[date]:
     return repaired
 
 
-def count_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+def count_differences(
+    before: DataFrame, after: DataFrame, changed: Collection[date] | None = None
+) -> DataFrame:
     """Per run date, a table's rows at two times and how many have no equal at the other.
 
-    Load times and floating-point columns are not compared.
+    Load times and floating-point columns are not compared. If only the dates in ``changed`` can
+    differ, the rows of the others are counted where they lie.
     """
     compared = [c.name for c in before.schema if c.dataType != REAL and c.name != "_ingested_at"]
+    may_differ = F.lit(True) if changed is None else F.col(RUN_DATE).isin(*changed)
     surplus = F.col("old") - F.col("new")
+
+    def marked(rows: DataFrame, side: str) -> DataFrame:
+        parts = [rows.where(may_differ), rows.where(~may_differ).select(RUN_DATE)]
+        return union_all(parts).withColumn(side, F.lit(1))
+
     return (
-        union_all([before.withColumn("old", F.lit(1)), after.withColumn("new", F.lit(1))])
+        union_all([marked(before, "old"), marked(after, "new")])
         .groupBy(*compared)
         .agg(F.count("old").alias("old"), F.count("new").alias("new"))
         .groupBy(RUN_DATE)
@@ -77,7 +87,11 @@ def failed_batch_rollback(
     """Store all layers, undo the loads of the runs that failed, and count the rows that changed."""
     warehouse = Warehouse(spark, out_dir)
     staged = StagingTables(spark, data_dir, with_added_columns=True)
-    run_together(spark, [partial(warehouse.staging(f).replace_dates, staged[f]) for f in FEEDS])
+
+    def store(feed: Feed) -> None:
+        warehouse.staging(feed).replace_dates(by_date(staged[feed]), arranged=True)
+
+    run_together(spark, [partial(store, feed) for feed in FEEDS])
     rebuild_clean_layer(warehouse)
     rebuild_fact(warehouse)
 
@@ -85,10 +99,12 @@ def failed_batch_rollback(
         clean = {feed.clean_name: rows for feed, rows in warehouse.read_clean().items()}
         return clean | {FACT.name: warehouse.fact().read()}
 
-    before = stored()
+    tables = {f.clean_name: warehouse.clean(f) for f in FEEDS} | {FACT.name: warehouse.fact()}
+    before, commits = stored(), {name: table.last_commit() for name, table in tables.items()}
     runs = run_states(read_table(spark, data_dir, RUN_EVENTS))
     roll_back(warehouse, [run.batch_id for run in runs.where("status = 'failed'").collect()])
+    changed = {name: table.dates_changed_since(commits[name]) for name, table in tables.items()}
     return union_all(
-        labelled(count_differences(before[name], after), table_name=name)
+        labelled(count_differences(before[name], after, changed[name]), table_name=name)
         for name, after in stored().items()
     )

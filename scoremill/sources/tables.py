@@ -287,18 +287,24 @@ class DatedTable(StoredTable):
         last_writes = {_date_of(f): _number_of(f) for f in sorted(source.last_commit().folders)}
         return {day for day, number in last_writes.items() if built_from.get(str(day), 0) >= number}
 
+    def dates_changed_since(self, commit: Commit) -> set[date]:
+        """The dates whose files differ from those at ``commit``; all others hold the same rows."""
+        return set(map(_date_of, set(commit.folders) ^ set(self.last_commit().folders)))
+
     def replace_dates(
         self,
         rows: DataFrame,
         dates: Collection[date] | None = None,
         built_from: int | Mapping[date, int] = 0,
+        arranged: bool = False,
     ) -> set[date]:
         """Make ``rows`` the content of ``dates``, by default of their own; return the latter.
 
         A listed date without rows becomes empty. Other dates keep their files. ``built_from`` is
         the edition of what ``rows`` derive from, as in ``Commit``, for all dates or for each.
+        Rows that are ``arranged`` by date already are written without a shuffle.
         """
-        if dates is None or len(dates) > 1:
+        if not arranged and (dates is None or len(dates) > 1):
             # This gathers a small date into one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", self._dated_by)
         before = self.last_commit()
@@ -324,7 +330,9 @@ class DatedTable(StoredTable):
         folder = _next_folder(before)
         target = f"{self.path}/{folder}"
         arranged = rows.sortWithinPartitions(self._dated_by, *self._sorted_by)
-        arranged.write.partitionBy(self._dated_by).parquet(target)
+        # Ids make up most of these tables, and Spark's default codec hardly shrinks them.
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+        arranged.write.partitionBy(self._dated_by).parquet(target, compression=codec)
         return [f"{folder}/{name}" for name in self._files.names(target)]
 
 

@@ -13,8 +13,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoremill.operators.deliveries import latest_deliveries, typed_attributes
+from scoremill.operators.deliveries import RECENCY, delivery_of, latest_deliveries, typed_attributes
 from scoremill.operators.frames import labelled, union_all
+from scoremill.operators.layout import reduce_by_date
 from scoremill.schemas import (
     ACCOUNTS,
     APPLICATIONS,
@@ -47,7 +48,25 @@ def clean(
     """
     if is_clean(staged, feed):
         return staged
-    return latest_deliveries(staged, feed, [feed.key, RUN_DATE], extras).select(
+    winners = latest_deliveries(staged, feed, [feed.key, RUN_DATE], extras)
+    return _typed_rows(winners, feed, extras, null_malformed)
+
+
+def _clean_by_date(staged: DataFrame, feed: Feed) -> DataFrame:
+    """``clean``, arranged for storing by run date. A key's only delivery wins where it lies."""
+
+    def unopposed(rows: DataFrame) -> DataFrame:
+        delivery = delivery_of(feed, [feed.key, RUN_DATE])
+        return _typed_rows(rows.withColumn("delivery", delivery), feed)
+
+    needed = staged.select(*feed.columns, *RECENCY)
+    return reduce_by_date(needed, feed.key, partial(clean, feed=feed), unopposed)
+
+
+def _typed_rows(
+    winners: DataFrame, feed: Feed, extras: Sequence[str] = (), null_malformed: bool = False
+) -> DataFrame:
+    return winners.select(
         feed.key,
         *typed_attributes(feed, null_malformed),
         RUN_DATE,
@@ -100,7 +119,10 @@ def rebuild_clean_table(
         rows = source.read() if dates is None else source.read_dates(dates)
     else:
         source_commit, rows = 0, staged if dates is None else on_dates(staged, dates)
-    warehouse.clean(feed).replace_dates(clean(rows, feed), dates, source_commit)
+    # A single date need not be gathered after cleaning, so it takes one shuffle anyway.
+    arranged = (dates is None or len(dates) > 1) and not is_clean(rows, feed)
+    cleaned = _clean_by_date(rows, feed) if arranged else clean(rows, feed)
+    warehouse.clean(feed).replace_dates(cleaned, dates, source_commit, arranged)
 
 
 def rebuild_clean_layer(

@@ -102,6 +102,22 @@ def shuffled_inputs(plan: str) -> Iterator[str]:
             yield "\n".join(text for _, text in takewhile(lambda n: n[0] > depth, nodes[at + 1 :]))
 
 
+def shuffled_rows(rows: DataFrame, column: str) -> int:
+    """How many rows that carry ``column`` go through shuffles when ``rows`` are computed."""
+
+    def written(node) -> int:
+        children = node.children()
+        total = sum(written(children.apply(at)) for at in range(children.size()))
+        if node.nodeName() == "Exchange" and f"{column}:" in node.schema().catalogString():
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        return total
+
+    with setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        planned_anew = rows.select("*")
+        planned_anew.collect()
+    return written(planned_anew._jdf.queryExecution().executedPlan())
+
+
 @contextlib.contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     before = spark.conf.get(name)
