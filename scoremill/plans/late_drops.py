@@ -106,11 +106,11 @@ class StagingChange:
     def _every_delivery(self, feed: Feed, columns: list[str]) -> DataFrame:
         """``columns`` of all versions of the records in the drops, since a correction also
         changes the parent that it takes a record away from."""
-        keys = [feed.key, RUN_DATE]
-        needed = list(dict.fromkeys([*keys, *columns]))
-        versions = union_all(t[feed].select(needed) for t in (self._staged, self._rows)).distinct()
-        sent = self._rows[feed].select(*keys).distinct()
-        return join_null_safe(versions, sent, keys, "semi").select(*columns)
+        # In a struct, null matches null, and the join can use the shuffle of the distinct keys.
+        sent, record = self._rows[feed], F.struct(feed.key, RUN_DATE).alias("_record")
+        versions = self._staged[feed].select(record, *columns).distinct()
+        rivals = versions.join(sent.select(record).distinct(), "_record", "semi")
+        return union_all(rows.select(*columns) for rows in (sent, rivals))
 
 
 def run_dates_of(tables: FeedTables) -> dict[Feed, list[date]]:

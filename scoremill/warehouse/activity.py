@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from scoremill.functions.ratios import fraction, money_total, or_zero
 from scoremill.operators.frames import add_up, union_all
+from scoremill.operators.layout import reduce_by_date
 from scoremill.operators.sieve import sieve
 from scoremill.operators.temporal import trailing_totals
 from scoremill.schemas import ACCOUNTS, INTEGER, PAYMENTS, RUN_DATE, TRANSACTIONS, Feed, FeedTables
@@ -85,12 +86,13 @@ def stored_events(warehouse: Warehouse) -> DataFrame:
 
         def added_up(days: Collection[date]) -> DataFrame:
             events = activity_events({feed: source.read_dates(days)}, [feed])
-            return add_up(events, ["account_id", RUN_DATE])
+            total = partial(add_up, keys=["account_id", RUN_DATE])
+            return reduce_by_date(events, "account_id", total) if len(days) > 1 else total(events)
 
         path, layout = warehouse.path(f"account_{feed.name}"), added_up([]).schema.toNullable()
         table = DatedTable(warehouse.spark, path, layout)
         if stale := dates - table.dates_in_step_with(source):
-            table.replace_dates(added_up(stale), stale, edition)
+            table.replace_dates(added_up(stale), stale, edition, arranged=True)
         return table.read_dates(dates)
 
     return union_all(run_together(warehouse.spark, [partial(sums, feed) for feed in PREFIXES]))

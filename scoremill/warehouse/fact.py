@@ -78,20 +78,20 @@ def build_fact(
     its accounts piece by piece, so one that has very many is joined and expanded by many tasks.
     """
     # A remainder could be null, and the null check inferred for it would clean accounts twice.
-    piece = F.xxhash64("account_id").bitwiseAND(_ACCOUNT_PIECES - 1).alias("piece")
-    accounts = tables[ACCOUNTS].select(*ACCOUNTS.columns, RUN_DATE, piece)
+    piece = F.xxhash64("account_id").bitwiseAND(_ACCOUNT_PIECES - 1)
+    accounts = tables[ACCOUNTS].select(*ACCOUNTS.columns, RUN_DATE)
     events = activity_events(tables) if events is None else events
     activity = (
         attach_totals(accounts, events, history)
         .groupBy(*APPLICATION_DAY)
-        .agg(*sums_of(events), F.collect_set("piece").alias("pieces"))
+        .agg(*sums_of(events), F.collect_set(piece).alias("pieces"))
     )
     joined = (
         tables[APPLICATIONS]
         .join(activity, APPLICATION_DAY, "left")
         .join(_snapshot_counts(accounts, tables[DELINQUENCY], history), APPLICATION_DAY, "left")
         .withColumn("piece", F.explode_outer("pieces"))
-        .join(accounts, [*APPLICATION_DAY, "piece"], "left")
+        .join(accounts.withColumn("piece", piece), [*APPLICATION_DAY, "piece"], "left")
     )
     distinct_rows = joined.select(*_fact_columns(), F.coalesce("copies", F.lit(1)).alias("copies"))
     return repeat_rows(distinct_rows, F.col("copies")).drop("copies")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -10,15 +11,18 @@ from pyspark.sql import DataFrame
 
 from scoremill.operators.frames import local_table
 from scoremill.plans.rollback import failed_batch_rollback
-from scoremill.schemas import RUN_EVENTS, TRANSACTIONS
+from scoremill.schemas import RUN_DATE, RUN_EVENTS, TRANSACTIONS
 from scoremill.session import materialize
 from scoremill.sources.tables import DatedTable
-from scoremill.warehouse.clean import clean, rebuild_clean_table
+from scoremill.warehouse.activity import stored_events
+from scoremill.warehouse.clean import clean, rebuild_clean_layer, rebuild_clean_table
+from scoremill.warehouse.fact import build_fact
 from tests.building import (
     DAY,
     DAY_BEFORE,
     SOUND_DAY,
     delivery,
+    physical_plan,
     setting,
     shuffled_rows,
     staged_warehouse,
@@ -87,3 +91,25 @@ def test_a_rollback_shuffles_no_purchase_of_an_untouched_date(spark, warehouse,
     assert_rows(purchases.drop("table_name"), [(DAY_BEFORE, 500, 0, 0, 500), (DAY, 5, 2, 1, 4)])
     assert 0 < shuffled_rows(purchases, "amount") < 20
     assert shuffled_rows(first_writes["stg_transactions"], "amount") == 0
+
+
+def test_stored_sums_shuffle_only_accounts_with_several_events(spark, warehouse, first_writes):
+    odd = delivery(transactions=["T5,,,1", "T6,,,2", ",C7,,"])
+    staged_warehouse(warehouse, QUIET_DAY, delivery(**SOUND_DAY), odd)
+    rebuild_clean_table(warehouse, TRANSACTIONS, None, None)
+    sums = stored_events(warehouse).select("account_id", RUN_DATE, "txn_ids", "txn_amount")
+
+    merged = [("C1", DAY, 2, 150), (None, DAY, 2, 3)]
+    single = [("C4", DAY, 1, 200), ("C9", DAY, 1, 999), ("C7", DAY, 0, None)]
+    assert_rows(sums, merged + single + [(f"old{n}", DAY_BEFORE, 1, n) for n in range(500)])
+    assert shuffled_rows(first_writes["account_transactions"], "account_id") == 2 * len(merged)
+
+
+def test_activity_and_snapshots_share_one_shuffle_of_the_accounts(spark, warehouse):
+    rebuild_clean_layer(warehouse, DAY, staging(spark, delivery(**SOUND_DAY)))
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        plan = physical_plan(build_fact(warehouse.read_clean()))
+    assert re.search(r"ReusedExchange .*hashpartitioning\(account_id", plan)
